@@ -50,7 +50,7 @@ def quarter_of_month(month: str) -> str:
 
 
 def month_name(moment: str) -> str:
-    return f"element_at(array({literals(MONTH_NAMES)}), month(CAST({moment} AS DATE)))"
+    return f"get(array({literals(MONTH_NAMES)}), month(CAST({moment} AS DATE)) - 1)"
 
 
 def weekday_number(moment: str) -> str:
@@ -59,7 +59,7 @@ def weekday_number(moment: str) -> str:
 
 
 def weekday_name(moment: str) -> str:
-    return f"element_at(array({literals(WEEKDAY_NAMES)}), {weekday_number(moment)})"
+    return f"get(array({literals(WEEKDAY_NAMES)}), {weekday_number(moment)} - 1)"
 
 
 def time_of_day(moment: str) -> str:
@@ -72,5 +72,9 @@ def epoch_minutes(moment: str) -> str:
     return f"(unix_date(CAST({moment} AS DATE)) * 1440L + hour({moment}) * 60 + minute({moment}))"
 
 
+def from_epoch_minutes(minutes: str) -> str:
+    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + {minutes} * INTERVAL 1 MINUTE)"
+
+
 def hour_start(moment: str) -> str:
     return f"(CAST(CAST({moment} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({moment})))"

@@ -7,11 +7,6 @@ vertex for every kind: a polygon's first path is its shell, a line is one path,
 from cityledger.functions.numbers import DECIMAL, is_finite
 from cityledger.functions.sql import bind, struct
 
-VERTEX_TYPE = "struct<x:double,y:double>"
-SHAPE_TYPE = (
-    f"struct<kind:string,parts:array<array<array<{VERTEX_TYPE}>>>,"
-    "xmin:double,ymin:double,xmax:double,ymax:double>"
-)
 BOX = ("xmin", "ymin", "xmax", "ymax")
 
 # WKT keywords and their GeoJSON names.
@@ -55,6 +50,10 @@ def _checked_shape(kind: str, parts: str) -> str:
     return bind("_parts", parts, bind("_all", "flatten(flatten(_parts))", checked))
 
 
+def _numbers_in(text: str) -> str:
+    return rf"CAST(regexp_extract_all({text}, r'[-+.\d][^\s,()]*+', 0) AS ARRAY<DOUBLE>)"
+
+
 def from_wkt(text: str) -> str:
     """Read one non-empty, two-dimensional point, line, polygon or multi form; anything else is null."""
     part_texts = (
@@ -62,12 +61,12 @@ def from_wkt(text: str) -> str:
         rf"WHEN 'MULTILINESTRING' THEN split({text}, r'\)\s*,') "
         f"WHEN 'MULTIPOINT' THEN split({text}, ',') ELSE array({text}) END"
     )
-    numbers = r"CAST(regexp_extract_all(_path, r'[-+.\d][^\s,()]*', 0) AS ARRAY<DOUBLE>)"
     vertex = struct(x="_numbers[_at]", y="_numbers[_at + 1]")
-    path = bind("_numbers", numbers, f"transform(sequence(0, size(_numbers) - 2, 2), _at -> {vertex})")
+    path = bind("_numbers", _numbers_in("_path"), f"transform(sequence(0, size(_numbers) - 2, 2), _at -> {vertex})")
     parts = rf"transform({part_texts}, _part -> transform(split(_part, r'\)\s*,'), _path -> {path}))"
     shape = bind("_kind", f"regexp_extract({text}, '^[A-Z]+', 0)", _checked_shape("_kind", parts))
-    return f"CASE WHEN {text} RLIKE r'{_WKT}' THEN {shape} END"
+    lone_point = bind("_xy", _numbers_in(text), f"if({is_located('_xy[0]', '_xy[1]')}, {point('_xy[0]', '_xy[1]')}, NULL)")
+    return f"CASE WHEN {text} RLIKE r'{_WKT}' THEN if({text} LIKE 'POINT%', {lone_point}, {shape}) END"
 
 
 def polygon_from_geojson(text: str) -> str:
@@ -87,10 +86,14 @@ def polygon_from_geojson(text: str) -> str:
     return bind("_kind", f"get_json_object({text}, '$.type')", bind("_positions", positions, shape))
 
 
-def point_from_geojson(text: str) -> str:
-    """The vertex of a GeoJSON Point; its fields are null for other geometries."""
-    position = f"from_json({text}, 'coordinates ARRAY<DOUBLE>').coordinates"
-    return bind("_xy", position, struct(x="get(_xy, 0)", y="get(_xy, 1)"))
+def geojson_summary(text: str) -> dict[str, str]:
+    """The ``geometry_type`` of a GeoJSON geometry, and its ``x`` and ``y`` if it is a Point."""
+    parsed = f"from_json({text}, 'type STRING, coordinates ARRAY<STRING>')"
+    position = {
+        axis: f"if({parsed}.type = 'Point', try_cast(get({parsed}.coordinates, {place}) AS DOUBLE), NULL)"
+        for place, axis in enumerate("xy")
+    }
+    return {"geometry_type": f"{parsed}.type", **position}
 
 
 def point(x: str, y: str) -> str:
@@ -126,7 +129,8 @@ def geojson_type(shape: str) -> str:
 
 
 def to_geojson(shape: str) -> str:
-    body = _nested_text(shape, "concat('[', _v.x, ',', _v.y, ']')", "[", "]", ",", bare_points=True)
+    nested = _nested_text(shape, "concat('[', _v.x, ',', _v.y, ']')", "[", "]", ",", bare_points=True)
+    body = f"if({shape}.kind = 'POINT', concat('[', {shape}.xmin, ',', {shape}.ymin, ']'), {nested})"
     return f"""concat('{{"type":"', {geojson_type(shape)}, '","coordinates":', {body}, '}}')"""
 
 

@@ -38,11 +38,23 @@ def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {quote(name)}" for name, expression in expressions.items()]
 
 
-def with_columns(frame: DataFrame, **expressions: str) -> DataFrame:
+def with_columns(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns given as SQL."""
     return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def computed_once(frame: DataFrame, name: str, expression: str, keep_null: bool = True) -> DataFrame:
+    """Add a costly column behind a generator, so that Catalyst cannot copy it into later filters."""
+    computed = frame.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return computed if keep_null else computed.where(f"{name} IS NOT NULL")
+
+
+def stacked(label: str, name: str, expressions: Mapping[str, str]) -> str:
+    """A generator of one row per expression, with its key in the column ``label`` and its value in ``name``."""
+    rows = ", ".join(struct(**{label: literal(key), name: value}) for key, value in expressions.items())
+    return f"inline(array({rows}))"
+
+
 def aggregate(frame: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:
     """Group by SQL expressions and compute named SQL aggregates."""
     columns: list[Column] = [F.expr(measure) for measure in named(measures)]
@@ -51,13 +63,13 @@ def aggregate(frame: DataFrame, keys: Iterable[str], /, **measures: str) -> Data
 
 def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Column names that Spark can tell apart: a clash, ignoring case, gets the suffix _2, _3 and so on."""
-    used = {name.lower() for name in taken}
+    used = {name.upper().casefold() for name in taken}
     names = []
     for stem in wanted:
         name, attempt = stem, 1
-        while name.lower() in used:
+        while name.upper().casefold() in used:
             attempt += 1
             name = f"{stem}_{attempt}"
-        used.add(name.lower())
+        used.add(name.upper().casefold())
         names.append(name)
     return names

@@ -6,6 +6,7 @@ from cityledger.functions.sql import literal, literals
 
 
 def filled_tags(tags: str) -> str:
+    """The entries that have both a key and a value."""
     return f"filter({tags}, _tag -> _tag.k IS NOT NULL AND _tag.v IS NOT NULL)"
 
 
@@ -19,3 +20,8 @@ def has_tag(tags: str, key: str) -> str:
 
 def without_tags(tags: str, keys: Iterable[str]) -> str:
     return f"filter({tags}, _tag -> _tag.k NOT IN ({literals(keys)}))"
+
+
+def column_name(key: str) -> str:
+    """The column that a tag is flattened into."""
+    return key.replace(":", "_")

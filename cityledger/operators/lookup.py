@@ -38,9 +38,7 @@ def _bytes_in_memory(value: str, kind: DataType, depth: int = 0) -> str:
     return str(_SLOT_BYTES)
 
 
-def _join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
-) -> DataFrame:
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
     """An equi-join that keeps the left side's key columns, in their places."""
     aliases = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
     equals = "<=>" if null_safe else "="
@@ -84,16 +82,20 @@ def salted_join(
 class Lookup(OwnedTable):
     """A derived table, computed once and measured, that large tables are joined to.
 
-    If it is small it is broadcast and the large side is never shuffled. Otherwise the join is a salted shuffle.
+    If it is small it is broadcast and the large side is never shuffled. Otherwise the join is a salted shuffle
+    (a plain one for a stream, which cannot be sampled).
     Keyword arguments are further SQL aggregates to measure, found afterwards in ``figures``.
     """
 
-    def __init__(self, table: DataFrame, **figures: str):
+    def __init__(self, table: DataFrame, /, **figures: str):
         columns = [_bytes_in_memory(quote(field.name), field.dataType) for field in table.schema]
         row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *columns])
         super().__init__(table, size=f"coalesce(sum({row_bytes}), 0)", **figures)
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_small = self.figures["size"] <= int(limit)
+
+    @property
+    def is_small(self) -> bool:
+        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.figures["size"] <= int(limit)
 
     def join(
         self,
@@ -110,6 +112,8 @@ class Lookup(OwnedTable):
         table = self.frame.selectExpr(*columns) if columns else self.frame
         if self.is_small:
             return _join_on(facts, F.broadcast(table), keys, how, null_safe)
+        if facts.isStreaming:
+            return _join_on(facts, table, keys, how, null_safe)
         return salted_join(facts, table, keys, how, null_safe)
 
 

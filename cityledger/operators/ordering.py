@@ -1,4 +1,4 @@
-"""Order-dependent columns (fills, ranks, running totals) without sending a whole group to one task.
+"""Order-dependent columns (fills, ranks, quantiles) without sending a whole group to one task.
 
 A group is cut into consecutive slices that are worked on in parallel. Each slice also yields a one-row summary;
 a window over the summaries tells every slice what came before it.
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityledger.functions.sql import aggregate, literals, quote, with_columns
+from cityledger.functions.sql import aggregate, literal, literals, quote, with_columns
 from cityledger.operators.lookup import Lookup
 from cityledger.storage import materialize
 
@@ -77,18 +77,29 @@ def with_equal_parts(frame: DataFrame, name: str, order: Sequence[str], parts: i
     return numbered.selectExpr("* EXCEPT (_number)", f"int({part} + 1) AS {quote(name)}")
 
 
-def with_running_total(frame: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:
-    """Add ``total_before``, the sum of ``amount`` over a group's earlier rows, and ``group_total``."""
-    slices = _sorted_slices(frame, [*keys, order])
-    totals = aggregate(slices, [*keys, "_slice"], total=f"sum({amount})").selectExpr(
-        *keys,
-        "_slice",
-        f"coalesce(sum(total) {_over(keys, ['_slice'], _EARLIER)}, 0) AS _carry",
-        f"sum(total) OVER (PARTITION BY {', '.join(keys)}) AS group_total",
+def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, /, **fractions: float) -> DataFrame:
+    """Named quantiles of each group's non-null ``value``, interpolated at position q(n - 1) of the sorted values.
+
+    Equal values are counted before they are sorted, and only the slices that hold a wanted position are searched.
+    """
+    counts = aggregate(frame.where(f"{value} IS NOT NULL"), [*keys, f"{value} AS _value"], _size="count(*)")
+    slices = _sorted_slices(counts, [*keys, "_value"])
+    in_slice = [*keys, "_slice"]
+    spans = aggregate(slices, in_slice, size="sum(_size)").selectExpr(
+        "*",
+        f"coalesce(sum(size) {_over(keys, ['_slice'], _EARLIER)}, 0) AS _start",
+        f"sum(size) OVER (PARTITION BY {', '.join(keys)}) - 1 AS _last",
     )
-    within = f"coalesce(sum({amount}) {_over([*keys, '_slice'], ['_offset'], _EARLIER)}, 0)"
-    running = Lookup(totals).join(slices, [*keys, "_slice"], null_safe=True)
-    return running.selectExpr("* EXCEPT (_slice, _offset, _carry)", f"_carry + {within} AS total_before")
+    positions = {name: f"({literal(float(fraction))} * _last)" for name, fraction in fractions.items()}
+    wanted = " OR ".join(f"ceil({at}) >= _start AND floor({at}) < _start + size" for at in positions.values())
+    searched = Lookup(spans.where(wanted).drop("size")).join(slices, in_slice, null_safe=True)
+    ranked = searched.selectExpr("*", f"_start + sum(_size) {_over(in_slice, ['_offset'])} AS _end")
+
+    def interpolated(at: str) -> str:
+        lower, upper = (f"min(if(_end > {rounded}({at}), _value, NULL))" for rounded in ("floor", "ceil"))
+        return f"{lower} + ({upper} - {lower}) * min({at} - floor({at}))"
+
+    return aggregate(ranked, keys, **{name: interpolated(at) for name, at in positions.items()})
 
 
 def with_ranks(frame: DataFrame, keys: Sequence[str], value: str, tie_breakers: Sequence[str]) -> DataFrame:

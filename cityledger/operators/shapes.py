@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cityledger.functions import geometry
-
-
-def computed_once(frame: DataFrame, name: str, expression: str, keep_null: bool = True) -> DataFrame:
-    """Add a costly column behind a generator, so that Catalyst cannot copy it into later filters."""
-    values = f"array({expression})" if keep_null else f"array_compact(array({expression}))"
-    return frame.selectExpr("*", f"explode({values}) AS {name}")
+from cityledger.functions.sql import computed_once
 
 
 def with_wkt_shape(frame: DataFrame, text: str, keep_unreadable: bool = False) -> DataFrame:

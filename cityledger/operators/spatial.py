@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cityledger.functions import geometry, predicates
-from cityledger.functions.sql import literal, struct
+from cityledger.functions.sql import computed_once, literal, struct
 from cityledger.operators.lookup import Lookup
-from cityledger.operators.shapes import computed_once
 from cityledger.storage import OwnedTable
 
 _FINEST_CELL = 2.0**-15

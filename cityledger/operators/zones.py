@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cityledger.functions import geometry, predicates
-from cityledger.functions.sql import aggregate, literal, quote, struct, with_columns
+from cityledger.functions.sql import aggregate, computed_once, literal, quote, struct, with_columns
 from cityledger.operators.lookup import Lookup
-from cityledger.operators.shapes import computed_once
 
 _FEWEST_CELLS = 1024
 _MOST_CELLS_PER_SIDE = 2**30
@@ -59,6 +58,11 @@ class ZoneIndex:
         self._cell_size = literal(float(max(fitted, span / _MOST_CELLS_PER_SIDE)) or 1.0)
         self._cells = Lookup(self._gather_cells(self._cut_into_pieces(polygons)))
 
+    @property
+    def path(self) -> str:
+        """Where the index is stored."""
+        return self._cells.path
+
     def _index(self, axis: str, value: str) -> str:
         """The grid column (axis x) or row (axis y) of a coordinate within the layer's box."""
         return f"int(({value} - {self._box[axis + 'min']}) / {self._cell_size})"
@@ -148,6 +152,14 @@ class ZoneIndex:
 
     def place_shapes(self, shapes: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per shape and zone that share a point. ``key`` must identify the rows of ``shapes``."""
+        return self._with_attributes(self._matches_by_cell(shapes).dropDuplicates([*key, "_zone"]))
+
+    def shapes_within(self, shapes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The shapes that share a point with any zone, each once."""
+        return self._matches_by_cell(shapes).drop("_zone").dropDuplicates(list(key))
+
+    def _matches_by_cell(self, shapes: DataFrame) -> DataFrame:
+        """A shape, less its ``shape`` column, with a ``_zone`` that it meets; once for each cell where they do."""
 
         def cells_along(axis: str) -> str:
             low = self._index(axis, f"greatest(shape.{axis}min, {self._box[axis + 'min']})")
@@ -168,8 +180,7 @@ class ZoneIndex:
             f"exists(_piece.edges, _border -> {predicates.edge_in_box('_border', '_outline')} "
             f"AND ({holds_border} OR {predicates.meets_edge('_outline', '_border')}))"
         )
-        matches = self._cells.join(cells, _CELL).selectExpr(
-            "* EXCEPT (_col, _row, _pieces, _settled, _outline)",
+        return self._cells.join(cells, _CELL).selectExpr(
+            "* EXCEPT (_col, _row, _pieces, _settled, _outline, shape)",
             f"explode(filter(_pieces, _piece -> {starts_inside} OR {reaches_border}).zone) AS _zone",
         )
-        return self._with_attributes(matches.dropDuplicates([*key, "_zone"]))

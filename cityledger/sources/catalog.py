@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cityledger import storage
 from cityledger.functions.numbers import decimal_number
 from cityledger.functions.sql import literal, quote
+from cityledger.sources.schemas import empty_frame
 
 
 class Database:
@@ -64,4 +65,4 @@ class Database:
 
     def declare(self, table: str, schema: str) -> None:
         """Replace the table with an empty one of the given schema (DDL)."""
-        self.replace(table, self._spark.createDataFrame([], schema).limit(0))
+        self.replace(table, empty_frame(self._spark, schema))

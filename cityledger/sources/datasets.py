@@ -18,6 +18,8 @@ from cityledger.sources.files import read_binary_files, read_text_lines
 from cityledger.sources.geojson import read_features
 from cityledger.sources.schemas import SCHEMAS
 
+FILES_PER_BATCH_SETTING = "spark.cityledger.streamFilesPerBatch"
+
 DataDir = str | os.PathLike | Sequence[str]
 
 
@@ -44,23 +46,32 @@ def locate(spark: SparkSession, data_dir: DataDir, name: str, suffixes: Sequence
     raise FileNotFoundError(f"dataset {name} is at none of: {', '.join(candidates)}")
 
 
-def load(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
-    """Read a dataset with its declared schema."""
+def load(spark: SparkSession, data_dir: DataDir, name: str, batch: str | None = None) -> DataFrame:
+    """Read a dataset, or one of its batches, with its declared schema."""
     path = locate(spark, data_dir, name)
+    files = f"{path}/{batch}" if batch else path
     if path.endswith(".parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return spark.read.schema(SCHEMAS[name]).parquet(files, recursiveFileLookup=True)
     if path.endswith(".csv"):
-        return read_csv(spark, path, SCHEMAS[name])
-    return _RAW_FORMS[name][1](spark, path)
+        return read_csv(spark, files, SCHEMAS[name])
+    return _RAW_FORMS[name][1](spark, files)
+
+
+def batch_names(spark: SparkSession, data_dir: DataDir, name: str) -> list[str]:
+    """The batches of a dataset that is a folder: its subfolders and files, in order. A lone file is the batch ''."""
+    path = locate(spark, data_dir, name)
+    if not storage.is_folder(spark, path):
+        return [""]
+    return [entry for entry in storage.list_names(spark, path) if not entry.startswith(("_", "."))]
 
 
-def load_stream(spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None) -> DataFrame:
+def load_stream(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read a Parquet dataset as a stream of its files, oldest first."""
     path = locate(spark, data_dir, name, [".parquet"])
     if not storage.is_folder(spark, path):
         # The file source takes a single file only in the form of a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
+    if files_per_batch := spark.conf.get(FILES_PER_BATCH_SETTING, None):
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

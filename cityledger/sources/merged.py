@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from cityledger import storage
+from cityledger.sources.schemas import empty_frame
 from cityledger.storage import OwnedTable
 
 Batch = int | str
@@ -15,10 +16,10 @@ Batch = int | str
 class MergedTable:
     """A table of combined rows, such as sums or latest versions, kept current batch by batch.
 
-    ``combine`` reduces any mix of stored and new rows to the rows to keep. ``partition`` is a SQL expression with
-    few whole-number values; a merge rewrites only the partitions that its batch touches. If combining can move
-    a row to a later partition, ``reach_back`` makes a merge also cover everything from that many partitions
-    before the batch's first.
+    ``combine`` reduces any mix of stored and new rows to the rows to keep. A large table should have a
+    ``partition``, a SQL expression with few whole-number values; a merge then rewrites only the partitions that its
+    batch touches. If rows also combine across partitions, ``reach_back`` is the earliest partition whose rows a
+    new one may combine with; a merge then covers all partitions from there on.
 
     New files go to a new folder and count only once a small version file names them together with the batch.
     A run that stops halfway therefore leaves the previous version whole. There must be one writer at a time.
@@ -30,12 +31,13 @@ class MergedTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
-        partition: str = "0",
-        reach_back: int | None = None,
+        partition: str | None = None,
+        reach_back: str | None = None,
     ):
         self._spark, self._path, self._schema = spark, path, schema
         self._combine, self._reach_back = combine, reach_back
-        self._partition = f"coalesce(bigint({partition}), 0) AS _partition"
+        self._is_partitioned = partition is not None
+        self._partition = f"coalesce(bigint({partition or 0}), 0) AS _partition"
         self._written: list[OwnedTable] = []
         self._version = self._latest_version()
 
@@ -45,11 +47,7 @@ class MergedTable:
             return {"number": 0, "partitions": {}, "named_batches": [], "last_numbered_batch": -1}
         return storage.read_json(self._spark, f"{self._path}/versions/{names[-1]}")
 
-    @property
-    def named_batches(self) -> list[str]:
-        return list(self._version["named_batches"])
-
-    def has_applied(self, batch: Batch) -> bool:
+    def has_applied(self, batch: Batch | None) -> bool:
         """Named batches may come in any order. Numbered ones, as a stream delivers them, must ascend."""
         if isinstance(batch, int):
             return batch <= self._version["last_numbered_batch"]
@@ -61,48 +59,54 @@ class MergedTable:
         wanted = stored if partitions is None else stored.keys() & set(map(str, partitions))
         paths = [f"{self._path}/data/{stored[number]}/_partition={number}" for number in sorted(wanted)]
         if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def stage(self, rows: DataFrame) -> OwnedTable:
         """Combine a batch by itself and store it; ``figures['partitions']`` lists the partitions it touches."""
         return OwnedTable(
-            self._combine(rows).selectExpr("*", self._partition), partitions="collect_set(_partition)"
+            self._combine(rows).selectExpr("*", self._partition),
+            partitions="collect_set(_partition)",
+            earliest=f"min(bigint({self._reach_back or 'NULL'}))",
         )
 
-    def merge(self, rows: DataFrame, batch: Batch) -> None:
-        """Merge a batch, unless it has been merged before."""
-        if not self.has_applied(batch):
+    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Merge a batch, unless it has been merged before. One that is harmless to repeat needs no name."""
+        if self.has_applied(batch):
+            return
+        if self._is_partitioned:
             self.commit(self.stage(rows), batch)
+        else:
+            self._rewrite({0}, rows, batch)
 
-    def commit(self, staged: OwnedTable, batch: Batch) -> None:
+    def commit(self, staged: OwnedTable, batch: Batch | None) -> None:
         """Merge a staged batch and discard it."""
+        touched, earliest = set(staged.figures["partitions"]), staged.figures["earliest"]
+        if earliest is not None:
+            touched |= {number for number in map(int, self._version["partitions"]) if number >= earliest}
+        self._rewrite(touched, staged.frame.drop("_partition"), batch)
+        staged.discard()
+
+    def _rewrite(self, touched: set[int], new_rows: DataFrame, batch: Batch | None) -> None:
         previous = self._version
-        touched = set(staged.figures["partitions"])
-        if touched and self._reach_back is not None:
-            start = min(touched) - self._reach_back
-            touched |= {number for number in map(int, previous["partitions"]) if number >= start}
+        rows = self._combine(self.read(touched).unionByName(new_rows)).selectExpr("*", self._partition)
+        written = OwnedTable(
+            rows.hint("rebalance", "_partition") if self._is_partitioned else rows,
+            parent=f"{self._path}/data",
+            partition_by="_partition",
+            partitions="collect_set(_partition)",
+        )
+        self._written.append(written)
         partitions = {number: folder for number, folder in previous["partitions"].items() if int(number) not in touched}
-
-        if touched:
-            rows = self._combine(self.read(touched).unionByName(staged.frame.drop("_partition")))
-            written = OwnedTable(
-                rows.selectExpr("*", self._partition).hint("rebalance", "_partition"),
-                parent=f"{self._path}/data",
-                partition_by="_partition",
-                partitions="collect_set(_partition)",
-            )
-            self._written.append(written)
-            partitions |= {str(number): _folder_name(written) for number in written.figures["partitions"]}
+        partitions |= {str(number): _folder_name(written) for number in written.figures["partitions"]}
 
         version = {**previous, "number": previous["number"] + 1, "partitions": partitions}
         if isinstance(batch, int):
             version["last_numbered_batch"] = batch
-        else:
+        elif batch is not None:
             version["named_batches"] = [*previous["named_batches"], batch]
         storage.publish_json(self._spark, f"{self._path}/versions/{version['number']:012d}.json", version)
         self._version = version
-        staged.discard()
         self._discard_own_folders_unused_by(previous, version)
 
     def _discard_own_folders_unused_by(self, *versions: dict) -> None:

@@ -1,5 +1,7 @@
 """Declared schemas of the input datasets. Nothing is inferred, so a changed export fails early."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 SCHEMAS = {
     "complaints": """
         cmplnt_num BIGINT, addr_pct_cd BIGINT, boro_nm STRING, cmplnt_fr_dt STRING, cmplnt_fr_tm STRING,
@@ -31,3 +33,8 @@ SCHEMAS = {
     "map_images": "file_path STRING, file_bytes BINARY",
     "pattern_lines": "file_name STRING, line_no BIGINT, line_text STRING",
 }
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows, which Catalyst knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

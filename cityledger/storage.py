@@ -16,9 +16,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cityledger.functions.sql import named
+
 log = logging.getLogger("cityledger")
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str | None], str] = {}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,8 +52,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder is replaced, or gains or loses data."""
     system, location = _locate(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
-    return f"{status.getPath().toString()}@{status.getModificationTime()}:{content.getLength()}"
+    content = system.getContentSummary(location)
+    # Object stores keep no time for a folder, so the marker of the job that wrote it stands in.
+    marker = _locate(spark, f"{path}/_SUCCESS")[1]
+    written = system.getFileStatus(marker if system.exists(marker) else location).getModificationTime()
+    return f"{qualified_path(spark, path)}@{written}:{content.getFileCount()}:{content.getLength()}"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -92,9 +97,9 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
 def _application_folder(spark: SparkSession) -> str:
     """This application's own folder under the shared one. It is removed when the application ends."""
     context = spark.sparkContext
-    application = context.applicationId
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    application = (context.applicationId, shared)
     if application not in _application_folders:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if shared:
             folder = f"{shared.rstrip('/')}/cityledger-{uuid.uuid4().hex}"
         elif context.master.startswith("local"):
@@ -129,8 +134,7 @@ def observed(frame: DataFrame, figures: dict[str, str]) -> tuple[DataFrame, Obse
     if not figures:
         return frame, None
     observation = Observation()
-    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in figures.items()]
-    return frame.observe(observation, *aggregates), observation
+    return frame.observe(observation, *map(F.expr, named(figures))), observation
 
 
 @dataclass(frozen=True)
@@ -142,7 +146,7 @@ class Stored:
     path: str
 
 
-def store(frame: DataFrame, path: str, partition_by: str | None = None, **figures: str) -> Stored:
+def store(frame: DataFrame, path: str, /, partition_by: str | None = None, **figures: str) -> Stored:
     """Overwrite a Parquet folder and read it back. Keyword arguments are SQL aggregates to measure."""
     watched, observation = observed(frame, figures)
     watched.write.parquet(path, mode="overwrite", partitionBy=partition_by)
@@ -153,9 +157,7 @@ def store(frame: DataFrame, path: str, partition_by: str | None = None, **figure
 class OwnedTable:
     """A Parquet folder that this object names and writes itself, and may therefore remove."""
 
-    def __init__(
-        self, frame: DataFrame, parent: str | None = None, partition_by: str | None = None, **figures: str
-    ):
+    def __init__(self, frame: DataFrame, /, parent: str | None = None, partition_by: str | None = None, **figures: str):
         path = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_path(frame.sparkSession)
         self._stored = store(frame, path, partition_by, **figures)
         self.frame, self.figures = self._stored.frame, self._stored.figures
