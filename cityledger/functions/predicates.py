@@ -26,13 +26,13 @@ def _side(edge: str, x: str, y: str) -> str:
     return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
 
 
-def ray_step(state: str, edge: str, x: str, y: str) -> str:
-    """Advance a crossing count: bit 0 flips if the edge crosses the point's eastward ray, bit 1 marks a touch."""
+def ray_step(state: str, edge: str, x: str, y: str, mark: str = "2") -> str:
+    """Advance a crossing count: an edge across the point's eastward ray flips the even ``mark``, a touch sets bit 0."""
     within = f"{x} >= least({edge}.x1, {edge}.x2) AND {x} <= greatest({edge}.x1, {edge}.x2)"
     return (
         f"CASE WHEN {y} < {edge}.y1 OR {y} > {edge}.y2 THEN {state} "
-        f"WHEN {_side(edge, x, y)} > 0 THEN {state} ^ int({y} < {edge}.y2) "
-        f"WHEN {_side(edge, x, y)} = 0 AND {within} THEN {state} | 2 ELSE {state} END"
+        f"WHEN {_side(edge, x, y)} > 0 THEN if({y} < {edge}.y2, {state} ^ {mark}, {state}) "
+        f"WHEN {_side(edge, x, y)} = 0 AND {within} THEN {state} | 1 ELSE {state} END"
     )
 
 

@@ -1,6 +1,6 @@
 """Algorithms on a directed graph, given as rows of ``source`` and ``target``.
 
-Every round is written to shared storage, so lineage stays short and a lost executor repeats one round at most.
+Rounds are written to shared storage, so lineage stays short and a lost executor costs a few rounds at most.
 A hub never has to fit in one task.
 """
 
@@ -14,12 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityledger.functions.sql import aggregate, literal, struct
+from cityledger.functions.sql import aggregate, literals, struct
 from cityledger.kernels import graphs
 from cityledger.kernels.arrays import numbered, whole_partition
-from cityledger.operators.lookup import Lookup, with_group_stats
+from cityledger.operators.columns import aligned_union
+from cityledger.operators.lookup import Lookup, shuffle_partitions, with_group_stats
 from cityledger.storage import OwnedTable, materialize
 
+_STEPS_PER_TABLE = 4
+
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node of a partition with the node of lowest priority that the partition's links connect it to."""
@@ -62,51 +65,69 @@ def connected_components(links: DataFrame) -> DataFrame:
     return with_group_stats(labels, ["root"], component="min(node)", component_size="count(*)").drop("root")
 
 
+def _walk_weights(links: DataFrame, degrees: Lookup, steps: int) -> list[OwnedTable]:
+    """Where a weight of 1 on every node is after each of up to ``steps`` steps, in tables of a few steps each.
+
+    A node hands its weight on in equal parts along its links, and one without links loses it. The links are
+    partitioned once, with a hub's spread over several partitions; a step then shuffles only weights.
+    """
+    partitions = shuffle_partitions(links)
+    share = max(degrees.figures["links"] // partitions, 1)
+    salts = f"ceil(degree / {share})"
+    # A hub has more than one partition's share of the links, so there are fewer hubs than partitions.
+    hubs = F.broadcast(degrees.frame.where(f"degree > {share}").selectExpr("source", f"{salts} AS salts"))
+    keys = ["source", "salt"] if degrees.figures["most"] > share else ["source"]
+    salted = degrees.join(links, ["source"]).selectExpr("*", f"pmod(xxhash64(target), {salts}) AS salt")
+    spread = salted.repartition(partitions, *keys).persist()
+
+    def moved(weights: DataFrame | None) -> DataFrame:
+        if weights is None:
+            return aggregate(spread, ["target AS source"], weight="sum(1 / degree)")
+        if "salt" in keys:
+            copies = "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"
+            weights = weights.join(hubs, "source", "left").selectExpr("source", "weight", copies)
+        return aggregate(spread.join(weights.hint("shuffle_hash"), keys), ["target AS source"], weight="sum(weight / degree)")
+
+    tables, weights = [], None
+    for first in range(1, steps + 1, _STEPS_PER_TABLE):
+        numbers = range(first, min(first + _STEPS_PER_TABLE, steps + 1))
+        walked = []
+        for number in numbers:
+            weights = moved(weights)
+            walked.append(weights.selectExpr("*", f"{number} AS step"))
+        totals = ", ".join(f"sum(if(step = {number}, weight, 0))" for number in numbers)
+        tables.append(OwnedTable(aligned_union(*walked), totals=f"array({totals})"))
+        weights = tables[-1].frame.where(f"step = {numbers[-1]}").drop("step")
+    spread.unpersist()
+    return tables
+
+
 def pagerank(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """``node`` and ``score`` after a fixed number of rounds. Repeated links count once, and links to self never.
 
-    The score of nodes without outgoing links is shared among all. The links are partitioned once, with a hub's
-    spread over several partitions; a round then shuffles only scores.
+    Every round gives all nodes the same base score: whatever was not handed on along links. The final score is
+    thus a sum over the rounds of their base, walked along the links for the rounds that remain. The walks do not
+    depend on the bases, so Spark can chain them without waiting for a total in between.
     """
-    spark = links.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = materialize(links.select("source", "target").distinct())
     ends = distinct.selectExpr("stack(2, source, int(source != target), target, 0) AS (source, outgoing)")
     degrees = Lookup(
-        aggregate(ends, ["source"], degree="sum(outgoing)"), nodes="count(*)", links="sum(degree)", most="max(degree)"
+        aggregate(ends, ["source"], degree="sum(outgoing)"),
+        nodes="greatest(count(*), 1)",
+        links="coalesce(sum(degree), 0)",
+        most="coalesce(max(degree), 0)",
     )
-    nodes = max(degrees.figures["nodes"], 1)
-    share = max((degrees.figures["links"] or 0) // partitions, 1)
-    salts = f"ceil(degree / {share})"
-    spread = degrees.join(distinct.where("source != target"), ["source"]).withColumn(
-        "salt", F.expr(f"pmod(xxhash64(target), {salts})")
-    )
-    spread = spread.repartition(partitions, "source", "salt").persist()
-    # A hub has more than one partition's share of the links, so there are fewer hubs than partitions.
-    hubs = F.broadcast(degrees.frame.where(f"degree > {share}").selectExpr("source", f"{salts} AS salts"))
-
-    def salted(inflow: DataFrame) -> DataFrame:
-        if (degrees.figures["most"] or 0) <= share:
-            return inflow.selectExpr("*", "0L AS salt")
-        copies = "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"
-        return inflow.join(hubs, "source", "left").selectExpr("source", "inflow", copies)
-
-    # A node's score is a base that is the same for all, plus what flows in along links.
-    base, inflow = 1 / nodes, None
-    for _ in range(rounds):
-        if inflow is None:
-            senders = spread.selectExpr("*", "0D AS inflow")
-        else:
-            senders = spread.join(salted(inflow.frame), ["source", "salt"], "left")
-        sent = f"sum(({literal(base)} + coalesce(inflow, 0)) / degree) * {literal(damping)}"
-        received = aggregate(senders, ["target"], inflow=sent).withColumnRenamed("target", "source")
-        previous, inflow = inflow, OwnedTable(received, total="coalesce(sum(inflow), 0)")
-        base = (1 - inflow.figures["total"]) / nodes
-        if previous:
-            previous.discard()
-    spread.unpersist()
-    scores = degrees.frame.join(inflow.frame, "source", "left") if inflow else degrees.frame.selectExpr("*", "0D AS inflow")
-    return scores.selectExpr("source AS node", f"{literal(base)} + coalesce(inflow, 0) AS score")
+    tables = _walk_weights(distinct.where("source != target"), degrees, rounds)
+
+    totals = [total or 0.0 for table in tables for total in table.figures["totals"]]
+    bases: list[float] = []
+    for _ in range(rounds + 1):
+        handed_on = sum(base * damping**step * total for step, (base, total) in enumerate(zip(bases[::-1], totals), 1))
+        bases.append((1 - handed_on) / degrees.figures["nodes"])
+    factors = literals(base * damping**step for step, base in enumerate(bases[::-1]))
+    unmoved = degrees.frame.selectExpr("source", "1D AS weight", "0 AS step")
+    walks = aligned_union(unmoved, *(table.frame for table in tables))
+    return aggregate(walks, ["source AS node"], score=f"sum(array({factors})[step] * weight)")
 
 
 def short_cycles(links: DataFrame) -> DataFrame:

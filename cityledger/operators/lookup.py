@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -20,6 +20,11 @@ _SLOT_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Into how many partitions the frame's session shuffles."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _bytes_in_memory(value: str, kind: DataType, depth: int = 0) -> str:
     """SQL for the room that a value takes in one of Spark's binary rows."""
     if isinstance(kind, (StringType, BinaryType)):
@@ -38,11 +43,13 @@ def _bytes_in_memory(value: str, kind: DataType, depth: int = 0) -> str:
     return str(_SLOT_BYTES)
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
+def _join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False, where: str = "true"
+) -> DataFrame:
     """An equi-join that keeps the left side's key columns, in their places."""
     aliases = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    equals = "<=>" if null_safe else "="
-    condition: Column = F.expr(" AND ".join(f"{quote(key)} {equals} {alias}" for key, alias in aliases.items()))
+    equal = [f"{quote(key)} {'<=>' if null_safe else '='} {alias}" for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join([*equal, f"({where})"]))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
@@ -52,17 +59,20 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     A key is hot if it holds more than one shuffle partition's share of the rows, so there are fewer hot keys
     than partitions. A sample finds them; it decides where rows are joined, never which.
     """
-    settings = facts.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    fraction = float(settings.get(KEY_SAMPLE_SETTING, str(DEFAULT_KEY_SAMPLE)))
+    fraction = float(facts.sparkSession.conf.get(KEY_SAMPLE_SETTING, str(DEFAULT_KEY_SAMPLE)))
     sampled = aggregate(facts.sample(fraction=fraction, seed=0), map(quote, keys), _rows="count(*)")
     counts = OwnedTable(sampled, total="coalesce(sum(_rows), 0)")
-    share = max(counts.figures["total"] // partitions, 1)
+    share = max(counts.figures["total"] // shuffle_partitions(facts), 1)
     return counts.frame.where(f"_rows > {share}").selectExpr(*map(quote, keys), f"ceil(_rows / {share}) AS _salts")
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    where: str = "true",
 ) -> DataFrame:
     """A shuffle join that spreads the rows of hot keys and copies their partners to every share.
 
@@ -76,7 +86,8 @@ def salted_join(
     copied = _join_on(table, hot, keys, "left", null_safe=True).withColumn(
         "_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
     )
-    return _join_on(spread.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, null_safe).drop("_salt")
+    joined = _join_on(spread.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, null_safe, where)
+    return joined.drop("_salt")
 
 
 class Lookup(OwnedTable):
@@ -104,17 +115,19 @@ class Lookup(OwnedTable):
         how: str = "inner",
         null_safe: bool = False,
         columns: Sequence[str] | None = None,
+        where: str = "true",
     ) -> DataFrame:
         """Join ``facts`` (the left side) on equally named keys; ``how`` is inner, left, semi or anti.
 
-        ``columns`` are SQL expressions that pick or rename this table's columns first.
+        ``columns`` are SQL expressions that pick or rename this table's columns first. ``where`` is a further
+        condition of the join; it cannot name the keys of this table, only those of ``facts``.
         """
         table = self.frame.selectExpr(*columns) if columns else self.frame
         if self.is_small:
-            return _join_on(facts, F.broadcast(table), keys, how, null_safe)
+            return _join_on(facts, F.broadcast(table), keys, how, null_safe, where)
         if facts.isStreaming:
-            return _join_on(facts, table, keys, how, null_safe)
-        return salted_join(facts, table, keys, how, null_safe)
+            return _join_on(facts, table, keys, how, null_safe, where)
+        return salted_join(facts, table, keys, how, null_safe, where)
 
 
 def with_group_stats(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Place points and shapes in zones: a layer of detailed polygons, such as districts.
 
-The layer is cut along a grid. A cell wholly inside its zones lists them, so most points need one hash probe and
-no geometry. A cell on a border keeps only the few edges that pass through it, plus the parity that all the others
+The layer is cut along a fine grid. Cells wholly inside a zone are kept as runs, so most points need one hash probe
+and no geometry. A cell on a border keeps only the few edges that pass through it, plus what all the others
 contribute to a crossing count. The cost per point thus does not grow with the detail of the borders.
 """
 
@@ -13,30 +13,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cityledger.functions import geometry, predicates
-from cityledger.functions.sql import aggregate, computed_once, literal, quote, struct, with_columns
-from cityledger.operators.lookup import Lookup
+from cityledger.functions.sql import aggregate, bind, literal, quote, struct
+from cityledger.operators.lookup import Lookup, shuffle_partitions
 
-_FEWEST_CELLS = 1024
+_CELLS_PER_VERTEX = 16
+_FEWEST_CELLS = 4096
 _MOST_CELLS_PER_SIDE = 2**30
-_CELL = ["_col", "_row"]
+_BLOCK_ROWS = 16
+_BLOCK = ["_col", "_block"]
+_INDEX_COLUMNS = [*_BLOCK, "_first", "_last", "_outside", "_edges", "_zone"]
 
 
-def _piece_covers(piece: str, x: str, y: str) -> str:
-    """Whether one polygon's piece of a cell covers a point of that cell.
+def _cell_covers(x: str, y: str) -> str:
+    """Whether the zone of an index row covers a point in one of that row's cells.
 
     Edges east of the cell cancel in pairs along their rings. What is left of them is a flip at the height where
-    a kept edge leaves the cell's column (``exit_y``), and one for each edge that leaves it above (``parity``).
+    a kept edge leaves the cell's column (``exit_y``), and one for each edge that leaves it above (``_outside``).
+    Every polygon of a zone flips bits of its own (``mark``), so polygons that overlap do not cancel each other.
     """
-    crossed = predicates.ray_step("_state", "_edge", x, y)
-    step = f"(_state, _edge) -> ({crossed}) ^ int(_edge.exit_y > {y})"
-    return f"(aggregate({piece}.edges, {piece}.parity, {step}) > 0)"
+    crossed = predicates.ray_step("_state", "_edge", x, y, "_edge.mark")
+    step = f"(_state, _edge) -> ({crossed}) ^ if(_edge.exit_y > {y}, _edge.mark, 0L)"
+    return f"(_edges IS NULL OR aggregate(_edges, _outside, {step}) != 0)"
 
 
 class ZoneIndex:
     """A searchable zone layer, built from a frame with a ``shape`` column and the attributes to hand out.
 
     Borders belong to every zone they bound, holes do not, and zones may overlap or repeat. Rows without a
-    polygon match nothing. ``cell_size`` affects speed only; by default there is about one cell per vertex.
+    polygon match nothing. ``cell_size`` affects speed only; by default it follows the detail of the layer.
     """
 
     def __init__(self, zones: DataFrame, cell_size: float | None = None):
@@ -53,10 +57,10 @@ class ZoneIndex:
             vertices=f"coalesce(sum({geometry.vertex_count('shape')}), 0)",
         ).collect()[0]
         self._box = {side: literal(layer[side]) for side in geometry.BOX}
-        fitted = cell_size or math.sqrt(layer.area / max(layer.vertices, _FEWEST_CELLS))
+        fitted = cell_size or math.sqrt(layer.area / max(layer.vertices * _CELLS_PER_VERTEX, _FEWEST_CELLS))
         span = max(layer.xmax - layer.xmin, layer.ymax - layer.ymin)
         self._cell_size = literal(float(max(fitted, span / _MOST_CELLS_PER_SIDE)) or 1.0)
-        self._cells = Lookup(self._gather_cells(self._cut_into_pieces(polygons)))
+        self._cells = Lookup(self._cut_into_cells(polygons))
 
     @property
     def path(self) -> str:
@@ -74,85 +78,66 @@ class ZoneIndex:
             f"AND {ymax} >= {box['ymin']} AND {ymin} <= {box['ymax']})"
         )
 
-    def _cut_into_pieces(self, polygons: DataFrame) -> DataFrame:
-        """One row per polygon and cell that it reaches, by a sweep down each grid column."""
+    def _cut_into_cells(self, polygons: DataFrame) -> DataFrame:
+        """One row per zone and border cell, or run of inner cells, by a sweep down each grid column."""
         zone = struct(_id="monotonically_increasing_id()", **{name: quote(name) for name in self.attributes})
         edges = (
-            polygons.selectExpr(f"{zone} AS zone", "shape")
-            .selectExpr("zone", f"posexplode({predicates.outline('shape')}.parts) AS (part, edges)")
-            .selectExpr("zone", "part", "inline(edges)")
+            polygons.selectExpr(f"{zone} AS _zone", "shape")
+            .selectExpr("_zone", f"posexplode({predicates.outline('shape')}.parts) AS (part, edges)")
+            .selectExpr("_zone", "shiftleft(xxhash64(part), 1) AS mark", "inline(edges)")
         )
-        east = self._index("x", "greatest(x1, x2)")
-        exit_y = f"if(_col < {east}, if(x1 > x2, y1, y2), double('-inf'))"
+        west, east = self._index("x", "least(x1, x2)"), self._index("x", "greatest(x1, x2)")
+        south, north = self._index("y", "y1"), self._index("y", "y2")
         return edges.sparkSession.sql(
             f"""
             WITH by_column AS (
-                SELECT /*+ REPARTITION(_col) */ *
-                FROM (SELECT *, explode(sequence({self._index('x', 'least(x1, x2)')}, {east})) AS _col FROM {{edges}})
+                SELECT /*+ REPARTITION({shuffle_partitions(edges)}, _col) */ *,
+                       if(_col < {east}, if(x1 > x2, y1, y2), double('-inf')) AS exit_y
+                FROM {{edges}} LATERAL VIEW explode(sequence({west}, {east})) AS _col
             ), on_border AS (
-                SELECT _col, _row, zone, part,
-                       collect_list(struct(x1, y1, x2, y2, {exit_y} AS exit_y)) AS edges,
-                       count_if(_col < {east} AND _row = {self._index('y', 'y1')}) AS exits
-                FROM by_column
-                LATERAL VIEW explode(sequence({self._index('y', 'y1')}, {self._index('y', 'y2')})) AS _row
-                GROUP BY _col, _row, zone, part
+                SELECT _col, _row, _zone, collect_list(struct(x1, y1, x2, y2, exit_y, mark)) AS edges,
+                       bit_xor(if(_col < {east} AND _row = {south}, mark, 0L)) AS exits
+                FROM by_column LATERAL VIEW explode(sequence({south}, {north})) AS _row
+                GROUP BY _col, _row, _zone
             ), swept AS (
-                SELECT *, sum(exits) OVER downward AS exits_so_far, lead(_row) OVER downward AS next_border
+                SELECT *, bit_xor(exits) OVER downward AS below, lead(_row) OVER downward AS next_border
                 FROM on_border
-                WINDOW downward AS (PARTITION BY _col, zone, part ORDER BY _row DESC)
+                WINDOW downward AS (PARTITION BY _col, _zone ORDER BY _row DESC)
+            ), runs AS (
+                SELECT _col, _zone, stack(2, _row, _row, below ^ exits, edges, next_border + 1, _row - 1, below, NULL)
+                       AS (_first, _last, _outside, _edges)
+                FROM swept
             )
-            SELECT _col, filled AS _row, zone,
-                   if(filled = _row, int((exits_so_far - exits) % 2), 1) AS parity,
-                   if(filled = _row, edges, array()) AS edges
-            FROM swept
-            LATERAL VIEW explode(sequence(if(exits_so_far % 2 = 1, next_border + 1, _row), _row)) AS filled
+            SELECT _col, int(block) AS _block, _first, _last, _outside, _edges, _zone
+            FROM (SELECT * FROM runs WHERE _edges IS NOT NULL OR (_outside != 0 AND _first <= _last))
+            LATERAL VIEW explode(sequence(_first div {_BLOCK_ROWS}, _last div {_BLOCK_ROWS})) AS block
             """,
             edges=edges,
         )
 
-    @staticmethod
-    def _gather_cells(pieces: DataFrame) -> DataFrame:
-        cells = aggregate(
-            pieces, _CELL, _pieces="collect_list(struct(zone, parity, edges))", on_border="max(size(edges)) > 0"
-        )
-        return cells.selectExpr(*_CELL, "_pieces", "if(on_border, NULL, array_distinct(_pieces.zone)) AS _settled")
-
-    def _probe(self, points: DataFrame, x: str, y: str, how: str) -> DataFrame:
-        inside = self._overlaps(x, y, x, y)
-        cells = with_columns(
-            points.where(inside) if how == "inner" else points,
-            _col=f"CASE WHEN {inside} THEN {self._index('x', x)} END",
-            _row=f"CASE WHEN {inside} THEN {self._index('y', y)} END",
-        )
-        return self._cells.join(cells, _CELL, how)
-
-    @staticmethod
-    def _covering(x: str, y: str) -> str:
-        tested = f"array_distinct(filter(_pieces, _piece -> {_piece_covers('_piece', x, y)}).zone)"
-        return f"coalesce(_settled, {tested}, array())"
-
-    def _with_attributes(self, matches: DataFrame) -> DataFrame:
+    def _with_attributes(self, matches: DataFrame, *helpers: str) -> DataFrame:
         attributes = [f"_zone.{quote(name)} AS {quote(name)}" for name in self.attributes]
-        return matches.selectExpr("* EXCEPT (_zone)", *attributes)
-
-    def with_covering_zones(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
-        """Every row once, with ``zones``: an array, possibly empty, of the zones that cover its point."""
-        kept = "* EXCEPT (_col, _row, _pieces, _settled)"
-        return self._probe(points, x, y, "left").selectExpr(kept, f"{self._covering(x, y)} AS zones")
+        return matches.selectExpr(f"* EXCEPT ({', '.join(helpers)})", *attributes)
 
     def place_points(
         self, points: DataFrame, x: str = "longitude", y: str = "latitude", keep_unplaced: bool = False
     ) -> DataFrame:
-        """One row per point and zone that covers it, with the zone's attributes."""
-        how, explode = ("left", "explode_outer") if keep_unplaced else ("inner", "explode")
-        kept = "* EXCEPT (_col, _row, _pieces, _settled)"
-        return self._with_attributes(
-            self._probe(points, x, y, how).selectExpr(kept, f"{explode}({self._covering(x, y)}) AS _zone")
-        )
+        """One row per point and zone that covers it, with the zone's attributes. If kept, other points get nulls."""
+        inside, column, row = self._overlaps(x, y, x, y), self._index("x", x), self._index("y", y)
+        cell = {"_col": column, "_block": f"int({row} div {_BLOCK_ROWS})", "_row": row}
+        cells = points.selectExpr("*", *(f"CASE WHEN {inside} THEN {value} END AS {name}" for name, value in cell.items()))
+        in_run = "_row BETWEEN _first AND _last"
+        if keep_unplaced:
+            placed = self._cells.join(cells, _BLOCK, "left", where=f"{in_run} AND {_cell_covers(x, y)}")
+        else:
+            # The test loops over an array, which Spark cannot compile. A term that counts as non-deterministic
+            # keeps it out of the join, so that the join itself stays in generated code.
+            placed = self._cells.join(cells, _BLOCK, where=in_run).where(f"{_cell_covers(x, y)} OR spark_partition_id() < 0")
+        return self._with_attributes(placed, *_INDEX_COLUMNS, "_row")
 
     def place_shapes(self, shapes: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per shape and zone that share a point. ``key`` must identify the rows of ``shapes``."""
-        return self._with_attributes(self._matches_by_cell(shapes).dropDuplicates([*key, "_zone"]))
+        return self._with_attributes(self._matches_by_cell(shapes).dropDuplicates([*key, "_zone"]), "_zone")
 
     def shapes_within(self, shapes: DataFrame, key: Sequence[str]) -> DataFrame:
         """The shapes that share a point with any zone, each once."""
@@ -160,27 +145,19 @@ class ZoneIndex:
 
     def _matches_by_cell(self, shapes: DataFrame) -> DataFrame:
         """A shape, less its ``shape`` column, with a ``_zone`` that it meets; once for each cell where they do."""
-
-        def cells_along(axis: str) -> str:
-            low = self._index(axis, f"greatest(shape.{axis}min, {self._box[axis + 'min']})")
-            high = self._index(axis, f"least(shape.{axis}max, {self._box[axis + 'max']})")
-            return f"explode(sequence({low}, {high}))"
-
-        nearby = shapes.where(self._overlaps(*(f"shape.{side}" for side in geometry.BOX)))
-        cells = (
-            computed_once(nearby, "_outline", predicates.outline("shape"))
-            .selectExpr("*", f"{cells_along('x')} AS _col")
-            .selectExpr("*", f"{cells_along('y')} AS _row")
-        )
-        x, y = "_part[0].x1", "_part[0].y1"
-        in_cell = f"{self._overlaps(x, y, x, y)} AND {self._index('x', x)} = _col AND {self._index('y', y)} = _row"
-        starts_inside = f"exists(_outline.parts, _part -> {in_cell} AND {_piece_covers('_piece', x, y)})"
-        holds_border = predicates.covers("_outline", "_border.x1", "_border.y1")
-        reaches_border = (
-            f"exists(_piece.edges, _border -> {predicates.edge_in_box('_border', '_outline')} "
-            f"AND ({holds_border} OR {predicates.meets_edge('_outline', '_border')}))"
-        )
-        return self._cells.join(cells, _CELL).selectExpr(
-            "* EXCEPT (_col, _row, _pieces, _settled, _outline, shape)",
-            f"explode(filter(_pieces, _piece -> {starts_inside} OR {reaches_border}).zone) AS _zone",
+        west, south = (self._index(axis, f"greatest(shape.{axis}min, {self._box[axis + 'min']})") for axis in "xy")
+        east, north = (self._index(axis, f"least(shape.{axis}max, {self._box[axis + 'max']})") for axis in "xy")
+        blocks = (
+            shapes.where(self._overlaps(*(f"shape.{side}" for side in geometry.BOX)))
+            .selectExpr("*", f"explode(sequence({west}, {east})) AS _col")
+            .selectExpr("*", f"explode(sequence(int({south} div {_BLOCK_ROWS}), int({north} div {_BLOCK_ROWS}))) AS _block")
         )
+        x, y = "_part[0][0].x", "_part[0][0].y"
+        in_run = f"{self._index('x', x)} = _col AND {self._index('y', y)} BETWEEN _first AND _last"
+        starts_inside = f"exists(shape.parts, _part -> {self._overlaps(x, y, x, y)} AND {in_run} AND {_cell_covers(x, y)})"
+        nearby = f"filter(_edges, _border -> {predicates.edge_in_box('_border', 'shape')})"
+        holds_or_meets = f"{predicates.covers('_outline', '_border.x1', '_border.y1')} OR {predicates.meets_edge('_outline', '_border')}"
+        meets = bind("_outline", predicates.outline("shape"), f"exists(_nearby, _border -> {holds_or_meets})")
+        reaches_border = bind("_nearby", nearby, f"size(_nearby) > 0 AND {meets}")
+        condition = f"_first <= {north} AND _last >= {south} AND ({starts_inside} OR (_edges IS NOT NULL AND {reaches_border}))"
+        return self._cells.join(blocks, _BLOCK, where=condition).drop(*_INDEX_COLUMNS[:-1], "shape")

@@ -18,7 +18,7 @@ from cityledger.plans import arrests, districts
 from cityledger.plans.placement import store_placed
 from cityledger.sources.catalog import Database
 from cityledger.sources.csv import write_csv
-from cityledger.sources.datasets import DataDir, load
+from cityledger.sources.datasets import DataDir, load, load_spread
 from cityledger.threads import concurrently
 
 NEAR_DEGREES = 0.0001125
@@ -64,7 +64,7 @@ def building_profile(footprints: DataFrame) -> DataFrame:
 
 
 def _map_buildings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return load(spark, data_dir, "map_features").where(tags.has_tag("tag_list", "building"))
+    return load_spread(spark, data_dir, "map_features").where(tags.has_tag("tag_list", "building"))
 
 
 def _polygon_buildings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -128,7 +128,7 @@ def arrests_near_buildings(spark: SparkSession, data_dir: DataDir, max_distance:
 @job
 def footprint_building_matches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Link the city's footprints to the map's buildings that they overlap or touch, since the two share no key."""
-    footprints = with_wkt_shape(load(spark, data_dir, "footprints"), "the_geom")
+    footprints = with_wkt_shape(load_spread(spark, data_dir, "footprints"), "the_geom")
     buildings = with_wkt_shape(_map_buildings(spark, data_dir), "geom_wkt")
     pairs = intersects_join(
         footprints.select("footprint_id", "construction_year", "shape"),

@@ -16,7 +16,7 @@ from cityledger.functions import dates
 from cityledger.functions.sql import aggregate, computed_once, named, struct, with_columns
 from cityledger.operators.shapes import with_geojson_shape, with_wkt_shape
 from cityledger.operators.zones import ZoneIndex
-from cityledger.sources.datasets import DataDir, load, locate
+from cityledger.sources.datasets import DataDir, load, load_spread, locate
 
 # Complaints dated in this year are typing errors for 2025.
 MISTYPED_YEAR = 1025
@@ -91,11 +91,11 @@ def place_outlines(index: ZoneIndex, layer: DataFrame, key: str, keep_shape: boo
 
 
 def placed_landmarks(spark: SparkSession, data_dir: DataDir, keep_shape: bool = False) -> DataFrame:
-    return place_outlines(nyc_index(spark, data_dir), load(spark, data_dir, "landmarks"), "landmark_id", keep_shape)
+    return place_outlines(nyc_index(spark, data_dir), load_spread(spark, data_dir, "landmarks"), "landmark_id", keep_shape)
 
 
 def placed_footprints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return place_outlines(nyc_index(spark, data_dir), load(spark, data_dir, "footprints"), "footprint_id")
+    return place_outlines(nyc_index(spark, data_dir), load_spread(spark, data_dir, "footprints"), "footprint_id")
 
 
 def with_point(located: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from cityledger.operators.lookup import with_group_stats
 from cityledger.operators.shapes import with_geojson_shape, with_wkt_shape
 from cityledger.plans import districts
 from cityledger.sources.csv import write_csv
-from cityledger.sources.datasets import DataDir, load
+from cityledger.sources.datasets import DataDir, load, load_spread
 from cityledger.sources.geojson import read_features, write_features
 from cityledger.sources.schemas import SCHEMAS
 
@@ -91,7 +91,7 @@ def footprints_by_district(spark: SparkSession, data_dir: DataDir, out_dir: str
     """Store the building footprints, and each once more for every district that it touches."""
     folder = storage.output_folder(spark, out_dir)
     attributes = ["construction_year", "ground_elevation", "height_roof", "geometry_source", "last_status_type"]
-    narrowed = load(spark, data_dir, "footprints").select("footprint_id", "the_geom", *attributes)
+    narrowed = load_spread(spark, data_dir, "footprints").select("footprint_id", "the_geom", *attributes)
     footprints = storage.store(narrowed, f"{folder}/footprints").frame
     placed = districts.place_outlines(districts.nyc_index(spark, data_dir), footprints, "footprint_id")
     return store_placed(placed, folder, "placed_footprints").select("footprint_id", "district", *attributes)
@@ -112,13 +112,16 @@ def district_month_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 @job
 def chicago_district_mismatch(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count, per reported district, the Chicago crimes that lie in it, in another, in none, or have no location."""
-    crimes = districts.chicago_index(spark, data_dir).with_covering_zones(load(spark, data_dir, "chicago_crimes"))
+    spot = ["district", "longitude", "latitude"]
+    spots = aggregate(load(spark, data_dir, "chicago_crimes"), spot, crimes="count(*)")
+    placed = districts.chicago_index(spark, data_dir).place_points(spots, keep_unplaced=True)
     status = f"""
         CASE WHEN NOT {geometry.is_located()} THEN 'no_location'
-             WHEN size(zones) = 0 THEN 'outside'
-             WHEN array_contains(zones.dist_num, district) THEN 'match'
+             WHEN count(dist_num) = 0 THEN 'outside'
+             WHEN any(dist_num = district) THEN 'match'
              ELSE 'mismatch' END"""
-    return aggregate(crimes, ["district", f"{status} AS status"], crime_count="count(*)")
+    judged = aggregate(placed, [*spot, "crimes"], status=status)
+    return aggregate(judged, ["district", "status"], crime_count="sum(crimes)")
 
 
 @job
@@ -141,7 +144,7 @@ def district_layer_export(spark: SparkSession, data_dir: DataDir, out_dir: str |
 def wkt_geometry_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell which landmark and footprint shapes are readable, and rewrite those as uniform WKT."""
     landmarks, footprints = (
-        load(spark, data_dir, layer).selectExpr(f"'{layer}' AS layer", f"{key} AS shape_id", "the_geom")
+        load_spread(spark, data_dir, layer).selectExpr(f"'{layer}' AS layer", f"{key} AS shape_id", "the_geom")
         for layer, key in (("landmarks", "landmark_id"), ("footprints", "footprint_id"))
     )
     return with_wkt_shape(landmarks.union(footprints), "the_geom", keep_unreadable=True).selectExpr(
@@ -153,7 +156,7 @@ def wkt_geometry_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def arrest_points_geojson(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Export the arrests that have readable WKT as GeoJSON FeatureCollections, and read the features back."""
     path = f"{storage.output_folder(spark, out_dir)}/arrests.geojson"
-    arrests = with_wkt_shape(load(spark, data_dir, "arrests"), "lon_lat")
+    arrests = with_wkt_shape(load_spread(spark, data_dir, "arrests"), "lon_lat")
     write_features(arrests.selectExpr("* EXCEPT (shape, lon_lat)", f"{geometry.to_geojson('shape')} AS geometry"), path)
     return read_features(spark, path, SCHEMAS["arrests"]).selectExpr(
         "arrest_key", *named(geometry.geojson_summary("geometry")), "arrest_date", "ofns_desc", "pd_desc"

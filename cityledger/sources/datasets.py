@@ -20,6 +20,9 @@ from cityledger.sources.schemas import SCHEMAS
 
 FILES_PER_BATCH_SETTING = "spark.cityledger.streamFilesPerBatch"
 
+_WORTH_SPREADING_BYTES = 128 * 1024
+_SMALL_SPLIT_BYTES = 16 * 1024 * 1024
+
 DataDir = str | os.PathLike | Sequence[str]
 
 
@@ -57,6 +60,14 @@ def load(spark: SparkSession, data_dir: DataDir, name: str, batch: str | None =
     return _RAW_FORMS[name][1](spark, files)
 
 
+def load_spread(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    """Read a dataset whose rows are costly to work on, such as shapes. One too small to fill the cores is dealt out."""
+    cores = spark.sparkContext.defaultParallelism
+    size = storage.size_in_bytes(spark, locate(spark, data_dir, name))
+    rows = load(spark, data_dir, name)
+    return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _SMALL_SPLIT_BYTES else rows
+
+
 def batch_names(spark: SparkSession, data_dir: DataDir, name: str) -> list[str]:
     """The batches of a dataset that is a folder: its subfolders and files, in order. A lone file is the batch ''."""
     path = locate(spark, data_dir, name)

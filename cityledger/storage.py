@@ -49,6 +49,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder is replaced, or gains or loses data."""
     system, location = _locate(spark, path)
