@@ -14,6 +14,8 @@ from cityledger.operators.ordering import exact_quantiles
 _FLOATS = ("float", "double")
 _NUMBERS = ("tinyint", "smallint", "int", "bigint", *_FLOATS)
 _SKETCH_BITS = 14
+# Sums of squares of larger values overflow, unless they are measured in this unit.
+_HUGE = "1e150"
 
 
 def _present_value(name: str, kind: str) -> str:
@@ -110,12 +112,13 @@ def describe_numbers(frame: DataFrame) -> DataFrame:
     """Per numeric column: count, mean, deviation, extremes and exact quartiles of its finite values."""
     columns = _columns_of(frame, _NUMBERS)
     values = _column_values(frame, {name: numbers.finite(f"double({quote(name)})") for name in columns}, "DOUBLE")
+    in_huge_units = sample_deviation(f"value / {_HUGE}")
     moments = aggregate(
         values,
         ["column_name"],
         value_count="count(value)",
         mean_value="avg(value)",
-        std_value=sample_deviation("value"),
+        std_value=f"if(max(abs(value)) < {_HUGE}, {sample_deviation('value')}, {in_huge_units} * {_HUGE})",
         min_value="min(value)",
         max_value="max(value)",
     )

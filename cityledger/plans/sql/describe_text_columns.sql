@@ -2,7 +2,7 @@ WITH frequencies AS (
     SELECT column_name, value, count(value) AS n
     FROM (SELECT COLUMNS(* EXCLUDE (id, beat, district, ward, community_area, x_coordinate, y_coordinate, crime_year,
                                     latitude, longitude))::VARCHAR
-          FROM chicago_crimes)
+          FROM (FROM chicago_crimes UNION ALL BY NAME SELECT NULL::BIGINT AS id))
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
 )

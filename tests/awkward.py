@@ -49,6 +49,11 @@ DISTRICTS = {
 }
 
 
+def objectid(district: int) -> int:
+    """An order of the districts that differs from that of their codes."""
+    return district * 7 % 11
+
+
 def _point(rng: random.Random) -> dict:
     x, y = at(5 * rng.randint(-1, 21), 5 * rng.randint(-1, 17)) if rng.random() < 0.67 else at(10, 10)
     if rng.random() < 0.08:
@@ -147,7 +152,7 @@ def write_awkward_tables(folder: Path) -> str:
         for key, updated_on in versions
     ]
     nyc = [
-        {"boro_cd": code, "objectid": code * 7 % 11, "geom_json": json.dumps({
+        {"boro_cd": code, "objectid": objectid(code), "geom_json": json.dumps({
             "type": "MultiPolygon" if len(polygons) > 1 else "Polygon",
             "coordinates": [list(map(placed, rings)) for rings in polygons] if len(polygons) > 1 else list(map(placed, polygons[0])),
         })}

@@ -17,6 +17,7 @@ class Oracle:
     """DuckDB over one data folder. Shared relations are computed once."""
 
     def __init__(self, data_dir: str | Path):
+        self.folder = str(data_dir)
         self._connection = duckdb.connect()
         self._ready: set[str] = set()
         for name in SCHEMAS:
@@ -27,6 +28,9 @@ class Oracle:
             if name not in self._ready:
                 self._connection.execute(f"CREATE TABLE {name} AS {body}")
                 self._ready.add(name)
+        return self.unshared_query(statement)
+
+    def unshared_query(self, statement: str) -> pa.Table:
         return pa.table(self._connection.sql(statement))
 
     def rows(self, statement: str) -> list[tuple]:

@@ -1,92 +1,62 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from cityledger.operators.lookup import BROADCAST_LIMIT_SETTING, KEY_SAMPLE_SETTING
-from cityledger.operators.neighbours import BLOCK_SETTING
-from cityledger.operators.ordering import FILL_SLICE_SETTING
 from tests.awkward import write_awkward_tables
+from tests.building import write_tables
 from tests.comparing import Oracle
-
-# Under these settings small tables take the paths that very large ones do: nothing is broadcast, partitions are
-# not merged, and groups are cut into many slices and blocks.
-AS_IF_LARGE = {
-    BROADCAST_LIMIT_SETTING: "-1",
-    KEY_SAMPLE_SETTING: "1.0",
-    FILL_SLICE_SETTING: "3",
-    BLOCK_SETTING: "40",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.sessions import AS_IF_LARGE, JobRuns, local_session, session_with
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a time zone with daylight saving, which no result may depend on."""
-    folder = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        .config("spark.checkpoint.dir", str(folder / "shared"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Change session settings for one test."""
-    before: dict[str, str | None] = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(configure: Callable) -> None:
-    configure(AS_IF_LARGE)
+def large_spark(spark: SparkSession) -> SparkSession:
+    """A session in which small tables take the paths that very large ones do."""
+    return session_with(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(params=["small", "as if large"])
-def at_any_size(request: pytest.FixtureRequest, configure: Callable) -> None:
-    configure(AS_IF_LARGE if request.param == "as if large" else {})
+def any_spark(request: pytest.FixtureRequest, spark: SparkSession) -> SparkSession:
+    return session_with(spark, AS_IF_LARGE if request.param == "as if large" else {})
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample() -> Oracle:
+    return Oracle(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample(sample_dir: str) -> Oracle:
-    return Oracle(sample_dir)
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> Oracle:
+    return Oracle(write_awkward_tables(tmp_path_factory.mktemp("awkward")))
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def empty(tmp_path_factory: pytest.TempPathFactory) -> Oracle:
+    return Oracle(write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.fixture(scope="session")
-def awkward(awkward_dir: str) -> Oracle:
-    return Oracle(awkward_dir)
+def runs(request: pytest.FixtureRequest, spark: SparkSession, sample, awkward, empty) -> Iterator[JobRuns]:
+    """Runs, ahead of time, the jobs that the selected tests name in their parameters ``job`` and ``data``."""
+    tables = {"sample": sample, "awkward": awkward, "empty": empty}
+    sessions = {data: session_with(spark, AS_IF_LARGE if data == "awkward" else {}) for data in tables}
+    with JobRuns(sessions, tables) as started:
+        for item in request.session.items:
+            if "run" in item.fixturenames:
+                started.start(item.callspec.params["job"], item.callspec.params["data"])
+        yield started
+
+
+@pytest.fixture
+def run(runs: JobRuns, job: str, data: str):
+    """The finished run of the test's ``job`` on its ``data``."""
+    return runs.finished(job, data)
