@@ -65,7 +65,8 @@ def from_wkt(text: str) -> str:
     path = bind("_numbers", _numbers_in("_path"), f"transform(sequence(0, size(_numbers) - 2, 2), _at -> {vertex})")
     parts = rf"transform({part_texts}, _part -> transform(split(_part, r'\)\s*,'), _path -> {path}))"
     shape = bind("_kind", f"regexp_extract({text}, '^[A-Z]+', 0)", _checked_shape("_kind", parts))
-    lone_point = bind("_xy", _numbers_in(text), f"if({is_located('_xy[0]', '_xy[1]')}, {point('_xy[0]', '_xy[1]')}, NULL)")
+    x, y = "_xy[0]", "_xy[1]"
+    lone_point = bind("_xy", _numbers_in(text), f"if({is_located(x, y)}, {point(x, y)}, NULL)")
     return f"CASE WHEN {text} RLIKE r'{_WKT}' THEN if({text} LIKE 'POINT%', {lone_point}, {shape}) END"
 
 

@@ -70,7 +70,8 @@ def arrest_classifier(spark: SparkSession, data_dir: DataDir, out_dir: str | Non
     known = load(spark, data_dir, "chicago_crimes").where("arrest IS NOT NULL AND crime_year IS NOT NULL")
     crimes = with_columns(known, **_CRIME_TRAITS)
     counts = storage.OwnedTable(
-        aggregate(crimes, ["crime_year", *_CRIME_TRAITS, "arrest"], crimes="count(*)"), latest="coalesce(max(crime_year), 0)"
+        aggregate(crimes, ["crime_year", *_CRIME_TRAITS, "arrest"], crimes="count(*)"),
+        latest="coalesce(max(crime_year), 0)",
     )
     training = counts.frame.where(f"crime_year < {counts.figures['latest']}")
     held_out = crimes.where(f"crime_year = {counts.figures['latest']}")
@@ -86,14 +87,18 @@ def arrest_classifier(spark: SparkSession, data_dir: DataDir, out_dir: str | Non
     pipeline = Pipeline(
         stages=[
             FeatureHasher(inputCols=list(_CRIME_TRAITS), outputCol="features", numFeatures=2**14),
-            LogisticRegression(family="binomial", weightCol="crimes", regParam=penalty, standardization=False, maxIter=30, tol=1e-5),
+            LogisticRegression(
+                family="binomial", weightCol="crimes", regParam=penalty, standardization=False, maxIter=30, tol=1e-5
+            ),
         ]
     )
     model = saved_and_reloaded(pipeline.fit(with_columns(training, label="double(arrest)")), f"{folder}/arrest_model")
-    scored = model.transform(held_out).select("id", "arrest", "kind", vector_to_array("probability")[1].alias("arrest_probability"))
+    probability = vector_to_array("probability")[1].alias("arrest_probability")
+    scored = model.transform(held_out).select("id", "arrest", "kind", probability)
     stored = storage.store(scored, f"{folder}/arrest_scores").frame
 
-    scores = {"area_under_curve": "arrest_probability", "baseline_area": f"coalesce(rate, {literal(rates.figures['overall'])})"}
+    baseline = f"coalesce(rate, {literal(rates.figures['overall'])})"
+    scores = {"area_under_curve": "arrest_probability", "baseline_area": baseline}
     areas = areas_under_curve(rates.join(stored, ["kind"], "left", null_safe=True), "arrest", scores)
     storage.report(spark, folder, "arrest_model", {"held_out_year": counts.figures["latest"], **areas})
     return stored.drop("kind")
@@ -103,14 +108,17 @@ def attempt_shapes(lines: DataFrame) -> DataFrame:
     """One row per named attempt with a transfer, describing the graph of its accounts. Labels play no part in that."""
     named = with_columns(patterns.attempt_lines(lines), true_pattern="regexp_extract(attempt_type, '^[A-Z-]*', 0)")
     transfers = patterns.with_fields(named.where(f"true_pattern != '' AND {patterns.STARTS_WITH_TIME}"))
-    links = transfers.selectExpr(*_ATTEMPT, f"{patterns.SENDER} AS sender", f"{patterns.RECEIVER} AS receiver").distinct()
-    ends = links.selectExpr(
+    links = transfers.selectExpr(*_ATTEMPT, f"{patterns.SENDER} AS sender", f"{patterns.RECEIVER} AS receiver")
+    ends = links.distinct().selectExpr(
         *_ATTEMPT,
         "coalesce(sender != receiver, false) AS counts",
         stacked("role", "account", {"sender": "sender", "receiver": "receiver"}),
     )
     accounts = aggregate(
-        ends, [*_ATTEMPT, "account"], fan_out="count_if(counts AND role = 'sender')", fan_in="count_if(counts AND role = 'receiver')"
+        ends,
+        [*_ATTEMPT, "account"],
+        fan_out="count_if(counts AND role = 'sender')",
+        fan_in="count_if(counts AND role = 'receiver')",
     )
     return aggregate(accounts, _ATTEMPT, **_GRAPH_SHAPE)
 
@@ -132,8 +140,9 @@ def laundering_pattern_classifier(spark: SparkSession, data_dir: DataDir, out_di
     forest = RandomForestClassifier(numTrees=20, maxDepth=7, seed=0).fit(labelled.where("label >= 0"))
     model = saved_and_reloaded(forest, f"{folder}/pattern_model")
     storage.write_json(spark, f"{folder}/pattern_model.labels.json", names)
+    predicted_name = f"array({literals(names)})[int(prediction)]"
     predictions = storage.store(
-        model.transform(held_out).selectExpr(*_ATTEMPT, f"array({literals(names)})[int(prediction)] AS predicted_pattern"),
+        model.transform(held_out).selectExpr(*_ATTEMPT, f"{predicted_name} AS predicted_pattern"),
         f"{folder}/pattern_predictions",
         held_out="count(*)",
         accuracy="avg(int(predicted_pattern = true_pattern))",

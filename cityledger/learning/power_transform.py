@@ -114,7 +114,8 @@ def building_power_transform(spark: SparkSession, data_dir: DataDir, out_dir: st
     """Bring building heights and elevations closer to normal, and store the fitted parameters for new rows."""
     path = f"{storage.output_folder(spark, out_dir)}/building_power_transform.json"
     measures = stacked("measure", "raw_value", {name: name for name in BUILDING_MEASURES})
-    values = load(spark, data_dir, "footprints").selectExpr("footprint_id", measures).where(numbers.is_finite("raw_value"))
+    footprints = load(spark, data_dir, "footprints")
+    values = footprints.selectExpr("footprint_id", measures).where(numbers.is_finite("raw_value"))
     fits = fit_power_transforms(values, list(BUILDING_MEASURES))
     storage.write_json(spark, path, {name: asdict(fit) for name, fit in fits.items()})
     return apply_power_transforms(values, read_power_transforms(spark, path))

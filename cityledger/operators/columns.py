@@ -33,7 +33,8 @@ def with_tag_columns(frame: DataFrame, tag_list: str, keys: Sequence[str], loose
     With ``loose``, a key that is already spelt like the column counts too.
     """
     listed = computed_once(frame, "_tags", tags.filled_tags(tag_list))
-    listed = computed_once(listed, "_keys", "transform(_tags.k, _key -> replace(_key, ':', '_'))" if loose else "_tags.k")
+    spellings = "transform(_tags.k, _key -> replace(_key, ':', '_'))" if loose else "_tags.k"
+    listed = computed_once(listed, "_keys", spellings)
     sought = {tags.column_name(key): literal(tags.column_name(key) if loose else key) for key in keys}
     values = {name: f"get(_tags, int(array_position(_keys, {key})) - 1).v" for name, key in sought.items()}
     return listed.selectExpr("* EXCEPT (_tags, _keys)", *named(values))

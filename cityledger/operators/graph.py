@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityledger.functions.sql import aggregate, literals, struct
+from cityledger.functions.sql import aggregate, literal, struct
 from cityledger.kernels import graphs
 from cityledger.kernels.arrays import numbered, whole_partition
 from cityledger.operators.columns import aligned_union
 from cityledger.operators.lookup import Lookup, shuffle_partitions, with_group_stats
 from cityledger.storage import OwnedTable, materialize
 
-_STEPS_PER_TABLE = 4
+_STEPS_PER_TABLE = 5
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +56,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         rounds.append(merged.frame.selectExpr("node", "array_min(roots) AS root"))
         if not merged.figures["shared"]:
             break
-        links = merged.frame.selectExpr("array_min(roots) AS source", "explode(roots) AS target").where("source != target")
+        shared = merged.frame.selectExpr("array_min(roots) AS source", "explode(roots) AS target")
+        links = shared.where("source != target")
 
     labels = rounds.pop()
     for earlier in reversed(rounds):
@@ -66,10 +67,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _walk_weights(links: DataFrame, degrees: Lookup, steps: int) -> list[OwnedTable]:
-    """Where a weight of 1 on every node is after each of up to ``steps`` steps, in tables of a few steps each.
+    """Where a weight of 1 on every node is after each step, as ``weight_1`` and so on, in tables of a few steps each.
 
     A node hands its weight on in equal parts along its links, and one without links loses it. The links are
-    partitioned once, with a hub's spread over several partitions; a step then shuffles only weights.
+    partitioned once per table, with a hub's spread over several partitions; a step then shuffles only weights.
     """
     partitions = shuffle_partitions(links)
     share = max(degrees.figures["links"] // partitions, 1)
@@ -77,28 +78,27 @@ def _walk_weights(links: DataFrame, degrees: Lookup, steps: int) -> list[OwnedTa
     # A hub has more than one partition's share of the links, so there are fewer hubs than partitions.
     hubs = F.broadcast(degrees.frame.where(f"degree > {share}").selectExpr("source", f"{salts} AS salts"))
     keys = ["source", "salt"] if degrees.figures["most"] > share else ["source"]
-    salted = degrees.join(links, ["source"]).selectExpr("*", f"pmod(xxhash64(target), {salts}) AS salt")
-    spread = salted.repartition(partitions, *keys).persist()
+    onward = degrees.join(links, ["source"]).selectExpr(
+        "source", "target", "degree", f"pmod(xxhash64(target), {salts}) AS salt"
+    )
+    # A link from a node to itself, without a degree, carries its earlier weights along unchanged.
+    stays = degrees.frame.where("is_target").selectExpr("source", "source AS target", "0L AS salt")
+    spread = materialize(aligned_union(onward, stays)).repartition(partitions, *keys)
 
-    def moved(weights: DataFrame | None) -> DataFrame:
-        if weights is None:
-            return aggregate(spread, ["target AS source"], weight="sum(1 / degree)")
+    def moved(weights: DataFrame, step: int, kept: range) -> DataFrame:
         if "salt" in keys:
             copies = "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"
-            weights = weights.join(hubs, "source", "left").selectExpr("source", "weight", copies)
-        return aggregate(spread.join(weights.hint("shuffle_hash"), keys), ["target AS source"], weight="sum(weight / degree)")
+            weights = weights.join(hubs, "source", "left").selectExpr("* EXCEPT (salts)", copies)
+        sums = {f"weight_{earlier}": f"sum(if(degree IS NULL, weight_{earlier}, NULL))" for earlier in kept}
+        sums[f"weight_{step}"] = f"sum(weight_{step - 1} / degree)"
+        return aggregate(spread.join(weights.hint("shuffle_hash"), keys), ["target AS source"], **sums)
 
-    tables, weights = [], None
+    tables, weights = [], degrees.frame.selectExpr("source", "1D AS weight_0")
     for first in range(1, steps + 1, _STEPS_PER_TABLE):
-        numbers = range(first, min(first + _STEPS_PER_TABLE, steps + 1))
-        walked = []
-        for number in numbers:
-            weights = moved(weights)
-            walked.append(weights.selectExpr("*", f"{number} AS step"))
-        totals = ", ".join(f"sum(if(step = {number}, weight, 0))" for number in numbers)
-        tables.append(OwnedTable(aligned_union(*walked), totals=f"array({totals})"))
-        weights = tables[-1].frame.where(f"step = {numbers[-1]}").drop("step")
-    spread.unpersist()
+        for step in range(first, min(first + _STEPS_PER_TABLE, steps + 1)):
+            weights = moved(weights, step, kept=range(first, step))
+        tables.append(OwnedTable(weights, **{name: f"coalesce(sum({name}), 0)" for name in weights.columns[1:]}))
+        weights = tables[-1].frame.select("source", f"weight_{step}").dropna()
     return tables
 
 
@@ -110,24 +110,28 @@ def pagerank(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
     depend on the bases, so Spark can chain them without waiting for a total in between.
     """
     distinct = materialize(links.select("source", "target").distinct())
-    ends = distinct.selectExpr("stack(2, source, int(source != target), target, 0) AS (source, outgoing)")
+    ends = distinct.selectExpr("stack(2, source, int(source != target), target, NULL) AS (source, outgoing)")
     degrees = Lookup(
-        aggregate(ends, ["source"], degree="sum(outgoing)"),
+        aggregate(ends, ["source"], degree="count_if(outgoing = 1)", is_target="max(outgoing IS NULL)"),
         nodes="greatest(count(*), 1)",
         links="coalesce(sum(degree), 0)",
         most="coalesce(max(degree), 0)",
     )
     tables = _walk_weights(distinct.where("source != target"), degrees, rounds)
 
-    totals = [total or 0.0 for table in tables for total in table.figures["totals"]]
+    totals = {name: total for table in tables for name, total in table.figures.items()}
     bases: list[float] = []
     for _ in range(rounds + 1):
-        handed_on = sum(base * damping**step * total for step, (base, total) in enumerate(zip(bases[::-1], totals), 1))
+        handed_on = sum(base * damping**step * totals[f"weight_{step}"] for step, base in enumerate(bases[::-1], 1))
         bases.append((1 - handed_on) / degrees.figures["nodes"])
-    factors = literals(base * damping**step for step, base in enumerate(bases[::-1]))
-    unmoved = degrees.frame.selectExpr("source", "1D AS weight", "0 AS step")
-    walks = aligned_union(unmoved, *(table.frame for table in tables))
-    return aggregate(walks, ["source AS node"], score=f"sum(array({factors})[step] * weight)")
+    factors = {f"weight_{step}": literal(base * damping**step) for step, base in enumerate(bases[::-1])}
+
+    def scored(walk: DataFrame) -> DataFrame:
+        score = " + ".join(f"{factors[name]} * coalesce({name}, 0)" for name in walk.columns[1:])
+        return walk.selectExpr("source AS node", f"{score} AS score")
+
+    walks = [degrees.frame.selectExpr("source", "1D AS weight_0"), *(table.frame for table in tables)]
+    return aggregate(aligned_union(*map(scored, walks)), ["node"], score="sum(score)")
 
 
 def short_cycles(links: DataFrame) -> DataFrame:
@@ -165,13 +169,17 @@ def short_cycles(links: DataFrame) -> DataFrame:
         "receives_from AS lowest_receives_from",
         "explode(array_union(sends_to, receives_from)) AS node",
     )
-    onward = "if(array_contains(lowest_sends_to, node), array_intersect(sends_to, lowest_receives_from), array())"
-    backward = "if(array_contains(lowest_receives_from, node), array_intersect(receives_from, lowest_sends_to), array())"
-    found = f"concat(transform({onward}, top -> array(lowest, node, top)), transform({backward}, top -> array(lowest, top, node)))"
-    triangles = lists.join(steps, ["node"]).selectExpr(f"explode({found}) AS cycle")
-    rotated = triangles.selectExpr(
-        *(f"cycle[int(array_position(cycle, array_min(cycle)) + {step + 2}) % 3] AS node_{step + 1}" for step in range(3))
-    )
+
+    def closing(direction: str, opposite: str, cycle: str) -> str:
+        """The cycles that go on from ``lowest`` through ``node`` in one direction, and come back through ``top``."""
+        tops = f"array_intersect({direction}, lowest_{opposite})"
+        return f"transform(if(array_contains(lowest_{direction}, node), {tops}, array()), top -> array({cycle}))"
+
+    onward = closing("sends_to", "receives_from", "lowest, node, top")
+    backward = closing("receives_from", "sends_to", "lowest, top, node")
+    triangles = lists.join(steps, ["node"]).selectExpr(f"explode(concat({onward}, {backward})) AS cycle")
+    smallest = "int(array_position(cycle, array_min(cycle))) - 1"
+    rotated = triangles.selectExpr(*(f"cycle[({smallest} + {step}) % 3] AS node_{step + 1}" for step in range(3)))
     round_trips = pairs.where("upward AND downward").selectExpr("low AS node_1", "high AS node_2")
     return rotated.unionByName(round_trips, allowMissingColumns=True)
 

@@ -164,7 +164,9 @@ def _cluster_of_cells(cores: DataFrame, radius: int, side: int) -> DataFrame:
         "stack(2, true, y, x, false, x, y) AS (sideways, line, place)",
     )
     ends = aggregate(lines, [*_CELL, "sideways", "line"], low="min(place)", high="max(place)", spot="min(spot)")
-    rims = materialize(aggregate(ends, [*_CELL, "sideways"], rim="collect_list(struct(line, low, high))", spot="min(spot)"))
+    rims = materialize(
+        aggregate(ends, [*_CELL, "sideways"], rim="collect_list(struct(line, low, high))", spot="min(spot)")
+    )
 
     reach = (radius - 1) // side + 1
     east = ", ".join(struct(dx=str(dx), dy=str(dy)) for dx in range(1, reach + 1) for dy in range(-reach, reach + 1))
@@ -173,11 +175,13 @@ def _cluster_of_cells(cores: DataFrame, radius: int, side: int) -> DataFrame:
         "cell_x + dx AS cell_x", "cell_y + dy AS cell_y", "sideways", "rim AS own_rim", "spot AS source"
     )
     gap = "(b.low - a.high) * (b.low - a.high) + (b.line - a.line) * (b.line - a.line)"
-    links = probes.join(rims, [*_CELL, "sideways"]).where(f"exists(own_rim, a -> exists(rim, b -> {gap} <= {radius**2}))")
+    in_reach = f"exists(own_rim, a -> exists(rim, b -> {gap} <= {radius**2}))"
+    links = probes.join(rims, [*_CELL, "sideways"]).where(in_reach)
     cells = rims.where("sideways").selectExpr("spot AS source", "spot AS target")
     components = connected_components(links.selectExpr("source", "spot AS target").union(cells))
     return components.selectExpr(
-        *(f"floor(({value}) / {side}) AS cell_{axis}" for axis, value in _unpacked("node").items()), "component AS cluster"
+        *(f"floor(({value}) / {side}) AS cell_{axis}" for axis, value in _unpacked("node").items()),
+        "component AS cluster",
     )
 
 

@@ -32,10 +32,11 @@ def with_preceding_value(frame: DataFrame, name: str, value: str, group: str, po
     """
     size = int(frame.sparkSession.conf.get(FILL_SLICE_SETTING, str(DEFAULT_FILL_SLICE)))
     sliced = frame.selectExpr("*", f"{value} AS _value", f"{position} div {size} AS _slice")
-    endings = aggregate(sliced, [group, "_slice"], ending=f"max_by(_value, if(_value IS NULL, NULL, {position}))")
-    carried = endings.selectExpr(group, "_slice", f"last(ending, true) {_over([group], ['_slice'], _EARLIER)} AS _carry")
-    within = sliced.selectExpr("*", f"last(_value, true) {_over([group, '_slice'], [position], _EARLIER)} AS _within")
-    return within.join(carried, [group, "_slice"]).selectExpr(
+    in_slice = [group, "_slice"]
+    endings = aggregate(sliced, in_slice, ending=f"max_by(_value, if(_value IS NULL, NULL, {position}))")
+    carried = endings.selectExpr(*in_slice, f"last(ending, true) {_over([group], ['_slice'], _EARLIER)} AS _carry")
+    within = sliced.selectExpr("*", f"last(_value, true) {_over(in_slice, [position], _EARLIER)} AS _within")
+    return within.join(carried, in_slice).selectExpr(
         *map(quote, frame.columns), f"coalesce(_within, _carry) AS {quote(name)}"
     )
 
@@ -113,7 +114,12 @@ def with_ranks(frame: DataFrame, keys: Sequence[str], value: str, tie_breakers:
 
     ties = aggregate(slices, [*in_slice, "_value"], size="count(*)")
     summary = aggregate(
-        ties, in_slice, row_count="sum(size)", tie_count="count(*)", head="min(_value)", tail="max(struct(_value, size))"
+        ties,
+        in_slice,
+        row_count="sum(size)",
+        tie_count="count(*)",
+        head="min(_value)",
+        tail="max(struct(_value, size))",
     )
     summary = with_columns(
         summary,

@@ -84,7 +84,7 @@ def distance_join(
         measured = computed_once(pairs, "distance", predicates.distance("_outline", x, y))
         near = measured.where(f"distance <= {margin}")
     else:
-        spot = struct(x1=x, y1=y, x2=x, y2=y)
-        touches = f"if(_outline.areal, {predicates.covers('_outline', x, y)}, {predicates.meets_edge('_outline', spot)})"
+        on_a_line = predicates.meets_edge("_outline", struct(x1=x, y1=y, x2=x, y2=y))
+        touches = f"if(_outline.areal, {predicates.covers('_outline', x, y)}, {on_a_line})"
         near = pairs.where(touches).selectExpr("*", "0D AS distance")
     return Lookup(near.drop("_left", "_right", "_outline")).join(located, [x, y])

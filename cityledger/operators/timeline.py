@@ -26,8 +26,9 @@ def next_event_join(probes: DataFrame, events: DataFrame, key: str, within: int)
     periods = minutes.selectExpr(
         "*", f"floor(minute / {within}) AS own_period", "explode(if(event IS NULL, array(0), array(0, 1))) AS back"
     )
-    later = f"PARTITION BY {key}, own_period - back ORDER BY minute DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    followed = periods.selectExpr("*", f"last(if(event IS NULL, NULL, struct(minute, event)), true) OVER ({later}) AS next")
+    latest_first = f"PARTITION BY {key}, own_period - back ORDER BY minute DESC"
+    later = f"OVER ({latest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    followed = periods.selectExpr("*", f"last(if(event IS NULL, NULL, struct(minute, event)), true) {later} AS next")
     answers = followed.where(f"probed AND back = 0 AND next.minute - minute <= {within}").selectExpr(
         key, "minute", "next.minute AS next_minute", "next.event AS next_event"
     )

@@ -125,14 +125,15 @@ class ZoneIndex:
         """One row per point and zone that covers it, with the zone's attributes. If kept, other points get nulls."""
         inside, column, row = self._overlaps(x, y, x, y), self._index("x", x), self._index("y", y)
         cell = {"_col": column, "_block": f"int({row} div {_BLOCK_ROWS})", "_row": row}
-        cells = points.selectExpr("*", *(f"CASE WHEN {inside} THEN {value} END AS {name}" for name, value in cell.items()))
+        cells = points.selectExpr("*", *(f"if({inside}, {value}, NULL) AS {name}" for name, value in cell.items()))
         in_run = "_row BETWEEN _first AND _last"
         if keep_unplaced:
             placed = self._cells.join(cells, _BLOCK, "left", where=f"{in_run} AND {_cell_covers(x, y)}")
         else:
             # The test loops over an array, which Spark cannot compile. A term that counts as non-deterministic
             # keeps it out of the join, so that the join itself stays in generated code.
-            placed = self._cells.join(cells, _BLOCK, where=in_run).where(f"{_cell_covers(x, y)} OR spark_partition_id() < 0")
+            candidates = self._cells.join(cells, _BLOCK, where=in_run)
+            placed = candidates.where(f"{_cell_covers(x, y)} OR spark_partition_id() < 0")
         return self._with_attributes(placed, *_INDEX_COLUMNS, "_row")
 
     def place_shapes(self, shapes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -147,17 +148,21 @@ class ZoneIndex:
         """A shape, less its ``shape`` column, with a ``_zone`` that it meets; once for each cell where they do."""
         west, south = (self._index(axis, f"greatest(shape.{axis}min, {self._box[axis + 'min']})") for axis in "xy")
         east, north = (self._index(axis, f"least(shape.{axis}max, {self._box[axis + 'max']})") for axis in "xy")
+        first_block, last_block = (f"int({row} div {_BLOCK_ROWS})" for row in (south, north))
         blocks = (
             shapes.where(self._overlaps(*(f"shape.{side}" for side in geometry.BOX)))
             .selectExpr("*", f"explode(sequence({west}, {east})) AS _col")
-            .selectExpr("*", f"explode(sequence(int({south} div {_BLOCK_ROWS}), int({north} div {_BLOCK_ROWS}))) AS _block")
+            .selectExpr("*", f"explode(sequence({first_block}, {last_block})) AS _block")
         )
         x, y = "_part[0][0].x", "_part[0][0].y"
         in_run = f"{self._index('x', x)} = _col AND {self._index('y', y)} BETWEEN _first AND _last"
-        starts_inside = f"exists(shape.parts, _part -> {self._overlaps(x, y, x, y)} AND {in_run} AND {_cell_covers(x, y)})"
+        is_covered = f"{self._overlaps(x, y, x, y)} AND {in_run} AND {_cell_covers(x, y)}"
+        starts_inside = f"exists(shape.parts, _part -> {is_covered})"
+
         nearby = f"filter(_edges, _border -> {predicates.edge_in_box('_border', 'shape')})"
-        holds_or_meets = f"{predicates.covers('_outline', '_border.x1', '_border.y1')} OR {predicates.meets_edge('_outline', '_border')}"
-        meets = bind("_outline", predicates.outline("shape"), f"exists(_nearby, _border -> {holds_or_meets})")
-        reaches_border = bind("_nearby", nearby, f"size(_nearby) > 0 AND {meets}")
-        condition = f"_first <= {north} AND _last >= {south} AND ({starts_inside} OR (_edges IS NOT NULL AND {reaches_border}))"
+        holds = predicates.covers("_outline", "_border.x1", "_border.y1")
+        touches = f"exists(_nearby, _border -> {holds} OR {predicates.meets_edge('_outline', '_border')})"
+        meets = bind("_outline", predicates.outline("shape"), touches)
+        reaches_border = f"_edges IS NOT NULL AND {bind('_nearby', nearby, f'size(_nearby) > 0 AND {meets}')}"
+        condition = f"_first <= {north} AND _last >= {south} AND ({starts_inside} OR ({reaches_border}))"
         return self._cells.join(blocks, _BLOCK, where=condition).drop(*_INDEX_COLUMNS[:-1], "shape")

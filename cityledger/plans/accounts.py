@@ -26,7 +26,8 @@ def _transfers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def _timed_transfers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return with_columns(patterns.with_time(_transfers(spark, data_dir), keep_untimed=False), minute=dates.epoch_minutes("ts"))
+    timed = patterns.with_time(_transfers(spark, data_dir), keep_untimed=False)
+    return with_columns(timed, minute=dates.epoch_minutes("ts"))
 
 
 def _links(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -38,7 +39,7 @@ def account_flow_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count every account's transfers and distinct counterparties in each direction: its fan-out and fan-in."""
     pairs = aggregate(_transfers(spark, data_dir), ["sender", "receiver"], transfers="count(*)")
     return aggregate(
-        pairs.selectExpr("transfers", "inline(array(struct(sender AS account, true AS sends), struct(receiver AS account, false AS sends)))"),
+        pairs.selectExpr("transfers", "stack(2, sender, true, receiver, false) AS (account, sends)"),
         ["account"],
         sent_count="sum(if(sends, transfers, 0))",
         received_count="sum(if(sends, 0, transfers))",
@@ -60,10 +61,16 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
     # Sketches are merged in two steps, so that no task has to take those of all the others.
     partial = aggregate(
-        roles, ["account_role", "sketch_group"], sketch=f"approx_top_k_accumulate(account, {_SKETCH_COUNTERS})", records="count(*)"
+        roles,
+        ["account_role", "sketch_group"],
+        sketch=f"approx_top_k_accumulate(account, {_SKETCH_COUNTERS})",
+        records="count(*)",
     )
     merged = aggregate(
-        partial, ["account_role"], sketch=f"approx_top_k_combine(sketch, {_SKETCH_COUNTERS})", record_count="sum(records)"
+        partial,
+        ["account_role"],
+        sketch=f"approx_top_k_combine(sketch, {_SKETCH_COUNTERS})",
+        record_count="sum(records)",
     )
     most = int(2 / HEAVY_SHARE)
     estimates = merged.selectExpr(

@@ -90,7 +90,8 @@ def arrest_feature_rollup(spark: SparkSession, data_dir: DataDir, out_dir: str |
 @job
 def top_offence_shares(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each district's monthly shares of the fifteen most frequent arrest offences in the city, one row per offence."""
-    counts = storage.materialize(aggregate(_dated_arrests(spark, data_dir), [*ARREST_MONTH, "ofns_desc"], arrests="count(*)"))
+    arrests = _dated_arrests(spark, data_dir)
+    counts = storage.materialize(aggregate(arrests, [*ARREST_MONTH, "ofns_desc"], arrests="count(*)"))
     ranked = [
         struct(
             offence_rank=str(rank),
@@ -99,7 +100,8 @@ def top_offence_shares(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         )
         for rank, offence in enumerate(shares.most_frequent(counts, "ofns_desc", TOP_COUNT, rows="arrests"), start=1)
     ]
-    offences = f"CAST(array({', '.join(ranked)}) AS ARRAY<STRUCT<offence_rank INT, ofns_desc STRING, offence_share DOUBLE>>)"
+    entry = "STRUCT<offence_rank INT, ofns_desc STRING, offence_share DOUBLE>"
+    offences = f"CAST(array({', '.join(ranked)}) AS ARRAY<{entry}>)"
     months = aggregate(counts.where("arrest_year IS NOT NULL"), ARREST_MONTH, offences=offences)
     return months.selectExpr(*ARREST_MONTH, "inline(offences)")
 
@@ -155,8 +157,11 @@ def arrests_per_complaint(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare each district's monthly arrests with its complaints."""
     complaints = districts.with_complaint_date(districts.placed_complaints(spark, data_dir), keep_undated=False)
     arrests = _dated_arrests(spark, data_dir, keep_undated=False)
-    both = complaints.selectExpr(*COMPLAINT_MONTH, "false AS is_arrest").union(arrests.selectExpr(*ARREST_MONTH, "true"))
-    counts = aggregate(both, COMPLAINT_MONTH, complaint_count="count_if(NOT is_arrest)", arrest_count="count_if(is_arrest)")
+    both = complaints.selectExpr(*COMPLAINT_MONTH, "false AS is_arrest")
+    both = both.union(arrests.selectExpr(*ARREST_MONTH, "true AS is_arrest"))
+    counts = aggregate(
+        both, COMPLAINT_MONTH, complaint_count="count_if(NOT is_arrest)", arrest_count="count_if(is_arrest)"
+    )
     return counts.selectExpr("*", "try_divide(arrest_count, complaint_count) AS arrests_per_complaint")
 
 
@@ -165,7 +170,6 @@ def stored_table_preview(spark: SparkSession, data_dir: DataDir, out_dir: str |
     """Load the arrests into a catalog table and read the newest five back by its name, to prove the catalog works."""
     database = Database(spark, f"{storage.output_folder(spark, out_dir)}/database")
     database.replace("arrests", load(spark, data_dir, "arrests"))
-    arrests = spark.sql(
-        f"SELECT arrest_key, {dates.us_date('arrest_date')} AS arrest_day, ofns_desc FROM {database.qualified('arrests')}"
-    )
+    day = dates.us_date("arrest_date")
+    arrests = spark.sql(f"SELECT arrest_key, {day} AS arrest_day, ofns_desc FROM {database.qualified('arrests')}")
     return first_rows(arrests, PREVIEW_ROWS, "preview_position", ["arrest_day DESC NULLS LAST", "arrest_key"])

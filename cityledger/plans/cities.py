@@ -158,7 +158,9 @@ def top_crime_types(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 25 most frequent Chicago crime types, among all crimes and among those with an arrest."""
     typed = load(spark, data_dir, "chicago_crimes").where("primary_type IS NOT NULL")
     counts = aggregate(typed, ["primary_type"], crimes="count(*)", arrests="count_if(arrest)")
-    rankings = counts.selectExpr("primary_type", stacked("ranking", "incident_count", {"all": "crimes", "arrests": "arrests"}))
+    rankings = counts.selectExpr(
+        "primary_type", stacked("ranking", "incident_count", {"all": "crimes", "arrests": "arrests"})
+    )
     rank = "row_number() OVER (PARTITION BY ranking ORDER BY incident_count DESC, primary_type) AS type_rank"
     ranked = rankings.where("incident_count > 0").selectExpr("ranking", rank, "primary_type", "incident_count")
     return ranked.where(f"type_rank <= {TOP_TYPES}")
@@ -178,7 +180,9 @@ def city_monthly_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     nyc = load(spark, data_dir, "arrests").selectExpr("'NYC' AS city", "arrest_date AS date_text")
     chicago = load(spark, data_dir, "chicago_crimes").selectExpr("'Chicago' AS city", "date_text")
     dated = computed_once(nyc.union(chicago), "day", f"date({dates.mixed_timestamp('date_text')})", keep_null=False)
-    counts = aggregate(dated, ["city", "year(day) AS incident_year", "month(day) AS incident_month"], incident_count="count(*)")
+    counts = aggregate(
+        dated, ["city", "year(day) AS incident_year", "month(day) AS incident_month"], incident_count="count(*)"
+    )
 
     def months_before(months: int) -> str:
         frame = f"ORDER BY incident_year * 12 + incident_month RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING"
@@ -188,6 +192,19 @@ def city_monthly_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return with_columns(earlier, yearly_change="try_divide(incident_count, previous_year_count) - 1")
 
 
+@job
+def crime_weekly_rhythm(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count the Chicago crimes by weekday and hour, with their arrest rate, to show when they happen.
+
+    Crimes dated without a time of day count under a null hour rather than at midnight. Undated ones are left out.
+    """
+    crimes = with_incident_time(load(spark, data_dir, "chicago_crimes")).where("incident_ts IS NOT NULL")
+    hour = "if(contains(date_text, ':'), hour(incident_ts), NULL) AS incident_hour"
+    return aggregate(
+        crimes, ["weekday_num", "weekday_name", hour], crime_count="count(*)", arrest_rate="avg(int(arrest))"
+    )
+
+
 @job
 def iucr_radix_codes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read each Chicago offence code as a base-32 integer; a null shows that the code is malformed."""

@@ -61,14 +61,16 @@ def complaints_csv_ingest(spark: SparkSession, data_dir: DataDir, out_dir: str |
     with the declared schema stops the job.
     """
     folder = storage.output_folder(spark, out_dir)
-    exports = read_csv(spark, locate(spark, data_dir, "complaints", [".csv"]), SCHEMAS["complaints"], keep_malformed=True)
+    path = locate(spark, data_dir, "complaints", [".csv"])
+    exports = read_csv(spark, path, SCHEMAS["complaints"], keep_malformed=True)
     judged = with_columns(with_status(exports), outcome="if(status = 'ok', 'accepted', 'quarantined')")
     stored = storage.store(
         judged, f"{folder}/ingested_complaints", "outcome", rows="count(*)", quarantined="count_if(status != 'ok')"
     )
     storage.report(spark, folder, "ingested_complaints", stored.figures)
     return stored.frame.select(
-        "cmplnt_num", "cmplnt_fr_dt", "began_on", "ky_cd", "ofns_desc", "prem_typ_desc", "latitude", "longitude", "status"
+        "cmplnt_num", "cmplnt_fr_dt", "began_on", "ky_cd", "ofns_desc", "prem_typ_desc",
+        "latitude", "longitude", "status",
     )
 
 
@@ -78,7 +80,8 @@ def chicago_crimes_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str |
 
     An older version never replaces a newer one, so downloads may come in any order and more than once.
     """
-    table = current_crimes_table(spark, f"{storage.output_folder(spark, out_dir)}/current_crimes", SCHEMAS["chicago_crimes"])
+    folder = storage.output_folder(spark, out_dir)
+    table = current_crimes_table(spark, f"{folder}/current_crimes", SCHEMAS["chicago_crimes"])
     path = locate(spark, data_dir, "chicago_crimes")
     for download in batch_names(spark, data_dir, "chicago_crimes"):
         # A download that was replaced under the same name is merged again.
@@ -86,7 +89,8 @@ def chicago_crimes_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str |
         if not table.has_applied(version):
             table.merge(with_update_time(load(spark, data_dir, "chicago_crimes", download)), version)
     return table.read().select(
-        "id", "updated_on", "updated_ts", "date_text", "primary_type", "description", "arrest", "domestic", "latitude", "longitude"
+        "id", "updated_on", "updated_ts", "date_text", "primary_type", "description",
+        "arrest", "domestic", "latitude", "longitude",
     )
 
 
@@ -97,16 +101,18 @@ def district_month_counts_incremental(spark: SparkSession, data_dir: DataDir, ou
     A batch is known by its name and is counted once, even if it is delivered again. ``late_crimes`` are the
     complaints that were reported in a later month than they began.
     """
+    sums = {name: f"sum({name})" for name in ("total_crimes_dist", "late_crimes")}
     table = MergedTable(
         spark,
         f"{storage.output_folder(spark, out_dir)}/district_month_counts",
         "district BIGINT, crime_year INT, crime_month INT, total_crimes_dist BIGINT, late_crimes BIGINT",
-        lambda rows: aggregate(rows, COMPLAINT_MONTH, total_crimes_dist="sum(total_crimes_dist)", late_crimes="sum(late_crimes)"),
+        lambda rows: aggregate(rows, COMPLAINT_MONTH, **sums),
     )
     index = districts.nyc_index(spark, data_dir)
     late = f"{dates.us_date('rpt_dt')} > last_day(make_date(crime_year, crime_month, 1))"
     for batch in filterfalse(table.has_applied, batch_names(spark, data_dir, "complaints")):
         placed = districts.place_complaints(index, load(spark, data_dir, "complaints", batch))
         dated = districts.with_complaint_date(placed, keep_undated=False)
-        table.merge(dated.selectExpr(*COMPLAINT_MONTH, "1L AS total_crimes_dist", f"if({late}, 1L, 0L) AS late_crimes"), batch)
+        tallies = dated.selectExpr(*COMPLAINT_MONTH, "1L AS total_crimes_dist", f"if({late}, 1L, 0L) AS late_crimes")
+        table.merge(tallies, batch)
     return table.read()

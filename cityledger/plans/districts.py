@@ -91,7 +91,8 @@ def place_outlines(index: ZoneIndex, layer: DataFrame, key: str, keep_shape: boo
 
 
 def placed_landmarks(spark: SparkSession, data_dir: DataDir, keep_shape: bool = False) -> DataFrame:
-    return place_outlines(nyc_index(spark, data_dir), load_spread(spark, data_dir, "landmarks"), "landmark_id", keep_shape)
+    landmarks = load_spread(spark, data_dir, "landmarks")
+    return place_outlines(nyc_index(spark, data_dir), landmarks, "landmark_id", keep_shape)
 
 
 def placed_footprints(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -69,7 +69,9 @@ def arrests_by_district(spark: SparkSession, data_dir: DataDir, out_dir: str | N
 def chicago_crimes_by_district(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Place every Chicago crime in the police district it lies in, and store it beside the reported one."""
     stored = store_placed_crimes(spark, data_dir, storage.output_folder(spark, out_dir))
-    return stored.select("id", "updated_on", "primary_type", "district", "dist_num", "dist_label", "latitude", "longitude")
+    return stored.select(
+        "id", "updated_on", "primary_type", "district", "dist_num", "dist_label", "latitude", "longitude"
+    )
 
 
 @job

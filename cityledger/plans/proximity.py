@@ -48,7 +48,9 @@ def nearest_camera(spark: SparkSession, data_dir: DataDir, radius: int = CAMERA_
     """Find the nearest street camera to every complaint, within 0.01 degrees; ties go to the smaller id."""
     complaints = _on_lattice(load(spark, data_dir, "complaints"))
     cameras = aggregate(_on_lattice(load(spark, data_dir, "cameras")), ["x", "y"], site="min(camera_id)")
-    spots, sites = concurrently(spark, lambda: materialize(complaints.select("x", "y").distinct()), lambda: materialize(cameras))
+    spots, sites = concurrently(
+        spark, lambda: materialize(complaints.select("x", "y").distinct()), lambda: materialize(cameras)
+    )
     nearest = Lookup(neighbours.nearest_site(spots, sites, radius))
     return nearest.join(complaints, ["x", "y"], "left").selectExpr(
         "cmplnt_num", "site AS camera_id", "sqrt(squared_distance) / 1e6 AS distance"
@@ -62,11 +64,19 @@ def hexagon_incident_counts(spark: SparkSession, data_dir: DataDir, side: float
     points = complaints.union(load(spark, data_dir, "arrests").selectExpr("longitude", "latitude", "true"))
     cells = with_columns(points.where(geometry.is_on_globe()), cell=geometry.hexagon("longitude", "latitude", side))
     counts = aggregate(
-        cells, ["cell.q AS hex_q", "cell.r AS hex_r"], complaint_count="count_if(NOT is_arrest)", arrest_count="count_if(is_arrest)"
+        cells,
+        ["cell.q AS hex_q", "cell.r AS hex_r"],
+        complaint_count="count_if(NOT is_arrest)",
+        arrest_count="count_if(is_arrest)",
     )
     longitude, latitude = geometry.hexagon_centre("hex_q", "hex_r", side)
     return counts.selectExpr(
-        "hex_q", "hex_r", f"{longitude} AS centre_longitude", f"{latitude} AS centre_latitude", "complaint_count", "arrest_count"
+        "hex_q",
+        "hex_r",
+        f"{longitude} AS centre_longitude",
+        f"{latitude} AS centre_latitude",
+        "complaint_count",
+        "arrest_count",
     )
 
 

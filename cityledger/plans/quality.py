@@ -1,12 +1,16 @@
-"""Column profiles of the incident tables, to judge a delivery before it is used."""
+"""Profiles and audits of the incident tables, to judge a delivery before it is used."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cityledger.functions import dates
+from cityledger.functions.sql import aggregate, with_columns
 from cityledger.jobs import job
 from cityledger.operators import profile
 from cityledger.operators.columns import aligned_union
+from cityledger.operators.lookup import Lookup
+from cityledger.plans import districts
 from cityledger.sources.datasets import DataDir, load
 
 INCIDENT_TABLES = ("complaints", "arrests", "chicago_crimes")
@@ -44,3 +48,39 @@ def describe_numeric_columns(spark: SparkSession, data_dir: DataDir) -> DataFram
 def describe_text_columns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count, distinct count and most frequent value of every text and boolean column of the Chicago crimes."""
     return profile.describe_texts(load(spark, data_dir, "chicago_crimes"))
+
+
+@job
+def repeated_complaint_numbers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List the complaint numbers on more than one row, and tell mere copies from numbers used for other content.
+
+    ``version_count`` is the number of different rows. Only the rows of repeated numbers are compared in full.
+    """
+    complaints = load(spark, data_dir, "complaints")
+    repeated = Lookup(aggregate(complaints, ["cmplnt_num"], rows="count(*)").where("rows > 1").drop("rows"))
+    versions = aggregate(repeated.join(complaints, ["cmplnt_num"], "semi"), complaints.columns, copies="count(*)")
+    return aggregate(versions, ["cmplnt_num"], row_count="sum(copies)", version_count="count(*)")
+
+
+@job
+def complaint_report_delays(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Measure how many days each district's complaints take to be reported, to tell when a month's count settles.
+
+    Complaints without both dates, or reported before they began, are left out. A quantile is the shortest delay
+    within which that share of the complaints was reported.
+    """
+    delay = f"date_diff({dates.us_date('rpt_dt')}, {dates.us_date('cmplnt_fr_dt')})"
+    by_delay = aggregate(districts.placed_complaints(spark, data_dir), ["district", f"{delay} AS days"], n="count(*)")
+    ranked = with_columns(
+        by_delay.where("days >= 0"),
+        so_far="sum(n) OVER (PARTITION BY district ORDER BY days)",
+        total="sum(n) OVER (PARTITION BY district)",
+    )
+    return aggregate(
+        ranked,
+        ["district"],
+        complaint_count="sum(n)",
+        mean_days="sum(n * days) / sum(n)",
+        **{f"q{part}_days": f"min(days) FILTER (WHERE 100 * so_far >= {part} * total)" for part in (50, 90, 99)},
+        longest_days="max(days)",
+    )

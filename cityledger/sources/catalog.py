@@ -11,31 +11,40 @@ from cityledger.functions.numbers import decimal_number
 from cityledger.functions.sql import literal, quote
 from cityledger.sources.schemas import empty_frame
 
+DATABASE_SETTING = "spark.cityledger.database"
+
 
 class Database:
-    """A database whose tables are Parquet folders under ``location``; it is created if absent.
+    """The database that jobs load their tables into; it is created if absent.
 
-    Without a ``name``, one is derived from the location, so that runs into different folders never share a table.
-    Every data file is sorted by the table's first column, which lets readers skip row groups without a shuffle.
+    The setting ``spark.cityledger.database`` may name one in any of the session's catalogs, such as
+    ``warehouse.city``, which then decides how tables are stored. Otherwise they are Parquet folders under ``location``,
+    in a database named after it, so that runs into different folders never share a table. Each task writes its rows
+    sorted by the table's first column, which lets readers skip row groups and needs no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._location = storage.qualified_path(spark, location)
-        self.name = name or f"cityledger_{hashlib.sha256(self._location.encode()).hexdigest()[:12]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.name)} LOCATION {literal(self._location)}")
+        if name := spark.conf.get(DATABASE_SETTING, None):
+            self.name, self._location = ".".join(map(quote, name.split("."))), None
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name}")
+        else:
+            self._location = storage.qualified_path(spark, location)
+            self.name = f"cityledger_{hashlib.sha256(self._location.encode()).hexdigest()[:12]}"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {literal(self._location)}")
 
     def qualified(self, table: str) -> str:
-        return f"{quote(self.name)}.{quote(table)}"
+        return f"{self.name}.{quote(table)}"
 
     def read(self, table: str) -> DataFrame:
         return self._spark.table(self.qualified(table))
 
     def _create_if_absent(self, table: str, like: DataFrame) -> None:
         columns = ", ".join(f"{quote(name)} {kind}" for name, kind in like.dtypes)
+        stored_as = f"USING parquet LOCATION {literal(f'{self._location}/{table}')}" if self._location else ""
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet "
-            f"LOCATION {literal(f'{self._location}/{table}')} TBLPROPERTIES ('sort_key' = {literal(like.columns[0])})"
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) {stored_as} "
+            f"TBLPROPERTIES ('order_by' = {literal(like.columns[0])})"
         )
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> DataFrame:

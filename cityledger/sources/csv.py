@@ -25,7 +25,9 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, keep_mal
     A header that disagrees with the schema fails the read. So does a malformed row, unless ``keep_malformed``
     asks for its text in the column ``unparsed_text``.
     """
-    reader = spark.read.options(**_DIALECT, **_NON_FINITE, multiLine=True, enforceSchema=False, recursiveFileLookup=True)
+    reader = spark.read.options(
+        **_DIALECT, **_NON_FINITE, multiLine=True, enforceSchema=False, recursiveFileLookup=True
+    )
     if schema is None:
         return reader.csv(path, inferSchema=True, mode="FAILFAST")
     if keep_malformed:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cityledger.functions.sql import quote
+from cityledger.functions.sql import literal, quote
 
 
 def read_features(spark: SparkSession, path: str, properties: str) -> DataFrame:
@@ -16,8 +16,11 @@ def read_features(spark: SparkSession, path: str, properties: str) -> DataFrame:
     The geometry stays text because its coordinates nest to a different depth for each type.
     """
     schema = f"features ARRAY<STRUCT<properties: STRUCT<{properties}>, geometry: STRING>>"
-    collections = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
-    return collections.selectExpr("inline(features)").selectExpr("properties.*", "geometry")
+    # Spark's JSON file reader would go back to the file for the text of every geometry.
+    collections = spark.read.text(path, wholetext=True)
+    without_byte_order_mark = r"if(startswith(value, '\ufeff'), substr(value, 2), value)"
+    parsed = f"from_json({without_byte_order_mark}, {literal(schema)}, map('mode', 'FAILFAST'))"
+    return collections.selectExpr(f"inline({parsed}.features)").selectExpr("properties.*", "geometry")
 
 
 def write_features(frame: DataFrame, path: str, geometry: str = "geometry") -> None:

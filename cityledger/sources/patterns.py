@@ -82,9 +82,9 @@ def attempt_lines(lines: DataFrame) -> DataFrame:
     ``role`` is ``begin``, ``body`` or ``end``. A block lasts until the next header, an END line or the file's end.
     """
     opening = f"{BEGIN} -"
-    tidy = with_columns(lines, line_text=trimmed("line_text")).where("line_text != ''")
+    tidy = computed_once(lines, "_trimmed", trimmed("line_text")).where("_trimmed != ''")
     roles = with_columns(
-        tidy,
+        tidy.drop("line_text").withColumnRenamed("_trimmed", "line_text"),
         role=f"CASE WHEN startswith(line_text, '{opening}') THEN 'begin' "
         f"WHEN startswith(line_text, '{END}') THEN 'end' ELSE 'body' END",
     )

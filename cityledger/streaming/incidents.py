@@ -17,7 +17,7 @@ from cityledger.plans.deliveries import current_crimes_table, latest_versions, w
 from cityledger.plans.districts import COMPLAINT_MONTH
 from cityledger.sources.datasets import DataDir, load_stream
 from cityledger.sources.merged import MergedTable
-from cityledger.streaming.running import run_stream
+from cityledger.streaming.running import run_stream, run_updates
 
 _TALLIES = {"crime_count": "1", "arrest_count": "int(arrest <=> true)", "flagged_count": "int(arrest IS NOT NULL)"}
 
@@ -26,7 +26,8 @@ _TALLIES = {"crime_count": "1", "arrest_count": "int(arrest <=> true)", "flagged
 def stream_district_month_counts(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Keep a stored table of complaints and felonies per district and month current from a stream of complaints."""
     folder = f"{storage.output_folder(spark, out_dir)}/live_district_counts"
-    placed = districts.place_complaints(districts.nyc_index(spark, data_dir), load_stream(spark, data_dir, "complaints"))
+    complaints = load_stream(spark, data_dir, "complaints")
+    placed = districts.place_complaints(districts.nyc_index(spark, data_dir), complaints)
     counts = aggregate(
         districts.with_complaint_date(placed, keep_undated=False),
         COMPLAINT_MONTH,
@@ -34,13 +35,11 @@ def stream_district_month_counts(spark: SparkSession, data_dir: DataDir, out_dir
         felonies="count_if(law_cat_cd = 'F')",
     )
     # Running counts only grow, so keeping the largest makes a replayed batch harmless.
+    largest = {name: f"max({name})" for name in ("total_crimes_dist", "felonies")}
     table = MergedTable(
-        spark,
-        f"{folder}/table",
-        counts.schema.toDDL(),
-        lambda rows: aggregate(rows, COMPLAINT_MONTH, total_crimes_dist="max(total_crimes_dist)", felonies="max(felonies)"),
+        spark, f"{folder}/table", counts.schema.toDDL(), lambda rows: aggregate(rows, COMPLAINT_MONTH, **largest)
     )
-    run_stream(spark, counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed)), folder)
+    run_updates(spark, counts, table, folder)
     return table.read()
 
 
@@ -62,11 +61,14 @@ def stream_arrests_once(spark: SparkSession, data_dir: DataDir, out_dir: str | N
     placed = districts.in_nyc(districts.nyc_index(spark, data_dir), new, keep_unplaced=True)
     rows = with_columns(placed, arrest_day=dates.us_date("arrest_date"))
     run_stream(spark, rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/table").select("arrest_key", "district", "arrest_day", "ofns_desc")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/table")
+    return table.select("arrest_key", "district", "arrest_day", "ofns_desc")
 
 
 def _tallies(crimes: DataFrame, sign: int) -> DataFrame:
-    return crimes.selectExpr("primary_type", *(f"bigint({sign} * {tally}) AS {name}" for name, tally in _TALLIES.items()))
+    return crimes.selectExpr(
+        "primary_type", *(f"bigint({sign} * {tally}) AS {name}" for name, tally in _TALLIES.items())
+    )
 
 
 def _rates(tallies: DataFrame) -> DataFrame:
@@ -81,7 +83,9 @@ def stream_revised_arrest_rates(spark: SparkSession, data_dir: DataDir, out_dir:
     Each batch withdraws what the stored versions of its ids contributed and adds what their latest versions do.
     """
     folder = f"{storage.output_folder(spark, out_dir)}/live_arrest_rates"
-    versions = current_crimes_table(spark, f"{folder}/versions", "id BIGINT, updated_on STRING, primary_type STRING, arrest BOOLEAN")
+    versions = current_crimes_table(
+        spark, f"{folder}/versions", "id BIGINT, updated_on STRING, primary_type STRING, arrest BOOLEAN"
+    )
     counts = ", ".join(f"{name} BIGINT" for name in _TALLIES)
     rates = MergedTable(spark, f"{folder}/table", f"primary_type STRING, {counts}, arrest_rate DOUBLE", _rates)
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cityledger.sources.merged import MergedTable
+
 INTERVAL_SETTING = "spark.cityledger.streamInterval"
 
 
+def run_updates(spark: SparkSession, totals: DataFrame, table: MergedTable, folder: str) -> None:
+    """Run a streaming aggregation, and merge the groups that each batch changes into the table."""
+    run_stream(spark, totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows)), folder)
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Run until the input is used up or, if an interval such as ``1 minute`` is set, until the query is stopped."""
     interval = spark.conf.get(INTERVAL_SETTING, None)

@@ -18,7 +18,7 @@ from cityledger.sources import patterns
 from cityledger.sources.datasets import DataDir, load_stream
 from cityledger.sources.merged import MergedTable
 from cityledger.sources.schemas import empty_frame
-from cityledger.streaming.running import run_stream
+from cityledger.streaming.running import run_stream, run_updates
 
 BURST_GAP_MINUTES = 60
 BURST_MINIMUM = 3
@@ -62,7 +62,8 @@ def stream_pattern_transactions(spark: SparkSession, data_dir: DataDir, out_dir:
         open_labels.merge(headers.where("label IS NOT NULL"), batch)
 
     run_stream(spark, load_stream(spark, data_dir, "pattern_lines").writeStream.foreachBatch(append), folder)
-    table = spark.read.schema(_LABELLED_SCHEMA).parquet(f"{folder}/table") if storage.exists(spark, f"{folder}/table") else no_rows
+    is_started = storage.exists(spark, f"{folder}/table")
+    table = spark.read.schema(_LABELLED_SCHEMA).parquet(f"{folder}/table") if is_started else no_rows
     return table.select("file_name", "line_no", "ts_text", "from_id", "to_id", "amount", "currency", "suspicious_type")
 
 
@@ -80,9 +81,12 @@ def stream_hourly_currency_totals(spark: SparkSession, data_dir: DataDir, out_di
     # An hour's newest figures are those with the most records, so a replayed batch is harmless.
     newest = {name: f"max_by({name}, transaction_count)" for name in totals.columns[2:]}
     table = MergedTable(
-        spark, f"{folder}/table", totals.schema.toDDL(), lambda rows: aggregate(rows, ["hour_start", "currency"], **newest)
+        spark,
+        f"{folder}/table",
+        totals.schema.toDDL(),
+        lambda rows: aggregate(rows, ["hour_start", "currency"], **newest),
     )
-    run_stream(spark, totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed)), folder)
+    run_updates(spark, totals, table, folder)
     return table.read()
 
 

@@ -16,18 +16,30 @@ from tests.building import Ring, box, multipolygon_wkt, numbered_lines, path_tex
 
 STEP = 1 / 512
 
-BAD_DATES = [None, "", "02/30/2023", "1/2/2023", "2023-04-05", "13/01/2023", "01/01/0000", "03/04/1025", "03/04/1014",
-             "01/02/2023 ", "٠١/٠٢/٢٠٢٣", "01/02/2023\n"]
-ODD_TIMES = ["03/10/2024 02:30:00 AM", "11/3/2024 1:30:00 AM", "1/1/2024 12:00:00 AM", "1/1/2024 12:59:59 PM",
-             "1/1/2024", "1/1/2024 13:00:00 PM", "1/1/2024 0:10:00 AM", "1/1/2024 1:10:00 am", "2/29/2023 1:00:00 PM"]
-OFFENCES = ["ROBBERY", "robbery", "Robbery", "BURGLAR'S TOOLS", "MURDER & NON-NEGL. MANSLAUGHTER", "ARSON", "(null)", "",
-            None, "violent crimes", "a`b", "${java.version}", "{x}", "back\\slash", "É", "\U0001d400", "Ａ", "top 01"]
-ODD_TEXTS = [None, "", " ", " 　", 'say "so", twice', "line\nbreak", "carriage\rreturn", "both\r\nends",
-             " padded ", "back\\slash\\", "#note", "NaN", "null", '\\"', '""', "naïve \U0001f6a8"]
-ODD_AMOUNTS = ["", "n/a", "NaN", "Infinity", "1e999", "1d", "0x10", " 12.5 ", "+.5", "5.", "1e3", "-0.00", "0", "-250.00",
-               "999.99", "1000", "10000", "10000.01", "1 200", "٣"]
-UNREADABLE_SHAPES = [None, "", "n/a", "POLYGON EMPTY", "MULTI-FAMILY", "POINT (1 nan)", "POINT (1 2 3)", "POINT (1 2) x",
-                     "POLYGON ((0 0, 1 0, 1 1", "POLYGON ((0 0, 1 0, 1 1, 0 1))", " POINT (-74.2 40.55)", "point (-74.2 40.55)"]
+BAD_DATES = [
+    None, "", "02/30/2023", "1/2/2023", "2023-04-05", "13/01/2023", "01/01/0000", "03/04/1025", "03/04/1014",
+    "01/02/2023 ", "٠١/٠٢/٢٠٢٣", "01/02/2023\n",
+]
+ODD_TIMES = [
+    "03/10/2024 02:30:00 AM", "11/3/2024 1:30:00 AM", "1/1/2024 12:00:00 AM", "1/1/2024 12:59:59 PM",
+    "1/1/2024", "1/1/2024 13:00:00 PM", "1/1/2024 0:10:00 AM", "1/1/2024 1:10:00 am", "2/29/2023 1:00:00 PM",
+]
+OFFENCES = [
+    "ROBBERY", "robbery", "Robbery", "BURGLAR'S TOOLS", "MURDER & NON-NEGL. MANSLAUGHTER", "ARSON", "(null)", "",
+    None, "violent crimes", "a`b", "${java.version}", "{x}", "back\\slash", "É", "\U0001d400", "Ａ", "top 01",
+]
+ODD_TEXTS = [
+    None, "", " ", "\xa0 \u3000", 'say "so", twice', "line\nbreak", "carriage\rreturn", "both\r\nends",
+    " padded ", "back\\slash\\", "#note", "NaN", "null", '\\"', '""', "naïve \U0001f6a8",
+]
+ODD_AMOUNTS = [
+    "", "n/a", "NaN", "Infinity", "1e999", "1d", "0x10", " 12.5 ", "+.5", "5.", "1e3", "-0.00", "0", "-250.00",
+    "999.99", "1000", "10000", "10000.01", "1 200", "٣",
+]
+UNREADABLE_SHAPES = [
+    None, "", "n/a", "POLYGON EMPTY", "MULTI-FAMILY", "POINT (1 nan)", "POINT (1 2 3)", "POINT (1 2) x",
+    "POLYGON ((0 0, 1 0, 1 1", "POLYGON ((0 0, 1 0, 1 1, 0 1))", " POINT (-74.2 40.55)", "point (-74.2 40.55)",
+]
 
 
 def at(u: float, v: float) -> tuple[float, float]:
@@ -57,7 +69,9 @@ def objectid(district: int) -> int:
 def _point(rng: random.Random) -> dict:
     x, y = at(5 * rng.randint(-1, 21), 5 * rng.randint(-1, 17)) if rng.random() < 0.67 else at(10, 10)
     if rng.random() < 0.08:
-        x, y = rng.choice([(None, y), (x, None), (math.nan, y), (x, math.inf), (0.0, 0.0), (-0.0, 0.0), (y, x), (1e300, y)])
+        x, y = rng.choice(
+            [(None, y), (x, None), (math.nan, y), (x, math.inf), (0.0, 0.0), (-0.0, 0.0), (y, x), (1e300, y)]
+        )
     return {"longitude": x, "latitude": y}
 
 
@@ -69,7 +83,9 @@ def _date(rng: random.Random) -> str | None:
 
 def _shape(rng: random.Random) -> str | None:
     u, v, size = 5 * rng.randint(-1, 20), 5 * rng.randint(-1, 16), rng.choice([1, 5, 10, 30])
-    square, hole = placed(box(u, v, u + size, v + size)), placed(box(u + size / 4, v + size / 4, u + size * 0.75, v + size * 0.75))
+    square, hole = placed(box(u, v, u + size, v + size)), placed(
+        box(u + size / 4, v + size / 4, u + size * 0.75, v + size * 0.75)
+    )
     return rng.choice([
         polygon_wkt(square),
         polygon_wkt(square),
@@ -84,8 +100,12 @@ def _shape(rng: random.Random) -> str | None:
 
 
 def _tags(rng: random.Random) -> list[dict] | None:
-    keys = ["building", "building", "height", "addr:street", "addr_street", "building:levels", "ref", "REF", "Height", None]
-    return [{"k": rng.choice(keys), "v": rng.choice(["yes", "no", "", None, "12 m"])} for _ in range(rng.randint(0, 7))] or None
+    keys = [
+        "building", "building", "height", "addr:street", "addr_street", "building:levels", "ref", "REF", "Height", None
+    ]
+    return [
+        {"k": rng.choice(keys), "v": rng.choice(["yes", "no", "", None, "12 m"])} for _ in range(rng.randint(0, 7))
+    ] or None
 
 
 def _transfer(rng: random.Random) -> str:
@@ -97,16 +117,21 @@ def _transfer(rng: random.Random) -> str:
         time = rng.choice(["2024/02/30 10:00", "2024/03/01 24:00", "2024/03/01 10:00:05", "0000/01/01 00:00"])
     amounts = [rng.choice(ODD_AMOUNTS) if rng.random() < 0.5 else str(rng.randint(1, 30) * 500) for _ in range(2)]
     currencies = [rng.choice(["Euro", "Euro", "euro", "Yen", ""]) for _ in range(2)]
-    fields = [time, *account(), *account(), amounts[0], currencies[0], amounts[1], currencies[1], "Wire", rng.choice("0001"), "extra"]
+    fields = [
+        time, *account(), *account(), amounts[0], currencies[0], amounts[1], currencies[1], "Wire", rng.choice("0001"),
+        "extra",
+    ]
     return ",".join(fields[: rng.choice([11] * 12 + [1, 3, 6, 12])])
 
 
 def _pattern_file(rng: random.Random, length: int) -> list[str]:
     begin, end = "BEGIN LAUNDERING ATTEMPT", "END LAUNDERING ATTEMPT"
-    others = [f"{begin} - CYCLE", f"{begin} - FAN-IN: up to 3 - seen", f" {begin} -  STACK \t", f"{begin} - ", begin,
-              f"{begin} -CHAIN", f"a - b {begin}", begin.lower(), f"{end} - CYCLE", f" {end}", "", "  ", "# note",
-              f"2024/03/06 00:00,1,A1,1,A2,5,Euro,5,Euro,{end},1", " 2024/03/06 00:00,1,A1,1,A2,5,Euro,5,Euro,Wire,1 ",
-              f"﻿{begin} - HIDDEN"]
+    others = [
+        f"{begin} - CYCLE", f"{begin} - FAN-IN: up to 3 - seen", f" {begin} -  STACK \t", f"{begin} - ", begin,
+        f"{begin} -CHAIN", f"a - b {begin}", begin.lower(), f"{end} - CYCLE", f" {end}", "", " \xa0 ", "# note",
+        f"2024/03/06 00:00,1,A1,1,A2,5,Euro,5,Euro,{end},1", " 2024/03/06 00:00,1,A1,1,A2,5,Euro,5,Euro,Wire,1 ",
+        f"﻿{begin} - HIDDEN",
+    ]
     return [_transfer(rng) if rng.random() < 0.75 else rng.choice(others) for _ in range(length)]
 
 
@@ -120,7 +145,9 @@ def pictures() -> dict[str, np.ndarray]:
 def _picture_files() -> list[dict]:
     files = {path: png_bytes(pixels) for path, pixels in pictures().items()}
     whole = files["a/income.png"]
-    files |= {"c/canopy.png": whole[:-40], "c/income.PNG": whole, "c/transit.png": b"not a picture", "c/legend.txt": b"low"}
+    files |= {
+        "c/canopy.png": whole[:-40], "c/income.PNG": whole, "c/transit.png": b"not a picture", "c/legend.txt": b"low"
+    }
     return [{"file_path": path, "file_bytes": data} for path, data in files.items()]
 
 
@@ -129,39 +156,55 @@ def write_awkward_tables(folder: Path) -> str:
     pick = rng.choice
     ages, sexes = ["<18", "18-24", "25-44", "65+", "-5", None], ["M", "F", "U", "m", None]
     complaints = [
-        {"cmplnt_num": rng.randint(1, 300), "cmplnt_fr_dt": _date(rng), "rpt_dt": _date(rng), "ofns_desc": pick(OFFENCES),
-         "law_cat_cd": pick(["F", "f", "M", None]), "prem_typ_desc": pick(ODD_TEXTS), "ky_cd": pick([0, 105, None]),
-         "vic_race": pick(["WHITE", "WHITE HISPANIC", "white", None]), "susp_sex": pick(sexes), "susp_age_group": pick(ages),
+        {"cmplnt_num": rng.randint(1, 300), "cmplnt_fr_dt": _date(rng), "rpt_dt": _date(rng),
+         "ofns_desc": pick(OFFENCES), "law_cat_cd": pick(["F", "f", "M", None]),
+         "prem_typ_desc": pick(ODD_TEXTS), "ky_cd": pick([0, 105, None]),
+         "vic_race": pick(["WHITE", "WHITE HISPANIC", "white", None]), "susp_sex": pick(sexes),
+         "susp_age_group": pick(ages),
          **_point(rng)}
         for _ in range(500)
     ]
     arrests = [
         {"arrest_key": key, "arrest_date": _date(rng), "ofns_desc": pick(OFFENCES[:9]), "pd_desc": pick(ODD_TEXTS),
-         "ky_cd": pick([0, 105, None]), "age_group": pick(ages), "perp_sex": pick(sexes), "perp_race": pick(["BLACK", None]),
+         "ky_cd": pick([0, 105, None]), "age_group": pick(ages), "perp_sex": pick(sexes),
+         "perp_race": pick(["BLACK", None]),
          "lon_lat": pick([f"POINT ({rng.random() - 74} {rng.random() * 1e-5})", "POINT(1 2)", pick(UNREADABLE_SHAPES)]),
          **_point(rng)}
         for key in range(200)
     ]
-    versions = {(pick([1, 1, 2, 3, 4_000_000]) * rng.randint(1, 40), pick([*ODD_TIMES, *BAD_DATES[:4]])): None for _ in range(250)}
+    versions = {
+        (pick([1, 1, 2, 3, 4_000_000]) * rng.randint(1, 40), pick([*ODD_TIMES, *BAD_DATES[:4]])): None
+        for _ in range(250)
+    }
     crimes = [
-        {"id": key, "updated_on": updated_on, "date_text": pick([*ODD_TIMES, _date(rng)]), "description": pick(ODD_TEXTS),
-         "iucr": pick([None, " ", "0000", " 0000", "051A", "051a", "1Z", " 0110", "-7V", "+", "7VVVVVVVVVVVV", "8000000000000"]),
+        {"id": key, "updated_on": updated_on, "date_text": pick([*ODD_TIMES, _date(rng)]),
+         "description": pick(ODD_TEXTS),
+         "iucr": pick(
+             [None, " ", "0000", " 0000", "051A", "051a", "1Z", " 0110", "-7V", "+", "7VVVVVVVVVVVV", "8000000000000"]
+         ),
          "primary_type": pick(["THEFT", "theft", "ARSON", f"RARE {key}", None]), "arrest": pick([True, False, None]),
-         "domestic": pick([True, False, None]), "district": pick([1, 2, 101, None]), "crime_year": pick([2023, 2024, None]),
+         "domestic": pick([True, False, None]), "district": pick([1, 2, 101, None]),
+         "crime_year": pick([2023, 2024, None]),
          **_point(rng)}
         for key, updated_on in versions
     ]
     nyc = [
         {"boro_cd": code, "objectid": objectid(code), "geom_json": json.dumps({
             "type": "MultiPolygon" if len(polygons) > 1 else "Polygon",
-            "coordinates": [list(map(placed, rings)) for rings in polygons] if len(polygons) > 1 else list(map(placed, polygons[0])),
+            "coordinates": [
+                list(map(placed, rings)) for rings in polygons
+            ] if len(polygons) > 1 else list(map(placed, polygons[0])),
         })}
         for code, polygons in DISTRICTS.items()
     ]
     nyc += [{"boro_cd": 107, "objectid": 20, "geom_json": '{"type":"Polygon","coordinates":[[[0,0],[1,'},
             {"boro_cd": 108, "objectid": 21, "geom_json": '{"type":"Point","coordinates":[-74.2,40.55]}'}]
     chicago = [
-        {"dist_num": number, "dist_label": label, "the_geom": multipolygon_wkt(*(list(map(placed, p)) for p in DISTRICTS[code]))}
+        {
+            "dist_num": number,
+            "dist_label": label,
+            "the_geom": multipolygon_wkt(*(list(map(placed, p)) for p in DISTRICTS[code])),
+        }
         for number, label, code in [(1, "1ST", 101), (1, "1ST", 101), (1, None, 105), (2, "2ND", 102), (0, "NONE", 104)]
     ]
     measures = [None, math.nan, 0.0, -3.0, 10.0, 12.5, 40.0, 9999.0]
@@ -173,18 +216,30 @@ def write_awkward_tables(folder: Path) -> str:
         nyc_districts=nyc,
         chicago_districts=[*chicago, {"dist_num": 9, "the_geom": "POLYGON (("}],
         cameras=[{"camera_id": rng.randint(1, 30), **_point(rng)} for _ in range(40)],
-        landmarks=[{"landmark_id": key, "the_geom": _shape(rng), "style_prim": pick(OFFENCES[:12])} for key in range(80)],
+        landmarks=[
+            {"landmark_id": key, "the_geom": _shape(rng), "style_prim": pick(OFFENCES[:12])} for key in range(80)
+        ],
         footprints=[
             {"footprint_id": key, "the_geom": _shape(rng), "construction_year": pick([0, 1931, 1990, None]),
              "height_roof": pick(measures), "ground_elevation": pick(measures)}
             for key in range(80)
         ],
         map_features=[
-            {"feature_id": key // 2, "element_type": ["way", "relation"][key % 2], "geom_wkt": _shape(rng), "tag_list": _tags(rng)}
+            {
+                "feature_id": key // 2,
+                "element_type": ["way", "relation"][key % 2],
+                "geom_wkt": _shape(rng),
+                "tag_list": _tags(rng),
+            }
             for key in range(160)
         ],
         district_pixels=[
-            {"district": pick([101, 102, 105, 106]), "r": pick([0, 49, 50, 200, None]), "g": pick([50, 51]), "b": pick([49, 50, 255])}
+            {
+                "district": pick([101, 102, 105, 106]),
+                "r": pick([0, 49, 50, 200, None]),
+                "g": pick([50, 51]),
+                "b": pick([49, 50, 255]),
+            }
             for _ in range(90)
         ] + [{"district": 103, "r": 50, "g": 50}, {"district": 999}],
         map_images=_picture_files(),

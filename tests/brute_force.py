@@ -29,7 +29,9 @@ def edges_of(polygon: Polygon) -> list[tuple[Point, Point]]:
 
 def covers(polygon: Polygon, point: Point) -> bool:
     edges = edges_of(polygon)
-    spanning = [sorted(edge, key=lambda end: end[1]) for edge in edges if (edge[0][1] > point[1]) != (edge[1][1] > point[1])]
+    spanning = [
+        sorted(edge, key=lambda end: end[1]) for edge in edges if (edge[0][1] > point[1]) != (edge[1][1] > point[1])
+    ]
     return any(_on_edge(point, *edge) for edge in edges) or sum(_turn(*edge, point) > 0 for edge in spanning) % 2 == 1
 
 
@@ -54,7 +56,9 @@ def distance(polygon: Polygon, point: Point) -> float:
 
 def wkt_coordinates(text: str) -> list:
     """The nested lists of well-formed WKT. Points of a MULTIPOINT come without their optional brackets."""
-    pairs = re.sub(r"([^\s(),]+)\s+([^\s(),]+)", lambda pair: str(list(map(float, pair.groups()))), text[text.index("(") :])
+    pairs = re.sub(
+        r"([^\s(),]+)\s+([^\s(),]+)", lambda pair: str(list(map(float, pair.groups()))), text[text.index("(") :]
+    )
     nested = json.loads(pairs.replace("(", "[").replace(")", "]"))
     return vertices(nested) if text.startswith("MULTIPOINT") else nested
 
@@ -101,7 +105,9 @@ def density_clusters(weights: dict[Point, int], radius: int, enough: int) -> lis
         squares[x // radius, y // radius].append((x, y))
 
     def around(x: int, y: int) -> list[tuple[int, Point]]:
-        nearby = (spot for dx in (-1, 0, 1) for dy in (-1, 0, 1) for spot in squares[x // radius + dx, y // radius + dy])
+        nearby = (
+            spot for dx in (-1, 0, 1) for dy in (-1, 0, 1) for spot in squares[x // radius + dx, y // radius + dy]
+        )
         return sorted((gap, spot) for spot in nearby if (gap := (spot[0] - x) ** 2 + (spot[1] - y) ** 2) <= radius**2)
 
     near = {spot: [other for _, other in around(*spot)] for spot in weights}

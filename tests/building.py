@@ -22,7 +22,9 @@ _INTERLACED = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4,
 
 def _arrow_schema(ddl: str) -> pa.Schema:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE TABLE t ({ddl.replace('ARRAY<STRUCT<k: STRING, v: STRING>>', 'STRUCT(k TEXT, v TEXT)[]')})")
+        connection.execute(
+            f"CREATE TABLE t ({ddl.replace('ARRAY<STRUCT<k: STRING, v: STRING>>', 'STRUCT(k TEXT, v TEXT)[]')})"
+        )
         return pa.table(connection.sql("FROM t")).schema
 
 
@@ -77,13 +79,19 @@ def _filtered(lines: list[bytes], step: int) -> bytes:
         for place, value in enumerate(line):
             left, corner = (line[place - step], previous[place - step]) if place >= step else (0, 0)
             above = previous[place]
-            stream.append((value - (0, left, above, (left + above) // 2, _paeth(left, above, corner))[number % 5]) % 256)
+            stream.append(
+                (value - (0, left, above, (left + above) // 2, _paeth(left, above, corner))[number % 5]) % 256
+            )
         previous = line
     return bytes(stream)
 
 
 def png_bytes(
-    samples: np.ndarray, colour_type: int = 2, depth: int = 8, palette: np.ndarray | None = None, interlaced: bool = False
+    samples: np.ndarray,
+    colour_type: int = 2,
+    depth: int = 8,
+    palette: np.ndarray | None = None,
+    interlaced: bool = False,
 ) -> bytes:
     """A PNG file of height x width x samples."""
 
@@ -95,7 +103,9 @@ def png_bytes(
 
     height, width, count = samples.shape
     passes = [samples[r::dr, c::dc] for r, c, dr, dc in _INTERLACED] if interlaced else [samples]
-    data = zlib.compress(b"".join(_filtered(list(map(packed, p)), max(count * depth // 8, 1)) for p in passes if p.size))
+    data = zlib.compress(
+        b"".join(_filtered(list(map(packed, p)), max(count * depth // 8, 1)) for p in passes if p.size)
+    )
     chunks = [chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, interlaced))]
     if palette is not None:
         chunks.append(chunk(b"PLTE", palette.astype(np.uint8).tobytes()))

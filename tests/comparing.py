@@ -48,7 +48,9 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
 def _order(row: tuple) -> tuple:
     """Exact values first, so that rounding noise cannot change the order."""
     floats = [value for value in row if isinstance(value, float)]
-    return [("" if isinstance(value, float) else repr(value)) for value in row], [f"{value + 0.0:.7e}" for value in floats]
+    return [
+        ("" if isinstance(value, float) else repr(value)) for value in row
+    ], [f"{value + 0.0:.7e}" for value in floats]
 
 
 def _same(one, other) -> bool:
@@ -69,7 +71,9 @@ def assert_same_table(result: DataFrame | pa.Table, wanted: pa.Table) -> None:
     """The same column names, types and rows."""
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
-        return [(f.name, f"list of {f.type.value_type}" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
+        return [
+            (f.name, f"list of {f.type.value_type}" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema
+        ]
 
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert columns(actual) == columns(wanted), set(columns(actual)) ^ set(columns(wanted))

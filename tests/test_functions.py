@@ -30,7 +30,7 @@ TEXT_CASES = {
         "051A": 5162, "051a": 5162, "-7V": -255, "-8000000000000": -(2**63), "8000000000000": None,
         "1Z": None, " 0110": None, "+": None, "": None,
     },
-    text.trimmed: {"　\ta b\xa0\n": "a b", "﻿a": "﻿a"},
+    text.trimmed: {"\u3000\ta b\xa0\n": "a b", "\ufeffa": "\ufeffa"},
     text.file_stem: {"a.b/map.v2.png": "map.v2", "a/.png": ".png", "plain": "plain"},
     text.meaningful_code: {" 0110": " 0110", " 0000 ": None, " ": None},
 }

@@ -69,7 +69,9 @@ def test_placing_does_not_depend_on_the_cell_size(spark, zones, plots, points, c
     wanted = []
     for number, *point in points:
         located = all(value is not None and math.isfinite(value) for value in point)
-        found = [zone for zone, parts in enumerate(zones) if located and any(brute_force.covers(p, point) for p in parts)]
+        found = [
+            zone for zone, parts in enumerate(zones) if located and any(brute_force.covers(p, point) for p in parts)
+        ]
         wanted += [(number, zone) for zone in found or [None]]
     placed = index.place_points(frame(spark, points, POINTS), keep_unplaced=True)
     assert_same_rows(placed.select("number", "zone"), wanted)
@@ -95,8 +97,14 @@ def test_distance_join(spark, plots, points, limit):
 
 def test_shapes_survive_being_written_and_read(spark):
     long_ring = [(math.cos(step / 2000), math.sin(step / 2000) / 3e9) for step in range(12_000)]
-    texts = ["POINT(1e-7 -.5)", "MULTIPOINT (1 2, (3 4))", "LINESTRING ( 0 0 ,1.  +1 ) ", "MULTILINESTRING ((0 0, 1 1))",
-             polygon_wkt([*long_ring, long_ring[0]]), multipolygon_wkt([box(0, 0, 9, 9), box(1, 1, 2, 2)], [box(7, 7, 8, 8)])]
+    texts = [
+        "POINT(1e-7 -.5)",
+        "MULTIPOINT (1 2, (3 4))",
+        "LINESTRING ( 0 0 ,1.  +1 ) ",
+        "MULTILINESTRING ((0 0, 1 1))",
+        polygon_wkt([*long_ring, long_ring[0]]),
+        multipolygon_wkt([box(0, 0, 9, 9), box(1, 1, 2, 2)], [box(7, 7, 8, 8)]),
+    ]
     shapes = with_wkt_shape(frame(spark, [(text,) for text in texts + UNREADABLE_SHAPES], "wkt TEXT"), "wkt")
     rows = rows_of(shapes.selectExpr("wkt", geometry.to_wkt("shape"), geometry.to_geojson("shape")))
     assert sorted(text for text, _, _ in rows) == sorted(texts)
@@ -158,7 +166,9 @@ def test_density_clusters_with_ties_and_a_crowded_tile(large_spark):
     rng = random.Random(6)
     spread = [(rng.randint(-90, 90), rng.randint(-90, 90)) for _ in range(1100)]
     weights = Counter(spread + [(rng.randint(0, 14), rng.randint(0, 14)) for _ in range(400)])
-    spots = frame(large_spark, [(*spot, weight) for spot, weight in weights.items()], "x BIGINT, y BIGINT, weight BIGINT")
+    spots = frame(
+        large_spark, [(*spot, weight) for spot, weight in weights.items()], "x BIGINT, y BIGINT, weight BIGINT"
+    )
     assert_same_rows(neighbours.density_clusters(spots, 5, 4), brute_force.density_clusters(weights, 5, 4))
 
 

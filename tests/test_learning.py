@@ -76,14 +76,18 @@ def test_shapley_values_add_up_and_rank_the_features(run):
 def test_shapley_values_equal_the_mean_over_all_orders_of_features():
     rng = np.random.default_rng(4)
     leaves = [
-        Leaf(rng.normal(), list(rng.permutation(4)[:n]), *map(list, rng.uniform([0, 0.6, 0.1], [0.4, 1, 0.9], (n, 3)).T))
+        Leaf(
+            rng.normal(), list(rng.permutation(4)[:n]), *map(list, rng.uniform([0, 0.6, 0.1], [0.4, 1, 0.9], (n, 3)).T)
+        )
         for n in (0, 1, 2, 3, 4, 4)
     ]
     rows = rng.random((20, 4))
 
     def prediction(row: np.ndarray, known: tuple) -> float:
         return sum(
-            leaf.value * math.prod(low < row[f] <= high if f in known else share for f, low, high, share in zip(*leaf[1:]))
+            leaf.value * math.prod(
+                low < row[f] <= high if f in known else share for f, low, high, share in zip(*leaf[1:])
+            )
             for leaf in leaves
         )
 

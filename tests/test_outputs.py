@@ -8,6 +8,7 @@ import pytest
 
 from cityledger import cli
 from cityledger.jobs import all_jobs
+from cityledger.plans import imagery
 from tests.comparing import assert_same_table
 from tests.sessions import runs_of
 
@@ -38,7 +39,9 @@ def test_stored_shares_are_named_after_their_offences(run):
 @runs_of("prepare_building_exports", "sample")
 def test_building_parts_are_consecutive_and_in_order(run):
     parts = [csv_rows(run.out_dir / f"building_parts.csv/export_part={part}") for part in range(1, 6)]
-    exported = [(row["element_type"], int(row["feature_id"]), part) for part, rows in enumerate(parts, 1) for row in rows]
+    exported = [
+        (row["element_type"], int(row["feature_id"]), part) for part, rows in enumerate(parts, 1) for row in rows
+    ]
     returned = run.result.select(["element_type", "feature_id", "export_part"]).to_pylist()
     assert exported == sorted(tuple(row.values()) for row in returned)
     keys = {tag["k"] for row in csv_rows(run.out_dir / "buildings.csv") for tag in json.loads(row["tag_list"])}
@@ -64,6 +67,15 @@ def test_the_wide_export_has_every_layer_found(run):
     assert "warmth_carte été.v2" in csv_rows(run.out_dir / "layer_colours.csv")[0]
 
 
+def test_too_many_layers_are_exported_one_below_the_other(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(imagery, "MOST_LAYERS_SIDE_BY_SIDE", 1)
+    wide = imagery.image_district_colours_wide(spark, awkward.folder, str(tmp_path)).toArrow().to_pylist()
+    stacked = csv_rows(tmp_path / "layer_colours_stacked.csv")
+    warmth = {(int(row["district"]), f"warmth_{row['layer']}"): float(row["warmth"]) for row in stacked}
+    returned = {(row["district"], name): value for row in wide for name, value in row.items() if "warmth" in name}
+    assert warmth and warmth == {cell: value for cell, value in returned.items() if value is not None}
+
+
 def test_the_command_line_runs_a_job(spark, awkward, tmp_path):
     cli.main(["arrests_by_district", "--data", awkward.folder, "--out", f"{tmp_path}/out", "--result", f"{tmp_path}/r"])
     assert_same_table(spark.read.parquet(f"{tmp_path}/r"), awkward.result_of("arrests_by_district"))

@@ -50,7 +50,10 @@ def run_in_three_batches(spark, tables, job: str, folder: Path):
 @pytest.fixture(scope="module")
 def fed(spark, awkward, tmp_path_factory):
     with ThreadPoolExecutor(4) as pool:
-        yield {job: pool.submit(run_in_three_batches, spark, awkward, job, tmp_path_factory.mktemp(job)) for job in FED_TABLES}
+        yield {
+            job: pool.submit(run_in_three_batches, spark, awkward, job, tmp_path_factory.mktemp(job))
+            for job in FED_TABLES
+        }
 
 
 @pytest.mark.parametrize("job", FED_TABLES)
@@ -77,13 +80,12 @@ def test_a_run_that_stops_inside_a_batch_resumes(spark, awkward, tmp_path, monke
 
 
 def test_the_feature_chain_keeps_finished_stages_and_redoes_a_damaged_one(spark, awkward, tmp_path):
-    chain = tmp_path / "feature_chain"
-    modelling.build_feature_chain(spark, awkward.folder, str(chain), through="coloured")
-    placed = sorted(chain.glob("placed/*"))
-    next(chain.glob("coloured/part-*")).unlink()
+    modelling.build_feature_chain(spark, awkward.folder, str(tmp_path), through="coloured")
+    placed = sorted(tmp_path.glob("placed/*"))
+    next(tmp_path.glob("coloured/part-*")).unlink()
     result = modelling.feature_chain_restart(spark, awkward.folder, str(tmp_path))
     assert_same_table(result, awkward.result_of("feature_chain_restart"))
-    assert sorted(chain.glob("placed/*")) == placed
+    assert sorted(tmp_path.glob("placed/*")) == placed
 
 
 def test_a_full_refresh_can_be_repeated(spark, awkward, tmp_path):

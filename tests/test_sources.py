@@ -5,7 +5,7 @@ import json
 import pytest
 
 from cityledger import storage
-from cityledger.sources.catalog import Database
+from cityledger.sources.catalog import DATABASE_SETTING, Database
 from cityledger.sources.csv import UNPARSED, read_csv, write_csv
 from cityledger.sources.datasets import load
 from cityledger.sources.files import read_binary_files, read_text_lines
@@ -65,13 +65,16 @@ def test_the_first_folder_that_has_a_dataset_wins(spark, tmp_path):
         load(spark, tmp_path, "arrests")
 
 
-def test_catalog_tables_append_replace_and_convert_by_name(spark, tmp_path):
+@pytest.mark.parametrize("settings", [{}, {DATABASE_SETTING: "spark_catalog.city"}], ids=["own folder", "named"])
+def test_catalog_tables_append_replace_and_convert_by_name(spark, tmp_path, settings):
+    spark = session_with(spark, settings)
     database = Database(spark, f"{tmp_path}/database")
     rows = frame(spark, [("9.5", "b"), ("NaN", "a"), (None, None)], "amount TEXT, name TEXT", partitions=1)
     database.declare("typed", "name STRING, amount DOUBLE")
     assert rows_of(database.append("typed", rows)) == [(None, None), ("a", None), ("b", 9.5)]
     assert database.append("typed", rows).count() == 6
     assert_same_rows(database.replace("typed", rows), rows_of(rows))
+    assert (tmp_path / "database/typed").exists() != bool(settings)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
