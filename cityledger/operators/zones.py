@@ -19,6 +19,7 @@ from cityledger.operators.lookup import Lookup, shuffle_partitions
 _CELLS_PER_VERTEX = 16
 _FEWEST_CELLS = 4096
 _MOST_CELLS_PER_SIDE = 2**30
+_VERTICES_PER_TASK = 4096
 _BLOCK_ROWS = 16
 _BLOCK = ["_col", "_block"]
 _INDEX_COLUMNS = [*_BLOCK, "_first", "_last", "_outside", "_edges", "_zone"]
@@ -60,7 +61,8 @@ class ZoneIndex:
         fitted = cell_size or math.sqrt(layer.area / max(layer.vertices * _CELLS_PER_VERTEX, _FEWEST_CELLS))
         span = max(layer.xmax - layer.xmin, layer.ymax - layer.ymin)
         self._cell_size = literal(float(max(fitted, span / _MOST_CELLS_PER_SIDE)) or 1.0)
-        self._cells = Lookup(self._cut_into_cells(polygons))
+        tasks = min(layer.vertices // _VERTICES_PER_TASK + 1, shuffle_partitions(zones))
+        self._cells = Lookup(self._cut_into_cells(polygons, tasks))
 
     @property
     def path(self) -> str:
@@ -78,7 +80,7 @@ class ZoneIndex:
             f"AND {ymax} >= {box['ymin']} AND {ymin} <= {box['ymax']})"
         )
 
-    def _cut_into_cells(self, polygons: DataFrame) -> DataFrame:
+    def _cut_into_cells(self, polygons: DataFrame, tasks: int) -> DataFrame:
         """One row per zone and border cell, or run of inner cells, by a sweep down each grid column."""
         zone = struct(_id="monotonically_increasing_id()", **{name: quote(name) for name in self.attributes})
         edges = (
@@ -91,7 +93,7 @@ class ZoneIndex:
         return edges.sparkSession.sql(
             f"""
             WITH by_column AS (
-                SELECT /*+ REPARTITION({shuffle_partitions(edges)}, _col) */ *,
+                SELECT /*+ REPARTITION({tasks}, _col) */ *,
                        if(_col < {east}, if(x1 > x2, y1, y2), double('-inf')) AS exit_y
                 FROM {{edges}} LATERAL VIEW explode(sequence({west}, {east})) AS _col
             ), on_border AS (
