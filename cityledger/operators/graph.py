@@ -1,6 +1,6 @@
 """Algorithms on a directed graph, given as rows of ``source`` and ``target``.
 
-Rounds are written to shared storage, so lineage stays short and a lost executor costs a few rounds at most.
+Iterations are written to shared storage, so lineage stays short and a lost executor costs a few of them at most.
 A hub never has to fit in one task.
 """
 
@@ -39,12 +39,12 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node``, ``component`` (its smallest node) and ``component_size``, ignoring direction.
 
-    In each round every task merges the nodes that its own links connect, into a randomly ranked root. Roots that
-    share a node are linked for the next round. The graph shrinks by a constant factor per round, however long its
+    In each pass every task merges the nodes that its own links connect, into a randomly ranked root. Roots that
+    share a node are linked for the next pass. The graph shrinks by a constant factor per pass, however long its
     chains are (Bögeholz, Brand and Todor, ICDE 2020).
     """
     kind = dict(links.dtypes)["source"]
-    rounds = []
+    passes = []
     for number in itertools.count():
         both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct()
         # Rebalancing keeps a node's links together, but splits a hub's.
@@ -53,14 +53,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         local = ranked.mapInArrow(_local_roots, f"node {kind}, root {kind}")
         merged = OwnedTable(aggregate(local, ["node"], roots="collect_set(root)"), shared="count_if(size(roots) > 1)")
-        rounds.append(merged.frame.selectExpr("node", "array_min(roots) AS root"))
+        passes.append(merged.frame.selectExpr("node", "array_min(roots) AS root"))
         if not merged.figures["shared"]:
             break
         shared = merged.frame.selectExpr("array_min(roots) AS source", "explode(roots) AS target")
         links = shared.where("source != target")
 
-    labels = rounds.pop()
-    for earlier in reversed(rounds):
+    labels = passes.pop()
+    for earlier in reversed(passes):
         joined = Lookup(labels.selectExpr("node AS root", "root AS label")).join(earlier, ["root"], "left")
         labels = joined.selectExpr("node", "coalesce(label, root) AS root")
     return with_group_stats(labels, ["root"], component="min(node)", component_size="count(*)").drop("root")
@@ -72,8 +72,7 @@ def _walk_weights(links: DataFrame, degrees: Lookup, steps: int) -> list[OwnedTa
     A node hands its weight on in equal parts along its links, and one without links loses it. The links are
     partitioned once per table, with a hub's spread over several partitions; a step then shuffles only weights.
     """
-    partitions = shuffle_partitions(links)
-    share = max(degrees.figures["links"] // partitions, 1)
+    share = max(degrees.figures["links"] // shuffle_partitions(links), 1)
     salts = f"ceil(degree / {share})"
     # A hub has more than one partition's share of the links, so there are fewer hubs than partitions.
     hubs = F.broadcast(degrees.frame.where(f"degree > {share}").selectExpr("source", f"{salts} AS salts"))
@@ -83,7 +82,8 @@ def _walk_weights(links: DataFrame, degrees: Lookup, steps: int) -> list[OwnedTa
     )
     # A link from a node to itself, without a degree, carries its earlier weights along unchanged.
     stays = degrees.frame.where("is_target").selectExpr("source", "source AS target", "0L AS salt")
-    spread = materialize(aligned_union(onward, stays)).repartition(partitions, *keys)
+    # With the null checks of all joins stated once, every step reads the same shuffle of the links.
+    spread = materialize(aligned_union(onward, stays)).where("source IS NOT NULL AND target IS NOT NULL")
 
     def moved(weights: DataFrame, step: int, kept: range) -> DataFrame:
         if "salt" in keys:
@@ -102,11 +102,11 @@ def _walk_weights(links: DataFrame, degrees: Lookup, steps: int) -> list[OwnedTa
     return tables
 
 
-def pagerank(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """``node`` and ``score`` after a fixed number of rounds. Repeated links count once, and links to self never.
+def pagerank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+    """``node`` and ``score`` after a fixed number of steps. Repeated links count once, and links to self never.
 
-    Every round gives all nodes the same base score: whatever was not handed on along links. The final score is
-    thus a sum over the rounds of their base, walked along the links for the rounds that remain. The walks do not
+    Every step gives all nodes the same base score: whatever was not handed on along links. The final score is
+    thus a sum over the steps of their base, walked along the links for the steps that remain. The walks do not
     depend on the bases, so Spark can chain them without waiting for a total in between.
     """
     distinct = materialize(links.select("source", "target").distinct())
@@ -117,11 +117,11 @@ def pagerank(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
         links="coalesce(sum(degree), 0)",
         most="coalesce(max(degree), 0)",
     )
-    tables = _walk_weights(distinct.where("source != target"), degrees, rounds)
+    tables = _walk_weights(distinct.where("source != target"), degrees, steps)
 
     totals = {name: total for table in tables for name, total in table.figures.items()}
     bases: list[float] = []
-    for _ in range(rounds + 1):
+    for _ in range(steps + 1):
         handed_on = sum(base * damping**step * totals[f"weight_{step}"] for step, base in enumerate(bases[::-1], 1))
         bases.append((1 - handed_on) / degrees.figures["nodes"])
     factors = {f"weight_{step}": literal(base * damping**step) for step, base in enumerate(bases[::-1])}
@@ -196,7 +196,7 @@ def earliest_arrivals(links: DataFrame) -> DataFrame:
     """``node`` and the earliest ``time`` at which a chain of links, each no earlier than the last, reaches it.
 
     Links have a whole-number ``time``, and chains start with those that are ``taken``. Each task follows chains of
-    any length within its own stretch of time, so a round is needed only where one passes from task to task.
+    any length within its own stretch of time, so a new pass is needed only where one leaves a task.
     """
     marked = links.select("source", "target", "time", "taken")
     arrivals, previous, sliced = [], None, False

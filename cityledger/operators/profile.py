@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cityledger import storage
 from cityledger.functions import numbers, text
-from cityledger.functions.sql import aggregate, literal, literals, quote, stacked, struct
+from cityledger.functions.sql import aggregate, literal, literals, named, quote, stacked, struct
 from cityledger.operators.ordering import exact_quantiles
 
 _FLOATS = ("float", "double")
@@ -93,12 +93,17 @@ def cardinalities(frame: DataFrame) -> DataFrame:
 
 def estimated_cardinalities(frame: DataFrame) -> DataFrame:
     """Per column: the exact ``filled_count`` and a HyperLogLog ``distinct_estimate`` with a standard error of 1%."""
-
-    def measures(value: str) -> dict[str, str]:
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS})"
-        return {"filled_count": f"count({value})", "distinct_estimate": f"hll_sketch_estimate({sketch})"}
-
-    return _per_column(frame, {name: measures(_present_value(name, kind)) for name, kind in frame.dtypes})
+    values = {name: _present_value(name, kind) for name, kind in frame.dtypes}
+    # Hashing in a step of its own keeps it in generated code, which the sketches themselves are not.
+    hashes = {name: f"if({value} IS NULL, NULL, xxhash64({value}))" for name, value in values.items()}
+    measures = {
+        name: {
+            "filled_count": f"count({quote(name)})",
+            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({quote(name)}, {_SKETCH_BITS}))",
+        }
+        for name in frame.columns
+    }
+    return _per_column(frame.selectExpr(*named(hashes)), measures)
 
 
 def _columns_of(frame: DataFrame, kinds: Sequence[str]) -> dict[str, str]:

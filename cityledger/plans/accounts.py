@@ -111,7 +111,7 @@ def account_components(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 @job
 def account_pagerank(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Score the accounts by how much of the transfer network flows towards them: 20 rounds of PageRank."""
+    """Score the accounts by how much of the transfer network flows towards them: 20 steps of PageRank."""
     return graph.pagerank(_links(spark, data_dir)).withColumnRenamed("node", "account")
 
 

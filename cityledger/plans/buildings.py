@@ -39,8 +39,8 @@ LOADED_TAGS = (
     "building", "height", "building:levels", "building:use", "roof:shape", "addr:street", "addr:postcode",
     "addr:state", "addr:suburb", "amenity", "man_made", "wheelchair", "opening_hours", "building:flats",
 )
-# Reference numbers, which no CSV export carries.
-REFERENCE_TAGS = ("ref", "REF", "ref:lpc")
+# The tags that hold register numbers, which no CSV export carries.
+UNEXPORTED_TAGS = ("ref", "REF", "ref:lpc")
 
 
 def building_profile(footprints: DataFrame) -> DataFrame:
@@ -101,15 +101,13 @@ def arrests_in_buildings(spark: SparkSession, data_dir: DataDir, out_dir: str |
         spark,
         lambda: distance_join(load(spark, data_dir, "arrests"), outlines).drop("distance"),
         lambda: districts.nyc_index(spark, data_dir),
-        lambda: Lookup(with_tag_columns(buildings, "tag_list", EXPORTED_TAGS).drop("tag_list")),
+        lambda: Lookup(with_tag_columns(buildings, "tag_list", EXPORTED_TAGS).drop("tag_list", "geom_wkt")),
     )
     pairs = storage.store(districts.in_nyc(index, inside), f"{folder}/arrest_building_pairs").frame
 
     nulls = NullWatch(details.join(pairs, FEATURE_KEY).withColumnRenamed("feature_id", "building_id"))
     sparse = [tags.column_name(key) for key in EXPORTED_TAGS if key not in LOADED_TAGS]
-    loaded = Database(spark, f"{folder}/database").append(
-        "arrests_in_buildings", nulls.frame.drop("geom_wkt", "lon_lat", *sparse)
-    )
+    loaded = Database(spark, f"{folder}/database").append("arrests_in_buildings", nulls.frame.drop("lon_lat", *sparse))
     storage.report(spark, folder, "arrests_in_buildings", nulls.figures())
     return loaded.select(
         "arrest_key", "district", "building_id", "element_type", "arrest_date", "ofns_desc",
@@ -155,7 +153,7 @@ def prepare_building_exports(spark: SparkSession, data_dir: DataDir, out_dir: st
     unused = [name for name in map(tags.column_name, EXPORTED_TAGS) if nulls["null_counts"][name] == nulls["row_count"]]
     filled = parted.drop(*unused)
 
-    all_tags = with_columns(buildings, tag_list=f"to_json({tags.without_tags('tag_list', REFERENCE_TAGS)})")
+    all_tags = with_columns(buildings, tag_list=f"to_json({tags.without_tags('tag_list', UNEXPORTED_TAGS)})")
     concurrently(
         spark,
         lambda: write_csv(all_tags, f"{folder}/buildings.csv"),

@@ -83,9 +83,8 @@ def _date(rng: random.Random) -> str | None:
 
 def _shape(rng: random.Random) -> str | None:
     u, v, size = 5 * rng.randint(-1, 20), 5 * rng.randint(-1, 16), rng.choice([1, 5, 10, 30])
-    square, hole = placed(box(u, v, u + size, v + size)), placed(
-        box(u + size / 4, v + size / 4, u + size * 0.75, v + size * 0.75)
-    )
+    square = placed(box(u, v, u + size, v + size))
+    hole = placed(box(u + size / 4, v + size / 4, u + size * 0.75, v + size * 0.75))
     return rng.choice([
         polygon_wkt(square),
         polygon_wkt(square),
@@ -127,10 +126,10 @@ def _transfer(rng: random.Random) -> str:
 def _pattern_file(rng: random.Random, length: int) -> list[str]:
     begin, end = "BEGIN LAUNDERING ATTEMPT", "END LAUNDERING ATTEMPT"
     others = [
-        f"{begin} - CYCLE", f"{begin} - FAN-IN: up to 3 - seen", f" {begin} -  STACK \t", f"{begin} - ", begin,
+        f"{begin} - CYCLE", f"{begin} - FAN-IN: up to 3 - seen", f"\u2003{begin} -  STACK \t", f"{begin} - ", begin,
         f"{begin} -CHAIN", f"a - b {begin}", begin.lower(), f"{end} - CYCLE", f" {end}", "", " \xa0 ", "# note",
         f"2024/03/06 00:00,1,A1,1,A2,5,Euro,5,Euro,{end},1", " 2024/03/06 00:00,1,A1,1,A2,5,Euro,5,Euro,Wire,1 ",
-        f"﻿{begin} - HIDDEN",
+        f"\ufeff{begin} - HIDDEN",
     ]
     return [_transfer(rng) if rng.random() < 0.75 else rng.choice(others) for _ in range(length)]
 
