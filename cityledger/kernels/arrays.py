@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,20 @@ def whole_partition(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
     return pa.Table.from_batches(batches) if batches else None
 
 
+def bounded_tables(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's rows as tables of ``rows`` rows, and a last one of fewer, however they were batched."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        while count >= rows:
+            table = pa.Table.from_batches(held)
+            yield table.slice(0, rows)
+            held, count = table.slice(rows).to_batches(), count - rows
+    if count:
+        yield pa.Table.from_batches(held)
+
+
 def numbered(*columns: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct values of equally long columns, and for each column its values' places among them."""
     values = pa.chunked_array([chunk for column in columns for chunk in column.chunks]).combine_chunks()

@@ -6,64 +6,90 @@ A hub never has to fit in one task.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityledger.functions.sql import aggregate, literal, struct
 from cityledger.kernels import graphs
-from cityledger.kernels.arrays import numbered, whole_partition
+from cityledger.kernels.arrays import bounded_tables, numbered, whole_partition
 from cityledger.operators.columns import aligned_union
-from cityledger.operators.lookup import Lookup, shuffle_partitions, with_group_stats
+from cityledger.operators.lookup import Lookup, shuffle_partitions
 from cityledger.storage import OwnedTable, materialize
 
+TASK_LINKS_SETTING = "spark.cityledger.graphTaskLinks"
+DEFAULT_TASK_LINKS = 1_000_000
+
 _STEPS_PER_TABLE = 5
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node of a partition with the node of lowest priority that the partition's links connect it to."""
-    if (links := whole_partition(batches)) is None:
-        return
-    nodes, ends = numbered(links["source"], links["target"])
-    priority = np.empty(len(nodes), np.int64)
-    priority[ends] = [links["source_priority"].to_numpy(), links["target_priority"].to_numpy()]
-    order = priority.argsort()
-    roots = graphs.smallest_connected(*order.argsort()[ends], len(nodes))
-    yield pa.record_batch({"node": nodes.take(order), "root": nodes.take(order[roots])})
+def _task_links(links: DataFrame) -> int:
+    """The most links that a task holds in memory at once."""
+    return int(links.sparkSession.conf.get(TASK_LINKS_SETTING, str(DEFAULT_TASK_LINKS)))
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch], most_links: int) -> Iterator[pa.RecordBatch]:
+    """Each node of a stretch of links with the node of lowest priority that those links connect it to."""
+    for links in bounded_tables(batches, most_links):
+        nodes, ends = numbered(links["source"], links["target"])
+        priority = np.empty(len(nodes), np.int64)
+        priority[ends] = [links["source_priority"].to_numpy(), links["target_priority"].to_numpy()]
+        order = priority.argsort()
+        roots = graphs.smallest_connected(*order.argsort()[ends], len(nodes))
+        yield pa.record_batch({"node": nodes.take(order), "root": nodes.take(order[roots])})
+
+
+def _last_components(batches: Iterator[pa.RecordBatch], most_links: int) -> Iterator[pa.RecordBatch]:
+    for links in bounded_tables(batches, most_links):
+        nodes, ends = numbered(links["source"], links["target"])
+        order = pc.sort_indices(nodes).to_numpy()
+        roots = graphs.smallest_connected(*order.argsort()[ends], len(nodes))
+        sizes = np.bincount(roots)[roots]
+        yield pa.record_batch([nodes.take(order), nodes.take(order[roots]), sizes], ["node", "component", "size"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node``, ``component`` (its smallest node) and ``component_size``, ignoring direction.
+    """``node``, ``component`` (its smallest node) and ``component_size``, ignoring direction. The result is stored.
 
     In each pass every task merges the nodes that its own links connect, into a randomly ranked root. Roots that
     share a node are linked for the next pass. The graph shrinks by a constant factor per pass, however long its
-    chains are (Bögeholz, Brand and Todor, ICDE 2020).
+    chains are (Bögeholz, Brand and Todor, ICDE 2020), until what is left of it is no more than one task's share.
     """
-    kind = dict(links.dtypes)["source"]
-    passes = []
-    for number in itertools.count():
-        both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct()
-        # Rebalancing keeps a node's links together, but splits a hub's.
-        ranked = both_ways.hint("rebalance", "source").selectExpr(
-            "*", *(f"xxhash64({number}, {end}) AS {end}_priority" for end in ("source", "target"))
+    kind, most_links = dict(links.dtypes)["source"], _task_links(links)
+    pending, passes = OwnedTable(links.select("source", "target"), links="count(*)"), []
+    while pending.figures["links"] > most_links:
+        both_ways = pending.frame.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct()
+        # Rebalancing keeps a node's links together but splits a hub's. Sorting makes a repeated task repeatable.
+        ranked = both_ways.hint("rebalance", "source").sortWithinPartitions("source", "target").selectExpr(
+            "*", *(f"xxhash64({len(passes)}, {end}) AS {end}_priority" for end in ("source", "target"))
         )
-        local = ranked.mapInArrow(_local_roots, f"node {kind}, root {kind}")
-        merged = OwnedTable(aggregate(local, ["node"], roots="collect_set(root)"), shared="count_if(size(roots) > 1)")
-        passes.append(merged.frame.selectExpr("node", "array_min(roots) AS root"))
-        if not merged.figures["shared"]:
-            break
-        shared = merged.frame.selectExpr("array_min(roots) AS source", "explode(roots) AS target")
-        links = shared.where("source != target")
-
-    labels = passes.pop()
+        local = ranked.mapInArrow(partial(_local_roots, most_links=most_links), f"node {kind}, root {kind}")
+        passes.append(OwnedTable(aggregate(local, ["node"], roots="collect_set(root)")))
+        pending.discard()
+        shared = passes[-1].frame.selectExpr("array_min(roots) AS source", "explode(roots) AS target")
+        pending = OwnedTable(shared.where("source != target"), links="count(*)")
+
+    labels = pending.frame.coalesce(1).mapInArrow(
+        partial(_last_components, most_links=most_links), f"node {kind}, component {kind}, size bigint"
+    )
+    spent = [pending, *passes]
     for earlier in reversed(passes):
-        joined = Lookup(labels.selectExpr("node AS root", "root AS label")).join(earlier, ["root"], "left")
-        labels = joined.selectExpr("node", "coalesce(label, root) AS root")
-    return with_group_stats(labels, ["root"], component="min(node)", component_size="count(*)").drop("root")
+        spent.append(later := Lookup(labels.selectExpr("node AS root", "component")))
+        joined = later.join(earlier.frame.selectExpr("node", "array_min(roots) AS root"), ["root"], "left")
+        labels = joined.selectExpr("node", "coalesce(component, root) AS component")
+    if passes:
+        spent.append(rooted := OwnedTable(labels.withColumnRenamed("component", "root")))
+        spent.append(totals := Lookup(aggregate(rooted.frame, ["root"], component="min(node)", size="count(*)")))
+        labels = totals.join(rooted.frame, ["root"])
+    components = materialize(labels.selectExpr("node", "component", "size AS component_size"))
+    for table in spent:
+        table.discard()
+    return components
 
 
 def _walk_weights(links: DataFrame, degrees: Lookup, steps: int) -> list[OwnedTable]:
