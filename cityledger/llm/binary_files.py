@@ -1,0 +1,40 @@
+"""Binary files that tasks read and write themselves, in any store that Arrow can reach (file, hdfs, s3, gs)."""
+
+from __future__ import annotations
+
+import io
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
+
+from pyarrow import fs
+
+_BUFFER_BYTES = 1 << 22
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Paths are as Hadoop prints them: with a scheme, and not escaped."""
+    scheme, authority, within = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
+    if scheme == "file":
+        return fs.LocalFileSystem(), within
+    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return system, root.rstrip("/") + within
+
+
+def open_for_reading(path: str) -> BinaryIO:
+    system, within = _locate(path)
+    return io.BufferedReader(system.open_input_file(within), _BUFFER_BYTES)
+
+
+@contextmanager
+def created(path: str) -> Iterator[BinaryIO]:
+    """Write a file that appears whole or not at all, so that a lost or repeated task leaves no half of one."""
+    system, within = _locate(path)
+    folder, _, name = within.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
+        yield file
+    system.move(draft, within)
