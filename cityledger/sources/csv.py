@@ -1,13 +1,30 @@
 """CSV with a header, in a dialect that keeps quotes, backslashes, line breaks and outer spaces intact.
 
-A value may hold a line break, so a file cannot be split: large exports should come as many files.
+A value may hold a line break, so a file cannot be split and large exports should come as many files. Where no value
+does, the setting ``spark.cityledger.csvLineBreaks=false`` lets many tasks share one file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from cityledger import storage
+from cityledger.operators.columns import aligned_union
+from cityledger.sources.schemas import empty_frame
 
 UNPARSED = "unparsed_text"
+LINE_BREAKS_SETTING = "spark.cityledger.csvLineBreaks"
+
+_HEADER_BYTES = 1 << 16
+_HEADERS_AT_ONCE = 16
 
 _DIALECT = {
     "header": "true",
@@ -19,15 +36,20 @@ _DIALECT = {
 _NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 
+def _reader(spark: SparkSession, check_header: bool) -> DataFrameReader:
+    line_breaks = spark.conf.get(LINE_BREAKS_SETTING, "true")
+    return spark.read.options(
+        **_DIALECT, **_NON_FINITE, multiLine=line_breaks, enforceSchema=not check_header, recursiveFileLookup=True
+    )
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, keep_malformed: bool = False) -> DataFrame:
     """Read CSV files; empty text is null. Types are inferred, at the cost of a pass, if no schema is given.
 
     A header that disagrees with the schema fails the read. So does a malformed row, unless ``keep_malformed``
     asks for its text in the column ``unparsed_text``.
     """
-    reader = spark.read.options(
-        **_DIALECT, **_NON_FINITE, multiLine=True, enforceSchema=False, recursiveFileLookup=True
-    )
+    reader = _reader(spark, check_header=True)
     if schema is None:
         return reader.csv(path, inferSchema=True, mode="FAILFAST")
     if keep_malformed:
@@ -35,6 +57,58 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, keep_mal
     return reader.csv(path, schema, mode="FAILFAST")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Files with one header, and how it differs from the declared columns."""
+
+    files: list[str]
+    unknown: list[str]
+    absent: list[str]
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    start = storage.first_bytes(spark, path, _HEADER_BYTES)
+    text = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
+    names = next(filter(None, csv.reader(text)), [])
+    if len(start) == _HEADER_BYTES and not text.read(1):
+        raise ValueError(f"the header of {path} does not end within {_HEADER_BYTES} bytes")
+    return tuple(name.strip() for name in names)
+
+
+def read_csv_by_header(spark: SparkSession, files: Sequence[str], schema: str) -> tuple[DataFrame, list[Layout]]:
+    """Read files of any mix of layouts into the declared columns, each file by its own header.
+
+    Names match after trimming, whatever their case; of two equal names the first counts. Unknown columns are ignored
+    and absent ones are null. A malformed row fails the read. There is one scan for each distinct header.
+    """
+    declared = {field.name.lower(): field for field in StructType.fromDDL(schema)}
+    by_header = defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for path, header in zip(files, pool.map(lambda path: _header(spark, path), files)):
+            if header:
+                by_header[header].append(path)
+
+    scans, layouts = [empty_frame(spark, schema)], []
+    for header, paths in by_header.items():
+        unseen, fields, unknown = dict(declared), [], []
+        for name in header:
+            if name.lower() in unseen:
+                fields.append(unseen.pop(name.lower()))
+            else:
+                fields.append(StructField(f"_unknown_{len(unknown)}", StringType()))
+                unknown.append(name)
+        patterns = list(map(storage.literal_pattern, paths))
+        rows = _reader(spark, check_header=False).csv(patterns, StructType(fields), mode="FAILFAST")
+        scans.append(rows.drop(*(f"_unknown_{place}" for place in range(len(unknown)))))
+        layouts.append(Layout(paths, unknown, [field.name for field in unseen.values()]))
+    return aligned_union(*scans), layouts
+
+
+def quoted_field(text: str) -> str:
+    """SQL for a text as one field of a line."""
+    return f"""concat('"', replace({text}, '"', '""'), '"')"""
+
+
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite a folder of CSV files, each with a header."""
     writer = frame.write.options(**_DIALECT).mode("overwrite")

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cityledger import storage
-from cityledger.sources.csv import read_csv
-from cityledger.sources.files import read_binary_files, read_text_lines
+from cityledger.sources.csv import read_csv_by_header
+from cityledger.sources.files import list_files, read_binary_files, read_text_lines
 from cityledger.sources.geojson import read_features
 from cityledger.sources.schemas import SCHEMAS
 
@@ -49,15 +49,24 @@ def locate(spark: SparkSession, data_dir: DataDir, name: str, suffixes: Sequence
     raise FileNotFoundError(f"dataset {name} is at none of: {', '.join(candidates)}")
 
 
-def load(spark: SparkSession, data_dir: DataDir, name: str, batch: str | None = None) -> DataFrame:
-    """Read a dataset, or one of its batches, with its declared schema."""
+def read_files(spark: SparkSession, name: str, files: Sequence[str], is_csv: bool) -> DataFrame:
+    """Read some files of a dataset. A CSV file may have the declared columns in any order, and others beside them."""
+    if not is_csv:
+        return spark.read.schema(SCHEMAS[name]).parquet(*map(storage.literal_pattern, files))
+    rows, layouts = read_csv_by_header(spark, files, SCHEMAS[name])
+    if lacking := next((layout for layout in layouts if layout.absent), None):
+        raise ValueError(f"{lacking.files[0]} lacks the columns {', '.join(lacking.absent)}")
+    return rows
+
+
+def load(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    """Read a dataset with its declared schema."""
     path = locate(spark, data_dir, name)
-    files = f"{path}/{batch}" if batch else path
     if path.endswith(".parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(files, recursiveFileLookup=True)
+        return spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
     if path.endswith(".csv"):
-        return read_csv(spark, files, SCHEMAS[name])
-    return _RAW_FORMS[name][1](spark, files)
+        return read_files(spark, name, list(list_files(spark, path)), is_csv=True)
+    return _RAW_FORMS[name][1](spark, path)
 
 
 def load_spread(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
@@ -68,14 +77,6 @@ def load_spread(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _SMALL_SPLIT_BYTES else rows
 
 
-def batch_names(spark: SparkSession, data_dir: DataDir, name: str) -> list[str]:
-    """The batches of a dataset that is a folder: its subfolders and files, in order. A lone file is the batch ''."""
-    path = locate(spark, data_dir, name)
-    if not storage.is_folder(spark, path):
-        return [""]
-    return [entry for entry in storage.list_names(spark, path) if not entry.startswith(("_", "."))]
-
-
 def load_stream(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read a Parquet dataset as a stream of its files, oldest first."""
     path = locate(spark, data_dir, name, [".parquet"])

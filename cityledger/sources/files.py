@@ -1,12 +1,28 @@
-"""Folder trees of plain files: numbered text lines and whole binary files."""
+"""Folder trees of plain files: numbered text lines and whole binary files.
+
+Spark's readers skip names that start with ``_`` or ``.``, such as a camera's ``_DSC1.png``. Those files are listed
+apart and opened by the tasks themselves, so that none is lost.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import islice
+from typing import BinaryIO
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cityledger import storage
 from cityledger.functions.sql import aggregate
 from cityledger.operators.lookup import Lookup
+from cityledger.sources.binary_files import open_for_reading
+
+# A subfolder whose name ends like this is one text file, cut into pieces that follow each other by name.
+PIECES_SUFFIX = ".pieces"
+
+_ROWS_PER_BATCH = 10_000
 
 
 def _relative_name(spark: SparkSession, uri: str, root: str) -> str:
@@ -17,11 +33,36 @@ def _relative_name(spark: SparkSession, uri: str, root: str) -> str:
     return f"substr(regexp_replace({uri}, r'\\A[^/]*:(//[^/]*)?', ''), {len(prefix) + 2})"
 
 
+def _with_hidden_files(visible: DataFrame, root: str, rows_of: Callable[[BinaryIO], Iterator[tuple]]) -> DataFrame:
+    """Add the rows of the hidden files. The first column is a file's name; ``rows_of`` gives the others."""
+    spark = visible.sparkSession
+    paths = storage.hidden_files(spark, root) if storage.is_folder(spark, root) else []
+    if not paths:
+        return visible
+    prefix, row_type = len(storage.qualified_path(spark, root)) + 1, pa.struct(to_arrow_schema(visible.schema))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with open_for_reading(path) as file:
+                rows = ((path[prefix:], *row) for row in rows_of(file))
+                while some := list(islice(rows, _ROWS_PER_BATCH)):
+                    yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    listed = spark.createDataFrame(pa.table({"path": paths}))
+    return visible.union(listed.mapInArrow(read, visible.schema))
+
+
+def _numbered_lines(file: BinaryIO) -> Iterator[tuple[int, str]]:
+    for number, line in enumerate(file, 1):
+        text = line.removesuffix(b"\n").removesuffix(b"\r")
+        yield number, text.decode("utf-8-sig" if number == 1 else "utf-8", errors="replace")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line_text`` of a UTF-8 file or a folder tree of them.
 
     Large files are read in parallel splits; a line's number is its place in its split plus the sizes of the splits
-    before it. A subfolder of ``part-NNNNN`` files, as Hadoop and Spark write them, counts as one file in pieces.
+    before it. Every file stands for itself, unless it lies in a folder named ``*.pieces``.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = storage.materialize(
@@ -34,15 +75,24 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     name = _relative_name(spark, "url_decode(replace(uri, '+', '%2B'))", path)
     splits = aggregate(lines, ["uri", "split_start"], first="min(sequence)", size="count(*)").selectExpr(
-        "*", rf"regexp_replace({name}, r'/part-\d+[^/]*\z', '') AS file_name"
+        "*", rf"regexp_replace({name}, r'\Q{PIECES_SUFFIX}\E/[^/]*\z', '') AS file_name"
     )
     so_far = "sum(size) OVER (PARTITION BY file_name ORDER BY length(uri), uri, split_start)"
     shifts = splits.selectExpr("uri", "split_start", "file_name", f"{so_far} - size - first + 1 AS shift")
     numbered = Lookup(shifts).join(lines, ["uri", "split_start"])
-    return numbered.selectExpr("file_name", "sequence + shift AS line_no", "line_text")
+    visible = numbered.selectExpr("file_name", "sequence + shift AS line_no", "line_text")
+    return _with_hidden_files(visible, path, _numbered_lines)
 
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` (below ``path``) and ``file_bytes`` of every file in a folder tree."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return files.selectExpr(f"{_relative_name(spark, 'path', path)} AS file_path", "content AS file_bytes")
+    visible = files.selectExpr(f"{_relative_name(spark, 'path', path)} AS file_path", "content AS file_bytes")
+    return _with_hidden_files(visible, path, lambda file: iter([(file.read(),)]))
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """The size and the time in microseconds of every file that Spark's readers would read at ``path``, by full path."""
+    files = spark.read.load(storage.literal_pattern(path), format="binaryFile", recursiveFileLookup=True)
+    listed = files.selectExpr("path", "length", "unix_micros(modificationTime)").collect()
+    return {name: (size, time) for name, size, time in sorted(listed)}

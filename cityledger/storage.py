@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,6 +22,8 @@ from cityledger.functions.sql import named
 
 log = logging.getLogger("cityledger")
 
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.spark-staging[^/]*|\.[^/]*\.crc)(/|\Z)")
+
 _application_folders: dict[tuple[str, str | None], str] = {}
 
 
@@ -71,6 +75,49 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files of a tree that Spark's readers pass over, because a name on their path starts with ``_`` or ``.``.
+
+    The markers, checksums and unfinished output of Spark and Hadoop are not among them.
+    """
+    system, _ = _locate(spark, folder)
+
+    def matching(pattern: str):
+        return system.globStatus(_locate(spark, pattern)[1]) or ()
+
+    root = qualified_path(spark, folder)
+    found, waiting, depth = set(), [], literal_pattern(root)
+    while len(matching(f"{depth}/*")):
+        waiting += matching(f"{depth}/[_.]*")
+        depth += "/*"
+    while waiting:
+        location = (status := waiting.pop()).getPath()
+        if _BOOKKEEPING.search(location.toString()[len(root) :]):
+            continue
+        if status.isDirectory():
+            waiting += system.listStatus(location)
+        else:
+            found.add(location.toString())
+    return sorted(found)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, unpacked if its name says that it is compressed."""
+    system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    stream, codec = system.open(location), codecs.getCodec(location)
+    stream = codec.createInputStream(stream) if codec else stream
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -180,3 +227,22 @@ class OwnedTable:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into scratch space, for use by several later steps."""
     return OwnedTable(frame).frame
+
+
+def _stage_state(spark: SparkSession, path: str, sources: Sequence[str]) -> list[str]:
+    return [fingerprint(spark, location) for location in (path, *sources)]
+
+
+def mark_finished(spark: SparkSession, path: str, sources: Sequence[str]) -> None:
+    """Leave a receipt that these very files were completed from these very sources."""
+    write_json(spark, f"{path}.receipt.json", _stage_state(spark, path, sources))
+
+
+def is_finished(spark: SparkSession, path: str, sources: Sequence[str]) -> bool:
+    """Whether a stored stage has a receipt, and neither it nor its sources have changed since."""
+    if not (exists(spark, f"{path}.receipt.json") and exists(spark, path)):
+        return False
+    try:
+        return read_json(spark, f"{path}.receipt.json") == _stage_state(spark, path, sources)
+    except json.JSONDecodeError:
+        return False

@@ -6,7 +6,7 @@ import pytest
 
 from cityledger import storage
 from cityledger.sources.catalog import DATABASE_SETTING, Database
-from cityledger.sources.csv import UNPARSED, read_csv, write_csv
+from cityledger.sources.csv import LINE_BREAKS_SETTING, UNPARSED, read_csv, write_csv
 from cityledger.sources.datasets import load
 from cityledger.sources.files import read_binary_files, read_text_lines
 from cityledger.sources.geojson import read_features, write_features
@@ -57,6 +57,30 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, spli
     assert sorted(row[0] for row in rows_of(read_binary_files(session, str(tmp_path)))) == sorted(files)
 
 
+def test_every_file_is_read_and_stands_for_itself(spark, tmp_path):
+    names = ["march/part-1.txt", "march/part-2.txt", "_late.txt", "march/.b.txt", "_old/deep/c.txt", "x.pieces/part-0"]
+    for name in [*names, "x.pieces/part-1", "_SUCCESS", "march/.part-1.txt.gone.crc", "_temporary/0/_half.txt"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes("\ufeffé\r\nb\n".encode())
+    wanted = [(name.replace(".pieces/part-0", ""), *line) for name in names for line in enumerate("éb", 1)]
+    assert_same_rows(read_text_lines(spark, str(tmp_path)), [*wanted, ("x", 3, "é"), ("x", 4, "b")])
+    whole = [(name, "\ufeffé\r\nb\n".encode()) for name in [*names, "x.pieces/part-1"]]
+    assert_same_rows(read_binary_files(spark, str(tmp_path)), whole)
+
+
+@pytest.mark.parametrize("line_breaks", ["true", "false"])
+def test_a_csv_dataset_is_read_by_its_header(spark, tmp_path, line_breaks):
+    spark = session_with(spark, {LINE_BREAKS_SETTING: line_breaks, "spark.sql.files.maxPartitionBytes": "100"})
+    rows = "".join(f"x,{number},2.5,1.5,gate\n" for number in range(40))
+    (tmp_path / "cameras.csv").write_text(f"Extra, CAMERA_ID ,longitude,latitude,camera_name\n{rows}")
+    cameras = load(spark, tmp_path, "cameras")
+    assert_same_rows(cameras, [(number, "gate", 1.5, 2.5) for number in range(40)])
+    assert (cameras.selectExpr("spark_partition_id()").distinct().count() > 1) == (line_breaks == "false")
+    (tmp_path / "cameras.csv").write_text("camera_id,latitude\n")
+    with pytest.raises(ValueError, match="lacks the columns camera_name, longitude"):
+        load(spark, tmp_path, "cameras")
+
+
 def test_the_first_folder_that_has_a_dataset_wins(spark, tmp_path):
     write_rows(tmp_path / "old/cameras.parquet", "cameras", [{"camera_id": 1}])
     (tmp_path / "cameras.csv").write_text("camera_id,camera_name,latitude,longitude\n2,,,\n")
