@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,16 +11,16 @@ from cityledger import storage
 from cityledger.sources.schemas import empty_frame
 from cityledger.storage import OwnedTable
 
-Batch = int | str
+# A layer is combined with the newer ones once it no longer has this many times their rows.
+_LAYER_RATIO = 4
 
 
 class MergedTable:
     """A table of combined rows, such as sums or latest versions, kept current batch by batch.
 
-    ``combine`` reduces any mix of stored and new rows to the rows to keep. A large table should have a
-    ``partition``, a SQL expression with few whole-number values; a merge then rewrites only the partitions that its
-    batch touches. If rows also combine across partitions, ``reach_back`` is the earliest partition whose rows a
-    new one may combine with; a merge then covers all partitions from there on.
+    ``combine`` reduces any mix of stored and new rows to the rows to keep. A small table is rewritten by every merge.
+    In a ``layered`` one a batch is stored as a layer of its own, and layers are combined when they grow alike in size.
+    A merge then costs about what its batch costs, and the few layers are combined as they are read.
 
     New files go to a new folder and count only once a small version file names them together with the batch.
     A run that stops halfway therefore leaves the previous version whole. There must be one writer at a time.
@@ -31,90 +32,80 @@ class MergedTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
-        partition: str | None = None,
-        reach_back: str | None = None,
+        layered: bool = False,
     ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._combine, self._reach_back = combine, reach_back
-        self._is_partitioned = partition is not None
-        self._partition = f"coalesce(bigint({partition or 0}), 0) AS _partition"
+        self._combine, self._is_layered = combine, layered
         self._written: list[OwnedTable] = []
-        self._version = self._latest_version()
-
-    def _latest_version(self) -> dict:
-        names = [name for name in storage.list_names(self._spark, f"{self._path}/versions") if name[0].isdigit()]
-        if not names:
-            return {"number": 0, "partitions": {}, "named_batches": [], "last_numbered_batch": -1}
-        return storage.read_json(self._spark, f"{self._path}/versions/{names[-1]}")
-
-    def has_applied(self, batch: Batch | None) -> bool:
-        """Named batches may come in any order. Numbered ones, as a stream delivers them, must ascend."""
-        if isinstance(batch, int):
-            return batch <= self._version["last_numbered_batch"]
-        return batch in self._version["named_batches"]
-
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        stored = self._version["partitions"]
-        wanted = stored if partitions is None else stored.keys() & set(map(str, partitions))
-        paths = [f"{self._path}/data/{stored[number]}/_partition={number}" for number in sorted(wanted)]
-        if not paths:
+        names = self._version_names()
+        self._version = self._read_version(names[-1]) if names else {"number": 0, "layers": [], "last_batch": -1}
+
+    def _version_names(self) -> list[str]:
+        return [name for name in storage.list_names(self._spark, f"{self._path}/versions") if name[0].isdigit()]
+
+    def _read_version(self, name: str) -> dict:
+        return storage.read_json(self._spark, f"{self._path}/versions/{name}")
+
+    def has_applied(self, batch: int) -> bool:
+        """Whether a stream's batch has been merged. Their numbers must ascend."""
+        return batch <= self._version["last_batch"]
+
+    def applied_files(self) -> dict[str, Any]:
+        """What the merges so far have recorded about the files that they took in. None stands for a file to forget."""
+        versions = map(self._read_version, self._version_names())
+        files = {name: noted for version in versions for name, noted in version["files"].items()}
+        return {name: noted for name, noted in files.items() if noted is not None}
+
+    def _rows(self, layers: list[dict]) -> DataFrame:
+        if not layers:
             return empty_frame(self._spark, self._schema)
+        paths = (f"{self._path}/data/{layer['folder']}" for layer in layers)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def stage(self, rows: DataFrame) -> OwnedTable:
-        """Combine a batch by itself and store it; ``figures['partitions']`` lists the partitions it touches."""
-        return OwnedTable(
-            self._combine(rows).selectExpr("*", self._partition),
-            partitions="collect_set(_partition)",
-            earliest=f"min(bigint({self._reach_back or 'NULL'}))",
-        )
-
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge a batch, unless it has been merged before. One that is harmless to repeat needs no name."""
-        if self.has_applied(batch):
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrow`` may pick some keys before the layers are combined."""
+        rows = narrow(self._rows(self._version["layers"]))
+        return self._combine(rows) if len(self._version["layers"]) > 1 else rows
+
+    def _write_layer(self, rows: DataFrame) -> dict:
+        self._written.append(table := OwnedTable(self._combine(rows), parent=f"{self._path}/data", rows="count(*)"))
+        return {"folder": _folder_name(table), "rows": table.figures["rows"]}
+
+    def _with_layer(self, rows: DataFrame) -> list[dict]:
+        older, newest = list(self._version["layers"]), [self._write_layer(rows)]
+        while older and older[-1]["rows"] <= _LAYER_RATIO * sum(layer["rows"] for layer in newest):
+            newest.append(older.pop())
+        return [*older, newest[0] if len(newest) == 1 else self._write_layer(self._rows(newest))]
+
+    def merge(self, rows: DataFrame, batch: int | None = None, files: Mapping[str, Any] | None = None) -> None:
+        """Merge rows, unless they are a ``batch`` that has been merged before, and record ``files`` with them."""
+        if batch is not None and self.has_applied(batch):
             return
-        if self._is_partitioned:
-            self.commit(self.stage(rows), batch)
-        else:
-            self._rewrite({0}, rows, batch)
-
-    def commit(self, staged: OwnedTable, batch: Batch | None) -> None:
-        """Merge a staged batch and discard it."""
-        touched, earliest = set(staged.figures["partitions"]), staged.figures["earliest"]
-        if earliest is not None:
-            touched |= {number for number in map(int, self._version["partitions"]) if number >= earliest}
-        self._rewrite(touched, staged.frame.drop("_partition"), batch)
-        staged.discard()
-
-    def _rewrite(self, touched: set[int], new_rows: DataFrame, batch: Batch | None) -> None:
         previous = self._version
-        rows = self._combine(self.read(touched).unionByName(new_rows)).selectExpr("*", self._partition)
-        written = OwnedTable(
-            rows.hint("rebalance", "_partition") if self._is_partitioned else rows,
-            parent=f"{self._path}/data",
-            partition_by="_partition",
-            partitions="collect_set(_partition)",
-        )
-        self._written.append(written)
-        partitions = {number: folder for number, folder in previous["partitions"].items() if int(number) not in touched}
-        partitions |= {str(number): _folder_name(written) for number in written.figures["partitions"]}
-
-        version = {**previous, "number": previous["number"] + 1, "partitions": partitions}
-        if isinstance(batch, int):
-            version["last_numbered_batch"] = batch
-        elif batch is not None:
-            version["named_batches"] = [*previous["named_batches"], batch]
+        layers = self._with_layer(rows) if self._is_layered else [self._write_layer(self.read().unionByName(rows))]
+        version = {
+            "number": previous["number"] + 1,
+            "layers": layers,
+            "last_batch": previous["last_batch"] if batch is None else batch,
+            "files": dict(files or {}),
+        }
         storage.publish_json(self._spark, f"{self._path}/versions/{version['number']:012d}.json", version)
         self._version = version
-        self._discard_own_folders_unused_by(previous, version)
-
-    def _discard_own_folders_unused_by(self, *versions: dict) -> None:
-        in_use = {folder for version in versions for folder in version["partitions"].values()}
+        # Readers of the previous version may still be at work.
+        in_use = {layer["folder"] for layer in (*previous["layers"], *version["layers"])}
         for table in [table for table in self._written if _folder_name(table) not in in_use]:
             table.discard()
             self._written.remove(table)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current version does not use. They may be removed while no job runs.
+
+        A run removes only what it wrote itself, so each run can leave some for housekeeping.
+        """
+        in_use = {layer["folder"] for layer in self._version["layers"]}
+        names = storage.list_names(self._spark, f"{self._path}/data")
+        return [f"{self._path}/data/{name}" for name in names if name not in in_use]
+
 
 def _folder_name(table: OwnedTable) -> str:
     return table.path.rpartition("/")[2]

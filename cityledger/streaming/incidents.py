@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cityledger import storage
 from cityledger.functions import dates
 from cityledger.functions.sql import aggregate, with_columns
 from cityledger.jobs import job
+from cityledger.operators.lookup import Lookup
 from cityledger.plans import districts
 from cityledger.plans.deliveries import current_crimes_table, latest_versions, with_update_time
 from cityledger.plans.districts import COMPLAINT_MONTH
@@ -19,6 +16,7 @@ from cityledger.sources.datasets import DataDir, load_stream
 from cityledger.sources.merged import MergedTable
 from cityledger.streaming.running import run_stream, run_updates
 
+_COPY_SHARES = 256
 _TALLIES = {"crime_count": "1", "arrest_count": "int(arrest <=> true)", "flagged_count": "int(arrest IS NOT NULL)"}
 
 
@@ -43,24 +41,20 @@ def stream_district_month_counts(spark: SparkSession, data_dir: DataDir, out_dir
     return table.read()
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["arrest_key"].to_numpy(), return_index=True)[1])
-
-
 @job
 def stream_arrests_once(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Append each arrest of a stream of overlapping downloads to a table once, in its districts (or a null one).
 
-    The state holds every key ever seen; for a long history, use Spark's RocksDB state store. Copies are thinned out
-    before the shuffle, so that a key which is repeated very often cannot swamp one task.
+    The state holds every key ever seen, on disk. Copies are thinned out in several shares before they meet, so that
+    a key which is repeated very often cannot swamp one task.
     """
     folder = f"{storage.output_folder(spark, out_dir)}/arrests_once"
-    arrests = load_stream(spark, data_dir, "arrests")
-    new = arrests.mapInArrow(_without_nearby_copies, arrests.schema).dropDuplicates(["arrest_key"])
+    share = f"pmod(xxhash64(_metadata.file_path, _metadata.row_index), {_COPY_SHARES}) AS share"
+    thinned = load_stream(spark, data_dir, "arrests").selectExpr("*", share).dropDuplicates(["arrest_key", "share"])
+    new = thinned.drop("share").dropDuplicates(["arrest_key"])
     placed = districts.in_nyc(districts.nyc_index(spark, data_dir), new, keep_unplaced=True)
     rows = with_columns(placed, arrest_day=dates.us_date("arrest_date"))
-    run_stream(spark, rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
+    run_stream(spark, rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder, large_state=True)
     table = spark.read.schema(rows.schema).parquet(f"{folder}/table")
     return table.select("arrest_key", "district", "arrest_day", "ofns_desc")
 
@@ -92,13 +86,16 @@ def stream_revised_arrest_rates(spark: SparkSession, data_dir: DataDir, out_dir:
     def apply(crimes: DataFrame, batch: int) -> None:
         if versions.has_applied(batch):
             return
-        staged = versions.stage(crimes)
-        arrived = staged.frame.drop("_partition")
-        earlier = versions.read(staged.figures["partitions"]).join(arrived, "id", "semi")
-        changes = _tallies(latest_versions(earlier.unionByName(arrived)), 1).union(_tallies(earlier, -1))
+        arrived = storage.OwnedTable(latest_versions(crimes))
+        ids = Lookup(arrived.frame.select("id"), least="coalesce(min(id), 0)", greatest="coalesce(max(id), 0)")
+        in_range = f"id BETWEEN {ids.figures['least']}L AND {ids.figures['greatest']}L"
+        earlier = versions.read(lambda rows: ids.join(rows.where(in_range), ["id"], "semi"))
+        changes = _tallies(latest_versions(earlier.unionByName(arrived.frame)), 1).union(_tallies(earlier, -1))
         # The rates go first: they are worked out from the versions as they were before this batch.
         rates.merge(with_columns(changes, arrest_rate="double(NULL)"), batch)
-        versions.commit(staged, batch)
+        versions.merge(arrived.frame, batch)
+        arrived.discard()
+        ids.discard()
 
     crimes = load_stream(spark, data_dir, "chicago_crimes").select("id", "updated_on", "primary_type", "arrest")
     run_stream(spark, with_update_time(crimes).writeStream.foreachBatch(apply), folder)

@@ -2,24 +2,54 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cityledger.sources.merged import MergedTable
 
 INTERVAL_SETTING = "spark.cityledger.streamInterval"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
+    """A query takes its settings from the session as it starts; the session then gets its own back."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            return writer.start()
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
 
 def run_updates(spark: SparkSession, totals: DataFrame, table: MergedTable, folder: str) -> None:
     """Run a streaming aggregation, and merge the groups that each batch changes into the table."""
     run_stream(spark, totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows)), folder)
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Run until the input is used up or, if an interval such as ``1 minute`` is set, until the query is stopped."""
+def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, large_state: bool = False) -> None:
+    """Run until the input is used up or, if an interval such as ``1 minute`` is set, until the query is stopped.
+
+    A ``large_state`` is kept in RocksDB rather than on the heap.
+    """
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    query = _start(spark, writer, _STATE_ON_DISK if large_state else {})
     try:
         query.awaitTermination()
     finally:

@@ -27,7 +27,6 @@ _LABELLED_SCHEMA = """
     file_name STRING, line_no BIGINT, ts_text STRING, from_id STRING, from_account STRING, to_id STRING,
     to_account STRING, amount DOUBLE, currency STRING, converted_amount DOUBLE, converted_currency STRING,
     transaction_type STRING, flag STRING, suspicious_type STRING"""
-_WEEK_MINUTES = 7 * 24 * 60
 
 
 def _timed_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -94,8 +93,8 @@ def stream_hourly_currency_totals(spark: SparkSession, data_dir: DataDir, out_di
 def stream_sender_bursts(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Find bursts of three or more transfers from one account, with no pause over an hour, in a stream of lines.
 
-    Shorter runs are stored too, because a late record may extend or join them. They are partitioned by the week
-    they end in, so a batch rewrites only the weeks from just before its earliest record.
+    Shorter runs are stored too, because a late record may extend or join them. A batch stores only its own runs,
+    however old they are; runs of different batches are joined as the table's layers are combined.
     """
     folder = f"{storage.output_folder(spark, out_dir)}/live_bursts"
     sender = ["from_id", "from_account"]
@@ -104,8 +103,7 @@ def stream_sender_bursts(spark: SparkSession, data_dir: DataDir, out_dir: str |
         f"{folder}/table",
         "from_id STRING, from_account STRING, first BIGINT, last BIGINT, size BIGINT",
         lambda spans: merge_sessions(spans, sender, BURST_GAP_MINUTES),
-        partition=f"floor(last / {_WEEK_MINUTES})",
-        reach_back=f"floor((first - {BURST_GAP_MINUTES}) / {_WEEK_MINUTES})",
+        layered=True,
     )
     minute = dates.epoch_minutes("ts")
     sent = _timed_records(spark, data_dir).where("from_id != '' AND from_account != ''")

@@ -1,17 +1,20 @@
 """Every job that has a DuckDB statement returns what the statement does, and every job copes with empty tables."""
 
+import json
+
 import duckdb
 import pytest
 
 from cityledger import expected
 from cityledger.jobs import all_jobs
-from cityledger.plans.deliveries import complaints_csv_ingest
+from cityledger.plans.deliveries import complaints_csv_ingest, crime_exports_by_header
 from tests.comparing import assert_same_table
 
 STATED = sorted(expected.job_statements())
+CSV_JOBS = ("complaints_csv_ingest", "crime_exports_by_header")
 
 
-@pytest.mark.parametrize("job", [job for job in STATED if job != "complaints_csv_ingest"])
+@pytest.mark.parametrize("job", [job for job in STATED if job not in CSV_JOBS])
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_result_equals_the_statement(run, job):
     assert_same_table(run.result, run.tables.result_of(job))
@@ -24,6 +27,29 @@ def test_csv_ingest_equals_the_statement(request, spark, data, tmp_path):
     assert_same_table(complaints_csv_ingest(spark, tmp_path), tables.result_of("complaints_csv_ingest"))
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_exports_of_three_layouts_equal_the_statement(request, spark, data, tmp_path):
+    tables = request.getfixturevalue(data)
+    crimes = duckdb.read_parquet(f"{tables.folder}/chicago_crimes.parquet")
+    turned = ", ".join(f'{name} AS " {name.upper()} "' for name in reversed(crimes.columns))
+    exports = {
+        "early": crimes.filter("crime_year < 2021").select("* EXCLUDE (ward, community_area)"),
+        "turned [1]": crimes.filter("crime_year IN (2021, 2022)").select(turned),
+        "noted": crimes.filter("coalesce(crime_year > 2022, true)").select("'a, \"b\"' AS export_note, *"),
+    }
+    (folder := tmp_path / "chicago_crimes.csv").mkdir()
+    for name, rows in exports.items():
+        rows.write_csv(f"{folder}/{name}.csv", header=True)
+    loaded = crime_exports_by_header(spark, tmp_path, f"{tmp_path}/out")
+    assert_same_table(loaded, tables.result_of("crime_exports_by_header"))
+    files = json.loads((tmp_path / "out/exported_crimes.report.json").read_text())["files"]
+    assert {path.rpartition("/")[2]: list(lists.values()) for path, lists in files.items()} == {
+        "early.csv": [[], ["ward", "community_area"]],
+        "turned [1].csv": [[], []],
+        "noted.csv": [["export_note"], []],
+    }
+
+
 @pytest.mark.parametrize("job", sorted(set(all_jobs()) - set(STATED)))
 @pytest.mark.parametrize("data", ["empty"])
 def test_empty_tables_give_no_rows(run, job):

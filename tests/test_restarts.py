@@ -1,5 +1,6 @@
 """Jobs that keep state give the result of one whole run, however their input is batched and wherever they stop."""
 
+import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,9 +10,9 @@ import pytest
 
 from cityledger import storage
 from cityledger.jobs import all_jobs
-from cityledger.plans import modelling
-from tests.building import write_rows
-from tests.comparing import assert_same_table
+from cityledger.plans import deliveries, modelling
+from tests.building import numbered_lines, write_rows
+from tests.comparing import assert_same_rows, assert_same_table
 
 FED_TABLES = {
     "chicago_crimes_upsert": "chicago_crimes",
@@ -61,6 +62,62 @@ def test_batches_restarts_and_a_replay_change_nothing(fed, awkward, job):
     assert_same_table(fed[job].result(), awkward.result_of(job))
 
 
+def test_deliveries_are_tracked_by_file_and_merged_together(spark, awkward, tmp_path):
+    def counts():
+        return deliveries.district_month_counts_incremental(spark, [tmp_path, awkward.folder], f"{tmp_path}/out")
+
+    rows, year = pq.read_table(f"{awkward.folder}/complaints.parquet").to_pylist(), tmp_path / "complaints.parquet/2024"
+    for number in range(200):
+        write_rows(year / f"{number}.parquet", "complaints", rows[number::201])
+    counts()
+    assert len(list(tmp_path.glob("out/*/versions/*.json"))) == 1
+    for _ in range(2):
+        write_rows(year / "late.parquet", "complaints", rows[200::201])
+        assert_same_table(counts(), awkward.result_of("district_month_counts_incremental"))
+    (year / "late.parquet").rename(year / "late again.parquet")
+    assert_same_table(counts(), awkward.result_of("district_month_counts_incremental"))
+    report = json.loads((tmp_path / "out/district_month_counts.report.json").read_text())
+    assert report["merged_files"] == 0 and len(report["superseded_folders"]) == 2
+
+    write_rows(year / "0.parquet", "complaints", rows)
+    with pytest.raises(ValueError, match="changed since they were counted: /2024/0.parquet"):
+        counts()
+
+
+def stored_rows(folder: Path) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.glob("**/data/*/part-*"))
+
+
+def test_a_small_late_download_writes_only_its_own_rows(spark, tmp_path):
+    def download(name: str, ids: range, year: int):
+        rows = [{"id": key, "updated_on": f"1/1/{year}"} for key in ids]
+        write_rows(tmp_path / f"chicago_crimes.parquet/{name}.parquet", "chicago_crimes", rows)
+        return deliveries.chicago_crimes_upsert(spark, tmp_path, f"{tmp_path}/out").selectExpr("id", "year(updated_ts)")
+
+    download("all", range(5000), 2020)
+    current = download("revised", range(0, 5000, 500), 2021)
+    assert stored_rows(tmp_path / "out") == 5010
+    assert_same_rows(current, [(key, 2020 if key % 500 else 2021) for key in range(5000)])
+
+
+def test_one_old_record_completes_a_burst_without_rewriting_the_others(spark, tmp_path):
+    def arrive(name: str, times: list[tuple[int, str]]):
+        lines = numbered_lines(name, [f"2024/{time},1,{account}" for account, time in times])
+        write_rows(tmp_path / f"pattern_lines.parquet/{name}.parquet", "pattern_lines", lines)
+        return all_jobs()["stream_sender_bursts"](spark, tmp_path, f"{tmp_path}/out")
+
+    arrive("first", [(0, "01/01 09:00"), (0, "01/01 11:00"), *((account, "03/01 12:00") for account in range(1, 999))])
+    bursts = arrive("late", [(0, "01/01 10:00")]).selectExpr("from_account", "hour(last_ts)", "transfer_count")
+    assert_same_rows(bursts, [("0", 11, 3)])
+    assert stored_rows(tmp_path / "out") == 1001
+
+
+def test_the_keys_of_arrests_are_kept_on_disk(spark, awkward, tmp_path):
+    all_jobs()["stream_arrests_once"](spark, awkward.folder, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "arrests_once/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 @pytest.mark.parametrize(
     ("job", "failing_commit"), [("district_month_counts_incremental", 1), ("stream_revised_arrest_rates", 2)]
 )
