@@ -25,6 +25,11 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    """The most bytes that the frame's session sends to every executor."""
+    return int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _bytes_in_memory(value: str, kind: DataType, depth: int = 0) -> str:
     """SQL for the room that a value takes in one of Spark's binary rows."""
     if isinstance(kind, (StringType, BinaryType)):
@@ -105,8 +110,7 @@ class Lookup(OwnedTable):
 
     @property
     def is_small(self) -> bool:
-        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.figures["size"] <= int(limit)
+        return self.figures["size"] <= broadcast_limit(self.frame)
 
     def join(
         self,

@@ -2,20 +2,20 @@
 
 Candidates come from an equi-join on a stack of grids, each four times coarser than the last. A pair meets on the
 finest grid whose cells can hold the larger box of the two, so no shape spans more than four cells of a grid,
-however large it is. It is reported only in the cell that holds the south-west corner of the boxes' overlap,
-which makes a later search for duplicates needless (Dittrich and Seeger, ICDE 2000).
+however large it is. Only the larger shape is there in its own right: smaller ones visit it, and never meet each
+other. Theirs is also the side on which a crowded cell is split. A pair is reported only in the cell that holds the
+south-west corner of the boxes' overlap, which makes a later search for duplicates needless (Dittrich and Seeger,
+ICDE 2000).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from cityledger.functions import geometry, predicates
-from cityledger.functions.sql import computed_once, literal, struct
+from cityledger.functions.sql import computed_once, literal, literals, struct
 from cityledger.operators.lookup import Lookup
-from cityledger.storage import OwnedTable
+from cityledger.threads import concurrently
 
 _FINEST_CELL = 2.0**-15
 _GRID_KEY = ["_grid", "_col", "_row"]
@@ -30,38 +30,53 @@ def _cell(coordinate: str) -> str:
     return f"floor({coordinate} / ({_FINEST_CELL}D * pow(4, _grid)))"
 
 
-def _on_grids(frame: DataFrame, box: str, partner_levels: Sequence[int]) -> DataFrame:
-    """Copy each row to the cells where it can meet a box of one of the partner's levels."""
-    grids = ", ".join(f"greatest({box}_level, {level})" for level in partner_levels or [0])
-    return (
-        frame.selectExpr("*", f"explode(array_distinct(array({grids}))) AS _grid")
-        .selectExpr("*", f"explode(sequence({_cell(box + '.xmin')}, {_cell(box + '.xmax')})) AS _col")
-        .selectExpr("*", f"explode(sequence({_cell(box + '.ymin')}, {_cell(box + '.ymax')})) AS _row")
-    )
+def _in_cells(frame: DataFrame, box: str) -> DataFrame:
+    """Copy each row to the cells of its ``_grid`` that its box touches."""
+    columns = frame.selectExpr("*", f"explode(sequence({_cell(box + '.xmin')}, {_cell(box + '.xmax')})) AS _col")
+    return columns.selectExpr("*", f"explode(sequence({_cell(box + '.ymin')}, {_cell(box + '.ymax')})) AS _row")
+
+
+def _hosts(frame: DataFrame, box: str) -> Lookup:
+    """The rows in the cells of their own grids."""
+    return Lookup(_in_cells(frame.selectExpr("*", f"{_own_level(box)} AS _grid"), box), levels="collect_set(_grid)")
+
+
+def _each_host_once(hosts: Lookup, box: str) -> DataFrame:
+    first_cell = f"_col = {_cell(box + '.xmin')} AND _row = {_cell(box + '.ymin')}"
+    return hosts.frame.where(first_cell).drop(*_GRID_KEY)
+
 
+def _visits(hosts: Lookup, visitors: DataFrame, box: str, comparison: str) -> DataFrame:
+    """Each visitor with the hosts of the cells it touches, on the grids that compare so to its own."""
+    grids = visitors.selectExpr("*", f"explode(array({literals(sorted(hosts.figures['levels']) or [0])})) AS _grid")
+    return hosts.join(_in_cells(grids.where(f"_grid {comparison} {_own_level(box)}"), box), _GRID_KEY)
 
-def _overlapping_boxes(left: DataFrame, left_levels: Sequence[int], right: DataFrame) -> DataFrame:
+
+def _overlapping(candidates: DataFrame) -> DataFrame:
     """Each pair of rows whose boxes ``_left`` and ``_right`` overlap, once."""
-    levelled = right.selectExpr("*", f"{_own_level('_right')} AS _right_level")
-    cells = Lookup(_on_grids(levelled, "_right", left_levels), levels="collect_set(_right_level)")
-    candidates = cells.join(_on_grids(left, "_left", sorted(cells.figures["levels"])), _GRID_KEY)
     return candidates.where(
-        "_grid = greatest(_left_level, _right_level) "
-        "AND _left.xmin <= _right.xmax AND _right.xmin <= _left.xmax "
+        "_left.xmin <= _right.xmax AND _right.xmin <= _left.xmax "
         "AND _left.ymin <= _right.ymax AND _right.ymin <= _left.ymax "
         f"AND _col = {_cell('greatest(_left.xmin, _right.xmin)')} "
         f"AND _row = {_cell('greatest(_left.ymin, _right.ymin)')}"
-    ).drop(*_GRID_KEY, "_left_level", "_right_level")
+    ).drop(*_GRID_KEY)
+
+
+def shape_candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of rows that share a join key, with their outlines as ``_left`` and ``_right``."""
+
+    def hosts(frame: DataFrame, box: str) -> Lookup:
+        return _hosts(computed_once(frame, box, predicates.outline("shape")).drop("shape"), box)
+
+    lefts, rights = concurrently(left.sparkSession, lambda: hosts(left, "_left"), lambda: hosts(right, "_right"))
+    right_is_larger = _visits(rights, _each_host_once(lefts, "_left"), "_left", ">=")
+    left_is_larger = _visits(lefts, _each_host_once(rights, "_right"), "_right", ">")
+    return right_is_larger.unionByName(left_is_larger)
 
 
 def intersects_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row per pair whose ``shape`` columns share a point, with the other columns of both."""
-    prepared = computed_once(left, "_left", predicates.outline("shape")).drop("shape")
-    stored = OwnedTable(
-        prepared.selectExpr("*", f"{_own_level('_left')} AS _left_level"), levels="collect_set(_left_level)"
-    )
-    partners = computed_once(right, "_right", predicates.outline("shape")).drop("shape")
-    pairs = _overlapping_boxes(stored.frame, sorted(stored.figures["levels"]), partners)
+    pairs = _overlapping(shape_candidates(left, right))
     return pairs.where(predicates.intersects("_left", "_right")).drop("_left", "_right")
 
 
@@ -75,11 +90,11 @@ def distance_join(
     """
     located = points.where(geometry.is_located(x, y))
     spots = located.select(x, y).distinct()
-    probes = spots.selectExpr("*", f"{struct(xmin=x, ymin=y, xmax=x, ymax=y)} AS _left", "0 AS _left_level")
+    probes = spots.selectExpr("*", f"{struct(xmin=x, ymin=y, xmax=x, ymax=y)} AS _left")
     margin = literal(float(max_distance))
     reach = struct(**{side: f"shape.{side} {sign} {margin}" for side, sign in zip(geometry.BOX, "--++")})
     targets = shapes.selectExpr("* EXCEPT (shape)", f"{predicates.outline('shape')} AS _outline", f"{reach} AS _right")
-    pairs = _overlapping_boxes(probes, [0], targets)
+    pairs = _overlapping(_visits(_hosts(targets, "_right"), probes, "_left", ">="))
     if max_distance > 0:
         measured = computed_once(pairs, "distance", predicates.distance("_outline", x, y))
         near = measured.where(f"distance <= {margin}")

@@ -8,18 +8,22 @@ contribute to a crossing count. The cost per point thus does not grow with the d
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cityledger.functions import geometry, predicates
 from cityledger.functions.sql import aggregate, bind, literal, quote, struct
-from cityledger.operators.lookup import Lookup, shuffle_partitions
+from cityledger.operators.lookup import Lookup, broadcast_limit, shuffle_partitions
 
 _CELLS_PER_VERTEX = 16
 _FEWEST_CELLS = 4096
 _MOST_CELLS_PER_SIDE = 2**30
 _VERTICES_PER_TASK = 4096
+_EDGE_BYTES = 64
 _BLOCK_ROWS = 16
 _BLOCK = ["_col", "_block"]
 _INDEX_COLUMNS = [*_BLOCK, "_first", "_last", "_outside", "_edges", "_zone"]
@@ -37,6 +41,16 @@ def _cell_covers(x: str, y: str) -> str:
     return f"(_edges IS NULL OR aggregate(_edges, _outside, {step}) != 0)"
 
 
+def _first_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of every ``_number`` and ``_partner``. The rows of one ``_number`` must follow each other."""
+    seen = np.empty((0, 2), np.int64)
+    for batch in filter(len, batches):
+        pairs = np.concatenate([seen, np.column_stack([batch["_number"], batch["_partner"]])])
+        distinct, firsts = np.unique(pairs, axis=0, return_index=True)
+        yield batch.take(np.sort(firsts[firsts >= len(seen)]) - len(seen))
+        seen = distinct[distinct[:, 0] == pairs[-1, 0]]
+
+
 class ZoneIndex:
     """A searchable zone layer, built from a frame with a ``shape`` column and the attributes to hand out.
 
@@ -62,7 +76,8 @@ class ZoneIndex:
         span = max(layer.xmax - layer.xmin, layer.ymax - layer.ymin)
         self._cell_size = literal(float(max(fitted, span / _MOST_CELLS_PER_SIDE)) or 1.0)
         tasks = min(layer.vertices // _VERTICES_PER_TASK + 1, shuffle_partitions(zones))
-        self._cells = Lookup(self._cut_into_cells(polygons, tasks))
+        self._polygons, self._vertices = polygons, layer.vertices
+        self._cells = Lookup(self._cut_into_cells(tasks))
 
     @property
     def path(self) -> str:
@@ -80,14 +95,28 @@ class ZoneIndex:
             f"AND {ymax} >= {box['ymin']} AND {ymin} <= {box['ymax']})"
         )
 
-    def _cut_into_cells(self, polygons: DataFrame, tasks: int) -> DataFrame:
-        """One row per zone and border cell, or run of inner cells, by a sweep down each grid column."""
+    def _edges(self) -> DataFrame:
         zone = struct(_id="monotonically_increasing_id()", **{name: quote(name) for name in self.attributes})
-        edges = (
-            polygons.selectExpr(f"{zone} AS _zone", "shape")
+        return (
+            self._polygons.selectExpr(f"{zone} AS _zone", "shape")
             .selectExpr("_zone", f"posexplode({predicates.outline('shape')}.parts) AS (part, edges)")
-            .selectExpr("_zone", "shiftleft(xxhash64(part), 1) AS mark", "inline(edges)")
+            .selectExpr("_zone", "part", "inline(edges)")
         )
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the layer's edges may be sent to every executor."""
+        return self._vertices * _EDGE_BYTES <= broadcast_limit(self._polygons)
+
+    @cached_property
+    def edges(self) -> pa.Table:
+        """The edges of a small layer, with their zone's attributes and a number for their ``polygon``."""
+        edges = self._edges().selectExpr("xxhash64(_zone._id, part) AS polygon", "* EXCEPT (part)")
+        return self._with_attributes(edges, "_zone").toArrow()
+
+    def _cut_into_cells(self, tasks: int) -> DataFrame:
+        """One row per zone and border cell, or run of inner cells, by a sweep down each grid column."""
+        edges = self._edges().selectExpr("* EXCEPT (part)", "shiftleft(xxhash64(part), 1) AS mark")
         west, east = self._index("x", "least(x1, x2)"), self._index("x", "greatest(x1, x2)")
         south, north = self._index("y", "y1"), self._index("y", "y2")
         return edges.sparkSession.sql(
@@ -132,19 +161,42 @@ class ZoneIndex:
         if keep_unplaced:
             placed = self._cells.join(cells, _BLOCK, "left", where=f"{in_run} AND {_cell_covers(x, y)}")
         else:
-            # The test loops over an array, which Spark cannot compile. A term that counts as non-deterministic
-            # keeps it out of the join, so that the join itself stays in generated code.
+            # The test loops over an array, which Spark cannot compile. As a generator it stays out of the join, which
+            # remains in generated code, and filters on other columns still pass it on their way to the scan.
             candidates = self._cells.join(cells, _BLOCK, where=in_run)
-            placed = candidates.where(f"{_cell_covers(x, y)} OR spark_partition_id() < 0")
-        return self._with_attributes(placed, *_INDEX_COLUMNS, "_row")
+            placed = candidates.selectExpr("*", f"explode(if({_cell_covers(x, y)}, array(1), NULL)) AS _covered")
+        return self._with_attributes(placed.drop("_covered"), *_INDEX_COLUMNS, "_row")
 
     def place_shapes(self, shapes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row per shape and zone that share a point. ``key`` must identify the rows of ``shapes``."""
-        return self._with_attributes(self._matches_by_cell(shapes).dropDuplicates([*key, "_zone"]), "_zone")
+        """One row per shape and zone that share a point. ``key`` must identify the rows of ``shapes``.
+
+        All columns of ``shapes`` are read, so leave out those that are not needed.
+        """
+        return self._with_attributes(self._distinct_matches(shapes, key, "_zone._id"), "_zone")
 
     def shapes_within(self, shapes: DataFrame, key: Sequence[str]) -> DataFrame:
         """The shapes that share a point with any zone, each once."""
-        return self._matches_by_cell(shapes).drop("_zone").dropDuplicates(list(key))
+        return self._distinct_matches(shapes, key, "0L").drop("_zone")
+
+    def neighbours(self, attribute: str) -> DataFrame:
+        """The pairs of different values (``attribute``, ``neighbour``) whose zones share a point, in both orders.
+
+        Two zones do so just if an edge of one meets the other, so the edges are placed as shapes of their own.
+        """
+        ends = f"array(array(array({struct(x='x1', y='y1')}, {struct(x='x2', y='y2')})))"
+        box = dict(zip(geometry.BOX, ("least(x1, x2)", "y1", "greatest(x1, x2)", "y2")))
+        line, value = struct(kind="'LINESTRING'", parts=ends, **box), f"_zone.{quote(attribute)}"
+        lines = self._edges().selectExpr(f"{value} AS one", f"{line} AS shape")
+        pairs = self._matches_by_cell(lines).selectExpr("one", f"{value} AS other").where("one != other")
+        return pairs.selectExpr("stack(2, one, other, other, one)").toDF(attribute, "neighbour").distinct()
+
+    def _distinct_matches(self, shapes: DataFrame, key: Sequence[str], partner: str) -> DataFrame:
+        """A broadcast index leaves the matches of a shape together, so its repeats go without a shuffle."""
+        numbered = shapes.selectExpr("*", "monotonically_increasing_id() AS _number")
+        matches = self._matches_by_cell(numbered).selectExpr("*", f"{partner} AS _partner")
+        if self._cells.is_small:
+            return matches.mapInArrow(_first_of_pairs, matches.schema).drop("_number", "_partner")
+        return matches.drop("_number").dropDuplicates([*key, "_partner"]).drop("_partner")
 
     def _matches_by_cell(self, shapes: DataFrame) -> DataFrame:
         """A shape, less its ``shape`` column, with a ``_zone`` that it meets; once for each cell where they do."""

@@ -7,7 +7,7 @@ coordinates or a readable shape drops. Placing points needs no shuffle.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,14 +38,15 @@ def _shared_index(spark: SparkSession, path: str, layer: Callable[[], DataFrame]
         return index
 
 
-def nyc_index(spark: SparkSession, data_dir: DataDir) -> ZoneIndex:
-    """New York's districts, with the attributes ``district`` and ``objectid``."""
+def nyc_zones(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """``district``, ``objectid`` and ``shape`` of New York's districts that have a readable one."""
+    features = with_geojson_shape(load(spark, data_dir, "nyc_districts"), "geom_json")
+    return features.selectExpr("boro_cd AS district", "objectid", "shape")
 
-    def layer() -> DataFrame:
-        features = with_geojson_shape(load(spark, data_dir, "nyc_districts"), "geom_json")
-        return features.selectExpr("boro_cd AS district", "objectid", "shape")
 
-    return _shared_index(spark, locate(spark, data_dir, "nyc_districts"), layer)
+def nyc_index(spark: SparkSession, data_dir: DataDir) -> ZoneIndex:
+    """New York's districts, with the attributes ``district`` and ``objectid``."""
+    return _shared_index(spark, locate(spark, data_dir, "nyc_districts"), lambda: nyc_zones(spark, data_dir))
 
 
 def chicago_index(spark: SparkSession, data_dir: DataDir) -> ZoneIndex:
@@ -62,13 +63,24 @@ def in_nyc(index: ZoneIndex, points: DataFrame, keep_unplaced: bool = False) ->
     return index.place_points(points, keep_unplaced=keep_unplaced).drop("objectid")
 
 
-def place_complaints(index: ZoneIndex, complaints: DataFrame) -> DataFrame:
-    """Complaints with their ``district``, less those of the mistyped year."""
-    return in_nyc(index, complaints.where(f"NOT {dates.falls_in_year('cmplnt_fr_dt', MISTYPED_YEAR)}"))
+def without_years(complaints: DataFrame, excluded_years: Sequence[int] = (MISTYPED_YEAR,)) -> DataFrame:
+    """The complaints that did not begin in one of these years; undated ones stay."""
+    for year in excluded_years:
+        complaints = complaints.where(f"NOT {dates.falls_in_year('cmplnt_fr_dt', year)}")
+    return complaints
+
 
+def place_complaints(
+    index: ZoneIndex, complaints: DataFrame, excluded_years: Sequence[int] = (MISTYPED_YEAR,)
+) -> DataFrame:
+    """Complaints with their ``district``, less those of the excluded years."""
+    return in_nyc(index, without_years(complaints, excluded_years))
 
-def placed_complaints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return place_complaints(nyc_index(spark, data_dir), load(spark, data_dir, "complaints"))
+
+def placed_complaints(
+    spark: SparkSession, data_dir: DataDir, excluded_years: Sequence[int] = (MISTYPED_YEAR,)
+) -> DataFrame:
+    return place_complaints(nyc_index(spark, data_dir), load(spark, data_dir, "complaints"), excluded_years)
 
 
 def placed_arrests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -84,19 +96,24 @@ def placed_crimes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return chicago_index(spark, data_dir).place_points(load(spark, data_dir, "chicago_crimes"))
 
 
-def place_outlines(index: ZoneIndex, layer: DataFrame, key: str, keep_shape: bool = False) -> DataFrame:
-    """Rows with WKT in ``the_geom``, once per district that they touch. The parsed shape may stay as ``geometry``."""
+def place_outlines(index: ZoneIndex, layer: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows with WKT in ``the_geom``, once per district that they touch.
+
+    ``columns`` are SQL for what to keep beside the key, and may use the parsed ``shape``. By default all stay.
+    """
     shapes = with_wkt_shape(layer, "the_geom")
-    return index.place_shapes(with_columns(shapes, geometry="shape") if keep_shape else shapes, [key]).drop("objectid")
+    wanted = shapes if columns is None else shapes.selectExpr(key, *columns, "shape")
+    return index.place_shapes(wanted, [key]).drop("objectid")
 
 
-def placed_landmarks(spark: SparkSession, data_dir: DataDir, keep_shape: bool = False) -> DataFrame:
+def placed_landmarks(spark: SparkSession, data_dir: DataDir, columns: Sequence[str] | None = None) -> DataFrame:
     landmarks = load_spread(spark, data_dir, "landmarks")
-    return place_outlines(nyc_index(spark, data_dir), landmarks, "landmark_id", keep_shape)
+    return place_outlines(nyc_index(spark, data_dir), landmarks, "landmark_id", columns)
 
 
-def placed_footprints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return place_outlines(nyc_index(spark, data_dir), load_spread(spark, data_dir, "footprints"), "footprint_id")
+def placed_footprints(spark: SparkSession, data_dir: DataDir, columns: Sequence[str] | None = None) -> DataFrame:
+    footprints = load_spread(spark, data_dir, "footprints")
+    return place_outlines(nyc_index(spark, data_dir), footprints, "footprint_id", columns)
 
 
 def with_point(located: DataFrame) -> DataFrame:

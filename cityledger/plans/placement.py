@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cityledger import storage
@@ -11,6 +13,7 @@ from cityledger.jobs import job
 from cityledger.operators.lookup import with_group_stats
 from cityledger.operators.shapes import with_geojson_shape, with_wkt_shape
 from cityledger.plans import districts
+from cityledger.plans.districts import MISTYPED_YEAR
 from cityledger.sources.csv import write_csv
 from cityledger.sources.datasets import DataDir, load, load_spread
 from cityledger.sources.geojson import read_features, write_features
@@ -40,8 +43,8 @@ def store_placed_cameras(spark: SparkSession, data_dir: DataDir, folder: str) ->
 
 
 def store_placed_landmarks(spark: SparkSession, data_dir: DataDir, folder: str) -> DataFrame:
-    placed = districts.placed_landmarks(spark, data_dir, keep_shape=True)
-    return store_placed(placed.drop("the_geom"), folder, "placed_landmarks")
+    parsed = ["* EXCEPT (landmark_id, the_geom, shape)", "shape AS geometry"]
+    return store_placed(districts.placed_landmarks(spark, data_dir, parsed), folder, "placed_landmarks")
 
 
 def store_placed_crimes(spark: SparkSession, data_dir: DataDir, folder: str) -> DataFrame:
@@ -50,9 +53,11 @@ def store_placed_crimes(spark: SparkSession, data_dir: DataDir, folder: str) ->
 
 
 @job
-def complaints_by_district(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Place every complaint in its New York district and store it with its point."""
-    placed = districts.with_point(districts.placed_complaints(spark, data_dir))
+def complaints_by_district(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, excluded_years: Sequence[int] = (MISTYPED_YEAR,)
+) -> DataFrame:
+    """Place every complaint in its New York district and store it with its point. Those of some years are left out."""
+    placed = districts.with_point(districts.placed_complaints(spark, data_dir, excluded_years))
     stored = store_placed(placed, storage.output_folder(spark, out_dir), "placed_complaints")
     return stored.select("cmplnt_num", "district", "cmplnt_fr_dt", "ofns_desc", "latitude", "longitude")
 
@@ -100,12 +105,15 @@ def footprints_by_district(spark: SparkSession, data_dir: DataDir, out_dir: str
 
 
 @job
-def district_month_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def district_month_counts(
+    spark: SparkSession, data_dir: DataDir, excluded_years: Sequence[int] = (MISTYPED_YEAR,)
+) -> DataFrame:
     """Count complaints per district and month; undated ones form a null month.
 
     The placed complaints stay available to SQL as the view ``complaints_by_district``.
     """
-    districts.with_complaint_date(districts.placed_complaints(spark, data_dir)).createOrReplaceTempView(COMPLAINTS_VIEW)
+    placed = districts.placed_complaints(spark, data_dir, excluded_years)
+    districts.with_complaint_date(placed).createOrReplaceTempView(COMPLAINTS_VIEW)
     return spark.sql(
         f"SELECT district, crime_year, crime_month, count(*) AS total_crimes_dist FROM {COMPLAINTS_VIEW} GROUP BY ALL"
     )

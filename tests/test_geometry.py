@@ -1,16 +1,19 @@
 """Shapes: reading and writing them, placing them in zones, joining them, and searching around spots."""
 
+import itertools
 import json
 import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cityledger.functions import geometry
+from cityledger.kernels import masks
 from cityledger.operators import neighbours
 from cityledger.operators.shapes import with_wkt_shape
-from cityledger.operators.spatial import distance_join, intersects_join
+from cityledger.operators.spatial import distance_join, intersects_join, shape_candidates
 from cityledger.operators.zones import ZoneIndex
 from tests import brute_force
 from tests.awkward import UNREADABLE_SHAPES
@@ -84,6 +87,30 @@ def test_intersects_join_of_small_and_large_shapes(any_spark, zones, plots):
     assert_same_rows(pairs.select("plot", "zone"), touching(plots, zones))
 
 
+def test_one_huge_shape_on_each_side_does_not_make_the_small_ones_meet(any_spark):
+    def squares(shift: float) -> list:
+        corners = [(number % 30 + shift, number // 30 + shift) for number in range(600)]
+        return [[[box(x, y, x + 0.25, y + 0.25)]] for x, y in corners] + [[[box(-shift, 5.125, 40, 5.1875)]]]
+
+    left, right = squares(0.0625), squares(0.25)
+    frames = layer(any_spark, "one", left), layer(any_spark, "other", right)
+    assert shape_candidates(*frames).count() < 10 * len(left)
+    wanted = [(number, number) for number in range(601)] + [(number, 600) for number in range(150, 180)]
+    assert_same_rows(intersects_join(*frames).select("one", "other"), wanted)
+
+
+def test_neighbouring_zones_and_pixel_masks_agree_with_the_index(spark, zones):
+    index = ZoneIndex(layer(spark, "zone", zones))
+    assert_same_rows(index.neighbours("zone"), [pair for pair in touching(zones, zones) if pair[0] != pair[1]])
+
+    xs, ys = np.arange(-10, 60, 0.5), np.arange(60, -10, -0.5)
+    edges = {name: index.edges[name].to_numpy() for name in index.edges.column_names}
+    mask = masks.highest_ranks({**edges, "rank": edges["zone"]}, xs, ys)
+    centres = [(number, x, y) for number, (y, x) in enumerate(itertools.product(ys.tolist(), xs.tolist()))]
+    placed = index.place_points(frame(spark, centres, POINTS)).groupBy("number").max("zone")
+    assert_same_rows(placed, [(number, zone) for number, zone in enumerate(mask.tolist()) if zone >= 0])
+
+
 @pytest.mark.parametrize("limit", [0.0, 1.3])
 def test_distance_join(spark, plots, points, limit):
     gaps = [
