@@ -3,7 +3,11 @@
 import pytest
 
 from cityledger.jobs import all_jobs
+from cityledger.operators import raster
 from cityledger.plans import districts
+from cityledger.plans.imagery import NYC_EXTENT
+from cityledger.sources.datasets import load
+from tests.sessions import session_with
 
 
 def plan_of(frame, capsys) -> str:
@@ -28,3 +32,21 @@ def test_monthly_counts_read_three_columns_and_shuffle_once(spark, sample, capsy
 def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(large_spark, awkward, capsys, name):
     plan = plan_of(all_jobs()[name](large_spark, awkward.folder), capsys)
     assert not [step for step in ("CartesianProduct", "NestedLoop", "SinglePartition", "EvalPython") if step in plan]
+
+
+def test_filters_on_the_view_of_placed_complaints_reach_the_scan(spark, sample, capsys):
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    total = all_jobs()["district_month_counts"](session, sample.folder).selectExpr("sum(total_crimes_dist)").first()[0]
+    assert session.table("complaints_by_district").count() == total
+    chosen = session.sql("SELECT district FROM complaints_by_district WHERE boro_nm = 'QUEENS' AND cmplnt_num = 5")
+    plan = plan_of(chosen, capsys)
+    assert "EqualTo(boro_nm,QUEENS)" in plan and "EqualTo(cmplnt_num,5)" in plan
+
+
+def test_shapes_and_pictures_are_read_once_and_never_shuffled(spark, sample, capsys):
+    index = districts.nyc_index(spark, sample.folder)
+    placed = districts.place_outlines(index, load(spark, sample.folder, "footprints"), "footprint_id")
+    assert ") Exchange" not in plan_of(placed, capsys)
+    sums = raster.zonal_sums(load(spark, sample.folder, "map_images"), index, NYC_EXTENT, "district", "objectid")
+    plan = plan_of(sums, capsys)
+    assert "Exchange" not in plan and plan.count("ReadSchema") == 1
