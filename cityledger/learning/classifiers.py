@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from cityledger import storage
 from cityledger.functions import dates
-from cityledger.functions.sql import aggregate, literal, literals, stacked, with_columns
+from cityledger.functions.sql import aggregate, literal, stacked, with_columns
 from cityledger.jobs import job
 from cityledger.learning.models import doubles, saved_and_reloaded, with_features
 from cityledger.operators.lookup import Lookup
-from cityledger.operators.shares import most_frequent
 from cityledger.sources import patterns
 from cityledger.sources.datasets import DataDir, load
 
 HOLD_OUT_ONE_IN = 5
-# The most classes that Spark's tree learners take; rarer patterns are never predicted.
-MOST_PATTERNS = 100
 
 _CRIME_TRAITS = {
     "kind": "primary_type",
@@ -32,6 +29,8 @@ _CRIME_TRAITS = {
 _EFFECT_VARIANCE = 1.0
 _SCORE_STEPS = 10_000
 
+# Trees grow deeper and finer with the number of patterns. Spark takes none deeper than 30.
+_LEAST_DEPTH, _GREATEST_DEPTH, _LEAST_BINS = 7, 30, 16
 _ATTEMPT = ["file_name", "begin_line_no", "true_pattern"]
 _GRAPH_SHAPE = {
     "accounts": "count(account)",
@@ -132,17 +131,18 @@ def laundering_pattern_classifier(spark: SparkSession, data_dir: DataDir, out_di
     attempts = with_features(shapes, doubles([*_GRAPH_SHAPE, *ratios, "accounts - links"]))
     is_held_out = f"begin_line_no % {HOLD_OUT_ONE_IN} = 0"
     training, held_out = attempts.where(f"NOT ({is_held_out})"), attempts.where(is_held_out)
-    names = most_frequent(training, "true_pattern", MOST_PATTERNS)
-    if not names:
+    if training.isEmpty():
         return held_out.selectExpr(*_ATTEMPT, "string(NULL) AS predicted_pattern")
 
-    labelled = with_columns(training, label=f"double(array_position(array({literals(names)}), true_pattern) - 1)")
-    forest = RandomForestClassifier(numTrees=20, maxDepth=7, seed=0).fit(labelled.where("label >= 0"))
-    model = saved_and_reloaded(forest, f"{folder}/pattern_model")
-    storage.write_json(spark, f"{folder}/pattern_model.labels.json", names)
-    predicted_name = f"array({literals(names)})[int(prediction)]"
+    # The indexer tells the forest how many patterns there are, so that it takes any number of them.
+    indexer = StringIndexer(inputCol="true_pattern", outputCol="label", handleInvalid="keep").fit(training)
+    depth = min(max(_LEAST_DEPTH, 2 * len(indexer.labels).bit_length() - 1), _GREATEST_DEPTH)
+    learner = RandomForestClassifier(numTrees=20, maxDepth=depth, maxBins=_LEAST_BINS + 2 * len(indexer.labels), seed=0)
+    forest = learner.fit(indexer.transform(training))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_pattern", labels=indexer.labels)
+    model = saved_and_reloaded(PipelineModel([forest, naming]), f"{folder}/pattern_model")
     predictions = storage.store(
-        model.transform(held_out).selectExpr(*_ATTEMPT, f"{predicted_name} AS predicted_pattern"),
+        model.transform(held_out).select(*_ATTEMPT, "predicted_pattern"),
         f"{folder}/pattern_predictions",
         held_out="count(*)",
         accuracy="avg(int(predicted_pattern = true_pattern))",

@@ -10,8 +10,9 @@ import pytest
 
 from cityledger.kernels.shapley import Leaf, expected_value, shapley_values
 from cityledger.learning import power_transform
+from cityledger.learning.classifiers import laundering_pattern_classifier
 from tests.brute_force import yeo_johnson
-from tests.building import frame
+from tests.building import frame, numbered_lines, write_rows
 from tests.comparing import assert_same_rows, rows_of
 from tests.sessions import runs_of
 
@@ -161,3 +162,16 @@ def test_power_transform_of_constant_and_absurd_measures(spark):
     assert rows["flat", 7.0] == (1, 0)
     for name in ("negative", "absurd"):
         assert_best_transform(given[name], fits[name].power, [rows[name, value][1] for value in given[name]])
+
+
+def test_any_number_of_patterns_can_be_predicted(spark, tmp_path):
+    names = [first + second for first in "ABCDEFGHIJK" for second in "ABCDEFGHIJ"]
+    lines = []
+    for fan_out, name in enumerate(names, 1):
+        block = [f"BEGIN LAUNDERING ATTEMPT - {name}", *(f"2024/03/01 10:00,1,A,2,{end}" for end in range(fan_out))]
+        # Each pattern has one attempt that is held out, and several to learn from.
+        for start in (5, 1, 2, 3, 4, 6, 7):
+            lines += numbered_lines(f"{name}{start}", block, start)
+    write_rows(tmp_path / "pattern_lines.parquet", "pattern_lines", lines)
+    right = laundering_pattern_classifier(spark, tmp_path).where("true_pattern = predicted_pattern")
+    assert right.count() > 100
