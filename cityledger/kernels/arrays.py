@@ -13,12 +13,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-def whole_partition(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
-    """A task's rows as one table, so that a result cannot depend on their order of arrival. None if it has none."""
-    batches = [batch for batch in batches if batch.num_rows]
-    return pa.Table.from_batches(batches) if batches else None
-
-
 def bounded_tables(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """A task's rows as tables of ``rows`` rows, and a last one of fewer, however they were batched."""
     held, count = [], 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cityledger.functions.sql import aggregate, literal, struct
 from cityledger.kernels import graphs
-from cityledger.kernels.arrays import bounded_tables, numbered, whole_partition
+from cityledger.kernels.arrays import bounded_tables, numbered
 from cityledger.operators.columns import aligned_union
 from cityledger.operators.lookup import Lookup, shuffle_partitions
 from cityledger.storage import OwnedTable, materialize
@@ -210,37 +210,42 @@ def short_cycles(links: DataFrame) -> DataFrame:
     return rotated.unionByName(round_trips, allowMissingColumns=True)
 
 
-def _follow_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if (links := whole_partition(batches)) is None:
-        return
-    _, (source, target) = numbered(links["source"], links["target"])
-    taken = graphs.follow_in_time(source, target, links["time"].to_numpy(), links["taken"].to_numpy())
-    yield from links.drop_columns("taken").append_column("taken", pa.array(taken)).to_batches()
+def _local_arrivals(batches: Iterator[pa.RecordBatch], most_links: int) -> Iterator[pa.RecordBatch]:
+    """Where and when the chains within a stretch of links arrive."""
+    for links in bounded_tables(batches, most_links):
+        nodes, (source, target) = numbered(links["source"], links["target"])
+        time = links["time"].to_numpy()
+        taken = graphs.follow_in_time(source, target, time, links["taken"].to_numpy(zero_copy_only=False))
+        yield pa.record_batch({"node": nodes.take(target[taken]), "time": time[taken]})
 
 
 def earliest_arrivals(links: DataFrame) -> DataFrame:
     """``node`` and the earliest ``time`` at which a chain of links, each no earlier than the last, reaches it.
 
-    Links have a whole-number ``time``, and chains start with those that are ``taken``. Each task follows chains of
-    any length within its own stretch of time, so a new pass is needed only where one leaves a task.
+    Links have a whole-number ``time``, and chains start with those that are ``taken``. They are stored once, in order
+    of time. Each task follows chains of any length within its own stretch of time, so a new pass is needed only where
+    one leaves a task. A pass starts from the arrivals that the last one improved, and skips all links before them.
     """
-    marked = links.select("source", "target", "time", "taken")
-    arrivals, previous, sliced = [], None, False
+    order, kind = ["time", "source", "target"], dict(links.dtypes)["source"]
+    follow = partial(_local_arrivals, most_links=_task_links(links))
+    stored = OwnedTable(links.select(*order, "taken").repartitionByRange(*order).sortWithinPartitions(*order))
+    marked, improvements = stored.frame, []
     while True:
-        if not sliced:
-            marked = marked.repartitionByRange("time", "source", "target")
-        step = OwnedTable(marked.mapInArrow(_follow_links, marked.schema), taken="count_if(taken)")
-        if previous:
-            previous.discard()
-        if arrivals and not step.figures["taken"]:
+        found = marked.mapInArrow(follow, f"node {kind}, time bigint").selectExpr("*", "bigint(NULL) AS known")
+        known = (table.frame.selectExpr("node", "arrival AS known") for table in improvements)
+        compared = aggregate(aligned_union(found, *known), ["node"], arrival="min(time)", known="min(known)")
+        improved = compared.where("arrival < known OR known IS NULL").selectExpr("node", "arrival")
+        improvements.append(latest := Lookup(improved, earliest="min(arrival)"))
+        if latest.figures["earliest"] is None:
             break
-        reached = Lookup(aggregate(step.frame.where("taken"), ["target AS node"], arrival="min(time)"))
-        arrivals.append(reached.path)
-        untaken = step.frame.where("NOT taken")
-        marked = reached.join(untaken, ["source"], "left", columns=["node AS source", "arrival"]).selectExpr(
-            "source", "target", "time", "coalesce(arrival <= time, false) AS taken"
+        later = stored.frame.where(f"time >= {latest.figures['earliest']}L")
+        marked = latest.join(later, ["source"], "left", columns=["node AS source", "arrival"]).selectExpr(
+            *order, "coalesce(arrival <= time, false) AS taken"
         )
-        previous, sliced = step, reached.is_small
-    step.discard()
-    every_arrival = links.sparkSession.read.schema(reached.frame.schema).parquet(*arrivals)
-    return aggregate(every_arrival, ["node"], time="min(arrival)")
+        if not latest.is_small:
+            marked = marked.repartitionByRange(*order).sortWithinPartitions(*order)
+    every_arrival = aligned_union(*(table.frame for table in improvements))
+    arrivals = materialize(aggregate(every_arrival, ["node"], time="min(arrival)"))
+    for table in (stored, *improvements):
+        table.discard()
+    return arrivals

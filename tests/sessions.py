@@ -26,7 +26,7 @@ AS_IF_LARGE = {
     KEY_SAMPLE_SETTING: "1.0",
     FILL_SLICE_SETTING: "3",
     BLOCK_SETTING: "40",
-    TASK_LINKS_SETTING: "50",
+    TASK_LINKS_SETTING: "200",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
