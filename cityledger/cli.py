@@ -5,13 +5,30 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from cityledger.jobs import all_jobs
 
 
+def _options(function: Callable) -> dict[str, Any]:
+    """The defaults of a job's own parameters."""
+    parameters = list(inspect.signature(function).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in parameters if parameter.name != "out_dir"}
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+    if isinstance(default, bool):
+        kind = {"action": "store_true"}
+    elif isinstance(default, tuple):
+        kind = {"nargs": "*", "type": type(default[0])}
+    else:
+        kind = {"type": type(default)}
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
+
+
 def _parser(jobs: dict) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cityledger", description="Incident, map and transfer analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -24,6 +41,8 @@ def _parser(jobs: dict) -> argparse.ArgumentParser:
         if "out_dir" in inspect.signature(function).parameters:
             command.add_argument("--out", required=True, metavar="FOLDER", help="where the job keeps what it stores")
         command.add_argument("--result", metavar="FOLDER", help="overwrite this Parquet folder with the result")
+        for option in _options(function).items():
+            _add_option(command, *option)
     return parser
 
 
@@ -35,7 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"cityledger {options.job}").getOrCreate()
     outputs = {"out_dir": options.out} if "out" in options else {}
-    result = jobs[options.job](spark, options.data, **outputs)
+    chosen = {name: getattr(options, name) for name in _options(jobs[options.job])}
+    result = jobs[options.job](spark, options.data, **outputs, **chosen)
     if options.result:
         result.write.parquet(options.result, mode="overwrite")
     else:

@@ -150,7 +150,8 @@ def describe_texts(frame: DataFrame) -> DataFrame:
     return described.selectExpr("column_name", _data_type(columns), "* EXCEPT (column_name)")
 
 
-def value_counts(frame: DataFrame, columns: dict[str, str], count_name: str) -> DataFrame:
-    """The frequency of every ``column_value`` (null too) of each named SQL expression, from one pass."""
+def value_counts(frame: DataFrame, columns: dict[str, str], count_name: str, drop_null: bool = False) -> DataFrame:
+    """The frequency of every ``column_value`` (null too, unless dropped) of each named SQL expression, in one pass."""
     values = frame.selectExpr(stacked("column_name", "column_value", {n: f"string({e})" for n, e in columns.items()}))
-    return aggregate(values, ["column_name", "column_value"], **{count_name: "count(*)"})
+    counted = values.dropna() if drop_null else values
+    return aggregate(counted, ["column_name", "column_value"], **{count_name: "count(*)"})

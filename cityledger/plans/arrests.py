@@ -18,7 +18,7 @@ from cityledger.plans.feature_table import TOP_COUNT, FeatureTable, by_rank, ran
 from cityledger.plans.imagery import pixel_colours
 from cityledger.plans.placement import store_placed
 from cityledger.sources.catalog import Database
-from cityledger.sources.datasets import DataDir, load
+from cityledger.sources.datasets import DataDir, load, locate
 from cityledger.threads import concurrently
 
 PREVIEW_ROWS = 5
@@ -26,8 +26,8 @@ PREVIEW_ROWS = 5
 RAW_COLUMNS = ("ky_cd", "law_code", "arrest_precinct", "jurisdiction_code", "x_coord_cd", "y_coord_cd", "lon_lat")
 
 _PEOPLE_SHARES = {
-    **shares.value_shares("perp_sex", categories.ARREST_SEXES),
-    **shares.value_shares("age_group", categories.AGE_GROUPS, categories.AGE_WIDTHS),
+    **shares.value_shares("perp_sex", categories.ARREST_SEXES, rows="arrests"),
+    **shares.value_shares("age_group", categories.AGE_GROUPS, categories.AGE_WIDTHS, rows="arrests"),
 }
 
 
@@ -35,7 +35,11 @@ def _dated_arrests(spark: SparkSession, data_dir: DataDir, keep_undated: bool =
     return districts.with_arrest_date(districts.placed_arrests(spark, data_dir), keep_undated)
 
 
-def feature_rows(spark: SparkSession, data_dir: DataDir, folder: str) -> FeatureTable:
+def _sources(spark: SparkSession, data_dir: DataDir) -> list[str]:
+    return [locate(spark, data_dir, name) for name in ("arrests", "nyc_districts", "district_pixels")]
+
+
+def _built_features(spark: SparkSession, data_dir: DataDir, folder: str) -> FeatureTable:
     """Store the placed arrests, and give those in districts with pixels all their features.
 
     Sex and age shares describe the district, the count its month, and offence shares that month of every year.
@@ -46,12 +50,15 @@ def feature_rows(spark: SparkSession, data_dir: DataDir, folder: str) -> Feature
         lambda: pixel_colours(spark, data_dir),
     )
     arrests = colours.join(placed, ["district"])
-    offences = by_rank("pct_top", shares.most_frequent(arrests, "ofns_desc", TOP_COUNT))
+    kinds = [*ARREST_MONTH, "ofns_desc", "perp_sex", "age_group"]
+    tallies = storage.materialize(aggregate(arrests, kinds, arrests="count(*)"))
+    offences = by_rank("pct_top", shares.most_frequent(tallies, "ofns_desc", TOP_COUNT, rows="arrests"))
 
     pooled_month = ["district", "arrest_month"]
-    people = aggregate(placed, ["district"], **_PEOPLE_SHARES, num_age_groups_present="int(count(DISTINCT age_group))")
-    counts = aggregate(placed, ARREST_MONTH, total_quantity_crime_in_dist="count(*)")
-    seasons = aggregate(placed, pooled_month, arrests="count(*)", **shares.value_shares("ofns_desc", offences))
+    offence_shares = shares.value_shares("ofns_desc", offences, rows="arrests")
+    people = aggregate(tallies, ["district"], **_PEOPLE_SHARES, num_age_groups_present="int(count(DISTINCT age_group))")
+    counts = aggregate(tallies, ARREST_MONTH, total_quantity_crime_in_dist="sum(arrests)")
+    seasons = aggregate(tallies, pooled_month, arrests="sum(arrests)", **offence_shares)
     by_district, by_month = concurrently(
         spark, lambda: Lookup(people), lambda: Lookup(counts.join(seasons.drop("arrests"), pooled_month))
     )
@@ -59,12 +66,23 @@ def feature_rows(spark: SparkSession, data_dir: DataDir, folder: str) -> Feature
     return FeatureTable(rows, offences)
 
 
+def _stored_features(spark: SparkSession, data_dir: DataDir, folder: str) -> FeatureTable | None:
+    return FeatureTable.stored(spark, folder, "arrest_features", _sources(spark, data_dir))
+
+
+def _store_features(spark: SparkSession, data_dir: DataDir, folder: str) -> FeatureTable:
+    return _built_features(spark, data_dir, folder).store(folder, "arrest_features", _sources(spark, data_dir))
+
+
+def feature_rows(spark: SparkSession, data_dir: DataDir, folder: str) -> FeatureTable:
+    """The arrest feature table: the one stored in ``folder`` if it is up to date, or else a new one."""
+    return _stored_features(spark, data_dir, folder) or _built_features(spark, data_dir, folder)
+
+
 @job
 def arrest_features(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Store every arrest with its district's colours, sex and age shares, monthly count and offence shares."""
-    folder = storage.output_folder(spark, out_dir)
-    table = feature_rows(spark, data_dir, folder).store(folder, "arrest_features")
-    return table.select(
+    return _store_features(spark, data_dir, storage.output_folder(spark, out_dir)).select(
         "arrest_key", *ARREST_MONTH, "arrest_day", *PROFILE_COLUMNS, *_PEOPLE_SHARES,
         "num_age_groups_present", "total_quantity_crime_in_dist", *ranked_names("pct_top"),
     )
@@ -76,8 +94,9 @@ def arrest_feature_rollup(spark: SparkSession, data_dir: DataDir, out_dir: str |
     folder = storage.output_folder(spark, out_dir)
     channels = [name for name in PROFILE_COLUMNS if name != "brightness_avg"]
     others = ["arrest_day", *_PEOPLE_SHARES, *ranked_names("pct_top")]
+    features = _stored_features(spark, data_dir, folder) or _store_features(spark, data_dir, folder)
     rollup = aggregate(
-        arrest_features(spark, data_dir, folder),
+        features.select("district", "arrest_month", *PROFILE_COLUMNS, *others),
         ["district", "arrest_month"],
         total_quantity_crime_in_dist="count(*)",
         **{f"avg_{name}": f"avg({name})" for name in channels},

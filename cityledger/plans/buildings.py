@@ -25,6 +25,8 @@ NEAR_DEGREES = 0.0001125
 EXPORT_PARTS = 5
 FEATURE_KEY = ["element_type", "feature_id"]
 
+_MEASURES = ("height_roof", "ground_elevation", "construction_year")
+
 # The map tags that are exported as columns.
 EXPORTED_TAGS = (
     "building", "height", "building:levels", "building:use", "building:material", "roof:material", "roof:shape",
@@ -74,7 +76,7 @@ def _polygon_buildings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 @job
 def district_building_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each district's buildings, with means and approximate quartiles of their height, elevation and age."""
-    return building_profile(districts.placed_footprints(spark, data_dir))
+    return building_profile(districts.placed_footprints(spark, data_dir, _MEASURES))
 
 
 @job
@@ -97,13 +99,15 @@ def arrests_in_buildings(spark: SparkSession, data_dir: DataDir, out_dir: str |
     folder = storage.output_folder(spark, out_dir)
     buildings = _map_buildings(spark, data_dir).where("startswith(geom_wkt, 'POLYGON ((')")
     outlines = with_wkt_shape(buildings, "geom_wkt").select(*FEATURE_KEY, "shape")
-    inside, index, details = concurrently(
+    inside, index = concurrently(
         spark,
         lambda: distance_join(load(spark, data_dir, "arrests"), outlines).drop("distance"),
         lambda: districts.nyc_index(spark, data_dir),
-        lambda: Lookup(with_tag_columns(buildings, "tag_list", EXPORTED_TAGS).drop("tag_list", "geom_wkt")),
     )
     pairs = storage.store(districts.in_nyc(index, inside), f"{folder}/arrest_building_pairs").frame
+    tagged = load(spark, data_dir, "map_features").drop("geom_wkt")
+    matched = Lookup(pairs.select(*FEATURE_KEY).distinct()).join(tagged, FEATURE_KEY, "semi")
+    details = Lookup(with_tag_columns(matched, "tag_list", EXPORTED_TAGS).drop("tag_list"))
 
     nulls = NullWatch(details.join(pairs, FEATURE_KEY).withColumnRenamed("feature_id", "building_id"))
     sparse = [tags.column_name(key) for key in EXPORTED_TAGS if key not in LOADED_TAGS]
@@ -136,6 +140,47 @@ def footprint_building_matches(spark: SparkSession, data_dir: DataDir) -> DataFr
     return counted.select("footprint_id", "feature_id", "element_type", "construction_year", "building", "match_count")
 
 
+def _incident_spots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    spot = ["longitude", "latitude"]
+    complaints = districts.without_years(load(spark, data_dir, "complaints")).selectExpr(*spot, "false AS is_arrest")
+    both = complaints.union(load(spark, data_dir, "arrests").selectExpr(*spot, "true AS is_arrest"))
+    return aggregate(both, spot, complaints="count_if(NOT is_arrest)", arrests="count_if(is_arrest)")
+
+
+@job
+def building_incident_table(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Store every building of the map, per district that it touches, with its footprints and the incidents inside it.
+
+    An incident counts where both the building and the district cover it. Footprints count wherever they touch the
+    building. Each source is totalled by itself before they are joined, so none multiplies another's counts.
+    """
+    shown = ("building", "building:levels", "amenity")
+    tagged = with_tag_columns(_polygon_buildings(spark, data_dir), "tag_list", shown).drop("tag_list", "geom_wkt")
+    buildings, spots, index = concurrently(
+        spark,
+        lambda: storage.OwnedTable(tagged),
+        lambda: storage.OwnedTable(_incident_spots(spark, data_dir)),
+        lambda: districts.nyc_index(spark, data_dir),
+    )
+    outlines = buildings.frame.select(*FEATURE_KEY, "shape")
+    footprints = with_wkt_shape(load_spread(spark, data_dir, "footprints"), "the_geom").select(*_MEASURES, "shape")
+    inside, touched = concurrently(
+        spark, lambda: distance_join(spots.frame, outlines), lambda: intersects_join(footprints, outlines)
+    )
+    place, counts = [*FEATURE_KEY, "district"], {"complaint_count": "sum(complaints)", "arrest_count": "sum(arrests)"}
+    incidents = aggregate(districts.in_nyc(index, inside), place, **counts)
+    means = {f"avg_{name}": f"avg({numbers.finite(f'double({name})')})" for name in _MEASURES}
+    measures = aggregate(touched, FEATURE_KEY, footprint_count="count(*)", **means)
+
+    rows = index.place_shapes(buildings.frame, FEATURE_KEY).join(incidents, place, "left")
+    rows = rows.join(measures, FEATURE_KEY, "left").fillna(0, [*counts, "footprint_count"])
+    columns = ["feature_id", "element_type", "district", *map(tags.column_name, shown), *counts, "footprint_count"]
+    table = store_placed(rows.select(*columns, *means), storage.output_folder(spark, out_dir), "building_incidents")
+    buildings.discard()
+    spots.discard()
+    return table
+
+
 @job
 def prepare_building_exports(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Select the city's polygon buildings from the map extract, and export them whole, flattened and in five parts.

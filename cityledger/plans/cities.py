@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cityledger import storage
@@ -16,7 +18,10 @@ from cityledger.plans.placement import store_placed_crimes
 from cityledger.sources.catalog import Database
 from cityledger.sources.csv import write_csv
 from cityledger.sources.datasets import DataDir, load
+from cityledger.sources.schemas import SCHEMAS, empty_frame
 
+INCIDENTS_TABLE = "incidents"
+CITIES = ("NYC", "Chicago")
 TOP_DISTRICTS = 45
 TOP_TYPES = 25
 TOP_RATES = 10
@@ -78,12 +83,41 @@ def with_incident_time(incidents: DataFrame) -> DataFrame:
     )
 
 
+def append_city(spark: SparkSession, data_dir: DataDir, database: Database, city: str) -> None:
+    """Append the placed rows of one of the ``CITIES`` to the table ``incidents``, which is created if absent."""
+    nyc = empty_frame(spark, f"{SCHEMAS['arrests']}, district BIGINT").withColumnsRenamed(ARREST_NAMES)
+    chicago = empty_frame(spark, f"{SCHEMAS['chicago_crimes']}, dist_num BIGINT, dist_label STRING")
+    if city == "NYC":
+        nyc = _nyc_side(spark, data_dir)
+    elif city == "Chicago":
+        chicago = districts.placed_crimes(spark, data_dir)
+    else:
+        raise ValueError(f"{city} is none of {', '.join(CITIES)}")
+    database.append(INCIDENTS_TABLE, _merge(nyc, chicago))
+
+
+def export_clean_incidents(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Clean the catalog table of merged incidents with this name, and export the rows as CSV."""
+    cleaned = with_clean_columns(with_tidy_names(spark.table(table))).drop(*SUPERSEDED_COLUMNS)
+    write_csv(cleaned, f"{folder}/clean_incidents.csv")
+    return cleaned
+
+
+def analyse_incidents(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Export a stored table's cleaned rows, and give each district's yearly mix of crime codes. It reads no other."""
+    year = ["city", "district", "incident_year"]
+    cleaned = export_clean_incidents(spark, table, folder)
+    codes = aggregate(cleaned, [*year, "crime_code"], incident_count="count(*)", arrest_mean="avg(int(arrest))")
+    share = f"incident_count / sum(incident_count) OVER (PARTITION BY {', '.join(year)}) AS code_share"
+    return codes.selectExpr(*year, "crime_code", "incident_count", share, "arrest_mean")
+
+
 @job
 def merge_cities(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Place both cities' incidents in districts, align their columns and append them to the table ``incidents``."""
     folder = storage.output_folder(spark, out_dir)
     chicago = store_placed_crimes(spark, data_dir, folder).drop("point")
-    return Database(spark, f"{folder}/database").append("incidents", _merge(_nyc_side(spark, data_dir), chicago))
+    return Database(spark, f"{folder}/database").append(INCIDENTS_TABLE, _merge(_nyc_side(spark, data_dir), chicago))
 
 
 @job
@@ -109,17 +143,39 @@ def merged_null_profile(spark: SparkSession, data_dir: DataDir, out_dir: str | N
 
 @job
 def clean_incidents(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Refresh the merged table, give its rows a city, one crime code, a time and calendar labels, and export CSV."""
+    """Give the merged incidents a city, one crime code, a time and calendar labels, and export them as CSV.
+
+    They are the table ``incidents`` if an earlier job has stored it. Otherwise both cities are merged anew.
+    """
     folder = storage.output_folder(spark, out_dir)
-    stored = Database(spark, f"{folder}/database").replace("incidents_to_clean", merged_incidents(spark, data_dir))
-    cleaned = with_clean_columns(with_tidy_names(stored)).drop(*SUPERSEDED_COLUMNS)
-    write_csv(cleaned, f"{folder}/clean_incidents.csv")
+    database, table = Database(spark, f"{folder}/database"), INCIDENTS_TABLE
+    if not database.has(table):
+        database.replace(table := "incidents_to_clean", merged_incidents(spark, data_dir))
+    cleaned = export_clean_incidents(spark, database.qualified(table), folder)
     return cleaned.select(
         "id", "city", "district", "primary_type", "crime_code", "incident_ts",
         "incident_year", "month_name", "incident_day", "weekday_num", "weekday_name",
     )
 
 
+@job
+def stored_incident_analysis(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, cities: Sequence[str] = CITIES
+) -> DataFrame:
+    """Append each of ``cities`` to the table ``incidents``; then report each district's yearly mix of crime codes.
+
+    The analysis covers whatever the table holds, from this run or earlier ones, and changes nothing in it. With no
+    cities it runs by itself. ``append_city`` and ``analyse_incidents`` are the two halves.
+    """
+    folder = storage.output_folder(spark, out_dir)
+    database = Database(spark, f"{folder}/database")
+    for city in cities:
+        append_city(spark, data_dir, database, city)
+    if not database.has(INCIDENTS_TABLE):
+        raise FileNotFoundError(f"no incidents have been loaded into {database.name}")
+    return analyse_incidents(spark, database.qualified(INCIDENTS_TABLE), folder)
+
+
 @job
 def incident_type_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per crime type and month: the count, the centre and spread of the locations, and arrest and domestic rates."""
@@ -138,11 +194,14 @@ def incident_type_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 @job
-def incident_value_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Frequency tables of city, year, weekday, race, sex, arrest flag, type and district over both cities."""
+def incident_value_counts(spark: SparkSession, data_dir: DataDir, drop_null: bool = False) -> DataFrame:
+    """Frequency tables of city, year, weekday, race, sex, arrest flag, type and district over both cities.
+
+    Null counts as a value, unless ``drop_null`` is set.
+    """
     columns = {"city": "city", "year": "incident_year", "weekday": "weekday_name"}
     columns |= {name: name for name in ("race", "sex", "arrest", "primary_type", "district")}
-    return value_counts(with_clean_columns(merged_incidents(spark, data_dir)), columns, "incident_count")
+    return value_counts(with_clean_columns(merged_incidents(spark, data_dir)), columns, "incident_count", drop_null)
 
 
 @job

@@ -1,6 +1,6 @@
 -- The polygons that cover each point of interest: it lies on an edge, or an odd number of edges pass east of it.
 WITH probes AS (
-    SELECT 'nyc' AS layer, longitude AS x, latitude AS y FROM complaints
+    SELECT unnest(['nyc', 'map']) AS layer, longitude AS x, latitude AS y FROM complaints
     UNION SELECT unnest(['nyc', 'map']), longitude, latitude FROM arrests
     UNION SELECT 'nyc', longitude, latitude FROM cameras
     UNION SELECT 'chicago', longitude, latitude FROM chicago_crimes

@@ -39,6 +39,14 @@ class Database:
     def read(self, table: str) -> DataFrame:
         return self._spark.table(self.qualified(table))
 
+    def has(self, table: str) -> bool:
+        """Whether the table exists. One that an earlier session stored in this folder is entered in the catalog."""
+        folder = f"{self._location}/{table}"
+        if self._location and storage.exists(self._spark, f"{folder}/_SUCCESS"):
+            stored_as = f"USING parquet LOCATION {literal(folder)}"
+            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} {stored_as}")
+        return self._spark.catalog.tableExists(self.qualified(table))
+
     def _create_if_absent(self, table: str, like: DataFrame) -> None:
         columns = ", ".join(f"{quote(name)} {kind}" for name, kind in like.dtypes)
         stored_as = f"USING parquet LOCATION {literal(f'{self._location}/{table}')}" if self._location else ""

@@ -3,19 +3,21 @@
 import csv
 import json
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from cityledger import cli
 from cityledger.jobs import all_jobs
-from cityledger.plans import imagery
-from tests.comparing import assert_same_table
+from cityledger.plans import arrests, buildings, cities, complaints, imagery, modelling
+from tests.building import png_bytes, write_rows
+from tests.comparing import assert_same_rows, assert_same_table, rows_of
 from tests.sessions import runs_of
 
 
 def csv_rows(folder) -> list[dict]:
     rows = []
-    for path in sorted(folder.glob("part-*.csv")):
+    for path in sorted(folder.glob("part-*")):
         with path.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows
@@ -67,13 +69,104 @@ def test_the_wide_export_has_every_layer_found(run):
     assert "warmth_carte été.v2" in csv_rows(run.out_dir / "layer_colours.csv")[0]
 
 
-def test_too_many_layers_are_exported_one_below_the_other(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(imagery, "MOST_LAYERS_SIDE_BY_SIDE", 1)
-    wide = imagery.image_district_colours_wide(spark, awkward.folder, str(tmp_path)).toArrow().to_pylist()
-    stacked = csv_rows(tmp_path / "layer_colours_stacked.csv")
-    warmth = {(int(row["district"]), f"warmth_{row['layer']}"): float(row["warmth"]) for row in stacked}
-    returned = {(row["district"], name): value for row in wide for name, value in row.items() if "warmth" in name}
-    assert warmth and warmth == {cell: value for cell, value in returned.items() if value is not None}
+def test_the_wide_export_has_four_columns_for_each_of_any_number_of_layers(spark, awkward, tmp_path):
+    def picture(red: int, size: int) -> bytes:
+        return png_bytes(np.full((size, size, 3), (red, 7, 1)))
+
+    # Pictures of one pixel miss most districts, and leave gaps in their lines.
+    files = [{"file_path": f'{n},"x".png', "file_bytes": picture(n % 256, 12 if n % 3 else 1)} for n in range(501)]
+    write_rows(tmp_path / "data/map_images.parquet", "map_images", files)
+    imagery.image_district_colours_wide(spark, [f"{tmp_path}/data", awkward.folder], str(tmp_path))
+    rows = csv_rows(tmp_path / "layer_colours.csv")
+    assert len(rows) == len(awkward.rows("FROM nyc_districts")) and {len(row) for row in rows} == {1 + 4 * (4 + 501)}
+    assert list(rows[0])[:3] == ["district", "r_avg_canopy", "g_avg_canopy"] and None not in rows[0].values()
+    for number in range(501):
+        filled = {row[f'warmth_{number},"x"'] for row in rows} - {""}
+        assert filled == {str(number % 256 - 1.0)} or not (number % 3 or filled)
+
+
+@runs_of("image_district_colours", "awkward")
+def test_the_picture_export_holds_the_returned_rows(run):
+    rows = csv_rows(run.out_dir / "image_colours.csv")
+    exported = [(row["file_path"], int(row["district"]), float(row["warmth"])) for row in rows]
+    assert_same_rows(exported, rows_of(run.result.select(["file_path", "district", "warmth"])))
+
+
+@runs_of("model_table", "awkward")
+def test_the_model_table_carries_every_complaint_feature(run):
+    names = set(pq.read_schema(next(run.out_dir.glob("model_table/part-*"))).names)
+    assert {*run.result.column_names, "brightness_avg", "mean_white", "pct_robbery", "vic_race", "boro_nm"} <= names
+    assert not {"latitude", "ky_cd", "ofns_desc"} & names
+
+
+@runs_of("landmark_style_features", "sample")
+def test_stored_style_shares_are_named_after_their_styles(run):
+    styles = run.tables.rows("SELECT style_prim FROM placed_landmarks GROUP BY 1 ORDER BY -count(style_prim) LIMIT 3")
+    names = pq.read_table(run.out_dir / "landmark_style_features").column_names
+    assert {"pct_" + style.lower().replace(" ", "_") for (style,) in styles} | {"mean_white"} <= set(names)
+
+
+@runs_of("building_features", "awkward")
+def test_building_features_start_with_the_identifying_columns(run):
+    names = pq.read_table(run.out_dir / "building_features").column_names
+    assert names[:5] == ["arrest_key", "district", "arrest_date", "pd_cd", "pd_desc"] and names[-1] == "q75_height_roof"
+
+
+@pytest.mark.parametrize(
+    ("job", "column"), [("arrests_in_buildings", "amenity"), ("pattern_transactions_refresh", "flag")]
+)
+@pytest.mark.parametrize("data", ["awkward"])
+def test_null_reports_count_what_was_loaded(run, column):
+    figures = json.loads(next(run.out_dir.glob("*.report.json")).read_text())
+    assert figures["row_count"] == len(run.result) and figures["total_nulls"] == sum(figures["null_counts"].values())
+    assert figures["null_counts"][column] == run.result[column].null_count
+
+
+@runs_of("approx_district_spots", "awkward")
+def test_the_stored_sketches_give_the_yearly_estimates(spark, run):
+    sketches = spark.read.parquet(str(run.out_dir / "spot_sketches"))
+    yearly = run.result.select(["district", "crime_year", "spot_estimate"]).drop_null()
+    assert_same_rows(sketches.selectExpr("district", "crime_year", "hll_sketch_estimate(spots)"), rows_of(yearly))
+
+
+def test_the_analysis_reads_only_the_stored_table_even_in_a_later_session(spark, awkward, tmp_path):
+    folder, nowhere = str(tmp_path), f"{tmp_path}/no data"
+    for city in reversed(cities.CITIES):
+        cities.stored_incident_analysis(spark, awkward.folder, folder, cities=[city])
+    spark.sql(f"DROP TABLE {cities.Database(spark, f'{folder}/database').qualified(cities.INCIDENTS_TABLE)}")
+    analysis = cities.stored_incident_analysis(spark, nowhere, folder, cities=[])
+    assert_same_table(analysis, awkward.result_of("stored_incident_analysis"))
+    assert_same_table(cities.clean_incidents(spark, nowhere, folder), awkward.result_of("clean_incidents"))
+
+
+def test_jobs_build_on_stored_features_until_their_sources_change(spark, awkward, tmp_path):
+    def files(stage: str) -> list:
+        return sorted(tmp_path.glob(f"out/{stage}/part-*"))
+
+    data, out = [f"{tmp_path}/data", awkward.folder], f"{tmp_path}/out"
+    fresh = modelling.model_table(spark, data).toArrow()
+    complaints.complaint_features(spark, data, out)
+    arrests.arrest_features(spark, data, out)
+    before = files("dated_complaints"), files("dated_arrests")
+    assert_same_table(modelling.model_table(spark, data, out), fresh)
+    assert_same_table(arrests.arrest_feature_rollup(spark, data, out), awkward.result_of("arrest_feature_rollup"))
+    assert buildings.building_features(spark, data, out).count()
+    assert before == (files("dated_complaints"), files("dated_arrests"))
+
+    write_rows(tmp_path / "data/arrests.parquet", "arrests", [])
+    assert arrests.arrest_feature_rollup(spark, data, out).isEmpty()
+
+
+def test_variants_of_years_races_and_nulls(spark, awkward, tmp_path):
+    cli.main(["district_month_counts", "--data", awkward.folder, "--excluded-years", "--result", f"{tmp_path}/counts"])
+    assert 1025 in pq.read_table(tmp_path / "counts")["crime_year"].to_pylist()
+    merged = complaints.complaint_demographic_shares(spark, awkward.folder, merge_hispanic=True)
+    apart = awkward.result_of("complaint_demographic_shares").to_pylist()
+    assert "mean_black_hispanic" not in merged.columns
+    together = [(row["mean_hispanic"] + row["mean_black_hispanic"],) for row in apart]
+    assert_same_rows(merged.select("mean_hispanic"), together)
+    counts = cities.incident_value_counts(spark, awkward.folder, drop_null=True)
+    assert_same_table(counts, awkward.result_of("incident_value_counts").drop_null())
 
 
 def test_the_command_line_runs_a_job(spark, awkward, tmp_path):
