@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from cityledger import storage
-from cityledger.llm.binary_files import created, open_for_reading
 from cityledger.llm.encoding import Encoder
 from cityledger.llm.frames import column, text_bytes
 from cityledger.llm.shared import Shared
 from cityledger.llm.texts import Texts, stretches
 from cityledger.llm.token_file import Layout, TokenFileReader, TokenFileWriter
+from cityledger.sources.binary_files import created, open_for_reading
 
 FILE_TOKENS = 1 << 27
 

@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from cityledger import storage
-from cityledger.llm.binary_files import created
 from cityledger.llm.frames import column, text_bytes
+from cityledger.sources.binary_files import created
 
 FILE_BYTES = 1 << 30
 
@@ -78,7 +78,7 @@ def write_warc(
     html_column: str = "html",
     file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
-    """Archive every row in a new ``folder``, and return ``file``, ``records`` and ``bytes`` of what was written.
+    """Archive every row in a new ``folder``, and return its table ``manifest``: ``file``, ``records``, ``bytes``.
 
     ``date`` is the time of capture, such as ``2024-03-01T00:00:00Z``. Null HTML is an empty body, a null URL is
     ``about:blank``, and repeated rows are repeated records. A task that runs again replaces its own files.
@@ -103,7 +103,7 @@ def write_warc(
 
     rows = pages.select(column(id_column).cast("string"), column(url_column), text_bytes(html_column))
     files = rows.toDF("id", "url", "html").mapInArrow(write, "file string, records long, bytes long")
-    return storage.materialize(files)
+    return storage.store(files, f"{folder}/manifest").frame
 
 
 def _inflated(file: BinaryIO) -> Iterator[bytes]:
