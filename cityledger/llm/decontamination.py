@@ -105,7 +105,8 @@ class _Matcher:
             result = results[document]
             names = set(result["items"]).union(*(self._automaton.window(key)[1] for key in hits.windows))
             result["items"] = sorted(names - {None})
-            result["spans"] = _united(hits.spans + [tuple(span.values()) for span in result["spans"]])
+            spans = _united(hits.spans + [tuple(span.values()) for span in result["spans"]])
+            result["spans"] = [dict(zip(_SPAN.names, span)) for span in spans]
             result["longest_match"] = max(result["longest_match"], hits.longest_match)
         return pa.array(results, _FOUND)
 
