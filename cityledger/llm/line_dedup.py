@@ -47,14 +47,14 @@ def _windows(words: list[int], min_lines: int, min_words: int) -> set[tuple[int,
 
 def fingerprints(text: bytes, min_lines: int, min_words: int) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
     """Each selected line's hash, with the hash, first line and end of every window that selected it."""
-    lines = [(number, line.strip()) for number, line in enumerate(text.split(b"\n"))]
-    lines = [(number, line) for number, line in lines if line]
-    digests = [xxhash.xxh3_128_digest(line) for _, line in lines]
-    words = [len(line.split(maxsplit=min_words)) for _, line in lines]
+    lines = [line.strip() for line in text.split(b"\n")]
+    numbers = [*(number for number, line in enumerate(lines) if line), len(lines)]
+    digests = [xxhash.xxh3_128_digest(line) for line in lines if line]
+    words = [len(line.split(maxsplit=min_words)) for line in lines if line]
     chosen = defaultdict(list)
     for first, end in _windows(words, min_lines, min_words):
         run = xxhash.xxh3_64_intdigest(b"".join(digests[first:end])) - 2**63
-        chosen[min(range(first, end), key=digests.__getitem__)].append((run, lines[first][0], lines[end - 1][0] + 1))
+        chosen[min(range(first, end), key=digests.__getitem__)].append((run, numbers[first], numbers[end]))
     return ((int.from_bytes(digests[line][:8], "little", signed=True), windows) for line, windows in chosen.items())
 
 
@@ -96,8 +96,8 @@ def remove_repeated_lines(
 
     A run of whole lines counts if it has ``min_lines`` lines or ``min_words`` words. It goes if the same lines start
     earlier, in a document of a smaller integer id or further up in the same one; so every distinct line survives
-    somewhere. Lines are compared without the white space at their ends. Blank lines are not compared, and go only
-    from within a run.
+    somewhere. Lines are compared without the white space at their ends. Blank lines are not compared, and go with
+    the line before them.
 
     A null text stays null, and a document that loses all its lines stays with the empty text. Rows that share an id
     are one document, with the least of their texts. A row without an id has no place in the order and is left as it is.
