@@ -11,16 +11,19 @@ _SETTLED = 1e-9
 _COUNT_WEIGHT = 0.01
 
 
-def _direction(sizes: np.ndarray) -> np.ndarray:
-    """A move that changes neither total: that of the first unit alone, projected onto the null space of both."""
-    centred = sizes - sizes.mean()
-    spread = centred @ centred
-    for unit in (0, -1):
-        move = centred * (-centred[unit] / spread if spread else 0) - 1 / len(sizes)
-        move[unit] += 1
-        # The totals pin a unit if all others are of one size; then those others are free.
-        if move[unit] > _SETTLED:
-            break
+def _direction(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A move of the first unit that the others make up for in both totals, each by as much as it has room to move.
+
+    The sizes descend. If all others are of one size the totals pin the first unit, and the last moves instead.
+    """
+    unit = -1 if sizes[0] != sizes[1] == sizes[-1] else 0
+    room = np.minimum(probabilities, 1 - probabilities)
+    room[unit] = 0
+    move = -room / room.sum()
+    if sizes[0] != sizes[-1]:
+        centred = sizes - room @ sizes / room.sum()
+        move -= room * centred * centred[unit] / (room @ centred**2)
+    move[unit] = 1
     return move
 
 
@@ -35,7 +38,7 @@ def fly(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generato
     units = units[(result[units] > 0) & (result[units] < 1)]
     current, sizes = result[units], sizes[units].astype(np.float64)
     while len(units) > LANDING_UNITS:
-        move = _direction(sizes)
+        move = _direction(current, sizes)
         to_one, to_zero = move / (1 - current), move / current
         forward, backward = 1 / max(to_one.max(), -to_zero.min()), 1 / max(to_zero.max(), -to_one.min())
         current = current + move * (forward if random.random() * (forward + backward) < backward else -backward)
