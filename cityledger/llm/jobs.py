@@ -68,7 +68,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(items)) AS n_items",
         "sha2(array_join(items, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
-        "longest_match",
     )
 
 
