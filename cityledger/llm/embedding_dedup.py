@@ -1,9 +1,12 @@
 """Classes of vectors that point in nearly the same direction.
 
 Spherical k-means cuts the directions into cells. A vector joins its few nearest cells, so that two close vectors
-on either side of a border still meet. Within a cell, blocks of vectors are multiplied with each other; a crowded
-cell is simply more blocks, on more tasks. A block product yields a count for each vector and a spanning forest,
-never its pairs. Equal vectors take part once.
+on either side of a border still meet. A cell that is still large is cut again in the same way, so the number of
+cells grows with the data while every fit sees only a bounded sample.
+
+Within a cell, blocks of vectors are multiplied with each other; a crowd too dense to cut is simply more blocks, on
+more tasks. A block product yields a count for each vector and a spanning forest, never its pairs. Equal vectors
+take part once.
 """
 
 from __future__ import annotations
@@ -12,73 +15,122 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityledger.functions.sql import aggregate
 from cityledger.kernels.graphs import smallest_connected
 from cityledger.llm.frames import column, one_row_per_key
-from cityledger.llm.shared import Shared
-from cityledger.llm.spherical_kmeans import fit_centres, nearest_cells, unit_rows
+from cityledger.llm.spherical_kmeans import cells_to_join, fit_centres, unit_rows
 from cityledger.llm.tiles import block_partners, map_tiles
 from cityledger.operators.graph import connected_components
 from cityledger.operators.lookup import Lookup
 from cityledger.storage import OwnedTable
 
+_MEMBER = ["id", "copies", "vector"]
+_ASSIGNED_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class CellIndex:
     """How vectors are dealt into cells.
 
-    Each joins its ``probes`` nearest cells. There are about ``probes * sqrt(n / 2)`` cells, which balances the work of
-    assigning against that of comparing, and at most one for every ``sample_per_cell`` vectors of the sample. The
-    sample that the centres are fitted on holds at most ``sample_values`` numbers, which also bounds their broadcast.
+    A cell of ``n`` vectors is cut into about ``probes * sqrt(n / 2)``, which balances the work of assigning against
+    that of comparing, and each vector joins up to ``probes`` of them. The centres are fitted on ``sample_per_cell``
+    vectors each, and on about ``sample_values`` numbers at most. Cells of over ``split_rows`` are cut again.
     ``block_rows`` bounds a task's memory and changes no result.
     """
 
     probes: int = 4
     sample_per_cell: int = 32
-    sample_values: int = 1 << 25
+    sample_values: int = 1 << 23
+    split_rows: int = 16_384
     block_rows: int = 1024
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Unit rows in double precision. Vectors of another length are cut or padded; that only steers them to cells."""
-    if not pc.all(pc.equal(pc.list_value_length(vectors), width)).as_py():
-        vectors = pc.list_slice(vectors, 0, width, return_fixed_size_list=True)
-    return unit_rows(vectors.flatten().fill_null(0).to_numpy().astype(np.float64).reshape(-1, width))
-
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as unit rows in double precision."""
+    return unit_rows(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))
 
-def _fit(vectors: DataFrame, count: int, width: int, index: CellIndex) -> np.ndarray:
-    most_rows = max(index.sample_values // width, 1)
-    cells = max(min(round(index.probes * math.sqrt(count / 2)), min(count, most_rows) // index.sample_per_cell), 1)
-    rows = min(cells * index.sample_per_cell, most_rows)
-    drawn = vectors.where(f"pmod(xxhash64(id), {count}) < {2 * rows + 100}")
-    sample = drawn.orderBy(F.xxhash64("id"), "id").limit(rows).select(F.slice("vector", 1, width)).toArrow()
-    return fit_centres(_matrix(sample.column(0).combine_chunks(), width).astype(np.float32), cells)
 
-
-def _met_earlier(cells: np.ndarray, others: np.ndarray, cell: int) -> np.ndarray:
-    """Which pairs also share a cell of a lower number. A pair counts in the lowest cell that it shares."""
-    earlier = np.intersect1d(cells[cells < cell], others)
-    joined, others_joined = ((side[:, :, None] == earlier).any(axis=1).astype(np.float32) for side in (cells, others))
-    return joined @ others_joined.T > 0
+def _fit_cells(batch: pa.RecordBatch, tiles: list[slice], threshold: float) -> Iterator[pa.RecordBatch]:
+    for tile in tiles:
+        sample, first = _matrix(batch["vector"][tile]).astype(np.float32), batch.slice(tile.start, 1)
+        centres = fit_centres(sample, first["parts"][0].as_py(), most_cosine=2 * threshold - 1)
+        yield first.select(["cell", "size"]).append_column("centres", pa.array([centres.tobytes()]))
+
+
+def _assign(batch: pa.RecordBatch, tiles: list[slice], threshold: float, probes: int) -> Iterator[pa.RecordBatch]:
+    """A tile is the centres of a cell, and then some of its members."""
+    for tile in (tile for tile in tiles if tile.stop - tile.start > 1):
+        members = batch[tile.start + 1 : tile.stop].drop_columns(["centres", "tile"])
+        vectors = _matrix(members["vector"])
+        centres = np.frombuffer(batch["centres"][tile.start].as_py(), np.float32).reshape(-1, vectors.shape[1])
+        rows, parts = cells_to_join(vectors, centres, probes, reach=math.sqrt(2 - 2 * threshold))
+        yield members.take(rows).append_column("part", pa.array(parts))
+
+
+def _cut(members: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
+    """Put members, who know their ``cell``, its ``size`` and its ``least`` id, into parts of that cell."""
+    sampled = f"least(size, {index.sample_values} div size(vector)) div {index.sample_per_cell}"
+    parts = f"greatest(least(bigint({index.probes} * sqrt(size / 2)), {sampled}), 1) AS parts"
+    ranked = members.selectExpr("*", parts, "cell AS tile", "xxhash64(cell, id) AS rank")
+    sample = ranked.where(f"pmod(rank, size) < parts * {index.sample_per_cell} OR id = least")
+    fit = partial(_fit_cells, threshold=threshold)
+    centres = map_tiles(sample, fit, "cell long, size long, centres binary", "rank", "id")
+
+    blocks = f"ceil(size / {_ASSIGNED_BLOCKS * index.block_rows})"
+    dealt = members.selectExpr(*_MEMBER, "cell", "size", f"pmod(xxhash64(id), {blocks}) AS block")
+    copied = centres.selectExpr("*", f"explode(sequence(0L, {blocks} - 1)) AS block")
+    seats = dealt.unionByName(copied, allowMissingColumns=True)
+    seats = seats.selectExpr("* EXCEPT (block)", "xxhash64(cell, block) AS tile")
+    schema = f"id long, copies long, vector {dict(members.dtypes)['vector']}, cell long, size long, part long"
+    assigned = map_tiles(seats, partial(_assign, threshold=threshold, probes=index.probes), schema, "id")
+    return assigned.selectExpr(*_MEMBER, "xxhash64(cell, part) AS cell", "size AS parent_size")
+
+
+def _cell_members(vectors: DataFrame, threshold: float, index: CellIndex) -> tuple[OwnedTable, Lookup]:
+    """One row per vector and cell that it joins, and the sizes of the cells. At first each length is one cell."""
+    members, stored = vectors.selectExpr(*_MEMBER, "bigint(size(vector)) AS cell", "bigint(NULL) AS parent_size"), None
+    for level in count():
+        # A cell that kept over half of its parent is a dense crowd, which cannot be cut.
+        is_large = f"count(*) > {index.split_rows} AND count(*) * 2 <= max(parent_size)" if level else "true"
+        sizes = aggregate(members, ["cell"], size="count(*)", least="min(id)", is_large=is_large)
+        sizes = Lookup(sizes, large="count_if(is_large)")
+        if not sizes.figures["large"]:
+            return stored, sizes
+        sized = sizes.join(members, ["cell"])
+        finished = sized.where("NOT is_large").select(members.columns)
+        spent, stored = [sizes, stored], OwnedTable(finished.union(_cut(sized.where("is_large"), threshold, index)))
+        members = stored.frame
+        for table in filter(None, spent):
+            table.discard()
+
+
+def _met_earlier(earlier: pa.Array, others: pa.Array) -> np.ndarray:
+    """Which pairs also share one of their earlier cells. A pair counts in the first cell that it shares."""
+    shared = np.intersect1d(earlier.flatten(), others.flatten())
+
+    def joined(cells: pa.Array) -> np.ndarray:
+        values, matrix = cells.flatten().to_numpy(), np.zeros((len(cells), len(shared)), np.float32)
+        found = np.isin(values, shared)
+        matrix[cells.value_parent_indices().to_numpy()[found], shared.searchsorted(values[found])] = 1
+        return matrix
+
+    return joined(earlier) @ joined(others).T > 0
 
 
 def _compare_blocks(batch: pa.RecordBatch, tiles: list[slice], threshold: float) -> Iterator[pa.RecordBatch]:
     """For each vector with a link in a tile: how many it has there, and the least id that the tile connects it to."""
-    ids, copies, cell, block, low, high, width = (
-        batch[name].to_numpy() for name in ("id", "copies", "cell", "block", "low", "high", "width")
-    )
-    cells = batch["cells"].flatten().to_numpy().reshape(len(batch), -1)
+    ids, copies, block, low, high = (batch[name].to_numpy() for name in ("id", "copies", "block", "low", "high"))
     found = []
     for tile in tiles:
         first, rows = tile.start, np.arange(tile.start, tile.stop)
-        vectors = _matrix(batch["vector"][tile], int(width[first]))
+        vectors = _matrix(batch["vector"][tile])
         left, right = (np.flatnonzero(block[tile] == side[first]) for side in (low, high))
         linked = vectors[left] @ vectors[right].T >= threshold
         if low[first] == high[first]:
@@ -87,7 +139,7 @@ def _compare_blocks(batch: pa.RecordBatch, tiles: list[slice], threshold: float)
         if not in_left.any():
             continue
         left, right, linked = left[in_left], right[in_right], linked[np.ix_(in_left, in_right)]
-        linked &= ~_met_earlier(cells[tile][left], cells[tile][right], cell[first])
+        linked &= ~_met_earlier(batch["earlier"].take(rows[left]), batch["earlier"].take(rows[right]))
         links = np.zeros(len(rows), np.int64)
         links[left] += linked @ copies[tile][right]
         links[right] += copies[tile][left] @ linked
@@ -98,26 +150,20 @@ def _compare_blocks(batch: pa.RecordBatch, tiles: list[slice], threshold: float)
         yield pa.record_batch(list(np.concatenate(found, axis=1)), ["source", "target", "links"])
 
 
-def _links(distinct: OwnedTable, threshold: float, index: CellIndex) -> DataFrame:
-    vectors, count, width = distinct.frame, distinct.figures["vectors"], distinct.figures["width"]
-    centres = Shared(vectors.sparkSession, _fit(vectors, count, width, index))
-
-    @F.arrow_udf("array<int>")
-    def cells_of(values: pa.Array) -> pa.Array:
-        cells = nearest_cells(_matrix(values, width), centres.value, index.probes)
-        return pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32), cells.ravel())
-
-    assigned = OwnedTable(vectors.select("id", "copies", "vector", cells_of("vector").alias("cells")))
-    members = assigned.frame.selectExpr("*", "size(vector) AS width", "explode(cells) AS cell")
-    sizes = Lookup(aggregate(members, ["cell", "width"], blocks=f"ceil(count(*) / {index.block_rows})"))
-    blocked = sizes.join(members, ["cell", "width"]).selectExpr("*", "pmod(xxhash64(id), blocks) AS block")
+def _links(vectors: DataFrame, threshold: float, index: CellIndex) -> OwnedTable:
+    members, sizes = _cell_members(vectors, threshold, index)
+    joined = aggregate(members.frame, ["id", "copies"], vector="first(vector)", cells="sort_array(collect_list(cell))")
+    seated = joined.selectExpr("*", "posexplode(cells) AS (place, cell)")
+    blocked = sizes.join(seated, ["cell"], columns=["cell", f"ceil(size / {index.block_rows}) AS blocks"]).selectExpr(
+        *_MEMBER, "cell", "blocks", "slice(cells, 1, place) AS earlier", "pmod(xxhash64(id), blocks) AS block"
+    )
     paired = blocked.selectExpr("*", f"inline({block_partners('block', 'blocks')})")
-    seats = paired.selectExpr("*", "xxhash64(cell, width, low, high) AS tile")
+    seats = paired.selectExpr("* EXCEPT (cell, blocks)", "xxhash64(cell, low, high) AS tile")
     compare = partial(_compare_blocks, threshold=threshold)
     links = OwnedTable(map_tiles(seats, compare, "source long, target long, links long", "id"))
-    assigned.discard()
+    members.discard()
     sizes.discard()
-    return links.frame
+    return links
 
 
 def embedding_classes(
@@ -131,7 +177,7 @@ def embedding_classes(
 
     Two vectors that share a cell are linked if their cosine, in double precision, is at least ``threshold``.
     ``n_links`` counts a vector's direct links, ``component_id`` is the smallest id that links lead to, and that
-    vector is ``kept``. At 0.95 the cells bring together over 99 in 100 of the pairs right at the threshold.
+    vector is ``kept``. At 0.95, each cut parts fewer than 1 in 100 of the pairs right at the threshold.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing; nor are
     vectors of different lengths. A row without an id is kept, with a null ``component_id``. Rows that share an id
@@ -146,11 +192,10 @@ def embedding_classes(
     distinct = OwnedTable(
         aggregate(rows.dropna(subset="digest"), ["digest"], id="min(id)", copies="count(*)", vector="first(vector)"),
         vectors="count(*)",
-        width="approx_percentile(size(vector), 0.5)",
     )
     classes = distinct.frame.selectExpr("digest", "id AS node", "copies - 1 AS n_links", "id AS component")
     if distinct.figures["vectors"]:
-        links = _links(distinct, threshold, index)
+        links = _links(distinct.frame, threshold, index).frame
         totals = aggregate(links, ["source AS node"], links="sum(links)")
         components = connected_components(links.where("source != target")).selectExpr("node", "component AS least")
         classes = Lookup(totals.join(components, "node")).join(classes, ["node"], "left")

@@ -13,23 +13,47 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
-def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, the ``count`` centres of greatest cosine, in ascending order of their numbers."""
+def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the numbers and cosines of the ``count`` nearest centres, nearest first."""
     count, step = min(count, len(centres)), max(_SCORES_AT_ONCE // len(centres), 1)
-    cells = np.empty((len(vectors), count), np.int32)
+    cells, cosines = np.empty((len(vectors), count), np.int64), np.empty((len(vectors), count))
     for start in range(0, len(vectors), step):
-        scores = vectors[start : start + step] @ centres.T
+        rows, scores = slice(start, start + step), vectors[start : start + step] @ centres.T
         for rank in range(count):
-            cells[start : start + step, rank] = best = scores.argmax(axis=1)
-            scores[np.arange(len(scores)), best] = -np.inf
-    return np.sort(cells, axis=1)
+            best = np.arange(len(scores)), scores.argmax(axis=1)
+            cells[rows, rank], cosines[rows, rank] = best[1], scores[best]
+            scores[best] = -np.inf
+    return cells, cosines
 
 
-def fit_centres(sample: np.ndarray, cells: int, iterations: int = 10) -> np.ndarray:
-    """At most ``cells`` unit centres, starting from the first rows of a shuffled sample of unit vectors."""
+def cells_to_join(vectors: np.ndarray, centres: np.ndarray, probes: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a vector's number and a cell's: its nearest cell, and the next ``probes - 1`` that lie within ``reach``.
+
+    Two vectors at most ``reach`` apart lose nothing by the cells left out. They would share a nearer one too.
+    """
+    cells, cosines = _nearest(vectors, centres, probes)
+    apart = np.stack([np.linalg.norm(centres[cells[:, 0]] - centres[others], axis=1) for others in cells.T], axis=1)
+    rows, ranks = np.nonzero(cosines[:, :1] - cosines <= reach * apart)
+    return rows, cells[rows, ranks]
+
+
+def _separated(centres: np.ndarray, most_cosine: float) -> np.ndarray:
+    kept = np.ones(len(centres), bool)
+    for number in range(len(centres)):
+        if kept[number]:
+            kept[number + 1 :] &= centres[number + 1 :] @ centres[number] <= most_cosine
+    return centres[kept]
+
+
+def fit_centres(sample: np.ndarray, cells: int, most_cosine: float, iterations: int = 8) -> np.ndarray:
+    """At most ``cells`` unit centres, starting from the first rows of a shuffled sample of unit vectors.
+
+    Of centres that come closer than ``most_cosine`` only one stays. A dense crowd would otherwise draw many centres,
+    and its members, all close to each other, would be parted.
+    """
     centres = sample[:cells]
     for _ in range(iterations):
         sums = np.zeros_like(centres)
-        np.add.at(sums, nearest_cells(sample, centres, 1)[:, 0], sample)
-        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+        np.add.at(sums, _nearest(sample, centres, 1)[0][:, 0], sample)
+        centres = _separated(np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres), most_cosine)
     return centres

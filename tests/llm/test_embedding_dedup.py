@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cityledger.llm import expected, jobs
 from cityledger.llm.embedding_dedup import CellIndex, embedding_classes
@@ -34,7 +35,7 @@ def test_the_job_equals_its_statement_on_odd_vectors(spark, tmp_path):
     assert_same_table(result, stated(expected.NEAR_DUPLICATE_EMBEDDINGS, str(tmp_path)))
 
 
-def test_a_crowd_over_several_cells_and_blocks_counts_each_link_once(any_spark):
+def test_a_dense_crowd_stays_together_and_counts_each_link_once(any_spark):
     rng = np.random.default_rng(2)
     others = unit(rng.normal(size=(300, 16)))
     crowd = turned(rng, np.repeat(others[:1], 150, axis=0), 0.975)
@@ -43,16 +44,19 @@ def test_a_crowd_over_several_cells_and_blocks_counts_each_link_once(any_spark):
     least = {key: members[0] for key, members in brute_force.components(np.argwhere(linked).tolist()).items()}
     wanted = [(key, int(row.sum()) - 1, least[key], least[key] == key) for key, row in enumerate(linked)]
     embeddings = frame_of(any_spark, list(enumerate(vectors.tolist())), VECTORS)
-    assert_same_rows(embedding_classes(embeddings, index=CellIndex(probes=6, block_rows=32)), wanted)
+    assert_same_rows(embedding_classes(embeddings, index=CellIndex(sample_per_cell=8, block_rows=32)), wanted)
 
 
-def test_recall_right_at_the_threshold(spark):
+@pytest.mark.parametrize(
+    ("index", "recall"), [(CellIndex(), 0.99), (CellIndex(sample_values=1 << 17, split_rows=500), 0.98)]
+)
+def test_recall_right_at_the_threshold_after_one_cut_or_two(spark, index, recall):
     rng = np.random.default_rng(3)
     base = unit(rng.normal(size=(10_000, 64)))
     vectors = np.concatenate([base, turned(rng, base, 0.9501)])
-    classes = embedding_classes(frame_of(spark, list(enumerate(vectors.tolist())), VECTORS))
-    assert classes.where("component_id != vec_id % 10000 AND NOT kept").isEmpty()
-    assert classes.where("NOT kept").count() >= 0.99 * len(base)
+    classes = embedding_classes(frame_of(spark, list(enumerate(vectors.tolist())), VECTORS), index=index)
+    assert classes.where("n_links > 1 OR component_id != vec_id % 10000 AND NOT kept").isEmpty()
+    assert classes.where("NOT kept").count() >= recall * len(base)
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_nothing_usable(spark):
