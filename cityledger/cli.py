@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,7 +29,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> No
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
 
 
-def _parser(jobs: dict) -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cityledger", description="Incident, map and transfer analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, function in sorted(jobs.items()):
@@ -46,8 +46,9 @@ def _parser(jobs: dict) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Offer the given jobs, or else all registered ones."""
+    jobs = jobs or all_jobs()
     options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("cityledger").setLevel(logging.INFO)

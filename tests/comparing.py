@@ -21,7 +21,10 @@ class Oracle:
         self._connection = duckdb.connect()
         self._ready: set[str] = set()
         for name in SCHEMAS:
-            self._connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            self.add_view(name)
+
+    def add_view(self, name: str) -> None:
+        self._connection.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
 
     def query(self, statement: str) -> pa.Table:
         for name, body in expected.shared_relations(statement).items():
