@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 import json
+import re
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cityledger.llm.texts import Texts, offsets_of
+from cityledger.llm.texts import Texts, byte_table, offsets_of
 
-_CACHED_PIECES = 1_000_000
-_CACHED_PIECE_BYTES = 64
-_PIECES_PER_TEXT = 500
-_SPACE = ord(" ")
-# After any other byte a space certainly follows something that is not white space.
+_REMEMBERED_PIECES = 1_000_000
+_REMEMBERED_BYTES = 1 << 24
+_PIECES_PER_TEXT = 200
+_TEXTS_PER_CALL = 100
+
+_SPACES = byte_table(r"[ \n]")
+_LETTERS = byte_table(r"[A-Za-z0-9]")
+# After any other byte, the character that has just ended is certainly not white space.
 _MAY_END_WHITE_SPACE = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace() or code == 0x180E}
-_ENDS_WORD = np.array([byte not in _MAY_END_WHITE_SPACE for byte in range(256)])
+_WORD_ENDS = bytes(byte not in _MAY_END_WHITE_SPACE for byte in range(256))
 
 
 def _splits_at_words(config: dict) -> bool:
-    """Whether no token can reach across the point where a space follows a word, or depend on what lies beyond it.
+    """Whether no token can reach across the end of a word, or depend on what lies beyond it.
 
     That holds for byte-level BPE with the standard split pattern and nothing else in the way.
     """
@@ -43,68 +48,73 @@ def _splits_at_words(config: dict) -> bool:
 class Encoder:
     """Gives exactly the ids that the library gives for whole texts, without truncation, padding or special tokens.
 
-    Where the tokenizer allows it, texts are cut before the spaces that follow words, and the ids of these pieces
-    are remembered. Any other tokenizer gets the whole texts.
+    Where the tokenizer allows it, texts are cut after every word, and the ids of these pieces are remembered.
+    Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
-        self._definition, self._tokenizer = definition, None
-        self._by_words = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-    def _load(self) -> Tokenizer:
-        if self._tokenizer is None:
-            self._tokenizer = tokenizer = Tokenizer.from_str(self._definition)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
-            spellings = {number: token for token, number in tokenizer.get_vocab().items()} | added
-            # In a byte-level vocabulary one character stands for one byte.
-            self._token_bytes = np.zeros(max(spellings) + 1, np.int64)
-            self._token_bytes[list(spellings)] = list(map(len, spellings.values()))
-        return self._tokenizer
-
-    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._load().encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4") for encoding in encodings]
-
-    def _encode_joined(self, pieces: list[bytes]) -> list[bytes]:
-        """Pieces that start with a space and end a word are encoded as long texts, and told apart by their lengths."""
-        starts = range(0, len(pieces), _PIECES_PER_TEXT)
-        texts = [b"".join(pieces[start : start + _PIECES_PER_TEXT]) for start in starts]
-        ids = np.concatenate([np.empty(0, "<u4"), *self._encode(texts)])
-        by_token, by_piece = offsets_of(self._token_bytes[ids]), offsets_of(np.fromiter(map(len, pieces), np.int64))
-        if by_token[-1] != by_piece[-1]:
-            return [ids.tobytes() for ids in self._encode(pieces)]
-        return list(Texts(ids.tobytes(), 4 * np.searchsorted(by_token, by_piece)).to_arrow().to_numpy(False))
-
-    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct pieces, as little-endian bytes."""
-        texts, flat = pieces.to_numpy(zero_copy_only=False), Texts.of(pieces)
-        found = np.array(list(map(self._known.get, texts)), object)
-        data, lengths = np.frombuffer(flat.data, np.uint8), np.diff(flat.offsets)
-        new = np.equal(found, None)
-        joinable = (data[flat.offsets[:-1]] == _SPACE) & _ENDS_WORD[data[flat.offsets[1:] - 1]]
-        found[new & joinable] = self._encode_joined(texts[new & joinable].tolist())
-        found[new & ~joinable] = [ids.tobytes() for ids in self._encode(texts[new & ~joinable].tolist())]
-        if len(self._known) > _CACHED_PIECES:
-            self._known.clear()
-        short = new & (lengths <= _CACHED_PIECE_BYTES)
-        self._known.update(zip(texts[short], found[short]))
-        return pa.array(found, pa.large_binary())
+        config = json.loads(definition)
+        self._definition, self._by_words = definition, _splits_at_words(config)
+        in_added_tokens = re.escape("".join(token["content"] for token in config["added_tokens"]))
+        self._symbols = byte_table(rf"(?![ {in_added_tokens}])[!-/:-@\[-`{{-~]")
+        self._pieces = self._piece_ids = pa.array([], pa.large_binary())
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """In a byte-level vocabulary one character stands for one byte."""
+        added = {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        spellings = {number: token for token, number in self._tokenizer.get_vocab().items()} | added
+        return np.bincount(list(spellings), list(map(len, spellings.values()))).astype(np.int64)
+
+    def _encode_each(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, "<u4")], []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = [texts[text].decode(errors="replace") for text in range(len(texts))[first : first + _TEXTS_PER_CALL]]
+            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
+            lengths += map(len, found)
+        return np.concatenate(ids), offsets_of(np.array(lengths, np.int64))
+
+    def _encode_pieces(self, pieces: Texts) -> pa.Array:
+        """The ids of each piece, as bytes. Pieces that would be cut apart again are encoded as one text."""
+        if not len(pieces):
+            return pieces.to_arrow()
+        starts, ends = pieces.offsets[1:-1], pieces.offsets[1:-1] - 1
+        apart = ~(pieces.marked(_SPACES)[starts] & pieces.marked(_WORD_ENDS)[ends])
+        apart[::_PIECES_PER_TEXT] = True
+        ids, _ = self._encode_each(Texts(pieces.data, np.concatenate([[0], starts[apart], pieces.offsets[-1:]])))
+        by_token = offsets_of(self._token_bytes[ids])
+        # Only bytes that are not UTF-8 make the tokens longer than the text.
+        exact = by_token[-1] == pieces.offsets[-1]
+        ids, offsets = (ids, np.searchsorted(by_token, pieces.offsets)) if exact else self._encode_each(pieces)
+        return Texts(ids.tobytes(), offsets * ids.itemsize).to_arrow()
+
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """Where white space follows a word, or a symbol follows a letter or digit; and where each text starts."""
+        is_cut = np.zeros(len(texts.data) + 1, bool)
+        is_cut[1:-1] = texts.marked(_WORD_ENDS)[:-1] & texts.marked(_SPACES)[1:]
+        is_cut[1:-1] |= texts.marked(_LETTERS)[:-1] & texts.marked(self._symbols)[1:]
+        is_cut[texts.offsets] = True
+        return np.flatnonzero(is_cut)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the offsets of each text's. Null is the empty text."""
         flat = Texts.of(texts)
-        if not self._by_words or not flat.data:
-            encoded = self._encode([flat[number] for number in range(len(flat))])
-            return np.concatenate(encoded), offsets_of(np.fromiter(map(len, encoded), np.int64))
-        data = np.frombuffer(flat.data, np.uint8)
-        is_cut = np.append(data == _SPACE, True)
-        is_cut[1:-1] &= flat.marked(_ENDS_WORD.tobytes())[:-1]
-        is_cut[flat.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = pc.dictionary_encode(Texts(flat.data, cuts).to_arrow())
-        ids = Texts.of(self._piece_ids(pieces.dictionary).take(pieces.indices))
+        if not self._by_words:
+            return self._encode_each(flat)
+        cuts, known = self._cuts(flat), len(self._pieces)
+        numbered = pa.concat_arrays([self._pieces, Texts(flat.data, cuts).to_arrow()]).dictionary_encode()
+        pieces = numbered.dictionary
+        piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(Texts.of(pieces[known:]))])
+        # The pieces that came first stay. The frequent ones are among them.
+        kept = min(np.searchsorted(Texts.of(pieces).offsets, _REMEMBERED_BYTES), _REMEMBERED_PIECES)
+        self._pieces, self._piece_ids = pieces[:kept], piece_ids[:kept]
+        ids = Texts.of(piece_ids.take(numbered.indices[known:]))
         return np.frombuffer(ids.data, "<u4"), ids.offsets[np.searchsorted(cuts, flat.offsets)] // 4

@@ -35,10 +35,10 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def stretches(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive rows of about two megabytes together, which bounds the working memory. No text is cut."""
+def stretches(texts: pa.Array, stretch_bytes: int = _STRETCH_BYTES) -> Iterator[slice]:
+    """Consecutive rows of about so many bytes together, which bounds the working memory. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
-    _, firsts = np.unique(offsets_of(sizes)[:-1] // _STRETCH_BYTES, return_index=True)
+    _, firsts = np.unique(offsets_of(sizes)[:-1] // stretch_bytes, return_index=True)
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
 
 
