@@ -69,6 +69,13 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
     return point
 
 
+def _with_ends(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Two more features mark the first and last place of a chain, which lack a transition."""
+    ends = np.zeros((len(features), 2))
+    ends[offsets[:-1], 0] = ends[offsets[1:] - 1, 1] = 1
+    return np.hstack([features, ends])
+
+
 @dataclass(frozen=True)
 class LinearChain:
     """``weights`` turn a place's features into the log weight of its good state. ``transitions`` is from by to."""
@@ -81,7 +88,7 @@ class LinearChain:
         cls, features: np.ndarray, states: np.ndarray, offsets: np.ndarray, penalty: float = 1e-4, iterations: int = 60
     ) -> LinearChain:
         """Maximise the likelihood per place of the given states, less ``penalty`` times half the squared weights."""
-        inner = np.delete(np.arange(len(states)), offsets[1:] - 1)
+        features, inner = _with_ends(features, offsets), np.delete(np.arange(len(states)), offsets[1:] - 1)
         seen = np.concatenate([states @ features, np.bincount(2 * states[inner] + states[inner + 1], minlength=4)])
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -97,4 +104,4 @@ class LinearChain:
 
     def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each place's probability of being good."""
-        return forward_backward(features @ self.weights, self.transitions, offsets)[0]
+        return forward_backward(_with_ends(features, offsets) @ self.weights, self.transitions, offsets)[0]

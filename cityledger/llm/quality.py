@@ -3,8 +3,8 @@
 The field labels every line good or bad from its own features, those of its neighbours and their labels. A document's
 score is the share of its length that is expected to be good. Scoring shuffles nothing.
 
-Labels are given for whole documents, so a training line inherits its document's. Training documents are strung
-together into chains, where the field sees quality change from one line to the next.
+Labels are given for whole documents, so a training line inherits its document's. Some training documents are
+strung together into one chain, where the field sees quality change from one line to the next.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from cityledger.storage import OwnedTable
 TRAINING_DOCUMENTS = 8_000
 TRAINING_LINES = 100_000
 
-_CHAIN_LINES = 64
+_JOINED_ONE_IN = 3
+_CHAIN_LINES = 128
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,11 +86,16 @@ class QualityModel:
         sample = _training_sample(texts, labels, max_documents, max_lines)
 
         features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
-        states = np.repeat(sample["label"].to_numpy().astype(np.int64), sample["lines"].to_numpy())
+        return cls.from_lines(features, sample["label"].to_numpy(), sample["lines"].to_numpy())
+
+    @classmethod
+    def from_lines(cls, features: np.ndarray, labels: np.ndarray, lines: np.ndarray) -> QualityModel:
+        """Fit the measured lines of documents that have these ``labels`` and numbers of ``lines``."""
+        states, offsets = np.repeat(labels.astype(np.int64), lines), offsets_of(lines)
         mean, deviation = (features.mean(axis=0), features.std(axis=0) + 0.01) if len(states) else (0.0, 1.0)
-        scaled = in_context((features - mean) / deviation, offsets_of(sample["lines"].to_numpy()))
-        chains = np.append(np.arange(0, len(states), _CHAIN_LINES), len(states))
-        return cls(LinearChain.fit(scaled, states, chains), mean, deviation)
+        starts = np.delete(offsets, np.s_[1::_JOINED_ONE_IN])
+        chains = np.unique(np.concatenate([starts, np.arange(0, len(states), _CHAIN_LINES), offsets[-1:]]))
+        return cls(LinearChain.fit(in_context((features - mean) / deviation, offsets), states, chains), mean, deviation)
 
     def line_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the lines of some texts: the probabilities of being good, the lengths, and the offsets of each text."""
