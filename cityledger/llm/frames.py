@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cityledger.functions.sql import quote
 from cityledger.operators.lookup import Lookup
 
+_COPIES_AT_ONCE = 65_536
+
 
 def column(name: str) -> Column:
     """A column by its exact name, dots and all."""
@@ -37,10 +39,17 @@ def one_row_per_key(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
 
     Only the keys are shuffled, and the rows of those that repeat.
     """
-    repeated = Lookup(rows.select(*keys).dropna().groupBy(*keys).count().where("count > 1"), keys="count(*)")
-    if not repeated.figures["keys"]:
-        repeated.discard()
+    several = Lookup(rows.select(*keys).dropna().groupBy(*keys).count().where("count > 1"), keys="count(*)")
+    if not several.figures["keys"]:
+        several.discard()
         return rows
-    single, several = (repeated.join(rows, keys, how, columns=keys) for how in ("anti", "semi"))
-    least = several.groupBy(*keys).agg(F.min_by(F.struct("*"), F.struct(F.expr(order))).alias("least"))
+    single, sharing = (several.join(rows, keys, how, columns=keys) for how in ("anti", "semi"))
+    least = sharing.groupBy(*keys).agg(F.min_by(F.struct("*"), F.struct(F.expr(order))).alias("least"))
     return single.unionByName(least.select("least.*"))
+
+
+def repeated(rows: DataFrame, times: str, number: str) -> DataFrame:
+    """Each row as often as the column ``times`` says, with a ``number`` from 0. No huge array is built for that."""
+    starts = f"explode(sequence(0L, {times} - 1, {_COPIES_AT_ONCE})) AS first_copy"
+    numbers = f"explode(sequence(first_copy, least(first_copy + {_COPIES_AT_ONCE}, {times}) - 1)) AS {number}"
+    return rows.where(f"{times} > 0").selectExpr("*", starts).selectExpr(f"* EXCEPT (first_copy, {times})", numbers)

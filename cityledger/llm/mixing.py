@@ -5,6 +5,9 @@ the fraction is drawn by the cube method, so that the words and the documents ta
 
 The flight runs in blocks of bounded size. The few units that each block leaves open are pooled into fewer blocks
 and flown again, until a source is one block and lands. Only ids and sizes are shuffled.
+
+A source usually ends within a few words of its target. If it has a document too large for the rest of a block to make
+up for, it may miss by up to half of that document.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cityledger.functions.sql import aggregate, literal, literals
 from cityledger.llm import cube
-from cityledger.llm.frames import column, one_row_per_key, packed, text_bytes, unpacked
+from cityledger.llm.frames import column, one_row_per_key, packed, repeated, text_bytes, unpacked
 from cityledger.llm.texts import NON_SPACE, Texts, byte_table, count_words, stretches
 from cityledger.llm.tiles import map_tiles
 from cityledger.operators.lookup import Lookup
@@ -122,8 +125,7 @@ def _documents(docs: DataFrame, id_column: str, text_column: str, source_column:
 def _units(documents: DataFrame) -> OwnedTable:
     """Rows that are equal in all that matters are told apart by ``twin``, so that they too spread over the blocks."""
     sized = documents.select("id", "digest", "source", _word_count(F.col("text")).alias("size"))
-    counted = sized.groupBy(*sized.columns).count()
-    return OwnedTable(counted.selectExpr(*sized.columns, "explode(sequence(1L, count)) AS twin"))
+    return OwnedTable(repeated(sized.groupBy(*sized.columns).count(), "count", "twin"))
 
 
 def _plan(documents: DataFrame, mix: Mix) -> DataFrame:
@@ -166,4 +168,4 @@ def mix_sources(
     keys = ["id", "digest"]
     drawn = Lookup(aggregate(plan.withColumn("id", F.expr("coalesce(id, digest)")), keys, copies="sum(copies)"))
     once = one_row_per_key(documents.selectExpr("row", "coalesce(id, digest) AS id", "digest"), keys, "string(row)")
-    return unpacked(drawn.join(once, keys).selectExpr("row", "explode(sequence(1L, copies))"))
+    return unpacked(repeated(drawn.join(once, keys), "copies", "copy"))

@@ -42,20 +42,22 @@ def test_the_job_meets_its_targets_on_the_sample(spark):
     assert taken == pytest.approx(wanted, rel=0.01)
 
 
-def test_a_hot_source_is_balanced_over_many_blocks_and_reruns_agree(any_spark):
+# A block of 40 cannot make up for the largest document, of about 900 words. It may then be rounded by itself.
+@pytest.mark.parametrize(("block_rows", "words_off"), [(128, 25), (40, 450)])
+def test_a_hot_source_is_balanced_over_many_blocks_and_reruns_agree(large_spark, block_rows, words_off):
     rng = random.Random(1)
     sources = ["hot"] * 6 + ["a", "B", "é", None, ""]
     rows = [(key, "w " * int(rng.lognormvariate(3, 1)), rng.choice(sources)) for key in range(4000)]
-    mix = Mix((3, 1, 2), total=0.9, block_rows=40)
-    plan = rows_of(plan_mix(frame_of(any_spark, rows, SOURCED), mix))
-    assert_same_rows(plan_mix(frame_of(any_spark, rows[::-1], SOURCED, partitions=5), mix), plan)
+    mix = Mix((3, 1, 2), total=0.9, block_rows=block_rows)
+    plan = rows_of(plan_mix(frame_of(large_spark, rows, SOURCED), mix))
+    assert_same_rows(plan_mix(frame_of(large_spark, rows[::-1], SOURCED, partitions=5), mix), plan)
     by_source = defaultdict(list)
     for _, source, *figures in plan:
         by_source[source].append(figures)
     wanted = targets({source: figures[0][1] for source, figures in by_source.items()}, 0.9)
     for source, figures in by_source.items():
         sizes, (source_size, *_), (target, *_), copies = map(np.array, zip(*figures))
-        assert target == pytest.approx(wanted[source]) and sizes @ copies == pytest.approx(target, abs=25)
+        assert target == pytest.approx(wanted[source]) and sizes @ copies == pytest.approx(target, abs=words_off)
         assert copies.sum() == pytest.approx(len(copies) * target / source_size, abs=4)
 
 
