@@ -76,10 +76,13 @@ def _file_tree(file_spans: Iterable[Span], name: str, range_bytes: int) -> Itera
 
 
 def _archive_files(spark: SparkSession, replica: str, folder: str) -> DataFrame:
-    """The WARC files under a folder, by their names within it. Nothing is read yet; empty files are left out."""
+    """The WARC files under a folder, by their names within it. Nothing is read yet."""
     folder = storage.qualified_path(spark, folder)
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return found.select(F.lit(replica).alias("replica"), "path", F.substr("path", F.lit(len(folder) + 2)).alias("file"))
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    paths = reader.load(storage.literal_pattern(folder), "binaryFile").select("path")
+    if hidden := [path for path in storage.hidden_files(spark, folder) if path.endswith((".warc", ".warc.gz"))]:
+        paths = paths.union(spark.createDataFrame(pa.table({"path": hidden})))
+    return paths.select(F.lit(replica).alias("replica"), "path", F.substr("path", F.lit(len(folder) + 2)).alias("file"))
 
 
 def _parents(nodes: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def test_only_the_differing_range_is_opened(spark, tmp_path):
 def test_shared_damage_a_lost_file_and_an_empty_replica(spark, tmp_path):
     rotten = [record.replace(b"200 OK", b"200 Ok") for record in records(1)]
     folders = write_replicas(tmp_path, "x.warc", one=rotten, two=rotten)
-    write_replicas(tmp_path, "y.warc", one=records(2))
+    write_replicas(tmp_path, "_y.warc", one=records(2))
     wanted = [("one", "digest mismatch"), ("two", "digest mismatch"), ("two", "missing"), ("two", "missing")]
     assert_same_rows(audit_replicas(spark, folders).select("replica", "problem"), wanted)
     assert rows_of(warc.write_warc(frame_of(spark, [], PAGES), f"{tmp_path}/none", DATE)) == []
