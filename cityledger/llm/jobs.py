@@ -7,6 +7,7 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, source), ``page
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from cityledger import storage
 from cityledger.llm.decontamination import find_contamination
 from cityledger.llm.embedding_dedup import embedding_classes
 from cityledger.llm.extraction import extract_main_text
+from cityledger.llm.fixity import audit_replicas
 from cityledger.llm.line_dedup import remove_repeated_lines
 from cityledger.llm.mixing import Mix, plan_mix
 from cityledger.llm.near_duplicates import Similarity, near_duplicate_classes
 from cityledger.llm.quality import QualityModel
 from cityledger.llm.sharding import assign_shards
 from cityledger.llm.token_output import read_token_store, write_token_store
+from cityledger.sources.datasets import DataDir, locate
 
 QUALITY_THRESHOLD = 0.3
 SOURCE_MIX = Mix(weights=(3, 1, 2), total=1.5, max_repeats=2)
@@ -29,8 +32,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{os.fspath(data_dir).rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    return spark.read.parquet(locate(spark, data_dir, name, [".parquet"]))
 
 
 def is_held_out() -> Column:
@@ -38,7 +41,7 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: DataDir) -> QualityModel:
     return QualityModel.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
@@ -53,12 +56,12 @@ def token_digests(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: st
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Classes of documents that share 85 % of their three-word shingles, with the one of each that is kept."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.85))
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many words of each document lie in ten-word passages of test items, and a digest of those items' ids."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.selectExpr(
@@ -71,30 +74,35 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_main_text(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The article of every page, without the site's furniture."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_lines")
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_audit(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """What is damaged, missing or different in the replicas of a WARC archive. Each data folder is one replica."""
+    return audit_replicas(spark, {folder: folder for folder in folders})
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every document without the runs of three lines or fifty words that the corpus had before."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.selectExpr("*", "bigint(size(removed_lines)) AS n_removed_lines")
 
 
-def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_embeddings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Classes of vectors linked by a cosine of at least 0.95, with the one of each that is kept."""
     return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes of each document."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_MIX)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The quality score of every document, from a model that has not seen the labels of those held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = fit_quality_model(spark, docs, data_dir).score(docs)
@@ -102,7 +110,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_shards(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The shard and slot of every document in a reproducible shuffle. Shards are equal in rows, hence the ``law``."""
     described = read_table(spark, data_dir, "documents").selectExpr(
         "doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "crc32(binary(coalesce(text, ''))) AS text_crc32"
@@ -112,6 +120,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def token_files(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Write all documents as token ids, and return the place, length and checksum of each in the files."""
     return token_digests(read_table(spark, data_dir, "documents"), out_dir)
+
+
+JOBS = (
+    near_duplicate_documents,
+    benchmark_contamination,
+    page_main_text,
+    replica_audit,
+    deduplicated_lines,
+    near_duplicate_embeddings,
+    source_mix,
+    quality_scores,
+    document_shards,
+    token_files,
+)
