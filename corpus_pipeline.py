@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cityledger import cli
 from cityledger.llm import jobs
 from cityledger.llm.decontamination import decontaminate
 from cityledger.llm.mixing import mix_sources
@@ -65,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             previous.discard()
         docs, previous = stored.frame, stored
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
