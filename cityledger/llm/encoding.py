@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from functools import cached_property
 from itertools import chain
@@ -13,8 +14,8 @@ from tokenizers import Tokenizer
 
 from cityledger.llm.texts import Texts, byte_table, offsets_of
 
-_REMEMBERED_PIECES = 1_000_000
-_REMEMBERED_BYTES = 1 << 24
+_REMEMBERED_PIECES = 400_000
+_REMEMBERED_BYTES = 1 << 23
 _PIECES_PER_TEXT = 200
 _TEXTS_PER_CALL = 100
 
@@ -61,6 +62,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core. The library's threads would only take others' time, and hold memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

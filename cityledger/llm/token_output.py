@@ -28,7 +28,7 @@ from cityledger.sources.binary_files import created, open_for_reading
 FILE_TOKENS = 1 << 27
 
 _FILE_DOCUMENTS = 1 << 20
-_ENCODED_AT_ONCE_BYTES = 1 << 23
+_ENCODED_AT_ONCE_BYTES = 1 << 22
 _MANIFEST = "file string, start long, n_tokens long, n_documents long"
 
 
@@ -63,6 +63,7 @@ def write_token_store(
         for batch in batches:
             for rows in stretches(batch["text"], _ENCODED_AT_ONCE_BYTES):
                 ids, offsets = encoder.value.encode(batch["text"][rows])
+                pa.default_memory_pool().release_unused()
                 yield batch["id"][rows].to_pylist(), np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
