@@ -16,6 +16,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 KEY_SAMPLE_SETTING = "spark.cityledger.keySampleFraction"
 DEFAULT_KEY_SAMPLE = 0.01
 
+_STREAM_SALTS = 16
 _SLOT_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 
@@ -82,15 +83,16 @@ def salted_join(
     """A shuffle join that spreads the rows of hot keys and copies their partners to every share.
 
     The salt is the number of the partition a row comes from. Unlike a random salt it is the same when a lost
-    task is run again, and unlike a hash of the row it also separates identical copies.
+    task is run again, and unlike a hash of the row it also separates identical copies. A stream cannot be sampled,
+    so all its keys are spread over a fixed number of shares.
     """
-    hot = F.broadcast(hot_keys(facts, keys))
-    spread = _join_on(facts, hot, keys, "left", null_safe=True).withColumn(
-        "_salt", F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
-    )
-    copied = _join_on(table, hot, keys, "left", null_safe=True).withColumn(
-        "_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    )
+    if facts.isStreaming:
+        facts, table = (side.withColumn("_salts", F.lit(_STREAM_SALTS).cast("long")) for side in (facts, table))
+    else:
+        hot = F.broadcast(hot_keys(facts, keys))
+        facts, table = (_join_on(side, hot, keys, "left", null_safe=True) for side in (facts, table))
+    spread = facts.withColumn("_salt", F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))"))
+    copied = table.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
     joined = _join_on(spread.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, null_safe, where)
     return joined.drop("_salt")
 
@@ -98,8 +100,7 @@ def salted_join(
 class Lookup(OwnedTable):
     """A derived table, computed once and measured, that large tables are joined to.
 
-    If it is small it is broadcast and the large side is never shuffled. Otherwise the join is a salted shuffle
-    (a plain one for a stream, which cannot be sampled).
+    If it is small it is broadcast and the large side is never shuffled. Otherwise the join is a salted shuffle.
     Keyword arguments are further SQL aggregates to measure, found afterwards in ``figures``.
     """
 
@@ -129,8 +130,6 @@ class Lookup(OwnedTable):
         table = self.frame.selectExpr(*columns) if columns else self.frame
         if self.is_small:
             return _join_on(facts, F.broadcast(table), keys, how, null_safe, where)
-        if facts.isStreaming:
-            return _join_on(facts, table, keys, how, null_safe, where)
         return salted_join(facts, table, keys, how, null_safe, where)
 
 
