@@ -23,6 +23,9 @@ Test = Callable[[int, np.ndarray], np.ndarray]
 # Given a batch of members and the slices of its tiles: the test of each tile.
 Tests = Callable[[pa.RecordBatch, list[slice]], Iterator[Test]]
 
+# Small blocks connect the bulk of a group with the least work. Large ones make the fewest tiles of what is left.
+_FIRST_BLOCKS_PER_BLOCK = 8
+
 
 def spanning_links(labels: np.ndarray, test: Test) -> Iterator[tuple[int, int]]:
     """Links between labels that connect all that any linked pair would. Pairs already connected are not tested."""
@@ -59,12 +62,14 @@ def _first_seats(members: DataFrame, large: Lookup) -> DataFrame:
 def _remaining_seats(labelled: DataFrame, block_weight: int) -> DataFrame:
     """Every two blocks of a group are a tile, unless both hold only members of its heaviest component."""
     components = aggregate(labelled, ["group", "label"], weight="sum(weight)")
+    rest, small = "(sum(weight) - max(weight))", block_weight / _FIRST_BLOCKS_PER_BLOCK
     shapes = aggregate(
         components,
         ["group"],
         main="max_by(label, struct(weight, label))",
-        main_blocks=f"ceil(max(weight) / {block_weight})",
-        rest_blocks=f"ceil((sum(weight) - max(weight)) / {block_weight})",
+        # A small rest is cheap to copy, and so meets the bulk in many small tiles.
+        main_blocks=f"ceil(max(weight) / least(greatest({rest}, {small}D), {block_weight}))",
+        rest_blocks=f"ceil({rest} / {block_weight})",
     )
     block = "if(label = main, rest_blocks + pmod(xxhash64(id), main_blocks), pmod(xxhash64(id), rest_blocks))"
     blocked = Lookup(shapes.where("rest_blocks > 0")).join(labelled, ["group"]).selectExpr("*", f"{block} AS block")
@@ -82,7 +87,7 @@ def linked_components(members: DataFrame, contents: DataFrame, tests: Tests, blo
     No link that would connect two components is missed. A huge group costs linear work where its members are linked
     with many others, as copies are; each member that stays apart from the bulk is tested against the whole group.
     """
-    sizes = aggregate(members, ["group"], blocks=f"ceil(sum(weight) / {block_weight})")
+    sizes = aggregate(members, ["group"], blocks=f"ceil(sum(weight) * {_FIRST_BLOCKS_PER_BLOCK} / {block_weight})")
     large = Lookup(sizes.where("blocks > 1"), groups="count(*)")
     seats = Lookup(_first_seats(members, large))
     components = connected_components(_links(seats, contents, tests)).selectExpr("node AS id", "component")
