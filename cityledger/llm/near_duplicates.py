@@ -5,7 +5,7 @@
 3. Within a bucket, the joint likelihood estimate tells which documents may be similar enough.
 4. Those are compared on their full sets, and the links that hold are closed into classes.
 
-Steps 3 and 4 never list the pairs of a group; see ``linking``. Only the texts of step 4 are ever shuffled.
+Steps 3 and 4 never list the pairs of a group; see ``linking``. The texts of step 4 are picked out of the corpus once.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from cityledger.operators.lookup import Lookup
 from cityledger.storage import OwnedTable
 
 _WORD_BYTES = byte_table(NON_SPACE)
-# What a document weighs in a tile beside its shingles, so that a tile of tiny documents is bounded too.
-_DOCUMENT_WEIGHT = 200
+# What a document weighs in a tile beside its bytes, so that a tile of tiny documents is bounded too.
+_DOCUMENT_WEIGHT = 1000
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Similarity:
     band_width: int = 6
     miss: float = 1e-6
     sketches_per_block: int = 2048
-    shingles_per_block: int = 500_000
+    text_bytes_per_block: int = 3_000_000
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
@@ -146,11 +146,11 @@ def _components(documents: DataFrame, sketches: DataFrame, similarity: Similarit
     buckets = _bucket_members(sketches, similarity)
     tests = partial(_sketch_tests, similarity=similarity)
     likely = Lookup(linked_components(buckets.frame, sketches, tests, similarity.sketches_per_block))
-    suspects = OwnedTable(
-        likely.join(sketches, ["id"]).selectExpr("component AS group", "id", f"size + {_DOCUMENT_WEIGHT} AS weight")
-    )
+    weight = f"octet_length(text) + {_DOCUMENT_WEIGHT}L AS weight"
+    suspects = OwnedTable(likely.join(documents, ["id"]).selectExpr("component AS group", "id", weight, "text"))
+    members, texts = suspects.frame.drop("text"), suspects.frame.select("id", "text")
     tests = partial(_set_tests, similarity=similarity)
-    components = linked_components(suspects.frame, documents, tests, similarity.shingles_per_block)
+    components = linked_components(members, texts, tests, similarity.text_bytes_per_block)
     for table in (buckets, likely, suspects):
         table.discard()
     return components

@@ -14,7 +14,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, assert_same_table, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame_of, sample_folder, stated, with_clashing_columns, words
 
-TINY_BLOCKS = Similarity(shingle_words=3, threshold=0.85, sketches_per_block=8, shingles_per_block=2000)
+TINY_BLOCKS = Similarity(shingle_words=3, threshold=0.85, sketches_per_block=8, text_bytes_per_block=12_000)
 
 
 def shingles(text: str | None, width: int) -> set:
