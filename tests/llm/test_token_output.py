@@ -60,8 +60,8 @@ def test_an_empty_table_makes_an_empty_store(spark):
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_remembering_words_changes_no_id(name):
     rng, encoder = random.Random(2), Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    parts = [" ", " ", " ", "\n", "\t", " ", " ", "\u0085", "\x1f", "a", "The", "é", "à", "'s", "'", "1", "."]
-    parts += ["中", "😀", "<|endoftext|>", "\x00", ",", "|", "!", "…"]
+    parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\u0085", "\x1f", "\x00", "a", "The", "é", "à"]
+    parts += ["1", "中", "😀", "'s", "'", ".", ",", "|", "!", "…", "<|endoftext|>"]
     batches = (["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(800)] for _ in range(3))
     for texts in [[None, ""], *batches]:
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
