@@ -42,9 +42,10 @@ def test_the_job_meets_its_targets_on_the_sample(spark):
     assert taken == pytest.approx(wanted, rel=0.01)
 
 
-# A block of 40 cannot make up for the largest document, of about 900 words. It may then be rounded by itself.
-@pytest.mark.parametrize(("block_rows", "words_off"), [(128, 25), (40, 450)])
-def test_a_hot_source_is_balanced_over_many_blocks_and_reruns_agree(large_spark, block_rows, words_off):
+# A block of 40 cannot make up for the largest document, of about 900 words. That one is then left to the landing,
+# which bounds the errors by half its size and by the number of units that land.
+@pytest.mark.parametrize(("block_rows", "words_off", "rows_off"), [(128, 25, 4), (40, 450, cube.LANDING_UNITS)])
+def test_a_hot_source_is_balanced_over_many_blocks_and_reruns_agree(large_spark, block_rows, words_off, rows_off):
     rng = random.Random(1)
     sources = ["hot"] * 6 + ["a", "B", "é", None, ""]
     rows = [(key, "w " * int(rng.lognormvariate(3, 1)), rng.choice(sources)) for key in range(4000)]
@@ -58,7 +59,7 @@ def test_a_hot_source_is_balanced_over_many_blocks_and_reruns_agree(large_spark,
     for source, figures in by_source.items():
         sizes, (source_size, *_), (target, *_), copies = map(np.array, zip(*figures))
         assert target == pytest.approx(wanted[source]) and sizes @ copies == pytest.approx(target, abs=words_off)
-        assert copies.sum() == pytest.approx(len(copies) * target / source_size, abs=4)
+        assert copies.sum() == pytest.approx(len(copies) * target / source_size, abs=rows_off)
 
 
 def test_odd_rows_and_named_weights(spark):
