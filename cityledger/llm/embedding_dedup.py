@@ -31,7 +31,6 @@ from cityledger.operators.graph import connected_components
 from cityledger.operators.lookup import Lookup
 from cityledger.storage import OwnedTable
 
-_MEMBER = ["id", "copies", "vector"]
 _ASSIGNED_BLOCKS = 8
 
 
@@ -67,11 +66,11 @@ def _fit_cells(batch: pa.RecordBatch, tiles: list[slice], threshold: float) -> I
 def _assign(batch: pa.RecordBatch, tiles: list[slice], threshold: float, probes: int) -> Iterator[pa.RecordBatch]:
     """A tile is the centres of a cell, and then some of its members."""
     for tile in (tile for tile in tiles if tile.stop - tile.start > 1):
-        members = batch[tile.start + 1 : tile.stop].drop_columns(["centres", "tile"])
+        members = batch[tile.start + 1 : tile.stop]
         vectors = _matrix(members["vector"])
         centres = np.frombuffer(batch["centres"][tile.start].as_py(), np.float32).reshape(-1, vectors.shape[1])
         rows, parts = cells_to_join(vectors, centres, probes, reach=math.sqrt(2 - 2 * threshold))
-        yield members.take(rows).append_column("part", pa.array(parts))
+        yield members.select(["id", "cell", "size"]).take(rows).append_column("part", pa.array(parts))
 
 
 def _cut(members: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
@@ -84,18 +83,19 @@ def _cut(members: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
     centres = map_tiles(sample, fit, "cell long, size long, centres binary", "rank", "id")
 
     blocks = f"ceil(size / {_ASSIGNED_BLOCKS * index.block_rows})"
-    dealt = members.selectExpr(*_MEMBER, "cell", "size", f"pmod(xxhash64(id), {blocks}) AS block")
+    dealt = members.selectExpr("id", "vector", "cell", "size", f"pmod(xxhash64(id), {blocks}) AS block")
     copied = centres.selectExpr("*", f"explode(sequence(0L, {blocks} - 1)) AS block")
     seats = dealt.unionByName(copied, allowMissingColumns=True)
     seats = seats.selectExpr("* EXCEPT (block)", "xxhash64(cell, block) AS tile")
-    schema = f"id long, copies long, vector {dict(members.dtypes)['vector']}, cell long, size long, part long"
-    assigned = map_tiles(seats, partial(_assign, threshold=threshold, probes=index.probes), schema, "id")
-    return assigned.selectExpr(*_MEMBER, "xxhash64(cell, part) AS cell", "size AS parent_size")
+    assign = partial(_assign, threshold=threshold, probes=index.probes)
+    assigned = map_tiles(seats, assign, "id long, cell long, size long, part long", "id")
+    return assigned.selectExpr("id", "xxhash64(cell, part) AS cell", "size AS parent_size")
 
 
 def _cell_members(vectors: DataFrame, threshold: float, index: CellIndex) -> tuple[OwnedTable, Lookup]:
-    """One row per vector and cell that it joins, and the sizes of the cells. At first each length is one cell."""
-    members, stored = vectors.selectExpr(*_MEMBER, "bigint(size(vector)) AS cell", "bigint(NULL) AS parent_size"), None
+    """One row per ``id`` and ``cell`` that it joins, and the sizes of the cells. At first each length is one cell."""
+    members = vectors.selectExpr("id", "vector", "bigint(size(vector)) AS cell", "bigint(NULL) AS parent_size")
+    stored = None
     for level in count():
         # A cell that kept over half of its parent is a dense crowd, which cannot be cut.
         is_large = f"count(*) > {index.split_rows} AND count(*) * 2 <= max(parent_size)" if level else "true"
@@ -104,8 +104,9 @@ def _cell_members(vectors: DataFrame, threshold: float, index: CellIndex) -> tup
         if not sizes.figures["large"]:
             return stored, sizes
         sized = sizes.join(members, ["cell"])
-        finished = sized.where("NOT is_large").select(members.columns)
-        spent, stored = [sizes, stored], OwnedTable(finished.union(_cut(sized.where("is_large"), threshold, index)))
+        finished, large = sized.where("NOT is_large").select("id", "cell", "parent_size"), sized.where("is_large")
+        parts = _cut(large.join(vectors.select("id", "vector"), "id") if level else large, threshold, index)
+        spent, stored = [sizes, stored], OwnedTable(finished.union(parts))
         members = stored.frame
         for table in filter(None, spent):
             table.discard()
@@ -152,10 +153,10 @@ def _compare_blocks(batch: pa.RecordBatch, tiles: list[slice], threshold: float)
 
 def _links(vectors: DataFrame, threshold: float, index: CellIndex) -> OwnedTable:
     members, sizes = _cell_members(vectors, threshold, index)
-    joined = aggregate(members.frame, ["id", "copies"], vector="first(vector)", cells="sort_array(collect_list(cell))")
+    joined = aggregate(members.frame, ["id"], cells="sort_array(collect_list(cell))").join(vectors, "id")
     seated = joined.selectExpr("*", "posexplode(cells) AS (place, cell)")
     blocked = sizes.join(seated, ["cell"], columns=["cell", f"ceil(size / {index.block_rows}) AS blocks"]).selectExpr(
-        *_MEMBER, "cell", "blocks", "slice(cells, 1, place) AS earlier", "pmod(xxhash64(id), blocks) AS block"
+        "* EXCEPT (digest, cells, place)", "slice(cells, 1, place) AS earlier", "pmod(xxhash64(id), blocks) AS block"
     )
     paired = blocked.selectExpr("*", f"inline({block_partners('block', 'blocks')})")
     seats = paired.selectExpr("* EXCEPT (cell, blocks)", "xxhash64(cell, low, high) AS tile")
