@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from cityledger.llm.texts import Texts, byte_table, offsets_of
 
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 300_000
 _REMEMBERED_BYTES = 1 << 23
 _PIECES_PER_TEXT = 200
 _TEXTS_PER_CALL = 100

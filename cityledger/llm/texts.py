@@ -35,11 +35,18 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would keep all it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def stretches(texts: pa.Array, stretch_bytes: int = _STRETCH_BYTES) -> Iterator[slice]:
     """Consecutive rows of about so many bytes together, which bounds the working memory. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
     _, firsts = np.unique(offsets_of(sizes)[:-1] // stretch_bytes, return_index=True)
-    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
+    yield from (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
+    release_memory()
 
 
 @dataclass(frozen=True)

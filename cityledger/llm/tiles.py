@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cityledger.llm.texts import release_memory
+
 Kernel = Callable[[pa.RecordBatch, list[slice]], Iterator[pa.RecordBatch]]
 
 
@@ -37,6 +39,7 @@ def map_tiles(rows: DataFrame, kernel: Kernel, schema: str, *order: str) -> Data
             tiles = batch["tile"].to_numpy()
             cuts = [0, *(np.flatnonzero(tiles[1:] != tiles[:-1]) + 1).tolist(), len(tiles)]
             yield from kernel(batch, [slice(*ends) for ends in pairwise(cuts)])
+            release_memory()
 
     return rows.repartition("tile").sortWithinPartitions("tile", *order).mapInArrow(run, schema)
 

@@ -21,7 +21,7 @@ from cityledger import storage
 from cityledger.llm.encoding import Encoder
 from cityledger.llm.frames import column, text_bytes
 from cityledger.llm.shared import Shared
-from cityledger.llm.texts import Texts, stretches
+from cityledger.llm.texts import Texts, release_memory, stretches
 from cityledger.llm.token_file import Layout, TokenFileReader, TokenFileWriter
 from cityledger.sources.binary_files import created, open_for_reading
 
@@ -63,7 +63,7 @@ def write_token_store(
         for batch in batches:
             for rows in stretches(batch["text"], _ENCODED_AT_ONCE_BYTES):
                 ids, offsets = encoder.value.encode(batch["text"][rows])
-                pa.default_memory_pool().release_unused()
+                release_memory()
                 yield batch["id"][rows].to_pylist(), np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
