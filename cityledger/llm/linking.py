@@ -7,7 +7,7 @@ the rows that leave it are fewer than those that came, however many of its pairs
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,28 @@ from cityledger.functions.sql import aggregate
 from cityledger.llm.tiles import block_partners, map_tiles
 from cityledger.operators.graph import connected_components
 from cityledger.operators.lookup import Lookup
+from cityledger.storage import OwnedTable
 
 # Given a member of a tile and some others, by their places in it: which of the others is it linked with?
 Test = Callable[[int, np.ndarray], np.ndarray]
 # Given a batch of members and the slices of its tiles: the test of each tile.
 Tests = Callable[[pa.RecordBatch, list[slice]], Iterator[Test]]
+# Given the ``id`` and ``weight`` of some members: the same with a new ``group``, which every linked pair of them shares.
+Regroup = Callable[[DataFrame], OwnedTable]
 
 # Small blocks connect the bulk of a group with the least work. Large ones make the fewest tiles of what is left.
 _FIRST_BLOCKS_PER_BLOCK = 8
+# A group is loose if more blocks than these stay apart from its bulk. Its tiles would grow with their square.
+_MOST_REST_BLOCKS = 8
+
+
+def distinct_groups(entries: DataFrame) -> OwnedTable:
+    """``group``, ``id`` and a ``weight`` of 1, for the groups of several. Of groups with the same ids, one is kept."""
+    groups = aggregate(entries, ["group"], least="min(id)", members="bit_xor(xxhash64(id))", size="count(*)")
+    shared = Lookup(aggregate(groups.where("size > 1"), ["least", "members"], group="min(group)").select("group"))
+    members = OwnedTable(shared.join(entries, ["group"], "semi").selectExpr("group", "id", "1 AS weight"))
+    shared.discard()
+    return members
 
 
 def spanning_links(labels: np.ndarray, test: Test) -> Iterator[tuple[int, int]]:
@@ -59,8 +73,8 @@ def _first_seats(members: DataFrame, large: Lookup) -> DataFrame:
     return dealt.selectExpr("xxhash64(group, deal, pmod(xxhash64(deal, id), blocks)) AS tile", "id", "id AS label")
 
 
-def _remaining_seats(labelled: DataFrame, block_weight: int) -> DataFrame:
-    """Every two blocks of a group are a tile, unless both hold only members of its heaviest component."""
+def _open_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
+    """The groups of several components: the label of the heaviest, and the blocks that it and the rest fill."""
     components = aggregate(labelled, ["group", "label"], weight="sum(weight)")
     rest, small = "(sum(weight) - max(weight))", block_weight / _FIRST_BLOCKS_PER_BLOCK
     shapes = aggregate(
@@ -71,21 +85,29 @@ def _remaining_seats(labelled: DataFrame, block_weight: int) -> DataFrame:
         main_blocks=f"ceil(max(weight) / least(greatest({rest}, {small}D), {block_weight}))",
         rest_blocks=f"ceil({rest} / {block_weight})",
     )
+    return shapes.where("rest_blocks > 0")
+
+
+def _remaining_seats(members: DataFrame) -> DataFrame:
+    """Every two blocks of an open group are a tile, unless both hold only members of its heaviest component."""
     block = "if(label = main, rest_blocks + pmod(xxhash64(id), main_blocks), pmod(xxhash64(id), rest_blocks))"
-    blocked = Lookup(shapes.where("rest_blocks > 0")).join(labelled, ["group"]).selectExpr("*", f"{block} AS block")
+    blocked = members.selectExpr("*", f"{block} AS block")
     partners = block_partners("block", "rest_blocks + if(label = main, 0, main_blocks)")
     paired = blocked.selectExpr("group", "id", "label", f"inline({partners})").where("low != high")
     return paired.selectExpr("xxhash64(group, low, high) AS tile", "id", "label")
 
 
-def linked_components(members: DataFrame, contents: DataFrame, tests: Tests, block_weight: int) -> DataFrame:
+def linked_components(
+    members: DataFrame, contents: DataFrame, tests: Tests, block_weight: int, regroup: Regroup | None = None
+) -> DataFrame:
     """``id`` and ``component`` (its smallest id) of every member that is linked with another of one of its groups.
 
     ``members`` is a stored table of ``group``, ``id`` and ``weight``. ``contents`` has one row per ``id``, with what
     the tests look at. A tile weighs about two ``block_weight`` at most.
 
     No link that would connect two components is missed. A huge group costs linear work where its members are linked
-    with many others, as copies are; each member that stays apart from the bulk is tested against the whole group.
+    with many others, as copies are. Each member that stays apart from the bulk is tested against the whole group;
+    where those are many, ``regroup`` parts the group first.
     """
     sizes = aggregate(members, ["group"], blocks=f"ceil(sum(weight) * {_FIRST_BLOCKS_PER_BLOCK} / {block_weight})")
     large = Lookup(sizes.where("blocks > 1"), groups="count(*)")
@@ -97,11 +119,21 @@ def linked_components(members: DataFrame, contents: DataFrame, tests: Tests, blo
         known = Lookup(components)
         labelled = known.join(large.join(members, ["group"], "semi"), ["id"], "left")
         labelled = labelled.selectExpr("group", "id", "weight", "coalesce(component, id) AS label")
-        seats = Lookup(_remaining_seats(labelled, block_weight), seats="count(*)")
-        if seats.figures["seats"]:
-            links = _links(seats, contents, tests).union(components)
-            components = connected_components(links).selectExpr("node AS id", "component")
-        spent += [known, seats]
+        is_loose = f"rest_blocks > {_MOST_REST_BLOCKS}" if regroup else "false"
+        groups = Lookup(
+            _open_groups(labelled, block_weight), loose=f"count_if({is_loose})", close=f"count_if(NOT ({is_loose}))"
+        )
+        unsettled, links = groups.join(labelled, ["group"]), []
+        spent += [known, groups]
+        if groups.figures["close"]:
+            spent.append(seats := Lookup(_remaining_seats(unsettled.where(f"NOT ({is_loose})"))))
+            links.append(_links(seats, contents, tests))
+        if groups.figures["loose"]:
+            spent.append(parted := regroup(unsettled.where(is_loose).select("id", "weight").distinct()))
+            links.append(linked_components(parted.frame, contents, tests, block_weight))
+        if links:
+            closed = connected_components(reduce(DataFrame.union, links, components).toDF("source", "target"))
+            components = closed.selectExpr("node AS id", "component")
     for table in spent:
         table.discard()
     return components

@@ -6,6 +6,8 @@
 4. Those are compared on their full sets, and the links that hold are closed into classes.
 
 Steps 3 and 4 never list the pairs of a group; see ``linking``. The texts of step 4 are picked out of the corpus once.
+Documents that only share a template can fill a huge bucket without being linked. In both steps such a group is parted
+by its members' rarest shingles, which loses no link; see ``prefix_filter``.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from cityledger.functions.sql import aggregate
 from cityledger.kernels.arrays import ranges
 from cityledger.llm import setsketch
 from cityledger.llm.frames import column, one_row_per_key, packed, text_bytes, unpacked
-from cityledger.llm.linking import Test, linked_components
+from cityledger.llm.linking import Regroup, Test, distinct_groups, linked_components
+from cityledger.llm.prefix_filter import prefix_groups
 from cityledger.llm.texts import NON_SPACE, Texts, Words, byte_table, offsets_of, owners, stretches
 from cityledger.operators.lookup import Lookup
 from cityledger.storage import OwnedTable
@@ -56,6 +59,10 @@ class Similarity:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
 
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def bands(self) -> int:
         return setsketch.bands_needed(self.threshold, self.band_width, self.miss)
@@ -95,6 +102,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
             yield pa.record_batch(columns, ["id", "size", "digest", "registers"])
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in stretches(batch["text"]):
+            shingles, offsets = shingle_sets(batch["text"][rows], width)
+            sets = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
+            yield pa.record_batch([batch["id"][rows], np.diff(offsets), sets], ["id", "size", "elements"])
+
+
 def _sketch_tests(batch: pa.RecordBatch, tiles: list[slice], similarity: Similarity) -> Iterator[Test]:
     least = setsketch.least_estimate(similarity.threshold, similarity.registers, similarity.miss)
 
@@ -122,35 +137,49 @@ def _set_test(shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> T
 
 
 def _set_tests(batch: pa.RecordBatch, tiles: list[slice], similarity: Similarity) -> Iterator[Test]:
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     sets = [shingle_sets(batch["text"][rows], similarity.shingle_words) for rows in stretches(batch["text"])]
     shingles = np.concatenate([hashes for hashes, _ in sets])
     sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
-    offsets = offsets_of(sizes)
+    offsets, threshold = offsets_of(sizes), similarity.ratio
     return (_set_test(shingles[offsets[tile.start] : offsets[tile.stop]], sizes[tile], threshold) for tile in tiles)
 
 
 def _bucket_members(sketches: DataFrame, similarity: Similarity) -> OwnedTable:
-    """The members of the buckets that hold several. Of buckets with the same members, only one is kept."""
     width = 2 * similarity.band_width
     bands = (f"xxhash64({band}, substring(registers, {1 + band * width}, {width}))" for band in range(similarity.bands))
-    entries = sketches.selectExpr("id", f"explode(array({', '.join(bands)})) AS group")
-    buckets = aggregate(entries, ["group"], least="min(id)", members="bit_xor(xxhash64(id))", size="count(*)")
-    shared = Lookup(aggregate(buckets.where("size > 1"), ["least", "members"], group="min(group)").select("group"))
-    members = OwnedTable(shared.join(entries, ["group"], "semi").selectExpr("group", "id", "1 AS weight"))
-    shared.discard()
-    return members
+    return distinct_groups(sketches.selectExpr("id", f"explode(array({', '.join(bands)})) AS group"))
+
+
+def _likely(members: DataFrame, sketches: DataFrame, similarity: Similarity, regroup: Regroup | None = None) -> Lookup:
+    """``id`` and ``group`` of the members that the estimates connect with others."""
+    tests = partial(_sketch_tests, similarity=similarity)
+    components = linked_components(members, sketches, tests, similarity.sketches_per_block, regroup)
+    return Lookup(components.selectExpr("id", "component AS group"))
+
+
+def _regroup(members: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> OwnedTable:
+    """Part a crowd into those whom rare shingles and then the estimates connect. A member gets one group at most."""
+    crowd, listing = Lookup(members), partial(_list_shingles, width=similarity.shingle_words)
+    sets = crowd.join(texts, ["id"], "semi").mapInArrow(listing, "id long, size long, elements array<long>")
+    groups = prefix_groups(sets, similarity.ratio)
+    likely = _likely(groups.frame, sketches, similarity)
+    parted = OwnedTable(likely.join(crowd.frame, ["id"]))
+    for table in (crowd, groups, likely):
+        table.discard()
+    return parted
 
 
 def _components(documents: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = _bucket_members(sketches, similarity)
-    tests = partial(_sketch_tests, similarity=similarity)
-    likely = Lookup(linked_components(buckets.frame, sketches, tests, similarity.sketches_per_block))
+    regroup = partial(_regroup, sketches=sketches, similarity=similarity)
+    likely = _likely(buckets.frame, sketches, similarity, partial(regroup, texts=documents))
     weight = f"octet_length(text) + {_DOCUMENT_WEIGHT}L AS weight"
-    suspects = OwnedTable(likely.join(documents, ["id"]).selectExpr("component AS group", "id", weight, "text"))
+    suspects = OwnedTable(likely.join(documents, ["id"]).selectExpr("group", "id", weight, "text"))
     members, texts = suspects.frame.drop("text"), suspects.frame.select("id", "text")
     tests = partial(_set_tests, similarity=similarity)
-    components = linked_components(members, texts, tests, similarity.text_bytes_per_block)
+    components = linked_components(
+        members, texts, tests, similarity.text_bytes_per_block, partial(regroup, texts=texts)
+    )
     for table in (buckets, likely, suspects):
         table.discard()
     return components

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 
 from cityledger.llm import expected, jobs, linking, setsketch
 from cityledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from cityledger.llm.prefix_filter import prefix_groups
 from tests import brute_force
 from tests.comparing import assert_same_rows, assert_same_table, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame_of, sample_folder, stated, with_clashing_columns, words
@@ -68,6 +70,40 @@ def test_crowds_chains_and_borderline_pairs_in_tiny_blocks(any_spark):
     assert_same_rows(near_duplicate_classes(frame_of(any_spark, rows), TINY_BLOCKS), wanted)
 
 
+def test_pages_of_one_template_are_parted_without_losing_a_link(any_spark):
+    rng = random.Random(4)
+    far, near = words(rng, 70), words(rng, 100)
+    pages = [*(far + words(rng, 35) for _ in range(900)), *(near + words(rng, rng.randint(7, 24)) for _ in range(200))]
+    texts = [*pages, *(edited(rng, page, rng.randint(1, 4)) for page in rng.sample(pages, 80))]
+    rows = list(enumerate(map(" ".join, texts)))
+    wanted = classes(rows, TINY_BLOCKS)
+    assert 900 < sum(kept for *_, kept in wanted) < 1150
+    assert_same_rows(near_duplicate_classes(frame_of(any_spark, rows), TINY_BLOCKS), wanted)
+
+
+def pairs_in_prefix_groups(spark, sets: list[set[int]], threshold: Fraction) -> set[tuple[int, int]]:
+    rows = [(key, len(elements), list(elements)) for key, elements in enumerate(sets)]
+    frame, groups = spark.createDataFrame(rows, "id long, size long, elements array<long>"), defaultdict(list)
+    for group, key, _ in rows_of(prefix_groups(frame, threshold).frame):
+        groups[group].append(key)
+    return {pair for keys in groups.values() for pair in itertools.combinations(sorted(keys), 2)}
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_similar_sets_always_share_a_prefix_group(spark, threshold):
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(11), rng.randint(1, 10))) | {100 + key} - {100 + key - key % 2} for key in range(300)]
+    pairs = itertools.combinations(enumerate(sets), 2)
+    similar = {(one, other) for (one, a), (other, b) in pairs if Fraction(len(a & b), len(a | b)) >= threshold}
+    assert similar and similar <= pairs_in_prefix_groups(spark, sets, threshold)
+
+
+@pytest.mark.parametrize("own_elements", [9, 50])
+def test_sets_that_share_only_a_template_are_not_paired(spark, own_elements):
+    sets = [{*range(100), *range(1000 * key, 1000 * key + own_elements)} for key in range(1, 201)]
+    assert pairs_in_prefix_groups(spark, [*sets, sets[0] - {0}], Fraction(17, 20)) == {(0, 200)}
+
+
 def test_very_long_texts_are_compared_whole(spark):
     rng = random.Random(2)
     start, ends = words(rng, 200_000), [words(rng, 200_000) for _ in range(2)]
