@@ -23,7 +23,7 @@ from cityledger.storage import OwnedTable
 Test = Callable[[int, np.ndarray], np.ndarray]
 # Given a batch of members and the slices of its tiles: the test of each tile.
 Tests = Callable[[pa.RecordBatch, list[slice]], Iterator[Test]]
-# Given the ``id`` and ``weight`` of some members: the same with a new ``group``, which every linked pair of them shares.
+# Given the ``id`` and ``weight`` of some members: the same with a new ``group``, which every linked pair shares.
 Regroup = Callable[[DataFrame], OwnedTable]
 
 # Small blocks connect the bulk of a group with the least work. Large ones make the fewest tiles of what is left.
