@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 
@@ -46,6 +47,27 @@ def _splits_at_words(config: dict) -> bool:
     )
 
 
+class RememberedPieces:
+    """The ids of pieces of text that have been encoded before, in bounded memory."""
+
+    def __init__(self):
+        self._pieces = self._piece_ids = pa.array([], pa.large_binary())
+
+    def encode(
+        self, texts: Texts, cuts: np.ndarray, encode_pieces: Callable[[Texts], pa.Array]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts cut at ``cuts``, and each text's offsets. ``encode_pieces`` gets only the unknown pieces."""
+        known = len(self._pieces)
+        numbered = pa.concat_arrays([self._pieces, Texts(texts.data, cuts).to_arrow()]).dictionary_encode()
+        pieces = numbered.dictionary
+        piece_ids = pa.concat_arrays([self._piece_ids, encode_pieces(Texts.of(pieces[known:]))])
+        # The pieces that came first stay. The frequent ones are among them.
+        kept = min(np.searchsorted(Texts.of(pieces).offsets, _REMEMBERED_BYTES), _REMEMBERED_PIECES)
+        self._pieces, self._piece_ids = pieces[:kept], piece_ids[:kept]
+        ids = Texts.of(piece_ids.take(numbered.indices[known:]))
+        return np.frombuffer(ids.data, "<u4"), ids.offsets[np.searchsorted(cuts, texts.offsets)] // 4
+
+
 class Encoder:
     """Gives exactly the ids that the library gives for whole texts, without truncation, padding or special tokens.
 
@@ -58,7 +80,7 @@ class Encoder:
         self._definition, self._by_words = definition, _splits_at_words(config)
         in_added_tokens = re.escape("".join(token["content"] for token in config["added_tokens"]))
         self._symbols = byte_table(rf"(?![ {in_added_tokens}])[!-/:-@\[-`{{-~]")
-        self._pieces = self._piece_ids = pa.array([], pa.large_binary())
+        self._remembered = RememberedPieces()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -112,12 +134,4 @@ class Encoder:
         flat = Texts.of(texts)
         if not self._by_words:
             return self._encode_each(flat)
-        cuts, known = self._cuts(flat), len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, Texts(flat.data, cuts).to_arrow()]).dictionary_encode()
-        pieces = numbered.dictionary
-        piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(Texts.of(pieces[known:]))])
-        # The pieces that came first stay. The frequent ones are among them.
-        kept = min(np.searchsorted(Texts.of(pieces).offsets, _REMEMBERED_BYTES), _REMEMBERED_PIECES)
-        self._pieces, self._piece_ids = pieces[:kept], piece_ids[:kept]
-        ids = Texts.of(piece_ids.take(numbered.indices[known:]))
-        return np.frombuffer(ids.data, "<u4"), ids.offsets[np.searchsorted(cuts, flat.offsets)] // 4
+        return self._remembered.encode(flat, self._cuts(flat), self._encode_pieces)

@@ -26,3 +26,7 @@ class Shared(Generic[Value]):
         if "value" not in held:
             held["value"] = pickle.loads(held.pop("packed"))
         return held["value"]
+
+    def release(self) -> None:
+        """Free the copies on the driver and the executors. No task may use the object afterwards."""
+        self._broadcast.destroy()
