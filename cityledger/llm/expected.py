@@ -66,3 +66,37 @@ WITH RECURSIVE nodes AS (
 SELECT id AS vec_id, count(other) AS n_links, component_id, id = component_id AS kept
 FROM components LEFT JOIN links ON id = one GROUP BY ALL
 """
+
+# DuckDB has no checksum function. This is CRC-32 of the bytes of ``word``, a bit at a time.
+_WORD_BYTES = "[('0x' || substr(hex(word), 2 * i + 1, 2))::BIGINT FOR i IN range(strlen(word))]"
+_WORD_BITS = f"flatten([[(octet >> place) & 1 FOR place IN range(8)] FOR octet IN {_WORD_BYTES}])"
+_CRC_STEP = "lambda crc, digit: xor(crc >> 1, (xor(crc, digit) & 1) * 3988292384)"
+_WORD_CRC32 = f"xor(list_reduce({_WORD_BITS}, {_CRC_STEP}, 4294967295::BIGINT), 4294967295)"
+
+BENCHMARK_IMPORTANCE = f"""
+WITH features AS (
+    SELECT doc_id, false AS is_target, unnest({_WORDS}) AS word FROM documents
+    UNION ALL
+    SELECT NULL, true, unnest({_WORDS}) FROM benchmark
+), buckets AS (
+    SELECT word, {_WORD_CRC32} % 10000 AS bucket FROM (SELECT DISTINCT word FROM features)
+), counts AS (
+    SELECT bucket, count_if(is_target) AS t, count_if(NOT is_target) AS s FROM features JOIN buckets USING (word)
+    GROUP BY bucket
+), gains AS (
+    SELECT bucket, (t + 1)::DOUBLE * (sum(s) OVER () + 10000) / ((s + 1)::DOUBLE * (sum(t) OVER () + 10000)) AS ratio,
+           floor(1000 * ln(ratio))::BIGINT AS gain
+    FROM counts
+), weighed AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           (('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform,
+           weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
+    FROM documents LEFT JOIN (features JOIN buckets USING (word) JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+), ordered AS (
+    SELECT *, row_number() OVER (ORDER BY n_features < 20, score DESC, doc_id) AS place,
+           count_if(n_features >= 20) OVER () * 10 // 100 AS drawn
+    FROM weighed
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN place <= drawn THEN place END AS rank FROM ordered
+"""
