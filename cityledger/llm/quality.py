@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityledger.functions.sql import aggregate
 from cityledger.llm.crf import LinearChain
-from cityledger.llm.frames import column, packed, text_bytes, unpacked
+from cityledger.llm.frames import packed, text_bytes, unpacked
+from cityledger.llm.labelled import LabelledSample
 from cityledger.llm.line_features import FEATURES, in_context, measure_lines
 from cityledger.llm.texts import Texts, offsets_of, stretches
 from cityledger.storage import OwnedTable
@@ -40,13 +40,10 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield measured.append_column("features", features.to_arrow().cast(pa.binary()))
 
 
-def _training_sample(texts: DataFrame, labels: DataFrame, documents: int, lines: int) -> pa.Table:
-    """``label``, ``lines`` and ``features`` of whole documents, drawn by the hash of their id until a bound is met."""
-    agreed = aggregate(labels.where("label IN (0, 1)"), ["id"], label="min(label)", highest="max(label)")
-    usable = agreed.where("label = highest").join(texts.select("id"), "id", "semi")
-    drawn = OwnedTable(usable.selectExpr("id", "label", "xxhash64(id) AS rank").orderBy("rank", "id").limit(documents))
-    chosen = aggregate(texts.join(F.broadcast(drawn.frame), "id"), ["id", "rank", "label"], text="min(text)")
-    measured = OwnedTable(chosen.mapInArrow(_measure, "id long, rank long, label int, lines long, features binary"))
+def _training_sample(drawn: LabelledSample, lines: int) -> pa.Table:
+    """``label``, ``lines`` and ``features`` of whole documents, in the order of the draw until ``lines`` are met."""
+    schema = "id long, rank long, label int, lines long, features binary"
+    measured = OwnedTable(drawn.documents.mapInArrow(_measure, schema))
     sizes = measured.frame.where(f"lines <= {lines}").select("rank", "lines").toArrow().sort_by("rank")
     fitting = sizes["rank"].to_numpy()[np.cumsum(sizes["lines"].to_numpy()) <= lines]
     sample = measured.frame.where(f"lines <= {lines} AND rank <= {fitting[-1]}L" if len(fitting) else "false")
@@ -80,11 +77,8 @@ class QualityModel:
         A label is 1 for good and 0 for bad. Null labels, null ids and documents labelled both ways are left out, and
         repeated rows count once. Without any usable label, every text scores 0.5.
         """
-        key = column(id_column).cast("long").alias("id")
-        texts = docs.select(key, text_bytes(text_column).alias("text"))
-        labels = labels.select(key, column(label_column).cast("int").alias("label"))
-        sample = _training_sample(texts, labels, max_documents, max_lines)
-
+        drawn = LabelledSample(docs, labels, id_column, text_column, label_column, max_documents)
+        sample = _training_sample(drawn, max_lines)
         features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
         return cls.from_lines(features, sample["label"].to_numpy(), sample["lines"].to_numpy())
 
