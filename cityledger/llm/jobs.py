@@ -1,7 +1,7 @@
 """Each operator applied to a data folder, with the settings used in production.
 
 The folder holds the Parquet tables ``documents`` (doc_id, text, source), ``pages`` (page_id, url, html),
-``embeddings`` (vec_id, embedding), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality).
+``embeddings`` (vec_id, embedding), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality, toxic).
 """
 
 from __future__ import annotations
@@ -17,19 +17,25 @@ from cityledger.llm.decontamination import find_contamination
 from cityledger.llm.embedding_dedup import embedding_classes
 from cityledger.llm.extraction import extract_main_text
 from cityledger.llm.fixity import audit_replicas
+from cityledger.llm.importance import Features, Resampling, importance_ranks
 from cityledger.llm.line_dedup import remove_repeated_lines
 from cityledger.llm.mixing import Mix, plan_mix
 from cityledger.llm.near_duplicates import Similarity, near_duplicate_classes
 from cityledger.llm.quality import QualityModel
 from cityledger.llm.sharding import assign_shards
+from cityledger.llm.token_alignment import TokenAlignment
 from cityledger.llm.token_output import read_token_store, write_token_store
+from cityledger.llm.toxicity import ToxicityModel
 from cityledger.sources.datasets import DataDir, locate
 
 QUALITY_THRESHOLD = 0.3
 SOURCE_MIX = Mix(weights=(3, 1, 2), total=1.5, max_repeats=2)
 SHARDS = 8
 TOKENIZER_FILE = "byte_bpe_50k.json"
+OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_ID = 0
+RESAMPLING = Resampling(Features(max_words=1, buckets=10_000), percent=10, min_words=20, seed=2024)
+TOXICITY_THRESHOLD = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
@@ -45,13 +51,15 @@ def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: DataDir) -
     return QualityModel.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
-def token_digests(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents' ids to ``out_dir``/tokens, and describe each document as it is read back from there.
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer's file in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
 
-    The tokenizer is looked for in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
-    """
+def token_digests(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents' ids to ``out_dir``/tokens, and describe each document as it is read back from there."""
     folder = f"{storage.output_folder(docs.sparkSession, out_dir)}/tokens"
-    write_token_store(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    write_token_store(docs, folder, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_ID)
     stored = read_token_store(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -125,6 +133,29 @@ def token_files(spark: SparkSession, data_dir: DataDir, out_dir: str | None = No
     return token_digests(read_table(spark, data_dir, "documents"), out_dir)
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are in the corpus."""
+    files = map(tokenizer_path, (TOKENIZER_FILE, OTHER_TOKENIZER_FILE))
+    alignment = TokenAlignment(read_table(spark, data_dir, "documents"), *files)
+    digests = alignment.spelled_groups().selectExpr("number", "if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    return alignment.link_statistics().join(digests.hint("merge"), "number").drop("number")
+
+
+def benchmark_importance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How much more each document resembles the test items than the corpus, and its rank if a tenth is drawn."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_ranks(docs, items, RESAMPLING).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The toxicity of every document, from a model that has not seen the labels of those held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out())).score(docs)
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
+    passages = F.size("passages").alias("n_passages")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), passages)
+
+
 JOBS = (
     near_duplicate_documents,
     benchmark_contamination,
@@ -136,4 +167,7 @@ JOBS = (
     quality_scores,
     document_shards,
     token_files,
+    tokenizer_alignment,
+    benchmark_importance,
+    toxicity_scores,
 )

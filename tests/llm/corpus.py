@@ -23,8 +23,8 @@ CLASHING_NAMES = (
 ODD_TEXTS = [None, "", " ", "\n\t \r\n", "x", "É é ß İ", "a b c", "\x00", "😀 😀", "a\r\nb\n\nc\n"]
 
 
-def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_folder(size: str = "sf0.01") -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
 def sample_rows(table: str, *columns: str) -> list[tuple]:
