@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cityledger.functions.sql import aggregate, quote
+from cityledger.operators import positions
+from cityledger.operators.key_filter import KeyFilter
+from cityledger.sources.binary_files import is_reachable
 from cityledger.storage import OwnedTable
 
 BROADCAST_LIMIT_SETTING = "spark.cityledger.broadcastBytes"
@@ -17,6 +20,8 @@ KEY_SAMPLE_SETTING = "spark.cityledger.keySampleFraction"
 DEFAULT_KEY_SAMPLE = 0.01
 
 _STREAM_SALTS = 16
+# A key filter is applied if it lets no more than this share of the rows pass. To keep the others, they are reread.
+_MOST_PASSING = {"inner": 0.9, "semi": 0.9, "left": 0.5, "anti": 0.5}
 _SLOT_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 
@@ -59,17 +64,32 @@ def _join_on(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would overfill a task, each with the number of ``_salts`` to spread it over.
+class KeySample:
+    """The keys of a sample of rows, counted. It decides where rows are joined, never which."""
 
-    A key is hot if it holds more than one shuffle partition's share of the rows, so there are fewer hot keys
-    than partitions. A sample finds them; it decides where rows are joined, never which.
-    """
-    fraction = float(facts.sparkSession.conf.get(KEY_SAMPLE_SETTING, str(DEFAULT_KEY_SAMPLE)))
-    sampled = aggregate(facts.sample(fraction=fraction, seed=0), map(quote, keys), _rows="count(*)")
-    counts = OwnedTable(sampled, total="coalesce(sum(_rows), 0)")
-    share = max(counts.figures["total"] // shuffle_partitions(facts), 1)
-    return counts.frame.where(f"_rows > {share}").selectExpr(*map(quote, keys), f"ceil(_rows / {share}) AS _salts")
+    def __init__(self, facts: DataFrame, keys: Sequence[str], key_filter: KeyFilter | None = None):
+        fraction = float(facts.sparkSession.conf.get(KEY_SAMPLE_SETTING, str(DEFAULT_KEY_SAMPLE)))
+        counts = aggregate(facts.sample(fraction=fraction, seed=0), map(quote, keys), _rows="count(*)")
+        self._counts = OwnedTable(
+            key_filter.marked(counts, "_passes") if key_filter else counts.selectExpr("*", "true AS _passes"),
+            all="coalesce(sum(_rows), 0)",
+            passing="coalesce(sum(if(_passes, _rows, 0)), 0)",
+        )
+
+    @property
+    def passing_share(self) -> float:
+        return self._counts.figures["passing"] / max(self._counts.figures["all"], 1)
+
+    def hot_keys(self, among_passing: bool = False) -> DataFrame:
+        """The keys that would overfill a task, each with the number of ``_salts`` to spread it over.
+
+        A key is hot if it holds more than one shuffle partition's share of the rows, so there are fewer hot keys
+        than partitions.
+        """
+        counts = self._counts.frame.where("_passes") if among_passing else self._counts.frame
+        share = max(self._counts.figures["passing" if among_passing else "all"] // shuffle_partitions(counts), 1)
+        hot = counts.where(f"_rows > {share}")
+        return hot.selectExpr("* EXCEPT (_rows, _passes)", f"ceil(_rows / {share}) AS _salts")
 
 
 def salted_join(
@@ -79,6 +99,7 @@ def salted_join(
     how: str = "inner",
     null_safe: bool = False,
     where: str = "true",
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads the rows of hot keys and copies their partners to every share.
 
@@ -89,7 +110,7 @@ def salted_join(
     if facts.isStreaming:
         facts, table = (side.withColumn("_salts", F.lit(_STREAM_SALTS).cast("long")) for side in (facts, table))
     else:
-        hot = F.broadcast(hot_keys(facts, keys))
+        hot = F.broadcast(KeySample(facts, keys).hot_keys() if hot_keys is None else hot_keys)
         facts, table = (_join_on(side, hot, keys, "left", null_safe=True) for side in (facts, table))
     spread = facts.withColumn("_salt", F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))"))
     copied = table.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
@@ -100,14 +121,16 @@ def salted_join(
 class Lookup(OwnedTable):
     """A derived table, computed once and measured, that large tables are joined to.
 
-    If it is small it is broadcast and the large side is never shuffled. Otherwise the join is a salted shuffle.
+    If it is small it is broadcast and the large side is never shuffled. Otherwise a Bloom filter of its keys is
+    broadcast, so that rows without a partner skip the shuffle, and the others take a salted one.
+
     Keyword arguments are further SQL aggregates to measure, found afterwards in ``figures``.
     """
 
     def __init__(self, table: DataFrame, /, **figures: str):
         columns = [_bytes_in_memory(quote(field.name), field.dataType) for field in table.schema]
         row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *columns])
-        super().__init__(table, size=f"coalesce(sum({row_bytes}), 0)", **figures)
+        super().__init__(table, size=f"coalesce(sum({row_bytes}), 0)", entries="count(*)", **figures)
 
     @property
     def is_small(self) -> bool:
@@ -130,7 +153,37 @@ class Lookup(OwnedTable):
         table = self.frame.selectExpr(*columns) if columns else self.frame
         if self.is_small:
             return _join_on(facts, F.broadcast(table), keys, how, null_safe, where)
-        return salted_join(facts, table, keys, how, null_safe, where)
+        key_filter = None if facts.isStreaming else KeyFilter.of(table, self.figures["entries"], keys, facts)
+        if not key_filter:
+            return salted_join(facts, table, keys, how, null_safe, where)
+        sample = KeySample(facts, keys, key_filter)
+        if sample.passing_share > _MOST_PASSING[how]:
+            return salted_join(facts, table, keys, how, null_safe, where, sample.hot_keys())
+        marked = key_filter.marked(facts, "_passes")
+        passing, others = (marked.where(condition).drop("_passes") for condition in ("_passes", "NOT _passes"))
+        joined = salted_join(passing, table, keys, how, null_safe, where, sample.hot_keys(among_passing=True))
+        nulls = (F.lit(None).cast(field.dataType) for field in joined.schema[len(facts.columns) :])
+        return joined.union(others.select("*", *nulls)) if how in ("left", "anti") else joined
+
+    def attach(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """``join`` for ``facts`` that are far wider than their keys and their few partners, such as texts or pictures.
+
+        If they come straight from Parquet files, they are never shuffled, however large this table is and however
+        many of them match: see ``positions``.
+        """
+        if self.is_small or not (positions.has_positions(facts) and is_reachable(self.path)):
+            return self.join(facts, keys, how)
+        placed, names = positions.with_positions(facts), list(map(quote, keys))
+        fields = [quote(name) for name in self.frame.columns if name not in keys]
+        partner = f"struct({', '.join([*fields, 'xxhash64(_metadata.file_path) ^ _metadata.row_index AS _number'])})"
+        narrow = placed.select(*names, "_stretch", "_place")
+        matches = self.join(narrow, keys, columns=[*names, f"{partner} AS _partner"])
+        partners = positions.partners_by_position(matches.drop(*keys))
+        found = placed.withColumn("_partners", partners).drop("_stretch", "_place")
+        if how in ("semi", "anti"):
+            return found.where(f"size(_partners) {'>' if how == 'semi' else '='} 0").drop("_partners")
+        unpacked = found.selectExpr("*", f"{'inline' if how == 'inner' else 'inline_outer'}(_partners)")
+        return unpacked.drop("_partners", "_number")
 
 
 def with_group_stats(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:

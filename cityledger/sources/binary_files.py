@@ -11,9 +11,17 @@ from typing import BinaryIO
 
 from pyarrow import fs
 
+# The endings of files that Arrow unpacks.
+COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
+
 _BUFFER_BYTES = 1 << 22
 
 
+def is_reachable(path: str) -> bool:
+    """Whether tasks can open this path. One without a scheme lies on the cluster's own file system."""
+    return bool(re.match(r"(file|hdfs|viewfs|s3a?|gs):|[^:]*(/|$)", path))
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Paths are as Hadoop prints them: with a scheme, and not escaped."""
     scheme, authority, within = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
@@ -28,6 +36,28 @@ def open_for_reading(path: str) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(within), _BUFFER_BYTES)
 
 
+def open_at(path: str, offset: int, unpack: bool = True) -> BinaryIO:
+    """A file from an offset, without a buffer. If it is unpacked, the offset counts the unpacked bytes."""
+    system, within = _locate(path)
+    if unpack and re.search(COMPRESSED, path):
+        file = system.open_input_stream(within)
+        file.read(offset)
+    else:
+        file = system.open_input_file(within)
+        file.seek(offset)
+    return file
+
+
+def describe(path: str) -> fs.FileInfo:
+    system, within = _locate(path)
+    return system.get_file_info(within)
+
+
+def list_folder(path: str) -> list[fs.FileInfo]:
+    system, within = _locate(path)
+    return system.get_file_info(fs.FileSelector(within))
+
+
 @contextmanager
 def created(path: str) -> Iterator[BinaryIO]:
     """Write a file that appears whole or not at all, so that a lost or repeated task leaves no half of one."""
