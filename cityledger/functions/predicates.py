@@ -3,13 +3,19 @@
 An *outline* is a shape prepared for testing: ``areal`` (whether it has an inside), its box, and the edges
 of each part. An edge runs from its lower end (x1, y1) to its upper end (x2, y2), so two neighbours do the
 same arithmetic on the border they share and no point can slip between them. A point is an edge of no length.
+
+The n edges of a part are kept in about √n *runs* of consecutive ones, each with its own box. A test opens only the runs
+whose boxes it cannot rule out, so a point costs about √n steps, and two outlines far fewer than all pairs of edges.
 """
 
 from cityledger.functions.geometry import BOX, is_polygonal
 from cityledger.functions.sql import bind, struct
 
+_SHORTEST_RUN = 16
 
-def outline(shape: str) -> str:
+
+def part_edges(shape: str) -> str:
+    """For each part of a shape, the array of its edges."""
     upward = struct(x1="_a.x", y1="_a.y", x2="_b.x", y2="_b.y")
     downward = struct(x1="_b.x", y1="_b.y", x2="_a.x", y2="_a.y")
     steps = "greatest(size(_path) - 1, 1)"
@@ -17,8 +23,29 @@ def outline(shape: str) -> str:
         f"zip_with(slice(_path, 1, {steps}), slice(_path, -{steps}, {steps}), "
         f"(_a, _b) -> if(_a.y <= _b.y, {upward}, {downward}))"
     )
-    parts = f"transform({shape}.parts, _part -> flatten(transform(_part, _path -> {edges})))"
-    return struct(areal=is_polygonal(shape), parts=parts, **{side: f"{shape}.{side}" for side in BOX})
+    return f"transform({shape}.parts, _part -> flatten(transform(_part, _path -> {edges})))"
+
+
+def outline(shape: str) -> str:
+    own_box = {side: f"{shape}.{side}" for side in BOX}
+    run = struct(
+        edges="_some",
+        xmin="least(array_min(_some.x1), array_min(_some.x2))",
+        ymin="array_min(_some.y1)",
+        xmax="greatest(array_max(_some.x1), array_max(_some.x2))",
+        ymax="array_max(_some.y2)",
+    )
+    length = f"greatest(int(sqrt(size(_whole))), {_SHORTEST_RUN})"
+    boxed = bind("_some", f"slice(_whole, _from, {length})", run)
+    runs = f"transform(sequence(1, size(_whole), {length}), _from -> {boxed})"
+    is_plain = f"size({shape}.parts) = 1 AND size(_whole) <= {_SHORTEST_RUN}"
+    part = f"if({is_plain}, array({struct(edges='_whole', **own_box)}), {runs})"
+    return struct(areal=is_polygonal(shape), parts=f"transform({part_edges(shape)}, _whole -> {part})", **own_box)
+
+
+def boxes_overlap(one: str, other: str) -> str:
+    pairs = ((one, other), (other, one))
+    return "(" + " AND ".join(f"{low}.{axis}min <= {high}.{axis}max" for axis in "xy" for low, high in pairs) + ")"
 
 
 def _side(edge: str, x: str, y: str) -> str:
@@ -38,7 +65,9 @@ def ray_step(state: str, edge: str, x: str, y: str, mark: str = "2") -> str:
 
 def covers(shape: str, x: str, y: str) -> str:
     """Whether an areal outline holds the point: rings count, the inside of a hole does not."""
-    crossings = f"aggregate(_rings, 0, (_state, _edge) -> {ray_step('_state', '_edge', x, y)})"
+    crossed = f"aggregate(_stretch.edges, _so_far, (_state, _edge) -> {ray_step('_state', '_edge', x, y)})"
+    on_ray = f"{y} >= _stretch.ymin AND {y} <= _stretch.ymax AND {x} <= _stretch.xmax"
+    crossings = f"aggregate(_rings, 0, (_so_far, _stretch) -> if({on_ray}, {crossed}, _so_far))"
     return f"({shape}.areal AND exists({shape}.parts, _rings -> {crossings} > 0))"
 
 
@@ -63,27 +92,37 @@ def _edges_meet(one: str, other: str) -> str:
     )
 
 
+def _any_run(shape: str, run: str, condition: str) -> str:
+    return f"exists({shape}.parts, {run}s -> exists({run}s, {run} -> {condition}))"
+
+
+def _meets_run(edge: str, run: str) -> str:
+    return f"({edge_in_box(edge, run)} AND exists({run}.edges, _other -> {_edges_meet(edge, '_other')}))"
+
+
 def meets_edge(shape: str, edge: str) -> str:
     """Whether any edge of the outline shares a point with the given edge."""
-    return f"exists({shape}.parts, _edges -> exists(_edges, _other -> {_edges_meet(edge, '_other')}))"
+    return _any_run(shape, "_their", _meets_run(edge, "_their"))
 
 
 def intersects(one: str, other: str) -> str:
     """Whether two outlines share a point: one holds a vertex of a part of the other, or two edges meet."""
 
     def holds_a_part(outer: str, inner: str) -> str:
-        return f"exists({inner}.parts, _inner -> {covers(outer, '_inner[0].x1', '_inner[0].y1')})"
+        return f"exists({inner}.parts, _inner -> {covers(outer, '_inner[0].edges[0].x1', '_inner[0].edges[0].y1')})"
 
-    meets = f"{edge_in_box('_own', other)} AND {meets_edge(other, '_own')}"
-    crossing = f"exists({one}.parts, _own_edges -> exists(_own_edges, _own -> {meets}))"
+    runs_meet = f"{boxes_overlap('_our', '_their')} AND exists(_our.edges, _own -> {_meets_run('_own', '_their')})"
+    crossing = _any_run(one, "_our", f"{boxes_overlap('_our', other)} AND {_any_run(other, '_their', runs_meet)}")
     return f"({holds_a_part(one, other)} OR {holds_a_part(other, one)} OR {crossing})"
 
 
-def distance(shape: str, x: str, y: str) -> str:
-    """From a point to an outline: zero if it is covered, else the way to the nearest edge."""
+def distance(shape: str, x: str, y: str, limit: str) -> str:
+    """From a point to an outline: zero if it is covered, else the way to the nearest edge. Exact up to ``limit``."""
     run, rise, across, up = "(_e.x2 - _e.x1)", "(_e.y2 - _e.y1)", f"({x} - _e.x1)", f"({y} - _e.y1)"
     projected = f"try_divide({across} * {run} + {up} * {rise}, {run} * {run} + {rise} * {rise})"
     gap = f"hypot({across} - _along * {run}, {up} - _along * {rise})"
     to_edge = bind("_along", f"least(greatest({projected}, 0D), 1D)", gap)
-    nearest = f"array_min(transform(flatten({shape}.parts), _e -> {to_edge}))"
-    return f"if({covers(shape, x, y)}, 0D, {nearest})"
+    # Twice the limit leaves room for any rounding.
+    in_reach = f"greatest(_near.xmin - {x}, {x} - _near.xmax, _near.ymin - {y}, {y} - _near.ymax) <= 2 * {limit}"
+    to_run = f"if({in_reach}, array_min(transform(_near.edges, _e -> {to_edge})), NULL)"
+    return f"if({covers(shape, x, y)}, 0D, array_min(transform(flatten({shape}.parts), _near -> {to_run})))"

@@ -6,19 +6,29 @@ however large it is. Only the larger shape is there in its own right: smaller on
 other. Theirs is also the side on which a crowded cell is split. A pair is reported only in the cell that holds the
 south-west corner of the boxes' overlap, which makes a later search for duplicates needless (Dittrich and Seeger,
 ICDE 2000).
+
+A cell that is crowded on both sides is cut four by four, again and again while that parts its rows, as in a quadtree.
+Rows in different pieces are never compared.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from cityledger.functions import geometry, predicates
-from cityledger.functions.sql import computed_once, literal, literals, struct
+from cityledger.functions.sql import aggregate, computed_once, literal, literals, struct, with_columns
 from cityledger.operators.lookup import Lookup
+from cityledger.storage import materialize
 from cityledger.threads import concurrently
 
+CROWD_SETTING = "spark.cityledger.crowdedCellRows"
+DEFAULT_CROWD = 128
+
 _FINEST_CELL = 2.0**-15
 _GRID_KEY = ["_grid", "_col", "_row"]
+_MOST_CUTS = 6
 
 
 def _own_level(box: str) -> str:
@@ -26,14 +36,24 @@ def _own_level(box: str) -> str:
     return f"int(least(ceil(log(4, {extent} / {_FINEST_CELL}D)), 500))"
 
 
-def _cell(coordinate: str) -> str:
-    return f"floor({coordinate} / ({_FINEST_CELL}D * pow(4, _grid)))"
+def _cell(coordinate: str, cuts: int | str = 0) -> str:
+    return f"floor({coordinate} / ({_FINEST_CELL}D * pow(4, _grid - {cuts})))"
+
+
+def _spans(box: str, cuts: int) -> dict[str, tuple[str, str]]:
+    """The first and last column and row that a box touches. After a cut, only the pieces of the row's cell count."""
+    spans = {}
+    for index, axis in (("_col", "x"), ("_row", "y")):
+        first, last = (_cell(f"{box}.{axis}{end}", cuts) for end in ("min", "max"))
+        spans[index] = (f"greatest({first}, 4 * {index})", f"least({last}, 4 * {index} + 3)") if cuts else (first, last)
+    return spans
 
 
-def _in_cells(frame: DataFrame, box: str) -> DataFrame:
+def _in_cells(frame: DataFrame, box: str, cuts: int = 0) -> DataFrame:
     """Copy each row to the cells of its ``_grid`` that its box touches."""
-    columns = frame.selectExpr("*", f"explode(sequence({_cell(box + '.xmin')}, {_cell(box + '.xmax')})) AS _col")
-    return columns.selectExpr("*", f"explode(sequence({_cell(box + '.ymin')}, {_cell(box + '.ymax')})) AS _row")
+    for index, (first, last) in _spans(box, cuts).items():
+        frame = with_columns(frame, **{index: f"explode(sequence({first}, {last}))"})
+    return frame
 
 
 def _hosts(frame: DataFrame, box: str) -> Lookup:
@@ -46,20 +66,49 @@ def _each_host_once(hosts: Lookup, box: str) -> DataFrame:
     return hosts.frame.where(first_cell).drop(*_GRID_KEY)
 
 
+def _cells_to_cut(hosts: DataFrame, host_box: str, visitors: DataFrame, box: str, cuts: int) -> Lookup | None:
+    """The cells that are crowded on both sides, and where one more cut would spare at least half of the comparisons."""
+    crowd = int(hosts.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD)))
+    if aggregate(hosts, _GRID_KEY, rows="count(*)").where(f"rows > {crowd}").isEmpty():
+        return None
+
+    def crowded(rows: DataFrame, own: str) -> DataFrame:
+        """With the pieces that a row would go to on average, and the box that all rows have in common."""
+        pieces = " * ".join(f"({last} - {first} + 1)" for first, last in _spans(own, cuts + 1).values())
+        common = {side: f"{'max' if side.endswith('min') else 'min'}({own}.{side})" for side in geometry.BOX}
+        countable = rows.where(f"greatest(abs(double(_col)), abs(double(_row))) < {2**48}")
+        cells = aggregate(countable, _GRID_KEY, rows="count(*)", **{own: struct(pieces=f"avg({pieces})", **common)})
+        return cells.where(f"rows > {crowd}").drop("rows")
+
+    both = crowded(hosts, host_box).join(crowded(visitors, box), _GRID_KEY)
+    is_useful = f"_left.pieces * _right.pieces <= 8 AND NOT {predicates.boxes_overlap('_left', '_right')}"
+    cells = Lookup(both.where(is_useful).select(*_GRID_KEY))
+    return cells if cells.figures["entries"] else None
+
+
 def _visits(hosts: Lookup, visitors: DataFrame, box: str, comparison: str) -> DataFrame:
     """Each visitor with the hosts of the cells it touches, on the grids that compare so to its own."""
     grids = visitors.selectExpr("*", f"explode(array({literals(sorted(hosts.figures['levels']) or [0])})) AS _grid")
-    return hosts.join(_in_cells(grids.where(f"_grid {comparison} {_own_level(box)}"), box), _GRID_KEY)
+    visitors = _in_cells(grids.where(f"_grid {comparison} {_own_level(box)}"), box)
+    host_box, met = "_left" if box == "_right" else "_right", []
+    for cuts in range(_MOST_CUTS + 1):
+        crowded = _cells_to_cut(hosts.frame, host_box, visitors, box, cuts) if cuts < _MOST_CUTS else None
+        staying = crowded.join(visitors, _GRID_KEY, "anti") if crowded else visitors
+        met.append(hosts.join(staying, _GRID_KEY).selectExpr("*", f"{cuts} AS _cuts"))
+        if not crowded:
+            break
+        hosts = Lookup(_in_cells(crowded.join(hosts.frame, _GRID_KEY, "semi"), host_box, cuts + 1))
+        visitors = materialize(_in_cells(crowded.join(visitors, _GRID_KEY, "semi"), box, cuts + 1))
+    return reduce(DataFrame.unionByName, met)
 
 
 def _overlapping(candidates: DataFrame) -> DataFrame:
     """Each pair of rows whose boxes ``_left`` and ``_right`` overlap, once."""
     return candidates.where(
-        "_left.xmin <= _right.xmax AND _right.xmin <= _left.xmax "
-        "AND _left.ymin <= _right.ymax AND _right.ymin <= _left.ymax "
-        f"AND _col = {_cell('greatest(_left.xmin, _right.xmin)')} "
-        f"AND _row = {_cell('greatest(_left.ymin, _right.ymin)')}"
-    ).drop(*_GRID_KEY)
+        f"{predicates.boxes_overlap('_left', '_right')} "
+        f"AND _col = {_cell('greatest(_left.xmin, _right.xmin)', '_cuts')} "
+        f"AND _row = {_cell('greatest(_left.ymin, _right.ymin)', '_cuts')}"
+    ).drop(*_GRID_KEY, "_cuts")
 
 
 def shape_candidates(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -96,7 +145,7 @@ def distance_join(
     targets = shapes.selectExpr("* EXCEPT (shape)", f"{predicates.outline('shape')} AS _outline", f"{reach} AS _right")
     pairs = _overlapping(_visits(_hosts(targets, "_right"), probes, "_left", ">="))
     if max_distance > 0:
-        measured = computed_once(pairs, "distance", predicates.distance("_outline", x, y))
+        measured = computed_once(pairs, "distance", predicates.distance("_outline", x, y, margin))
         near = measured.where(f"distance <= {margin}")
     else:
         on_a_line = predicates.meets_edge("_outline", struct(x1=x, y1=y, x2=x, y2=y))

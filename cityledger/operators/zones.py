@@ -3,21 +3,24 @@
 The layer is cut along a fine grid. Cells wholly inside a zone are kept as runs, so most points need one hash probe
 and no geometry. A cell on a border keeps only the few edges that pass through it, plus what all the others
 contribute to a crossing count. The cost per point thus does not grow with the detail of the borders.
+
+A shape may meet a zone in many cells, but must be reported once. So it is first paired with each zone whose box it
+overlaps, and then tested against that zone's cells, which one row holds by column. No repeats arise to be removed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cityledger.functions import geometry, predicates
 from cityledger.functions.sql import aggregate, bind, literal, quote, struct
 from cityledger.operators.lookup import Lookup, broadcast_limit, shuffle_partitions
+from cityledger.threads import concurrently
 
 _CELLS_PER_VERTEX = 16
 _FEWEST_CELLS = 4096
@@ -25,11 +28,13 @@ _MOST_CELLS_PER_SIDE = 2**30
 _VERTICES_PER_TASK = 4096
 _EDGE_BYTES = 64
 _BLOCK_ROWS = 16
+_TILE_CELLS = 64
+_TILE = ["_tile_col", "_tile_row"]
 _BLOCK = ["_col", "_block"]
 _INDEX_COLUMNS = [*_BLOCK, "_first", "_last", "_outside", "_edges", "_zone"]
 
 
-def _cell_covers(x: str, y: str) -> str:
+def _cell_covers(x: str, y: str, edges: str = "_edges", outside: str = "_outside") -> str:
     """Whether the zone of an index row covers a point in one of that row's cells.
 
     Edges east of the cell cancel in pairs along their rings. What is left of them is a flip at the height where
@@ -38,17 +43,29 @@ def _cell_covers(x: str, y: str) -> str:
     """
     crossed = predicates.ray_step("_state", "_edge", x, y, "_edge.mark")
     step = f"(_state, _edge) -> ({crossed}) ^ if(_edge.exit_y > {y}, _edge.mark, 0L)"
-    return f"(_edges IS NULL OR aggregate(_edges, _outside, {step}) != 0)"
+    return f"({edges} IS NULL OR aggregate({edges}, {outside}, {step}) != 0)"
+
 
+def _in_tiles(rows: DataFrame, cells: str) -> DataFrame:
+    """Copy each row to the square tiles of the grid that its box of ``cells`` touches."""
+    for tile, axis in zip(_TILE, "xy"):
+        first, last = (f"{cells}.{axis}{end} div {_TILE_CELLS}" for end in ("min", "max"))
+        rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS {tile}")
+    return rows
 
-def _first_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first row of every ``_number`` and ``_partner``. The rows of one ``_number`` must follow each other."""
-    seen = np.empty((0, 2), np.int64)
-    for batch in filter(len, batches):
-        pairs = np.concatenate([seen, np.column_stack([batch["_number"], batch["_partner"]])])
-        distinct, firsts = np.unique(pairs, axis=0, return_index=True)
-        yield batch.take(np.sort(firsts[firsts >= len(seen)]) - len(seen))
-        seen = distinct[distinct[:, 0] == pairs[-1, 0]]
+
+def _gathered(cells: DataFrame) -> list[Lookup]:
+    """The index by zone: the tiles that each zone's box touches, and its runs of cells for every column of that box."""
+    runs = cells.where(f"_block = _first div {_BLOCK_ROWS}")
+    box = struct(xmin="min(_col)", ymin="min(_first)", xmax="max(_col)", ymax="max(_last)")
+    tiles = _in_tiles(aggregate(runs, ["_zone"], _zone_box=box).selectExpr("*", "_zone._id AS _zone_id"), "_zone_box")
+    run = "struct(_first, _last, _outside, _edges)"
+    columns = aggregate(runs, ["_zone._id AS _zone_id", "_col"], runs=f"collect_list({run})")
+    zones = aggregate(columns, ["_zone_id"], filled="sort_array(collect_list(struct(_col, runs)))")
+    skipped = "array_repeat(slice(one.runs, 1, 0), coalesce(one._col - get(filled, place - 1)._col - 1, 0))"
+    every_column = f"flatten(transform(filled, (one, place) -> concat({skipped}, array(one.runs))))"
+    dense = zones.selectExpr("_zone_id", f"{every_column} AS _columns")
+    return concurrently(cells.sparkSession, lambda: Lookup(tiles), lambda: Lookup(dense))
 
 
 class ZoneIndex:
@@ -99,7 +116,7 @@ class ZoneIndex:
         zone = struct(_id="monotonically_increasing_id()", **{name: quote(name) for name in self.attributes})
         return (
             self._polygons.selectExpr(f"{zone} AS _zone", "shape")
-            .selectExpr("_zone", f"posexplode({predicates.outline('shape')}.parts) AS (part, edges)")
+            .selectExpr("_zone", f"posexplode({predicates.part_edges('shape')}) AS (part, edges)")
             .selectExpr("_zone", "part", "inline(edges)")
         )
 
@@ -167,16 +184,23 @@ class ZoneIndex:
             placed = candidates.selectExpr("*", f"explode(if({_cell_covers(x, y)}, array(1), NULL)) AS _covered")
         return self._with_attributes(placed.drop("_covered"), *_INDEX_COLUMNS, "_row")
 
-    def place_shapes(self, shapes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row per shape and zone that share a point. ``key`` must identify the rows of ``shapes``.
+    @cached_property
+    def _by_zone(self) -> list[Lookup]:
+        return _gathered(self._cells.frame)
 
-        All columns of ``shapes`` are read, so leave out those that are not needed.
-        """
-        return self._with_attributes(self._distinct_matches(shapes, key, "_zone._id"), "_zone")
+    @cached_property
+    def _as_one_zone(self) -> list[Lookup]:
+        return _gathered(self._cells.frame.selectExpr("* EXCEPT (_zone)", f"{struct(_id='0L')} AS _zone"))
+
+    def place_shapes(self, shapes: DataFrame) -> DataFrame:
+        """One row per ``shape`` and zone that share a point, with the zone's attributes in place of the shape."""
+        return self._with_attributes(self._matches(shapes, *self._by_zone), "_zone")
 
     def shapes_within(self, shapes: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The shapes that share a point with any zone, each once."""
-        return self._distinct_matches(shapes, key, "0L").drop("_zone")
+        """The shapes that share a point with any zone, each once. ``key`` must identify their rows."""
+        if self._cells.is_small:
+            return self._matches(shapes, *self._as_one_zone).drop("_zone")
+        return self._matches(shapes, *self._by_zone).drop("_zone").dropDuplicates(list(key))
 
     def neighbours(self, attribute: str) -> DataFrame:
         """The pairs of different values (``attribute``, ``neighbour``) whose zones share a point, in both orders.
@@ -187,36 +211,40 @@ class ZoneIndex:
         box = dict(zip(geometry.BOX, ("least(x1, x2)", "y1", "greatest(x1, x2)", "y2")))
         line, value = struct(kind="'LINESTRING'", parts=ends, **box), f"_zone.{quote(attribute)}"
         lines = self._edges().selectExpr(f"{value} AS one", f"{line} AS shape")
-        pairs = self._matches_by_cell(lines).selectExpr("one", f"{value} AS other").where("one != other")
+        pairs = self._matches(lines, *self._by_zone).selectExpr("one", f"{value} AS other").where("one != other")
         return pairs.selectExpr("stack(2, one, other, other, one)").toDF(attribute, "neighbour").distinct()
 
-    def _distinct_matches(self, shapes: DataFrame, key: Sequence[str], partner: str) -> DataFrame:
-        """A broadcast index leaves the matches of a shape together, so its repeats go without a shuffle."""
-        numbered = shapes.selectExpr("*", "monotonically_increasing_id() AS _number")
-        matches = self._matches_by_cell(numbered).selectExpr("*", f"{partner} AS _partner")
-        if self._cells.is_small:
-            return matches.mapInArrow(_first_of_pairs, matches.schema).drop("_number", "_partner")
-        return matches.drop("_number").dropDuplicates([*key, "_partner"]).drop("_partner")
-
-    def _matches_by_cell(self, shapes: DataFrame) -> DataFrame:
-        """A shape, less its ``shape`` column, with a ``_zone`` that it meets; once for each cell where they do."""
-        west, south = (self._index(axis, f"greatest(shape.{axis}min, {self._box[axis + 'min']})") for axis in "xy")
-        east, north = (self._index(axis, f"least(shape.{axis}max, {self._box[axis + 'max']})") for axis in "xy")
-        first_block, last_block = (f"int({row} div {_BLOCK_ROWS})" for row in (south, north))
-        blocks = (
-            shapes.where(self._overlaps(*(f"shape.{side}" for side in geometry.BOX)))
-            .selectExpr("*", f"explode(sequence({west}, {east})) AS _col")
-            .selectExpr("*", f"explode(sequence({first_block}, {last_block})) AS _block")
-        )
+    def _meets_zone(self) -> str:
+        """Whether a part of the shape starts in the zone, or the zone's border comes into the shape."""
         x, y = "_part[0][0].x", "_part[0][0].y"
-        in_run = f"{self._index('x', x)} = _col AND {self._index('y', y)} BETWEEN _first AND _last"
-        is_covered = f"{self._overlaps(x, y, x, y)} AND {in_run} AND {_cell_covers(x, y)}"
-        starts_inside = f"exists(shape.parts, _part -> {is_covered})"
-
-        nearby = f"filter(_edges, _border -> {predicates.edge_in_box('_border', 'shape')})"
+        column = f"get(_columns, {self._index('x', x)} - _zone_box.xmin)"
+        in_run = f"{self._index('y', y)} BETWEEN _run._first AND _run._last"
+        is_covered = f"exists({column}, _run -> {in_run} AND {_cell_covers(x, y, '_run._edges', '_run._outside')})"
+        starts_inside = f"exists(shape.parts, _part -> {self._overlaps(x, y, x, y)} AND {is_covered})"
+
+        west, east = "greatest(_own_box.xmin, _zone_box.xmin)", "least(_own_box.xmax, _zone_box.xmax)"
+        columns = f"slice(_columns, {west} - _zone_box.xmin + 1, greatest({east} - {west} + 1, 0))"
+        on_border = "_run._edges IS NOT NULL AND _run._first >= _own_box.ymin AND _run._first <= _own_box.ymax"
+        edges = f"flatten(filter(flatten({columns}), _run -> {on_border})._edges)"
+        nearby = f"filter({edges}, _border -> {predicates.edge_in_box('_border', 'shape')})"
         holds = predicates.covers("_outline", "_border.x1", "_border.y1")
         touches = f"exists(_nearby, _border -> {holds} OR {predicates.meets_edge('_outline', '_border')})"
         meets = bind("_outline", predicates.outline("shape"), touches)
-        reaches_border = f"_edges IS NOT NULL AND {bind('_nearby', nearby, f'size(_nearby) > 0 AND {meets}')}"
-        condition = f"_first <= {north} AND _last >= {south} AND ({starts_inside} OR ({reaches_border}))"
-        return self._cells.join(blocks, _BLOCK, where=condition).drop(*_INDEX_COLUMNS[:-1], "shape")
+        return f"{starts_inside} OR {bind('_nearby', nearby, f'size(_nearby) > 0 AND {meets}')}"
+
+    def _matches(self, shapes: DataFrame, tiles: Lookup, zones: Lookup) -> DataFrame:
+        """Each shape, less its ``shape`` column, with every ``_zone`` that it meets.
+
+        A pair is a candidate only in the tile that holds the south-west corner of the overlap of their boxes.
+        """
+        clipped = {
+            side: self._index(side[0], f"{'greatest' if side.endswith('min') else 'least'}(shape.{side}, {limit})")
+            for side, limit in self._box.items()
+        }
+        in_layer = shapes.where(self._overlaps(*(f"shape.{side}" for side in geometry.BOX)))
+        visits = _in_tiles(in_layer.selectExpr("*", f"{struct(**clipped)} AS _own_box"), "_own_box")
+        corner = (f"greatest(_own_box.{axis}min, _zone_box.{axis}min) div {_TILE_CELLS}" for axis in "xy")
+        is_first = [predicates.boxes_overlap("_own_box", "_zone_box"), *map("{} = {}".format, _TILE, corner)]
+        candidates = tiles.join(visits, _TILE, where=" AND ".join(is_first))
+        met = zones.join(candidates, ["_zone_id"], "semi", where=self._meets_zone())
+        return met.drop(*_TILE, "_own_box", "_zone_box", "_zone_id", "shape")

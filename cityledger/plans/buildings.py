@@ -172,7 +172,7 @@ def building_incident_table(spark: SparkSession, data_dir: DataDir, out_dir: str
     means = {f"avg_{name}": f"avg({numbers.finite(f'double({name})')})" for name in _MEASURES}
     measures = aggregate(touched, FEATURE_KEY, footprint_count="count(*)", **means)
 
-    rows = index.place_shapes(buildings.frame, FEATURE_KEY).join(incidents, place, "left")
+    rows = index.place_shapes(buildings.frame).join(incidents, place, "left")
     rows = rows.join(measures, FEATURE_KEY, "left").fillna(0, [*counts, "footprint_count"])
     columns = ["feature_id", "element_type", "district", *map(tags.column_name, shown), *counts, "footprint_count"]
     table = store_placed(rows.select(*columns, *means), storage.output_folder(spark, out_dir), "building_incidents")

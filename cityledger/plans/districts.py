@@ -103,7 +103,7 @@ def place_outlines(index: ZoneIndex, layer: DataFrame, key: str, columns: Sequen
     """
     shapes = with_wkt_shape(layer, "the_geom")
     wanted = shapes if columns is None else shapes.selectExpr(key, *columns, "shape")
-    return index.place_shapes(wanted, [key]).drop("objectid")
+    return index.place_shapes(wanted).drop("objectid")
 
 
 def placed_landmarks(spark: SparkSession, data_dir: DataDir, columns: Sequence[str] | None = None) -> DataFrame:

@@ -46,7 +46,8 @@ def test_filters_on_the_view_of_placed_complaints_reach_the_scan(spark, sample,
 def test_shapes_and_pictures_are_read_once_and_never_shuffled(spark, sample, capsys):
     index = districts.nyc_index(spark, sample.folder)
     placed = districts.place_outlines(index, load(spark, sample.folder, "footprints"), "footprint_id")
-    assert ") Exchange" not in plan_of(placed, capsys)
+    plan = plan_of(placed, capsys)
+    assert ") Exchange" not in plan and "Arrow" not in plan and "Python" not in plan
     sums = raster.zonal_sums(load(spark, sample.folder, "map_images"), index, NYC_EXTENT, "district", "objectid")
     plan = plan_of(sums, capsys)
     assert "Exchange" not in plan and plan.count("ReadSchema") == 1
