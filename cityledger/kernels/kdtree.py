@@ -7,12 +7,20 @@ tree rather than the number of sites around it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 _SPOTS_PER_STEP = 16_384
 
 
+class Timelines(NamedTuple):
+    """For each level of a tree, the sorted moments ``node * length + time`` of its sites and their running weight."""
+
+    levels: list[tuple[np.ndarray, np.ndarray]]
+    length: int
+
+
 class KdTree:
     """A tree over at least one site, given as rows of x and y. Distances up to ``radius`` are exact."""
 
@@ -80,3 +88,42 @@ class KdTree:
                 keep = partly & ((certain < enough) & (possible >= least[step]))[spot]
                 spot, node = spot[keep], node[keep]
         return total
+
+    def weight_around(
+        self, spots: np.ndarray, times: np.ndarray, timelines: Timelines, span: int, radius: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each spot and its time: the weight within ``radius`` in the ``span`` before and in that after,
+        and the time since the last of the former, or ``span + 1``. Its own time counts for neither.
+        """
+        before, after = np.zeros((2, len(spots)), np.int64)
+        since = np.full(len(spots), span + 1)
+        for step in self._steps(len(spots)):
+            spot = np.arange(len(spots))[step]
+            node = np.zeros_like(spot)
+            for level, ((low, high), (moments, so_far)) in enumerate(zip(self._boxes, timelines.levels)):
+                if level:
+                    spot, node = np.repeat(spot, 2), (2 * node[:, None] + (0, 1)).ravel()
+                west, east = low[node] - spots[spot], spots[spot] - high[node]
+                reached = self._squared(np.maximum(west, east)) <= radius**2
+                inside = self._squared(-np.minimum(west, east)[reached]) <= radius**2
+                spot, node = spot[reached], node[reached]
+                now = node * timelines.length + times[spot]
+                first, end = np.searchsorted(moments, now - span), np.searchsorted(moments, now + span, "right")
+                present, future = (np.searchsorted(moments, now[inside], side) for side in ("left", "right"))
+                np.add.at(before, spot[inside], so_far[present] - so_far[first[inside]])
+                np.add.at(after, spot[inside], so_far[end[inside]] - so_far[future])
+                waited = np.where(present > first[inside], now[inside] - moments[present - 1], span + 1)
+                np.minimum.at(since, spot[inside], waited)
+                spot, node = (values[~inside & (end > first)] for values in (spot, node))
+        return before, after, since
+
+    def timelines(self, times: np.ndarray, weights: np.ndarray) -> Timelines:
+        """Order the sites of every node by their ``times``, which like all spans must lie within 2**31 of zero."""
+        sites, length = np.minimum(self._leaves, len(weights)), 2**34
+        leaf_times, leaf_weights = np.append(times, 0)[sites], np.append(weights, 0)[sites]
+        real, levels = np.flatnonzero(sites < len(weights)), []
+        for shift in reversed(range(len(self._boxes))):
+            moments = (real >> shift) * length + leaf_times[real]
+            order = moments.argsort()
+            levels.append((moments[order], np.append(0, leaf_weights[real[order]].cumsum())))
+        return Timelines(levels, length)

@@ -8,7 +8,7 @@ pairs of neighbours are never written out.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ BLOCK_SETTING = "spark.cityledger.searchBlockRows"
 DEFAULT_BLOCK = 200_000
 
 _TILE = ["tile_x", "tile_y"]
-_BLOCK = [*_TILE, "spot_block", "site_block"]
 _CELL = ["cell_x", "cell_y"]
 _COORDINATE_RANGE = 2**31
 
@@ -33,12 +32,12 @@ Columns = dict[str, np.ndarray]
 Search = Callable[[KdTree, Columns, Columns], Columns]
 
 
-def _whole_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[Columns]:
+def _whole_blocks(batches: Iterator[pa.RecordBatch], block: Sequence[str], rows: int) -> Iterator[Columns]:
     """Regroup rows that are sorted by block into chunks of whole blocks, numbered in ``block``."""
 
     def numbered(table: pa.Table) -> Columns:
         columns = {name: table[name].to_numpy() for name in table.column_names}
-        keys = np.stack([columns[name] for name in _BLOCK])
+        keys = np.stack([columns[name] for name in block])
         return {**columns, "block": np.append(0, np.diff(keys).any(axis=0).cumsum())}
 
     pending, due = [], rows
@@ -57,18 +56,27 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[Colu
 
 
 def _search_tiles(
-    spots: DataFrame, sites: DataFrame, radius: int, search: Search, schema: str, worthwhile: str = "true"
+    spots: DataFrame,
+    sites: DataFrame,
+    radius: int,
+    search: Search,
+    schema: str,
+    worthwhile: str = "true",
+    equal: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> tuple[DataFrame, bool]:
     """Run ``search`` on every pair of a tile's spot blocks and site blocks. Also tells if any sites were split.
 
-    Sites have a whole-number ``value``. ``worthwhile`` is a SQL aggregate that picks the tiles to search.
+    Sites have a whole-number ``value``. ``worthwhile`` is a SQL aggregate that picks the tiles to search. Both frames
+    may have further columns: whole numbers that must be ``equal`` for rows to meet, and others that are ``carried``.
     """
-    side = 2 * radius
+    side, tile, extra = 2 * radius, [*equal, *_TILE], [*equal, *carried]
+    block = [*tile, "spot_block", "site_block"]
     rows = int(spots.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK)))
     own_tiles = spots.selectExpr(
-        "x", "y", "0L AS value", "false AS is_site", *(f"floor({axis} / {side}) AS tile_{axis}" for axis in "xy")
+        *extra, "x", "y", "0L AS value", "false AS is_site", *(f"floor({xy} / {side}) AS tile_{xy}" for xy in "xy")
     )
-    reached_tiles = sites.selectExpr("x", "y", "value", "true AS is_site")
+    reached_tiles = sites.selectExpr(*extra, "x", "y", "value", "true AS is_site")
     for axis in "xy":
         reach = f"sequence(floor(({axis} - {radius}) / {side}), floor(({axis} + {radius}) / {side}))"
         reached_tiles = reached_tiles.selectExpr("*", f"explode({reach}) AS tile_{axis}")
@@ -76,24 +84,24 @@ def _search_tiles(
 
     sizes = aggregate(
         members,
-        _TILE,
+        tile,
         spot_blocks=f"ceil(count_if(NOT is_site) / {rows})",
         site_blocks=f"ceil(count_if(is_site) / {rows})",
         worthwhile=worthwhile,
     )
     tiles = Lookup(sizes.where("spot_blocks > 0 AND site_blocks > 0 AND worthwhile"), most="max(site_blocks)")
-    blocks = tiles.join(members, _TILE).selectExpr(
+    blocks = tiles.join(members, tile).selectExpr(
         "*",
         "pmod(xxhash64(x, y), if(is_site, site_blocks, spot_blocks)) AS own",
         "explode(sequence(0L, if(is_site, spot_blocks, site_blocks) - 1)) AS other",
     )
     blocks = blocks.selectExpr(
-        *_TILE, "if(is_site, other, own) AS spot_block", "if(is_site, own, other) AS site_block",
-        "x", "y", "value", "is_site", "site_blocks",
+        *tile, "if(is_site, other, own) AS spot_block", "if(is_site, own, other) AS site_block",
+        *carried, "x", "y", "value", "is_site", "site_blocks",
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _whole_blocks(batches, rows):
+        for chunk in _whole_blocks(batches, block, rows):
             # Blocks are laid side by side, out of each other's reach, so that one tree serves them all.
             across = chunk["x"] - chunk["tile_x"] * side + chunk["block"] * 3 * side
             chunk["point"] = np.stack([across, chunk["y"] - chunk["tile_y"] * side], axis=1)
@@ -102,10 +110,40 @@ def _search_tiles(
             if len(site_rows["x"]):
                 yield pa.record_batch(search(KdTree(site_rows["point"], radius), spot_rows, site_rows))
 
-    found = blocks.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "value").mapInArrow(run, schema)
+    found = blocks.repartition(*block).sortWithinPartitions(*block, "value").mapInArrow(run, schema)
     return found, (tiles.figures["most"] or 0) > 1
 
 
+def near_repeats(events: DataFrame, radius: int, days: int) -> DataFrame:
+    """Count, for events of a ``kind`` at ``x`` and ``y`` on a whole-numbered ``day``, the related ones.
+
+    Those are of the same kind, at most ``radius`` away, and 1 to ``days`` days apart. The result has one row per
+    distinct event, with ``earlier`` and ``later``, ``same_spot`` (the earlier ones right there) and ``days_since`` the
+    latest earlier one, or null. Every node of a tile's tree keeps its events in order of time, so a node that lies
+    wholly within the radius is counted at once: the work follows the rim of the circle, not the number of pairs.
+    """
+    keys, period = ["kind", "x", "y", "day"], 4 * days
+    distinct = materialize(aggregate(events, keys, value="count(*)"))
+    reached = f"explode(sequence(floor((day - {days}) / {period}), floor((day + {days}) / {period}))) AS period"
+    spots, sites = (
+        distinct.selectExpr("*", "xxhash64(kind) AS kind_hash", periods)
+        for periods in (f"floor(day / {period}) AS period", reached)
+    )
+
+    def search(tree: KdTree, spot_rows: Columns, site_rows: Columns) -> Columns:
+        around = spot_rows["point"], spot_rows["day"], tree.timelines(site_rows["day"], site_rows["value"]), days
+        earlier, later, since = tree.weight_around(*around, radius)
+        counts = {"earlier": earlier, "later": later, "same_spot": tree.weight_around(*around, 0)[0], "since": since}
+        return {name: spot_rows[name] for name in keys} | counts
+
+    schema = f"{distinct.select(keys).schema.toDDL()}, earlier BIGINT, later BIGINT, same_spot BIGINT, since BIGINT"
+    found, split = _search_tiles(spots, sites, radius, search, schema, "true", ["kind_hash", "period"], ["kind", "day"])
+    if split:
+        sums = {name: f"sum({name})" for name in ("earlier", "later", "same_spot")}
+        found = aggregate(found, keys, **sums, since="min(since)")
+    return found.selectExpr("* EXCEPT (since)", f"int(nullif(since, {days + 1})) AS days_since")
+
+
 def nearest_site(spots: DataFrame, sites: DataFrame, radius: int) -> DataFrame:
     """``x``, ``y``, ``site`` and ``squared_distance`` for each of the distinct spots that has a site in reach.
 

@@ -7,10 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from cityledger.functions import dates, geometry, numbers
-from cityledger.functions.sql import aggregate, with_columns
+from cityledger.functions.sql import aggregate, computed_once, with_columns
 from cityledger.jobs import job
 from cityledger.operators import neighbours
 from cityledger.operators.lookup import Lookup
+from cityledger.plans.districts import without_years
 from cityledger.sources.datasets import DataDir, load
 from cityledger.storage import OwnedTable, materialize
 from cityledger.threads import concurrently
@@ -19,9 +20,11 @@ HEXAGON_SIDE = 0.005
 # Distances in millionths of a degree.
 CAMERA_RADIUS = 10_000
 HOT_SPOT_RADIUS = 1_000
+NEAR_REPEAT_RADIUS = 2_000
 # A hot spot's core has at least this many complaints around it, and at least one in so many of all complaints.
 HOT_SPOT_MINIMUM = 5
 HOT_SPOT_ONE_IN = 5_000
+NEAR_REPEAT_DAYS = 14
 
 
 def _on_lattice(points: DataFrame) -> DataFrame:
@@ -91,3 +94,25 @@ def complaint_hot_spots(spark: SparkSession, data_dir: DataDir, radius: int = HO
     return neighbours.density_clusters(spots.frame, radius, enough).selectExpr(
         "x AS spot_x", "y AS spot_y", "weight AS complaint_count", "role AS spot_role", "cluster_x", "cluster_y"
     )
+
+
+@job
+def complaint_near_repeats(
+    spark: SparkSession, data_dir: DataDir, radius: int = NEAR_REPEAT_RADIUS, days: int = NEAR_REPEAT_DAYS
+) -> DataFrame:
+    """For every complaint, count those of the same offence close by in the two weeks before and after it.
+
+    Crime tends to return to the same and to nearby places for a while. Complaints of the same day are not related, as
+    their order is unknown. Those without an offence, a possible point or a valid day are left out.
+    """
+    complaints = without_years(load(spark, data_dir, "complaints")).where("ofns_desc IS NOT NULL")
+    dated = computed_once(_on_lattice(complaints), "began_on", dates.us_date("cmplnt_fr_dt"), keep_null=False)
+    events = dated.selectExpr("cmplnt_num", "ofns_desc AS kind", "x", "y", "unix_date(began_on) AS day")
+    counts = Lookup(neighbours.near_repeats(events, radius, days))
+    return counts.join(events, ["kind", "x", "y", "day"]).selectExpr(
+        "cmplnt_num",
+        "kind AS ofns_desc",
+        "date_from_unix_date(day) AS began_on",
+        *(f"{name} AS {name}_count" for name in ("earlier", "later", "same_spot")),
+        "days_since AS days_since_last",
+    )

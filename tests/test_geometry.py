@@ -9,17 +9,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cityledger.functions import geometry
+from cityledger.functions import geometry, predicates
 from cityledger.kernels import masks
 from cityledger.operators import neighbours
 from cityledger.operators.shapes import with_wkt_shape
-from cityledger.operators.spatial import distance_join, intersects_join, shape_candidates
+from cityledger.operators.spatial import CROWD_SETTING, distance_join, intersects_join, shape_candidates
 from cityledger.operators.zones import ZoneIndex
 from tests import brute_force
 from tests.awkward import UNREADABLE_SHAPES
 from tests.building import box, frame, multipolygon_wkt, polygon_wkt
 from tests.comparing import assert_same_rows, rows_of
-from tests.sessions import runs_of
+from tests.sessions import runs_of, session_with
 
 POINTS = "number BIGINT, longitude DOUBLE, latitude DOUBLE"
 
@@ -78,7 +78,7 @@ def test_placing_does_not_depend_on_the_cell_size(spark, zones, plots, points, c
         wanted += [(number, zone) for zone in found or [None]]
     placed = index.place_points(frame(spark, points, POINTS), keep_unplaced=True)
     assert_same_rows(placed.select("number", "zone"), wanted)
-    placed_plots = index.place_shapes(layer(spark, "plot", plots), ["plot"])
+    placed_plots = index.place_shapes(layer(spark, "plot", plots))
     assert_same_rows(placed_plots.select("plot", "zone"), touching(plots, zones))
 
 
@@ -99,6 +99,65 @@ def test_one_huge_shape_on_each_side_does_not_make_the_small_ones_meet(any_spark
     assert_same_rows(intersects_join(*frames).select("one", "other"), wanted)
 
 
+def test_shapes_meet_each_zone_once_in_a_layer_of_any_size(any_spark, zones, plots):
+    index, pairs = ZoneIndex(layer(any_spark, "zone", zones), 0.2), touching(plots, zones)
+    assert_same_rows(index.place_shapes(layer(any_spark, "plot", plots)), pairs)
+    assert_same_rows(index.shapes_within(layer(any_spark, "plot", plots), ["plot"]), list({pair[:1] for pair in pairs}))
+
+
+def test_a_dense_block_gives_fewer_candidates_and_the_same_pairs(spark):
+    """All shapes lie in one cell of the finest grid, and half of them in one corner of it."""
+    rng, unit = random.Random(12), 2.0**-26
+
+    def specks() -> list:
+        corners = [(rng.randrange(reach), rng.randrange(reach)) for reach in (2000, 120) for _ in range(150)]
+        return [(x * unit, y * unit, (x + 4) * unit, (y + 4) * unit) for x, y in corners]
+
+    left, right = specks(), specks()
+    wanted = [
+        (one, other)
+        for (one, a), (other, b) in itertools.product(enumerate(left), enumerate(right))
+        if a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
+    ]
+    session = session_with(spark, {CROWD_SETTING: "20"})
+    frames = [layer(session, name, [[[box(*own)]] for own in side]) for name, side in (("one", left), ("other", right))]
+    assert shape_candidates(*frames).count() < len(left) * len(right) / 20
+    assert len(wanted) > 50
+    assert_same_rows(intersects_join(*frames).select("one", "other"), wanted)
+
+
+def test_detailed_shapes_compare_few_of_their_edges(spark):
+    def circle(radius: float, x: float = 0.0) -> list:
+        ring = [(x + radius * math.cos(turn), radius * math.sin(turn)) for turn in np.arange(2500) * math.tau / 2500]
+        return [*ring, ring[0]]
+
+    ring = layer(spark, "ring", [[[box(-2, -2, 2, 2), circle(1)]]])
+    discs = layer(spark, "disc", [[[circle(0.999, shift)]] for shift in (0, -0.0009, -0.0011, 0.0011)])
+    assert_same_rows(intersects_join(discs, ring).select("disc"), [(2,), (3,)])
+    spots = frame(spark, [(0, -0.9995, 0.0), (1, 0.0, 0.99), (2, 0.0, -1.5)], POINTS)
+    near = distance_join(spots, ring, 0.001).selectExpr("number", "round(distance, 6)")
+    assert_same_rows(near, [(0, 0.0005), (2, 0.0)])
+
+    runs = f"explode(flatten({predicates.outline('shape')}.parts))"
+    ours, theirs = ring.selectExpr(f"{runs} AS ours"), discs.where("disc = 0").selectExpr(f"{runs} AS theirs")
+    opened = ours.join(theirs).where(predicates.boxes_overlap("ours", "theirs"))
+    assert opened.selectExpr("sum(size(ours.edges) * size(theirs.edges))").first()[0] < 2500 * 2500 / 10
+
+
+def test_near_repeats_equal_all_pairs_in_a_crowded_tile(any_spark):
+    rng = random.Random(13)
+    spots = [(0, 0)] * 40 + [(rng.randint(-12, 12), rng.randint(-12, 12)) for _ in range(80)]
+    events = [(rng.choice("aab"), *rng.choice(spots), rng.randint(-15, 15)) for _ in range(900)]
+    wanted = []
+    for kind, x, y, day in set(events):
+        near = [other for other in events if other[0] == kind and math.dist((x, y), other[1:3]) <= 5]
+        earlier = [(day - other[3], other[1:3] == (x, y)) for other in near if 0 < day - other[3] <= 3]
+        later, since = sum(0 < other[3] - day <= 3 for other in near), min(earlier, default=[None])[0]
+        wanted.append((kind, x, y, day, len(earlier), later, sum(same for _, same in earlier), since))
+    found = neighbours.near_repeats(frame(any_spark, events, "kind TEXT, x BIGINT, y BIGINT, day INT"), 5, 3)
+    assert_same_rows(found, wanted)
+
+
 def test_neighbouring_zones_and_pixel_masks_agree_with_the_index(spark, zones):
     index = ZoneIndex(layer(spark, "zone", zones))
     assert_same_rows(index.neighbours("zone"), [pair for pair in touching(zones, zones) if pair[0] != pair[1]])
