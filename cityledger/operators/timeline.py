@@ -1,16 +1,16 @@
 """Operators on events in time, with times as whole minutes.
 
-Both reduce a key's events to at most one row per minute before they sort, so a key that holds most of the events
+All reduce a key's events to at most one row per minute before they sort, so a key that holds most of the events
 costs no more than the length of the calendar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cityledger.functions.sql import aggregate
+from cityledger.functions.sql import aggregate, named
 from cityledger.operators.lookup import Lookup
 
 
@@ -35,6 +35,51 @@ def next_event_join(probes: DataFrame, events: DataFrame, key: str, within: int)
     return Lookup(answers).join(probes, [key, "minute"])
 
 
+def trailing_history(
+    events: DataFrame,
+    keys: Sequence[str],
+    span: int,
+    sums: Mapping[str, str],
+    distinct: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """For each key and ``minute`` of an event, measures of that key's events that are earlier by 1 to ``span`` minutes.
+
+    ``sums`` names SQL values to add up, and ``distinct`` values whose different non-null ones are counted. Without any
+    such event a measure is 0. ``events`` is read once more for each of ``distinct``.
+
+    Time is cut into periods of one span. The history of a minute is then the period before its own from the same offset
+    on, and its own period up to that offset: two running sums. Nothing is ever subtracted, so a huge amount that has
+    left the history cannot blur a small one. A distinct value is entered at its last offset in the period before and
+    at its first in this one, with the former moved back where the two would count it twice.
+    """
+    distinct = distinct or {}
+    timed = events.selectExpr(
+        "*", f"pmod(minute, {span}) AS offset", "explode(array(false, true)) AS is_past"
+    ).selectExpr("*", f"floor(minute / {span}) + int(is_past) AS period")
+    entries = timed.selectExpr(*keys, "period", "offset", "is_past", "NOT is_past AS is_event", *named(sums))
+    for name, value in distinct.items():
+        seen = aggregate(
+            timed.where(f"{value} IS NOT NULL"),
+            [*keys, "period", value],
+            present="min(if(is_past, NULL, offset))",
+            past="max(if(is_past, offset, NULL))",
+        )
+        offsets = "stack(2, present, false, if(past > present, present, past), true) AS (offset, is_past)"
+        entered = seen.selectExpr(*keys, "period", offsets, f"1L AS {name}").where("offset IS NOT NULL")
+        entries = entries.unionByName(entered, allowMissingColumns=True)
+
+    in_period = f"PARTITION BY {', '.join(keys)}, period ORDER BY offset"
+    halves, measures = {}, {}
+    for name in (*sums, *distinct):
+        halves |= {f"{name}_past": f"sum(if(is_past, {name}, 0))", f"{name}_present": f"sum(if(is_past, 0, {name}))"}
+        past = f"sum({name}_past) OVER ({in_period} DESC ROWS UNBOUNDED PRECEDING)"
+        present = f"sum({name}_present) OVER ({in_period} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        measures[name] = f"coalesce({past}, 0) + coalesce({present}, 0)"
+    minutes = aggregate(entries, [*keys, "period", "offset"], is_event="max(is_event)", **halves)
+    measured = minutes.selectExpr(*keys, f"period * {span} + offset AS minute", "is_event", *named(measures))
+    return measured.where("is_event").drop("is_event")
+
+
 def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Join each key's spans (``first``, ``last``, ``size``) until a pause of more than ``gap`` minutes.
 

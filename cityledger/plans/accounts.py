@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityledger.functions import dates, money
+from cityledger import storage
+from cityledger.functions import dates, money, numbers
 from cityledger.functions.sql import aggregate, stacked, with_columns
 from cityledger.jobs import job
 from cityledger.operators import graph
-from cityledger.operators.timeline import next_event_join
+from cityledger.operators.lookup import Lookup
+from cityledger.operators.timeline import next_event_join, trailing_history
 from cityledger.sources import patterns
 from cityledger.sources.datasets import DataDir, load
 from cityledger.storage import materialize
+from cityledger.threads import concurrently
 
 PASS_THROUGH_MINUTES = 24 * 60
+HISTORY_MINUTES = 24 * 60
 # An account is heavy if it has this share of all transfers in a role.
 HEAVY_SHARE = 0.001
 
@@ -48,6 +52,44 @@ def account_flow_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
+@job
+def transfer_history_features(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, minutes: int = HISTORY_MINUTES
+) -> DataFrame:
+    """Store, for every transfer, what its sender and its receiver did in the 24 hours before it.
+
+    These are features for detecting laundering, so nothing of the transfer's own minute or later goes in: how many
+    transfers each account sent and received, how many accounts the sender paid and how many paid the receiver, and the
+    amount over the mean positive amount that the sender sent in that currency.
+    """
+    amounts = with_columns(_timed_transfers(spark, data_dir), amount=numbers.decimal_number("amount"))
+    usable = "if(amount > 0 AND currency != '', amount, NULL) AS amount"
+    columns = amounts.selectExpr("file_name", "line_no", "sender", "receiver", "minute", "currency", usable)
+    transfers = storage.OwnedTable(columns)
+    roles = transfers.frame.selectExpr(
+        "minute", "stack(2, sender, receiver, NULL, receiver, NULL, sender) AS (account, payee, payer)"
+    )
+    counts = {"sent": "int(payee IS NOT NULL)", "received": "int(payer IS NOT NULL)"}
+    priced, totals = transfers.frame.where("amount IS NOT NULL"), {"total": "amount", "amounts": "1"}
+    activity, spending = concurrently(
+        spark,
+        lambda: Lookup(trailing_history(roles, ["account"], minutes, counts, {"fan_out": "payee", "fan_in": "payer"})),
+        lambda: Lookup(trailing_history(priced, ["sender", "currency"], minutes, totals).where("amounts > 0")),
+    )
+    rows = spending.join(transfers.frame, ["sender", "currency", "minute"], "left")
+    for role, fan in (("sender", "fan_out"), ("receiver", "fan_in")):
+        own = [f"{name} AS {role}_{name}" for name in (*counts, fan)]
+        rows = activity.join(rows, [role, "minute"], columns=[f"account AS {role}", "minute", *own])
+    features = rows.selectExpr(
+        "file_name", "line_no", "sender_sent", "sender_received", "receiver_sent", "receiver_received",
+        "sender_fan_out", "receiver_fan_in", "try_divide(amount, total / amounts) AS amount_ratio",
+    )
+    stored = storage.store(features, f"{storage.output_folder(spark, out_dir)}/transfer_history_features")
+    for table in (transfers, activity, spending):
+        table.discard()
+    return stored.frame
+
+
 @job
 def approx_heavy_accounts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the accounts that send or receive a thousandth or more of all transfers, with estimated counts.

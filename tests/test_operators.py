@@ -1,5 +1,6 @@
 """The sliced and salted operators equal Spark's plain windows and joins, also when one key holds most rows."""
 
+import math
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from cityledger.operators import ordering
 from cityledger.operators.columns import aligned_union, columns_first, with_tidy_names
 from cityledger.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, salted_join, with_group_stats
-from cityledger.operators.timeline import merge_sessions, next_event_join
+from cityledger.operators.timeline import merge_sessions, next_event_join, trailing_history
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.sessions import session_with
@@ -94,6 +95,18 @@ def test_next_event_is_strictly_later_and_within_reach(spark):
     assert_same_rows(found, wanted)
 
 
+def test_trailing_history_is_exact_at_its_ends_and_after_a_huge_amount(spark):
+    rng, partners = random.Random(11), [*"pqrstu", None]
+    events = [(rng.choice("aab"), rng.randint(-60, 60), rng.choice(partners), rng.random()) for _ in range(300)]
+    events.append(("a", -30, "p", 1e30))
+    wanted = []
+    for key, minute in {event[:2] for event in events}:
+        history = [event for event in events if event[0] == key and 0 < minute - event[1] <= 7]
+        wanted.append((key, minute, math.fsum(event[3] for event in history), len({e[2] for e in history} - {None})))
+    table = frame(spark, events, "key TEXT, minute BIGINT, partner TEXT, amount DOUBLE")
+    assert_same_rows(trailing_history(table, ["key"], 7, {"total": "amount"}, {"partners": "partner"}), wanted)
+
+
 def test_late_events_extend_and_join_sessions(spark):
     spans = [("a", 0, 100, 5), ("a", 220, 230, 2), ("a", 160, 160, 1), ("a", 50, 50, 1), ("a", 291, 291, 1)]
     merged = merge_sessions(frame(spark, spans, 'key TEXT, "first" BIGINT, "last" BIGINT, size BIGINT'), ["key"], 60)
