@@ -142,15 +142,17 @@ def merged_null_profile(spark: SparkSession, data_dir: DataDir, out_dir: str | N
 
 
 @job
-def clean_incidents(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+def clean_incidents(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, table: str = "") -> DataFrame:
     """Give the merged incidents a city, one crime code, a time and calendar labels, and export them as CSV.
 
-    They are the table ``incidents`` if an earlier job has stored it. Otherwise both cities are merged anew.
+    Both cities are merged anew, unless ``table`` names one that an earlier job has stored, such as ``incidents``.
     """
     folder = storage.output_folder(spark, out_dir)
-    database, table = Database(spark, f"{folder}/database"), INCIDENTS_TABLE
-    if not database.has(table):
+    database = Database(spark, f"{folder}/database")
+    if not table:
         database.replace(table := "incidents_to_clean", merged_incidents(spark, data_dir))
+    elif not database.has(table):
+        raise FileNotFoundError(f"{database.name} has no table {table}")
     cleaned = export_clean_incidents(spark, database.qualified(table), folder)
     return cleaned.select(
         "id", "city", "district", "primary_type", "crime_code", "incident_ts",

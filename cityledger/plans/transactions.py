@@ -52,8 +52,7 @@ def pattern_transactions_refresh(spark: SparkSession, data_dir: DataDir, out_dir
 def pattern_transactions_typed_load(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Declare the table ``transactions`` afresh and load the labelled records, with their amounts as numbers."""
     database = Database(spark, f"{storage.output_folder(spark, out_dir)}/database")
-    database.declare("transactions", TRANSACTIONS_SCHEMA)
-    return database.append("transactions", patterns.labelled_records(_lines(spark, data_dir)))
+    return database.replace("transactions", patterns.labelled_records(_lines(spark, data_dir)), TRANSACTIONS_SCHEMA)
 
 
 @job

@@ -1,4 +1,4 @@
-"""Named tables in the session's catalog, created from a schema and sorted by their first column."""
+"""Named tables in the session's catalog, ordered by their first column and refreshed without a moment of loss."""
 
 from __future__ import annotations
 
@@ -8,19 +8,103 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cityledger import storage
 from cityledger.functions.numbers import decimal_number
-from cityledger.functions.sql import literal, quote
+from cityledger.functions.sql import aggregate, literal, quote
+from cityledger.operators.clustering import in_key_ranges
+from cityledger.operators.lookup import Lookup
 from cityledger.sources.schemas import empty_frame
 
 DATABASE_SETTING = "spark.cityledger.database"
 
 
+def _converted(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """The rows in the columns and types of another frame, by name; a value that does not fit becomes null."""
+    given = {name.lower(): kind for name, kind in rows.dtypes}
+    converted = [
+        f"{decimal_number(quote(name))} AS {quote(name)}"
+        if (given.get(name.lower()), kind) == ("string", "double")
+        else f"try_cast({quote(name)} AS {kind}) AS {quote(name)}"
+        for name, kind in like.dtypes
+    ]
+    return rows.selectExpr(*converted)
+
+
+def _create(name: str, like: DataFrame, folder: str | None = None) -> None:
+    columns = ", ".join(f"{quote(column)} {kind}" for column, kind in like.dtypes)
+    stored_as = f"USING parquet LOCATION {literal(folder)}" if folder else ""
+    order = f"TBLPROPERTIES ('order_by' = {literal(like.columns[0])})"
+    like.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {stored_as} {order}")
+
+
+class _FolderTable:
+    """Two Parquet folders that take turns. Each file in ``switches`` stands for one change from one to the other.
+
+    A refresh overwrites the folder that is not in use, and counts once its switch is published. The catalog only
+    follows, so a new session, or one that stopped in between, finds the right folder too.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, folder: str):
+        self._spark, self._name, self._folder = spark, name, folder
+
+    def _switches(self) -> int:
+        return sum(map(str.isdigit, storage.list_names(self._spark, f"{self._folder}/switches")))
+
+    def _point_to(self, switches: int, like: DataFrame | None = None) -> None:
+        folder = f"{self._folder}/rows-{switches % 2}"
+        like = self._spark.read.parquet(folder) if like is None else like
+        if self._spark.catalog.tableExists(self._name) and self._spark.table(self._name).dtypes == like.dtypes:
+            self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {literal(folder)}")
+        else:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+            _create(self._name, like, folder)
+
+    def recover(self) -> bool:
+        if switches := self._switches():
+            self._point_to(switches)
+        return switches > 0
+
+    def replace(self, rows: DataFrame) -> None:
+        switches = self._switches() + 1
+        rows.write.parquet(f"{self._folder}/rows-{switches % 2}", mode="overwrite")
+        storage.publish_json(self._spark, f"{self._folder}/switches/{switches}", {"order_by": rows.columns[0]})
+        self._point_to(switches, rows)
+
+
+class _ManagedTable:
+    """A table that its catalog stores. A refresh fills a second table, which then takes the name of the first."""
+
+    def __init__(self, spark: SparkSession, name: str, loading: str, replaced: str):
+        self._spark, self._name, self._loading, self._replaced = spark, name, loading, replaced
+
+    def _rename(self, old: str, new: str) -> None:
+        if self._spark.catalog.tableExists(old):
+            self._spark.sql(f"ALTER TABLE {old} RENAME TO {'.'.join(new.split('.')[-2:])}")
+
+    def recover(self) -> bool:
+        """Take the old table back if a run stopped between the two renames."""
+        if not self._spark.catalog.tableExists(self._name):
+            self._rename(self._replaced, self._name)
+        return self._spark.catalog.tableExists(self._name)
+
+    def replace(self, rows: DataFrame) -> None:
+        self.recover()
+        for leftover in (self._loading, self._replaced):
+            self._spark.sql(f"DROP TABLE IF EXISTS {leftover}")
+        _create(self._loading, rows)
+        rows.write.insertInto(self._loading, overwrite=True)
+        self._rename(self._name, self._replaced)
+        self._rename(self._loading, self._name)
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._replaced}")
+
+
 class Database:
-    """The database that jobs load their tables into; it is created if absent.
+    """The database that jobs load their tables into; it is created if absent. A table has one writer at a time.
 
     The setting ``spark.cityledger.database`` may name one in any of the session's catalogs, such as
     ``warehouse.city``, which then decides how tables are stored. Otherwise they are Parquet folders under ``location``,
-    in a database named after it, so that runs into different folders never share a table. Each task writes its rows
-    sorted by the table's first column, which lets readers skip row groups and needs no shuffle.
+    in a database named after it, so that runs into different folders never share a table.
+
+    A table's first column is its sort key. The files of one load hold consecutive ranges of it, each in order, so a
+    filter on the key skips all files but a few.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -36,50 +120,46 @@ class Database:
     def qualified(self, table: str) -> str:
         return f"{self.name}.{quote(table)}"
 
+    def _table(self, table: str) -> _FolderTable | _ManagedTable:
+        if self._location:
+            return _FolderTable(self._spark, self.qualified(table), f"{self._location}/{table}")
+        return _ManagedTable(self._spark, *map(self.qualified, (table, f"{table}__loading", f"{table}__replaced")))
+
     def read(self, table: str) -> DataFrame:
         return self._spark.table(self.qualified(table))
 
     def has(self, table: str) -> bool:
-        """Whether the table exists. One that an earlier session stored in this folder is entered in the catalog."""
-        folder = f"{self._location}/{table}"
-        if self._location and storage.exists(self._spark, f"{folder}/_SUCCESS"):
-            stored_as = f"USING parquet LOCATION {literal(folder)}"
-            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} {stored_as}")
-        return self._spark.catalog.tableExists(self.qualified(table))
-
-    def _create_if_absent(self, table: str, like: DataFrame) -> None:
-        columns = ", ".join(f"{quote(name)} {kind}" for name, kind in like.dtypes)
-        stored_as = f"USING parquet LOCATION {literal(f'{self._location}/{table}')}" if self._location else ""
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) {stored_as} "
-            f"TBLPROPERTIES ('order_by' = {literal(like.columns[0])})"
-        )
-
-    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> DataFrame:
-        """Convert the rows to the table's types by column name; a value that does not fit becomes null."""
-        given = {name.lower(): kind for name, kind in rows.dtypes}
-        declared = self.read(table).dtypes
-        converted = [
-            f"{decimal_number(quote(name))} AS {quote(name)}"
-            if (given.get(name.lower()), kind) == ("string", "double")
-            else f"try_cast({quote(name)} AS {kind}) AS {quote(name)}"
-            for name, kind in declared
-        ]
-        ordered = rows.selectExpr(*converted).sortWithinPartitions(quote(declared[0][0]))
-        ordered.write.insertInto(self.qualified(table), overwrite)
-        return self.read(table)
+        """Whether the table exists. One that an earlier session stored is entered in the catalog."""
+        return self._table(table).recover()
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows, creating the table from their schema if it is absent. Returns the whole table."""
-        self._create_if_absent(table, rows)
-        return self._insert(table, rows, overwrite=False)
+        """Add rows, converted by name; an absent table is created from their schema. Returns the whole table."""
+        if not self.has(table):
+            return self.replace(table, rows)
+        with in_key_ranges(_converted(rows, self.read(table))) as ordered:
+            ordered.write.insertInto(self.qualified(table))
+        return self.read(table)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Drop the table, create it from the rows' schema and load it, over whatever a stopped run left behind."""
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self._create_if_absent(table, rows)
-        return self._insert(table, rows, overwrite=True)
+    def replace(self, table: str, rows: DataFrame, schema: str | None = None, whole_keys: bool = False) -> DataFrame:
+        """Make these rows, converted to ``schema`` (DDL) if one is given, the whole table, and return it.
+
+        Until they are all stored the earlier rows can be read, and if the load fails those stay. A key with more rows
+        than one file should have is spread over several, unless ``whole_keys`` forbids that.
+        """
+        typed = _converted(rows, empty_frame(self._spark, schema)) if schema else rows
+        with in_key_ranges(typed, whole_keys) as ordered:
+            self._table(table).replace(ordered)
+        return self.read(table)
 
     def declare(self, table: str, schema: str) -> None:
         """Replace the table with an empty one of the given schema (DDL)."""
-        self.replace(table, empty_frame(self._spark, schema))
+        self._table(table).replace(empty_frame(self._spark, schema))
+
+
+def with_stored_places(table: DataFrame) -> DataFrame:
+    """Add ``file_no``, which numbers a Parquet table's files by their least key, and ``file_row``; both from 1."""
+    source = table.metadataColumn("_metadata")
+    rows = table.select("*", source["file_path"].alias("_file"), (source["row_index"] + 1).alias("file_row"))
+    files = aggregate(rows, ["_file"], least=f"min(struct({quote(table.columns[0])}))")
+    numbers = Lookup(files.selectExpr("_file", "row_number() OVER (ORDER BY least, _file) AS file_no"))
+    return numbers.join(rows, ["_file"]).select(*map(quote, table.columns), "file_no", "file_row")

@@ -136,7 +136,10 @@ def test_the_analysis_reads_only_the_stored_table_even_in_a_later_session(spark,
     spark.sql(f"DROP TABLE {cities.Database(spark, f'{folder}/database').qualified(cities.INCIDENTS_TABLE)}")
     analysis = cities.stored_incident_analysis(spark, nowhere, folder, cities=[])
     assert_same_table(analysis, awkward.result_of("stored_incident_analysis"))
-    assert_same_table(cities.clean_incidents(spark, nowhere, folder), awkward.result_of("clean_incidents"))
+    cleaned = awkward.result_of("clean_incidents")
+    assert_same_table(cities.clean_incidents(spark, nowhere, folder, cities.INCIDENTS_TABLE), cleaned)
+    cities.stored_incident_analysis(spark, awkward.folder, folder, cities=cities.CITIES[:1])
+    assert_same_table(cities.clean_incidents(spark, awkward.folder, folder), cleaned)
 
 
 def test_jobs_build_on_stored_features_until_their_sources_change(spark, awkward, tmp_path):
