@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityledger import storage
 from cityledger.functions import dates
@@ -16,7 +19,6 @@ from cityledger.sources.datasets import DataDir, load_stream
 from cityledger.sources.merged import MergedTable
 from cityledger.streaming.running import run_stream, run_updates
 
-_COPY_SHARES = 256
 _TALLIES = {"crime_count": "1", "arrest_count": "int(arrest <=> true)", "flagged_count": "int(arrest IS NOT NULL)"}
 
 
@@ -41,17 +43,26 @@ def stream_district_month_counts(spark: SparkSession, data_dir: DataDir, out_dir
     return table.read()
 
 
+def _thinned(rows: DataFrame, key: str) -> DataFrame:
+    """Of the rows that a task reads in one go, the first of each key. Only the keys leave the JVM, and none is kept."""
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        numbers = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        return pa.array(np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0)
+
+    return rows.where(is_first.asNondeterministic()(key))
+
+
 @job
 def stream_arrests_once(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Append each arrest of a stream of overlapping downloads to a table once, in its districts (or a null one).
 
-    The state holds every key ever seen, on disk. Copies are thinned out in several shares before they meet, so that
-    a key which is repeated very often cannot swamp one task.
+    The state has one entry for every key ever seen, on disk. Copies are thinned out where they are read, so that a key
+    which is repeated very often cannot swamp one task.
     """
     folder = f"{storage.output_folder(spark, out_dir)}/arrests_once"
-    share = f"pmod(xxhash64(_metadata.file_path, _metadata.row_index), {_COPY_SHARES}) AS share"
-    thinned = load_stream(spark, data_dir, "arrests").selectExpr("*", share).dropDuplicates(["arrest_key", "share"])
-    new = thinned.drop("share").dropDuplicates(["arrest_key"])
+    new = _thinned(load_stream(spark, data_dir, "arrests"), "arrest_key").dropDuplicates(["arrest_key"])
     placed = districts.in_nyc(districts.nyc_index(spark, data_dir), new, keep_unplaced=True)
     rows = with_columns(placed, arrest_day=dates.us_date("arrest_date"))
     run_stream(spark, rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder, large_state=True)
