@@ -1,13 +1,11 @@
 """Jobs that take in deliveries: CSV exports to validate, and downloads to merge into stored tables.
 
-For the merging jobs a dataset is a folder tree that files keep arriving in. A run merges all files that are new in
-one commit. It can be stopped at any point and run again with the same ``out_dir``.
+For the merging jobs a dataset is a folder tree that files keep arriving in. A run merges the files that are new.
+It can be stopped at any point and run again with the same ``out_dir``.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cityledger import storage
@@ -16,11 +14,13 @@ from cityledger.functions.sql import aggregate, with_columns
 from cityledger.jobs import job
 from cityledger.plans import districts
 from cityledger.plans.districts import COMPLAINT_MONTH, MISTYPED_YEAR
-from cityledger.sources.csv import UNPARSED, read_csv, read_csv_by_header
-from cityledger.sources.datasets import DataDir, locate, read_files
-from cityledger.sources.files import list_files
+from cityledger.sources.arrivals import Arrivals
+from cityledger.sources.catalog import Database, with_stored_places
+from cityledger.sources.csv import UNPARSED, find_layouts, header_differences, read_by_header, read_csv
+from cityledger.sources.datasets import DataDir, load, locate
+from cityledger.sources.manifest import Manifest
 from cityledger.sources.merged import MergedTable
-from cityledger.sources.schemas import SCHEMAS, empty_frame
+from cityledger.sources.schemas import SCHEMAS
 
 
 def with_update_time(crimes: DataFrame) -> DataFrame:
@@ -39,43 +39,6 @@ def current_crimes_table(spark: SparkSession, path: str, schema: str) -> MergedT
     return MergedTable(spark, path, f"{schema}, updated_ts TIMESTAMP_NTZ", latest_versions, layered=True)
 
 
-class _Delivery:
-    """The files of a dataset, with their sizes and times, by their names within it."""
-
-    def __init__(self, spark: SparkSession, data_dir: DataDir, dataset: str):
-        self._spark, self._dataset = spark, dataset
-        self._root = storage.qualified_path(spark, locate(spark, data_dir, dataset))
-        self.files = {path[len(self._root) :]: list(noted) for path, noted in list_files(spark, self._root).items()}
-
-    def read(self, names: list[str]) -> DataFrame:
-        if not names:
-            return empty_frame(self._spark, SCHEMAS[self._dataset])
-        paths = [self._root + name for name in names]
-        return read_files(self._spark, self._dataset, paths, is_csv=self._root.endswith(".csv"))
-
-
-def _uncounted(sizes: dict[str, int], counted: dict[str, int]) -> tuple[list[str], dict[str, int | None]]:
-    """Of the files that are there, those that have not been counted; and what to record once they are.
-
-    Counts cannot be taken back, so a file that has changed is an error. So is a folder that has lost counted files
-    and gained others, unless the sizes show them to be the same files under new names. Folders may go as a whole.
-    """
-    if changed := [name for name, size in sizes.items() if counted.get(name, size) != size]:
-        raise ValueError(f"files have changed since they were counted: {', '.join(changed)}")
-    new, gone = defaultdict(dict), defaultdict(dict)
-    for found, files, others in ((new, sizes, counted), (gone, counted, sizes)):
-        for name in files.keys() - others.keys():
-            found[name.rpartition("/")[0]][name] = files[name]
-    uncounted, record = [], {}
-    for folder, files in new.items():
-        record |= files | dict.fromkeys(gone[folder])
-        if not gone[folder]:
-            uncounted += files
-        elif sorted(files.values()) != sorted(gone[folder].values()):
-            raise ValueError(f"counted files have been replaced by others: {', '.join(sorted(gone[folder]))}")
-    return uncounted, record
-
-
 def _report_merge(spark: SparkSession, folder: str, name: str, table: MergedTable, files: int) -> None:
     storage.report(spark, folder, name, {"merged_files": files, "superseded_folders": table.superseded_folders()})
 
@@ -117,22 +80,31 @@ def complaints_csv_ingest(spark: SparkSession, data_dir: DataDir, out_dir: str |
 def crime_exports_by_header(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Load Chicago's CSV exports, whose columns differ in order, spelling and number, into one typed table.
 
-    Each file is read by its own header. The report tells, for every file, which of its columns were ignored and
-    which it lacks; those are null.
+    Each file is read by its own header. The table ``exported_crime_files`` tells, for every file, which of its columns
+    were ignored and which it lacks; those are null.
     """
-    folder = storage.output_folder(spark, out_dir)
-    files = list_files(spark, locate(spark, data_dir, "chicago_crimes", [".csv"]))
-    crimes, layouts = read_csv_by_header(spark, list(files), SCHEMAS["chicago_crimes"])
-    stored = storage.store(crimes, f"{folder}/exported_crimes", rows="count(*)")
-    differences = {
-        path: {"unknown_columns": layout.unknown, "absent_columns": layout.absent}
-        for layout in layouts
-        for path in layout.files
-    }
-    storage.report(spark, folder, "exported_crimes", {**stored.figures, "files": differences})
+    folder, schema = storage.output_folder(spark, out_dir), SCHEMAS["chicago_crimes"]
+    files = Manifest.of_tree(spark, locate(spark, data_dir, "chicago_crimes", [".csv"]))
+    layouts = find_layouts(files)
+    stored = storage.store(read_by_header(spark, layouts, schema), f"{folder}/exported_crimes", rows="count(*)")
+    storage.store(header_differences(spark, layouts, schema), f"{folder}/exported_crime_files")
+    storage.report(spark, folder, "exported_crimes", {**stored.figures, "files": files.files, "layouts": len(layouts)})
     return stored.frame
 
 
+@job
+def complaint_history_ordered_load(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Refresh the table ``complaint_history`` from the full export, ordered as a whole by complaint number.
+
+    Many tasks read the export, even if it is one CSV file with line breaks in its values. No number lies in two of the
+    table's files, so a look-up reads one. If the load fails, the earlier rows stay. The result is the table, with the
+    ``file_no`` and ``file_row`` where each row is stored.
+    """
+    database = Database(spark, f"{storage.output_folder(spark, out_dir)}/database")
+    table = database.replace("complaint_history", load(spark, data_dir, "complaints"), whole_keys=True)
+    return with_stored_places(table)
+
+
 @job
 def chicago_crimes_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Merge downloads of Chicago crimes into a table that holds the latest version of every record.
@@ -141,11 +113,9 @@ def chicago_crimes_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str |
     """
     folder = storage.output_folder(spark, out_dir)
     table = current_crimes_table(spark, f"{folder}/current_crimes", SCHEMAS["chicago_crimes"])
-    delivery, applied = _Delivery(spark, data_dir, "chicago_crimes"), table.applied_files()
-    # A download that was replaced under the same name is merged again.
-    if new := {name: noted for name, noted in delivery.files.items() if applied.get(name) != noted}:
-        table.merge(with_update_time(delivery.read(list(new))), files=new)
-    _report_merge(spark, folder, "current_crimes", table, len(new))
+    arrivals = Arrivals(spark, data_dir, "chicago_crimes", table)
+    arrivals.merge(with_update_time)
+    _report_merge(spark, folder, "current_crimes", table, arrivals.new_files)
     return table.read().select(
         "id", "updated_on", "updated_ts", "date_text", "primary_type", "description",
         "arrest", "domestic", "latitude", "longitude",
@@ -153,11 +123,15 @@ def chicago_crimes_upsert(spark: SparkSession, data_dir: DataDir, out_dir: str |
 
 
 @job
-def district_month_counts_incremental(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+def district_month_counts_incremental(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, names_are_reused: bool = False
+) -> DataFrame:
     """Add newly delivered complaints to the stored counts of the months they began in, however late they are.
 
-    A file is known by its name and size and is counted once, even if it is delivered again or arrives in a folder
-    long after the rest. ``late_crimes`` are the complaints that were reported in a later month than they began.
+    A file is known by its bytes and is counted once, whatever it is called and however often it comes. Counted files
+    may be cleared away. Counts cannot be taken back, so a known name with new bytes stops the job, unless
+    ``names_are_reused`` says that each delivery comes under the name of the last. ``late_crimes`` are the complaints
+    that were reported in a later month than they began.
     """
     folder = storage.output_folder(spark, out_dir)
     sums = {name: f"sum({name})" for name in ("total_crimes_dist", "late_crimes")}
@@ -167,13 +141,16 @@ def district_month_counts_incremental(spark: SparkSession, data_dir: DataDir, ou
         "district BIGINT, crime_year INT, crime_month INT, total_crimes_dist BIGINT, late_crimes BIGINT",
         lambda rows: aggregate(rows, COMPLAINT_MONTH, **sums),
     )
-    delivery = _Delivery(spark, data_dir, "complaints")
-    new, record = _uncounted({name: size for name, (size, _) in delivery.files.items()}, table.applied_files())
-    if record:
-        placed = districts.place_complaints(districts.nyc_index(spark, data_dir), delivery.read(new))
+
+    def tallies(complaints: DataFrame) -> DataFrame:
+        placed = districts.place_complaints(districts.nyc_index(spark, data_dir), complaints)
         dated = districts.with_complaint_date(placed, keep_undated=False)
         late = f"{dates.us_date('rpt_dt')} > last_day(make_date(crime_year, crime_month, 1))"
-        tallies = dated.selectExpr(*COMPLAINT_MONTH, "1L AS total_crimes_dist", f"if({late}, 1L, 0L) AS late_crimes")
-        table.merge(tallies, files=record)
-    _report_merge(spark, folder, "district_month_counts", table, len(new))
+        return dated.selectExpr(*COMPLAINT_MONTH, "1L AS total_crimes_dist", f"if({late}, 1L, 0L) AS late_crimes")
+
+    arrivals = Arrivals(spark, data_dir, "complaints", table)
+    if arrivals.rewritten and not names_are_reused:
+        raise ValueError(f"files have changed since they were counted: {arrivals.rewritten}")
+    arrivals.merge(tallies)
+    _report_merge(spark, folder, "district_month_counts", table, arrivals.new_files)
     return table.read()

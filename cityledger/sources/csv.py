@@ -1,107 +1,187 @@
 """CSV with a header, in a dialect that keeps quotes, backslashes, line breaks and outer spaces intact.
 
-A value may hold a line break, so a file cannot be split and large exports should come as many files. Where no value
-does, the setting ``spark.cityledger.csvLineBreaks=false`` lets many tasks share one file.
+Values may hold line breaks, and yet many tasks share a large file (see ``ranges``). They only cut it into records;
+Spark parses those. A compressed file (gz, bz2, lz4, zst) is read by one task.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
-from collections import defaultdict
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cityledger import storage
+from cityledger.functions.sql import aggregate, computed_once, distinct_names, literal, literals, quote
+from cityledger.kernels.quoting import csv_line_ends
 from cityledger.operators.columns import aligned_union
+from cityledger.sources import binary_files, ranges
+from cityledger.sources.manifest import Manifest, map_rows
+from cityledger.sources.ranges import EARLIER_RANGES
 from cityledger.sources.schemas import empty_frame
+from cityledger.storage import materialize
 
 UNPARSED = "unparsed_text"
-LINE_BREAKS_SETTING = "spark.cityledger.csvLineBreaks"
 
 _HEADER_BYTES = 1 << 16
-_HEADERS_AT_ONCE = 16
-
-_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+_TAIL_BYTES = 1 << 18
+_QUOTE = b'"'
+_INFERRED_TYPES = ("INT", "BIGINT", "DOUBLE", "BOOLEAN", "DATE", "TIMESTAMP_NTZ")
+
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # How Python and C write these numbers. Java's spellings are always read too.
 _NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 
-def _reader(spark: SparkSession, check_header: bool) -> DataFrameReader:
-    line_breaks = spark.conf.get(LINE_BREAKS_SETTING, "true")
-    return spark.read.options(
-        **_DIALECT, **_NON_FINITE, multiLine=line_breaks, enforceSchema=not check_header, recursiveFileLookup=True
-    )
+def _read_header(file: dict) -> Iterator[dict]:
+    """A file's trimmed column names, and the offset of the line break after them. An empty file gives nothing."""
+    with binary_files.open_at(file["path"], 0) as stream:
+        start = stream.read(_HEADER_BYTES)
+    text = start.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
+    end = min(csv_line_ends(text, b"", False)[0], default=len(text))
+    if end == len(text) and len(start) == _HEADER_BYTES:
+        raise ValueError(f"the header of {file['path']} does not end within {_HEADER_BYTES} bytes")
+    for names in csv.reader(io.StringIO(text[:end].decode(errors="replace"), newline="")):
+        found = {"header": [name.strip() for name in names], "body": len(start) - len(text) + end}
+        yield {name: [value] for name, value in (file | found).items()}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, keep_malformed: bool = False) -> DataFrame:
-    """Read CSV files; empty text is null. Types are inferred, at the cost of a pass, if no schema is given.
+def _quoted_at_end(span: dict) -> list[bool]:
+    """Whether a range ends within quotes, if it starts outside them and if it starts within them."""
+    states = [False, True]
+    for chunk in ranges.own_chunks(span, _QUOTE):
+        ends = {state: csv_line_ends(chunk.data, chunk.before, state)[1] for state in set(states)}
+        states = [ends[state] for state in states]
+    return states
+
+
+def _sum_up(span: dict) -> Iterator[dict]:
+    """One quoted value near the end of a range settles its state, so most ranges need not be read twice."""
+    tail_start = span["stop"] - _TAIL_BYTES
+    tail = span | {"start": tail_start, "is_first": False} if tail_start > span["start"] else span
+    states = [False, False] if span["is_last"] else _quoted_at_end(tail)
+    from_outside, from_within = states if states[0] == states[1] else _quoted_at_end(span)
+    yield {name: [value] for name, value in (span | {"from_outside": from_outside, "from_within": from_within}).items()}
+
 
-    A header that disagrees with the schema fails the read. So does a malformed row, unless ``keep_malformed``
-    asks for its text in the column ``unparsed_text``.
+def _ranges(files: Manifest) -> DataFrame:
+    """The byte ranges below the headers, and whether each starts ``quoted``.
+
+    That is how the last range that settles the state left it, turned over by every range since that turns it over.
     """
-    reader = _reader(spark, check_header=True)
-    if schema is None:
-        return reader.csv(path, inferSchema=True, mode="FAILFAST")
-    if keep_malformed:
-        return reader.csv(path, f"{schema}, {UNPARSED} STRING", columnNameOfCorruptRecord=UNPARSED)
-    return reader.csv(path, schema, mode="FAILFAST")
+    spans = ranges.byte_ranges(files, "body")
+    if files.size <= files.task_bytes:
+        return spans.selectExpr("*", "false AS quoted")
+    summed = map_rows(spans, _sum_up, f"{ranges.RANGE}, from_outside BOOLEAN, from_within BOOLEAN", files.tasks_to_read)
+    turned = summed.selectExpr("*", f"count_if(from_outside AND NOT from_within) {EARLIER_RANGES} AS turns")
+    settled = f"last(if(from_outside = from_within, int(from_outside) + turns, NULL), true) {EARLIER_RANGES}"
+    return materialize(turned.selectExpr("*", f"(coalesce({settled}, 0) + turns) % 2 = 1 AS quoted"))
+
+
+def _read_records(span: dict) -> Iterator[dict]:
+    quoted = span["quoted"]
+
+    def edges(chunk: ranges.Chunk) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal quoted
+        ends, quoted = csv_line_ends(chunk.data, chunk.before, quoted)
+        return ends + 1, ends
+
+    return ({"record": records} for records in ranges.records(span, _QUOTE, edges))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Files with one header, and how it differs from the declared columns."""
+    """The ``files`` that have one ``header``, and the path of one of them."""
+
+    header: list[str]
+    files: Manifest
+    example: str
+
+    def read(self, fields: list[StructField], keep_malformed: bool = False) -> DataFrame:
+        """The files' rows, with one of ``fields`` for each name of the header in turn."""
+        records = map_rows(_ranges(self.files), _read_records, "record BINARY", self.files.tasks_to_read)
+        schema = StructType([*fields, StructField(UNPARSED, StringType())] if keep_malformed else fields)
+        mode = {"mode": "PERMISSIVE" if keep_malformed else "FAILFAST", "columnNameOfCorruptRecord": UNPARSED}
+        options = literals(text for option in (_DIALECT | _NON_FINITE | mode).items() for text in option)
+        parsed = f"from_csv(string(record), {literal(schema.toDDL())}, map({options}))"
+        return computed_once(records, "fields", parsed).select("fields.*")
+
+    def match(self, schema: str) -> tuple[list[StructField | None], list[str]]:
+        """For each name of the header its declared field, if any; and the declared columns that the header lacks.
+
+        Names match whatever their case. Of two equal names the first counts.
+        """
+        unseen = {field.name.lower(): field for field in StructType.fromDDL(schema)}
+        return [unseen.pop(name.lower(), None) for name in self.header], [field.name for field in unseen.values()]
+
+
+def find_layouts(files: Manifest) -> list[Layout]:
+    """Read every file's header. The driver learns only the distinct ones."""
+    schema = "path STRING, name STRING, size BIGINT, header ARRAY<STRING>, body BIGINT"
+    headed = materialize(map_rows(files.frame, _read_header, schema, files.tasks_to_open))
+    found = aggregate(headed, ["header"], files="count(*)", size="sum(size)", example="min(path)").collect()
+    return [
+        Layout(header, Manifest(headed.where(f"header = array({literals(header)})"), count, size), example)
+        for header, count, size, example in sorted(found)
+    ]
+
+
+def read_by_header(spark: SparkSession, layouts: list[Layout], schema: str) -> DataFrame:
+    """Read files of any mix of layouts into the declared columns, each file by its own header.
 
-    files: list[str]
-    unknown: list[str]
-    absent: list[str]
+    Unknown columns are ignored and absent ones are null. A malformed row fails the read.
+    """
+    scans = [empty_frame(spark, schema)]
+    for layout in layouts:
+        known, _ = layout.match(schema)
+        fields = [field or StructField(f"_unknown_{place}", StringType()) for place, field in enumerate(known)]
+        scans.append(layout.read(fields).select(*(quote(field.name) for field in known if field)))
+    return aligned_union(*scans)
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    start = storage.first_bytes(spark, path, _HEADER_BYTES)
-    text = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
-    names = next(filter(None, csv.reader(text)), [])
-    if len(start) == _HEADER_BYTES and not text.read(1):
-        raise ValueError(f"the header of {path} does not end within {_HEADER_BYTES} bytes")
-    return tuple(name.strip() for name in names)
+def header_differences(spark: SparkSession, layouts: list[Layout], schema: str) -> DataFrame:
+    """For each file its ``name``, its ``unknown_columns`` and its ``absent_columns``."""
+    files = empty_frame(spark, "name STRING, unknown_columns ARRAY<STRING>, absent_columns ARRAY<STRING>")
+    for layout in layouts:
+        known, absent = layout.match(schema)
+        unknown = [name for name, field in zip(layout.header, known) if not field]
+        lists = (f"array({literals(names)})" for names in (unknown, absent))
+        files = files.union(layout.files.frame.selectExpr("name", *lists))
+    return files
 
 
-def read_csv_by_header(spark: SparkSession, files: Sequence[str], schema: str) -> tuple[DataFrame, list[Layout]]:
-    """Read files of any mix of layouts into the declared columns, each file by its own header.
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    def fits(name: str, kind: str) -> str:
+        form = {"BOOLEAN": f"lower({name}) IN ('true', 'false')", "DATE": f"length({name}) = 10"}.get(kind, "true")
+        return f"count({name}) > 0 AND count_if({form} AND try_cast({name} AS {kind}) IS NOT NULL) = count({name})"
+
+    names = list(map(quote, texts.columns))
+    cases = (" ".join(f"WHEN {fits(name, kind)} THEN '{kind}'" for kind in _INFERRED_TYPES) for name in names)
+    kinds = texts.selectExpr(*(f"CASE {case} ELSE 'STRING' END" for case in cases)).first()
+    return texts.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in zip(names, kinds)))
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, keep_malformed: bool = False) -> DataFrame:
+    """Read a file or a tree of them; empty text is null. Without a schema, types are inferred at the cost of a pass.
 
-    Names match after trimming, whatever their case; of two equal names the first counts. Unknown columns are ignored
-    and absent ones are null. A malformed row fails the read. There is one scan for each distinct header.
+    A header that disagrees with the schema, or with the other files, fails the read. So does a malformed row, unless
+    ``keep_malformed`` asks for its text in the column ``unparsed_text``.
     """
-    declared = {field.name.lower(): field for field in StructType.fromDDL(schema)}
-    by_header = defaultdict(list)
-    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        for path, header in zip(files, pool.map(lambda path: _header(spark, path), files)):
-            if header:
-                by_header[header].append(path)
-
-    scans, layouts = [empty_frame(spark, schema)], []
-    for header, paths in by_header.items():
-        unseen, fields, unknown = dict(declared), [], []
-        for name in header:
-            if name.lower() in unseen:
-                fields.append(unseen.pop(name.lower()))
-            else:
-                fields.append(StructField(f"_unknown_{len(unknown)}", StringType()))
-                unknown.append(name)
-        patterns = list(map(storage.literal_pattern, paths))
-        rows = _reader(spark, check_header=False).csv(patterns, StructType(fields), mode="FAILFAST")
-        scans.append(rows.drop(*(f"_unknown_{place}" for place in range(len(unknown)))))
-        layouts.append(Layout(paths, unknown, [field.name for field in unseen.values()]))
-    return aligned_union(*scans), layouts
+    layouts = find_layouts(Manifest.of_tree(spark, path))
+    if not (schema or layouts):
+        raise ValueError(f"{path} has no header to infer columns from")
+    declared = schema or ", ".join(f"{quote(name)} STRING" for name in distinct_names(layouts[0].header))
+    fields = StructType.fromDDL(declared).fields
+    rows = empty_frame(spark, f"{declared}, {UNPARSED} STRING" if keep_malformed else declared)
+    for layout in layouts:
+        if layout.match(declared)[0] != fields:
+            raise ValueError(f"the header does not conform to the schema in {layout.example}: {layout.header}")
+        rows = rows.union(layout.read(fields, keep_malformed))
+    return rows if schema else _with_inferred_types(rows)
 
 
 def quoted_field(text: str) -> str:
@@ -111,5 +191,5 @@ def quoted_field(text: str) -> str:
 
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite a folder of CSV files, each with a header."""
-    writer = frame.write.options(**_DIALECT).mode("overwrite")
+    writer = frame.write.options(header=True, **_DIALECT).mode("overwrite")
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path)

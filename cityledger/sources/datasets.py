@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cityledger import storage
-from cityledger.sources.csv import read_csv_by_header
-from cityledger.sources.files import list_files, read_binary_files, read_text_lines
+from cityledger.sources.csv import find_layouts, read_by_header
+from cityledger.sources.files import read_binary_files, read_parquet_files, read_text_lines
 from cityledger.sources.geojson import read_features
+from cityledger.sources.manifest import Manifest
 from cityledger.sources.schemas import SCHEMAS
 
 FILES_PER_BATCH_SETTING = "spark.cityledger.streamFilesPerBatch"
@@ -49,14 +50,15 @@ def locate(spark: SparkSession, data_dir: DataDir, name: str, suffixes: Sequence
     raise FileNotFoundError(f"dataset {name} is at none of: {', '.join(candidates)}")
 
 
-def read_files(spark: SparkSession, name: str, files: Sequence[str], is_csv: bool) -> DataFrame:
+def read_files(name: str, files: Manifest, is_csv: bool) -> DataFrame:
     """Read some files of a dataset. A CSV file may have the declared columns in any order, and others beside them."""
     if not is_csv:
-        return spark.read.schema(SCHEMAS[name]).parquet(*map(storage.literal_pattern, files))
-    rows, layouts = read_csv_by_header(spark, files, SCHEMAS[name])
-    if lacking := next((layout for layout in layouts if layout.absent), None):
-        raise ValueError(f"{lacking.files[0]} lacks the columns {', '.join(lacking.absent)}")
-    return rows
+        return read_parquet_files(files, SCHEMAS[name])
+    layouts = find_layouts(files)
+    for layout in layouts:
+        if absent := layout.match(SCHEMAS[name])[1]:
+            raise ValueError(f"{layout.example} lacks the columns {', '.join(absent)}")
+    return read_by_header(files.frame.sparkSession, layouts, SCHEMAS[name])
 
 
 def load(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
@@ -65,7 +67,7 @@ def load(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
     if path.endswith(".csv"):
-        return read_files(spark, name, list(list_files(spark, path)), is_csv=True)
+        return read_files(name, Manifest.of_tree(spark, path), is_csv=True)
     return _RAW_FORMS[name][1](spark, path)
 
 

@@ -1,7 +1,7 @@
-"""Folder trees of plain files: numbered text lines and whole binary files.
+"""Folder trees of files: numbered text lines, whole binary files and Parquet rows.
 
-Spark's readers skip names that start with ``_`` or ``.``, such as a camera's ``_DSC1.png``. Those files are listed
-apart and opened by the tasks themselves, so that none is lost.
+Spark's readers skip names that start with ``_`` or ``.``, such as a camera's ``_DSC1.png``. Those files are taken
+from the manifest and opened by the tasks themselves, so that none is lost.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -18,38 +19,40 @@ from cityledger import storage
 from cityledger.functions.sql import aggregate
 from cityledger.operators.lookup import Lookup
 from cityledger.sources.binary_files import open_for_reading
+from cityledger.sources.manifest import Manifest, map_rows
+from cityledger.sources.schemas import empty_frame
 
 # A subfolder whose name ends like this is one text file, cut into pieces that follow each other by name.
 PIECES_SUFFIX = ".pieces"
 
+# Spark does read a name with a leading underscore if it looks like a partition.
+_IS_HIDDEN = r"name RLIKE r'(\A|/)(\.|_[^/=]*(/|\z))'"
 _ROWS_PER_BATCH = 10_000
 
 
 def _relative_name(spark: SparkSession, uri: str, root: str) -> str:
     """SQL for a file's path below ``root``, or for its own name if ``root`` is the file."""
+    path = f"url_decode(replace({uri}, '+', '%2B'))"
     if not storage.is_folder(spark, root):
-        return f"substring_index({uri}, '/', -1)"
+        return f"substring_index({path}, '/', -1)"
     prefix = storage.absolute_path(spark, root).rstrip("/")
-    return f"substr(regexp_replace({uri}, r'\\A[^/]*:(//[^/]*)?', ''), {len(prefix) + 2})"
+    return f"substr(regexp_replace({path}, r'\\A[^/]*:(//[^/]*)?', ''), {len(prefix) + 2})"
 
 
 def _with_hidden_files(visible: DataFrame, root: str, rows_of: Callable[[BinaryIO], Iterator[tuple]]) -> DataFrame:
     """Add the rows of the hidden files. The first column is a file's name; ``rows_of`` gives the others."""
-    spark = visible.sparkSession
-    paths = storage.hidden_files(spark, root) if storage.is_folder(spark, root) else []
-    if not paths:
-        return visible
-    prefix, row_type = len(storage.qualified_path(spark, root)) + 1, pa.struct(to_arrow_schema(visible.schema))
+    hidden = Manifest.stored(Manifest.of_tree(visible.sparkSession, root).frame.where(_IS_HIDDEN))
+    names = visible.columns
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with open_for_reading(path) as file:
-                rows = ((path[prefix:], *row) for row in rows_of(file))
-                while some := list(islice(rows, _ROWS_PER_BATCH)):
-                    yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+    def read(listed: dict) -> Iterator[dict]:
+        with open_for_reading(listed["path"]) as file:
+            rows = ((listed["name"], *row) for row in rows_of(file))
+            while some := list(islice(rows, _ROWS_PER_BATCH)):
+                yield dict(zip(names, zip(*some)))
 
-    listed = spark.createDataFrame(pa.table({"path": paths}))
-    return visible.union(listed.mapInArrow(read, visible.schema))
+    if not hidden.files:
+        return visible
+    return visible.union(map_rows(hidden.frame, read, visible.schema.toNullable().toDDL(), hidden.tasks_to_read))
 
 
 def _numbered_lines(file: BinaryIO) -> Iterator[tuple[int, str]]:
@@ -73,7 +76,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         )
     )
-    name = _relative_name(spark, "url_decode(replace(uri, '+', '%2B'))", path)
+    name = _relative_name(spark, "uri", path)
     splits = aggregate(lines, ["uri", "split_start"], first="min(sequence)", size="count(*)").selectExpr(
         "*", rf"regexp_replace({name}, r'\Q{PIECES_SUFFIX}\E/[^/]*\z', '') AS file_name"
     )
@@ -87,12 +90,24 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` (below ``path``) and ``file_bytes`` of every file in a folder tree."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    visible = files.selectExpr(f"{_relative_name(spark, 'path', path)} AS file_path", "content AS file_bytes")
+    name = _relative_name(spark, "_metadata.file_path", path)
+    visible = files.selectExpr(f"{name} AS file_path", "content AS file_bytes")
     return _with_hidden_files(visible, path, lambda file: iter([(file.read(),)]))
 
 
-def list_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
-    """The size and the time in microseconds of every file that Spark's readers would read at ``path``, by full path."""
-    files = spark.read.load(storage.literal_pattern(path), format="binaryFile", recursiveFileLookup=True)
-    listed = files.selectExpr("path", "length", "unix_micros(modificationTime)").collect()
-    return {name: (size, time) for name, size, time in sorted(listed)}
+def read_parquet_files(files: Manifest, schema: str) -> DataFrame:
+    """The declared columns of a bounded number of Parquet files. Spark's reader needs their paths on the driver."""
+    spark, plain = files.frame.sparkSession, files.frame.where(f"NOT {_IS_HIDDEN}")
+    paths = [storage.literal_pattern(path) for (path,) in plain.select("path").collect()]
+    visible = spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+    fields = to_arrow_schema(visible.schema)
+
+    def read(listed: dict) -> Iterator[dict]:
+        with open_for_reading(listed["path"]) as file:
+            for batch in pq.ParquetFile(file).iter_batches(_ROWS_PER_BATCH):
+                found, absent = dict(zip(map(str.lower, batch.column_names), batch.columns)), pa.nulls(len(batch))
+                yield {field.name: found.get(field.name.lower(), absent).cast(field.type) for field in fields}
+
+    if len(paths) == files.files:
+        return visible
+    return visible.union(map_rows(files.frame.where(_IS_HIDDEN), read, schema, files.files - len(paths)))

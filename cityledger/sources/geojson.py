@@ -1,26 +1,108 @@
-"""GeoJSON FeatureCollections. A collection is read by one task, so large layers are written as many."""
+"""GeoJSON FeatureCollections. Many tasks share a large one (see ``ranges``), and none holds all its features."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cityledger.functions.sql import literal, quote
+from cityledger.functions.sql import computed_once, literal, quote
+from cityledger.kernels.quoting import json_brackets
+from cityledger.sources import ranges
+from cityledger.sources.manifest import Manifest, map_rows
+from cityledger.sources.ranges import EARLIER_RANGES, Chunk
+from cityledger.storage import materialize
+
+_BACKSLASH = b"\\"
+_FEATURES_KEY = re.compile(rb'[{,]\s*"features"\s*:\s*\[\Z')
+_KEY_BYTES = 4096
+# How many brackets are open around a member of the collection, and around a feature.
+_MEMBER_DEPTH, _FEATURE_DEPTH = 1, 2
+_SUMMARY = "turns BOOLEAN, outcomes ARRAY<STRUCT<descent: BIGINT, shallowest: BIGINT, are_features: ARRAY<BOOLEAN>>>"
+
+
+def _opens_features(chunk: Chunk, place: int) -> bool:
+    text = chunk.data[place - _KEY_BYTES : place + 1] if place >= _KEY_BYTES else chunk.before + chunk.data[: place + 1]
+    return bool(_FEATURES_KEY.search(text))
+
+
+class _Nesting:
+    """Follows a JSON text from chunk to chunk: whether it is in a string, how deep, and in which member."""
+
+    def __init__(self, quoted: bool, depth: int = 0, in_features: bool = False):
+        self.quoted, self.depth, self._in_features = quoted, depth, in_features
+
+    def brackets(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the next chunk's brackets, which of them open, and how many others are open around each."""
+        places, steps, self.quoted = json_brackets(chunk.data, self.quoted)
+        depths = self.depth + np.cumsum(steps) - (steps > 0)
+        self.depth += int(steps.sum())
+        return places, steps > 0, depths
+
+    def feature_edges(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        places, opens, depths = self.brackets(chunk)
+        members = places[opens & (depths == _MEMBER_DEPTH)]
+        are_features = np.array([self._in_features, *(_opens_features(chunk, place) for place in members)])
+        self._in_features = are_features[-1]
+        of_features = (depths == _FEATURE_DEPTH) & are_features[np.searchsorted(members, places)]
+        return places[of_features & opens], places[of_features & ~opens] + 1
+
+
+def _sum_up(span: dict) -> Iterator[dict]:
+    """What a range does if it starts outside a string, and if within one.
+
+    How deep it starts is not known yet. Only its two shallowest depths can be that of the members, so it tells for both
+    whether the last thing opened there is a list of features.
+    """
+    readings = [(_Nesting(quoted), {}) for quoted in (False, True)]
+    for chunk in () if span["is_last"] else ranges.own_chunks(span, _BACKSLASH):
+        for nesting, last_opened in readings:
+            places, opens, depths = nesting.brackets(chunk)
+            for depth in np.unique(depths[opens])[:2].tolist():
+                last_opened[depth] = _opens_features(chunk, places[opens & (depths == depth)][-1])
+    outcomes = []
+    for nesting, last_opened in readings:
+        shallowest = min(last_opened, default=0)
+        outcomes.append((nesting.depth, shallowest, [last_opened.get(shallowest), last_opened.get(shallowest + 1)]))
+    yield {name: [value] for name, value in (span | {"turns": readings[0][0].quoted, "outcomes": outcomes}).items()}
+
+
+def _ranges(files: Manifest) -> DataFrame:
+    """The byte ranges of the files, and whether each starts ``quoted``, at what ``depth``, and ``in_features``."""
+    spans = ranges.byte_ranges(files)
+    if files.size <= files.task_bytes:
+        return spans.selectExpr("*", "false AS quoted", "0L AS depth", "false AS in_features")
+    summed = map_rows(spans, _sum_up, f"{ranges.RANGE}, {_SUMMARY}", files.tasks_to_read)
+    member = f"get(outcome.are_features, int({_MEMBER_DEPTH} - depth - outcome.shallowest))"
+    return materialize(
+        summed.selectExpr("*", f"count_if(turns) {EARLIER_RANGES} % 2 = 1 AS quoted")
+        .selectExpr("* EXCEPT (outcomes)", "outcomes[int(quoted)] AS outcome")
+        .selectExpr("*", f"coalesce(sum(outcome.descent) {EARLIER_RANGES}, 0) AS depth")
+        .selectExpr("* EXCEPT (outcome)", f"coalesce(last({member}, true) {EARLIER_RANGES}, false) AS in_features")
+    )
+
+
+def _read_range(span: dict) -> Iterator[dict]:
+    nesting = _Nesting(span["quoted"], span["depth"], span["in_features"])
+    yield from ({"text": features} for features in ranges.records(span, _BACKSLASH, nesting.feature_edges))
+    if span["is_last"] and (nesting.depth or nesting.quoted):
+        raise ValueError(f"{span['path']} is cut off")
 
 
 def read_features(spark: SparkSession, path: str, properties: str) -> DataFrame:
-    """One row per feature, with the declared ``properties`` (DDL) and ``geometry`` as GeoJSON text.
+    """One row per feature of a file or a tree of them, with the declared ``properties`` (DDL) and ``geometry``.
 
-    The geometry stays text because its coordinates nest to a different depth for each type.
+    The geometry stays GeoJSON text, because its coordinates nest to a different depth for each type. Other members
+    of a collection are ignored. A malformed feature or a file that is cut off fails the read.
     """
-    schema = f"features ARRAY<STRUCT<properties: STRUCT<{properties}>, geometry: STRING>>"
-    # Spark's JSON file reader would go back to the file for the text of every geometry.
-    collections = spark.read.text(path, wholetext=True)
-    without_byte_order_mark = r"if(startswith(value, '\ufeff'), substr(value, 2), value)"
-    parsed = f"from_json({without_byte_order_mark}, {literal(schema)}, map('mode', 'FAILFAST'))"
-    return collections.selectExpr(f"inline({parsed}.features)").selectExpr("properties.*", "geometry")
+    files = Manifest.of_tree(spark, path)
+    texts = map_rows(_ranges(files), _read_range, "text BINARY", files.tasks_to_read)
+    schema = literal(f"properties STRUCT<{properties}>, geometry STRING")
+    parsed = computed_once(texts, "feature", f"from_json(string(text), {schema}, map('mode', 'FAILFAST'))")
+    return parsed.selectExpr("feature.properties.*", "feature.geometry")
 
 
 def write_features(frame: DataFrame, path: str, geometry: str = "geometry") -> None:

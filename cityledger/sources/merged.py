@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from typing import Any
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +12,8 @@ from cityledger.storage import OwnedTable
 
 # A layer is combined with the newer ones once it no longer has this many times their rows.
 _LAYER_RATIO = 4
+_LEDGER = "name STRING, size BIGINT, modified BIGINT, digest STRING"
+_NO_VERSION = {"number": 0, "layers": [], "last_batch": -1, "ledger": 0}
 
 
 class MergedTable:
@@ -37,24 +38,22 @@ class MergedTable:
         self._spark, self._path, self._schema = spark, path, schema
         self._combine, self._is_layered = combine, layered
         self._written: list[OwnedTable] = []
-        names = self._version_names()
-        self._version = self._read_version(names[-1]) if names else {"number": 0, "layers": [], "last_batch": -1}
-
-    def _version_names(self) -> list[str]:
-        return [name for name in storage.list_names(self._spark, f"{self._path}/versions") if name[0].isdigit()]
-
-    def _read_version(self, name: str) -> dict:
-        return storage.read_json(self._spark, f"{self._path}/versions/{name}")
+        names = [name for name in storage.list_names(spark, f"{path}/versions") if name[0].isdigit()]
+        self._version = storage.read_json(spark, f"{path}/versions/{names[-1]}") if names else _NO_VERSION
 
     def has_applied(self, batch: int) -> bool:
         """Whether a stream's batch has been merged. Their numbers must ascend."""
         return batch <= self._version["last_batch"]
 
-    def applied_files(self) -> dict[str, Any]:
-        """What the merges so far have recorded about the files that they took in. None stands for a file to forget."""
-        versions = map(self._read_version, self._version_names())
-        files = {name: noted for version in versions for name, noted in version["files"].items()}
-        return {name: noted for name, noted in files.items() if noted is not None}
+    def _ledger_path(self, edition: int) -> str:
+        """Two folders take turns, so the current ledger is never the one being written."""
+        return f"{self._path}/ledger-{edition % 2}"
+
+    def ledger(self) -> DataFrame:
+        """The ``name``, ``size``, ``modified`` and ``digest`` of every file that a merge has recorded."""
+        if not self._version["ledger"]:
+            return empty_frame(self._spark, _LEDGER)
+        return self._spark.read.schema(_LEDGER).parquet(self._ledger_path(self._version["ledger"]))
 
     def _rows(self, layers: list[dict]) -> DataFrame:
         if not layers:
@@ -77,8 +76,8 @@ class MergedTable:
             newest.append(older.pop())
         return [*older, newest[0] if len(newest) == 1 else self._write_layer(self._rows(newest))]
 
-    def merge(self, rows: DataFrame, batch: int | None = None, files: Mapping[str, Any] | None = None) -> None:
-        """Merge rows, unless they are a ``batch`` that has been merged before, and record ``files`` with them."""
+    def merge(self, rows: DataFrame, batch: int | None = None, files: DataFrame | None = None) -> None:
+        """Merge rows, unless they are a ``batch`` that has been merged before, and add ``files`` to the ledger."""
         if batch is not None and self.has_applied(batch):
             return
         previous = self._version
@@ -87,8 +86,11 @@ class MergedTable:
             "number": previous["number"] + 1,
             "layers": layers,
             "last_batch": previous["last_batch"] if batch is None else batch,
-            "files": dict(files or {}),
+            "ledger": previous["ledger"] + (files is not None),
         }
+        if files is not None:
+            entries = self.ledger().union(files.select(self.ledger().columns))
+            storage.store(entries.hint("rebalance"), self._ledger_path(version["ledger"]))
         storage.publish_json(self._spark, f"{self._path}/versions/{version['number']:012d}.json", version)
         self._version = version
         # Readers of the previous version may still be at work.

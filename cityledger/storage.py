@@ -106,18 +106,6 @@ def hidden_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found)
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The start of a file, unpacked if its name says that it is compressed."""
-    system, location = _locate(spark, path)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
-    stream, codec = system.open(location), codecs.getCodec(location)
-    stream = codec.createInputStream(stream) if codec else stream
-    try:
-        return bytes(stream.readNBytes(count))
-    finally:
-        stream.close()
-
-
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)

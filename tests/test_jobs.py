@@ -1,7 +1,5 @@
 """Every job that has a DuckDB statement returns what the statement does, and every job copes with empty tables."""
 
-import json
-
 import duckdb
 import pytest
 
@@ -42,8 +40,7 @@ def test_exports_of_three_layouts_equal_the_statement(request, spark, data, tmp_
         rows.write_csv(f"{folder}/{name}.csv", header=True)
     loaded = crime_exports_by_header(spark, tmp_path, f"{tmp_path}/out")
     assert_same_table(loaded, tables.result_of("crime_exports_by_header"))
-    files = json.loads((tmp_path / "out/exported_crimes.report.json").read_text())["files"]
-    assert {path.rpartition("/")[2]: list(lists.values()) for path, lists in files.items()} == {
+    assert {name: lists for name, *lists in spark.read.parquet(f"{tmp_path}/out/exported_crime_files").collect()} == {
         "early.csv": [[], ["ward", "community_area"]],
         "turned [1].csv": [[], []],
         "noted.csv": [["export_note"], []],

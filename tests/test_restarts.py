@@ -5,14 +5,17 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from cityledger import storage
 from cityledger.jobs import all_jobs
 from cityledger.plans import deliveries, modelling
+from cityledger.sources.arrivals import FILES_PER_MERGE_SETTING
 from tests.building import numbered_lines, write_rows
 from tests.comparing import assert_same_rows, assert_same_table
+from tests.sessions import session_with
 
 FED_TABLES = {
     "chicago_crimes_upsert": "chicago_crimes",
@@ -80,10 +83,31 @@ def test_deliveries_are_tracked_by_file_and_merged_together(spark, awkward, tmp_
     assert report["merged_files"] == 0 and len(report["superseded_folders"]) == 2
 
     write_rows(year / "0.parquet", "complaints", rows)
-    with pytest.raises(ValueError, match="changed since they were counted: /2024/0.parquet"):
+    with pytest.raises(ValueError, match="changed since they were counted: 2024/0.parquet"):
         counts()
 
 
+@pytest.mark.parametrize("form", ["csv", "parquet"])
+def test_deliveries_are_known_by_their_bytes(spark, awkward, tmp_path, form):
+    """Each delivery replaces the last one in the landing folder, and all files are equally long."""
+    spark = session_with(spark, {FILES_PER_MERGE_SETTING: "3"})
+    spot = awkward.rows("SELECT longitude, latitude FROM placed_complaints GROUP BY ALL HAVING count(*) = 1")[0]
+    complaint = duckdb.sql(f"FROM '{awkward.folder}/complaints.parquet' WHERE (longitude, latitude) = {spot} LIMIT 1")
+
+    def deliver(run: int, months: dict[str, int], **options) -> dict[int, int]:
+        (landing := tmp_path / f"{run}/complaints.{form}").mkdir(parents=True)
+        for name, month in months.items():
+            dated = complaint.select(f"* REPLACE ('0{month}/01/2024' AS cmplnt_fr_dt)")
+            (dated.write_csv if form == "csv" else dated.write_parquet)(f"{landing}/{name}.{form}")
+        folders = [landing.parent, awkward.folder]
+        counts = deliveries.district_month_counts_incremental(spark, folders, f"{tmp_path}/out", **options)
+        return dict(counts.select("crime_month", "total_crimes_dist").collect())
+
+    assert deliver(1, {"jan": 1, "jan (copy)": 1, "_late": 2, "part-0": 3, "part-1": 3}) == {1: 1, 2: 1, 3: 2}
+    assert deliver(2, {"april": 4, "renamed": 1, "part-1": 3}) == {1: 1, 2: 1, 3: 2, 4: 1}
+    assert deliver(3, {"april": 5}, names_are_reused=True) == {1: 1, 2: 1, 3: 2, 4: 1, 5: 1}
+
+
 def stored_rows(folder: Path) -> int:
     return sum(pq.read_metadata(path).num_rows for path in folder.glob("**/data/*/part-*"))
 
@@ -112,9 +136,12 @@ def test_one_old_record_completes_a_burst_without_rewriting_the_others(spark, tm
     assert stored_rows(tmp_path / "out") == 1001
 
 
-def test_the_keys_of_arrests_are_kept_on_disk(spark, awkward, tmp_path):
+def test_each_key_of_the_arrests_is_kept_once_and_on_disk(spark, awkward, tmp_path):
     all_jobs()["stream_arrests_once"](spark, awkward.folder, str(tmp_path))
     assert "RocksDBStateStoreProvider" in (tmp_path / "arrests_once/checkpoint/offsets/0").read_text()
+    assert [path.name for path in tmp_path.glob("arrests_once/checkpoint/state/*")] == ["0"]
+    state = spark.read.load(f"{tmp_path}/arrests_once/checkpoint", "statestore")
+    assert [(state.count(),)] == awkward.rows("SELECT count(DISTINCT arrest_key) FROM arrests")
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 

@@ -5,11 +5,12 @@ import json
 import pytest
 
 from cityledger import storage
-from cityledger.sources.catalog import DATABASE_SETTING, Database
-from cityledger.sources.csv import LINE_BREAKS_SETTING, UNPARSED, read_csv, write_csv
+from cityledger.sources.catalog import DATABASE_SETTING, Database, with_stored_places
+from cityledger.sources.csv import UNPARSED, read_csv, write_csv
 from cityledger.sources.datasets import load
 from cityledger.sources.files import read_binary_files, read_text_lines
 from cityledger.sources.geojson import read_features, write_features
+from cityledger.sources.manifest import TASK_BYTES_SETTING
 from tests.awkward import ODD_TEXTS
 from tests.building import frame, write_rows
 from tests.comparing import assert_same_rows, rows_of
@@ -68,14 +69,13 @@ def test_every_file_is_read_and_stands_for_itself(spark, tmp_path):
     assert_same_rows(read_binary_files(spark, str(tmp_path)), whole)
 
 
-@pytest.mark.parametrize("line_breaks", ["true", "false"])
-def test_a_csv_dataset_is_read_by_its_header(spark, tmp_path, line_breaks):
-    spark = session_with(spark, {LINE_BREAKS_SETTING: line_breaks, "spark.sql.files.maxPartitionBytes": "100"})
+def test_a_csv_dataset_is_read_by_its_header(spark, tmp_path):
+    spark = session_with(spark, {TASK_BYTES_SETTING: "100"})
     rows = "".join(f"x,{number},2.5,1.5,gate\n" for number in range(40))
     (tmp_path / "cameras.csv").write_text(f"Extra, CAMERA_ID ,longitude,latitude,camera_name\n{rows}")
     cameras = load(spark, tmp_path, "cameras")
     assert_same_rows(cameras, [(number, "gate", 1.5, 2.5) for number in range(40)])
-    assert (cameras.selectExpr("spark_partition_id()").distinct().count() > 1) == (line_breaks == "false")
+    assert cameras.selectExpr("spark_partition_id()").distinct().count() > 1
     (tmp_path / "cameras.csv").write_text("camera_id,latitude\n")
     with pytest.raises(ValueError, match="lacks the columns camera_name, longitude"):
         load(spark, tmp_path, "cameras")
@@ -95,7 +95,8 @@ def test_catalog_tables_append_replace_and_convert_by_name(spark, tmp_path, sett
     database = Database(spark, f"{tmp_path}/database")
     rows = frame(spark, [("9.5", "b"), ("NaN", "a"), (None, None)], "amount TEXT, name TEXT", partitions=1)
     database.declare("typed", "name STRING, amount DOUBLE")
-    assert rows_of(database.append("typed", rows)) == [(None, None), ("a", None), ("b", 9.5)]
+    in_stored_order = with_stored_places(database.append("typed", rows)).orderBy("file_no", "file_row")
+    assert rows_of(in_stored_order.select("name", "amount")) == [(None, None), ("a", None), ("b", 9.5)]
     assert database.append("typed", rows).count() == 6
     assert_same_rows(database.replace("typed", rows), rows_of(rows))
     assert (tmp_path / "database/typed").exists() != bool(settings)
