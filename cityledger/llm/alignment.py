@@ -1,50 +1,77 @@
-"""A longest common subsequence of two sequences of numbers, in linear space (Hirschberg, 1975)."""
+"""A longest common subsequence of two sequences of numbers.
+
+A row of the textbook table is one long integer with a bit for each cell (Crochemore and others, 2001). Long sequences
+are halved until their rows fit in memory (Hirschberg, 1975).
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+
 import numpy as np
 
+_MOST_CELLS = 1 << 26
+_REMEMBERED_MASKS = 256
 
-def _lengths(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``one`` with every prefix of ``other``."""
-    lengths = np.zeros(len(other) + 1, np.int32)
-    for value in one.tolist():
-        np.maximum(lengths[1:], lengths[:-1] + (other == value), out=lengths[1:])
-        np.maximum.accumulate(lengths, out=lengths)
-    return lengths
 
+def _rows(one: Sequence[int], other: Sequence[int]) -> Iterator[int]:
+    """For every prefix of ``one``, from the empty one: a 0 bit for each place of ``other`` where the length grows."""
+    places = defaultdict(list)
+    for place, value in enumerate(other):
+        places[value].append(place)
+
+    @lru_cache(_REMEMBERED_MASKS)
+    def mask(value: int) -> int:
+        bits = bytearray(len(other) // 8 + 1)
+        for place in places[value]:
+            bits[place // 8] |= 1 << place % 8
+        return int.from_bytes(bits, "little")
 
-def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
-    length = min(len(one), len(other))
-    differing = np.flatnonzero(one[:length] != other[:length])
-    return int(differing[0]) if len(differing) else length
+    row = full = (1 << len(other)) - 1
+    yield row
+    for value in one:
+        matched = row & mask(value)
+        yield (row := (row + matched | row - matched) & full)
 
 
-def _also_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(set(others.tolist()).__contains__, values.tolist()), bool, len(values))
+def _lengths(one: Sequence[int], other: Sequence[int]) -> np.ndarray:
+    """The length of the longest common subsequence of ``one`` with every prefix of ``other``."""
+    last = deque(_rows(one, other), 1)[0].to_bytes(len(other) // 8 + 1, "little")
+    grows = np.unpackbits(np.frombuffer(last, np.uint8), count=len(other), bitorder="little") == 0
+    return np.append(0, grows.cumsum())
+
+
+def _traced(one: Sequence[int], other: Sequence[int]) -> Iterator[int]:
+    """The places of ``one`` in a longest common subsequence, from the last."""
+    rows, row, column = list(_rows(one, other)), len(one), len(other)
+    while row and column:
+        if one[row - 1] == other[column - 1]:
+            row, column = row - 1, column - 1
+            yield row
+        elif rows[row] >> column - 1 & 1:
+            column -= 1
+        else:
+            row -= 1
 
 
-def aligned(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which elements of ``one`` form a longest common subsequence with ``other``.
+def aligned(one: Sequence[int], other: Sequence[int]) -> list[int]:
+    """The places, in ascending order, of the elements of ``one`` that form a longest common subsequence with ``other``.
 
-    Values that only one side has, and equal beginnings and ends, are taken off first. That settles most pages.
+    Values that only one side has are taken off first. That settles most pages.
     """
-    common = np.zeros(len(one), bool)
-    problems = [(np.arange(len(one)), other)]
+    common, problems = [], [(range(len(one)), other)]
     while problems:
         places, other = problems.pop()
-        places = places[_also_in(one[places], other)]
-        if not len(places):
-            continue
-        other = other[_also_in(other, one[places])]
-        head = _common_prefix(one[places], other)
-        tail = _common_prefix(one[places[head:]][::-1], other[head:][::-1])
-        common[places[:head]] = common[places[len(places) - tail :]] = True
-        places, other = places[head : len(places) - tail], other[head : len(other) - tail]
-        if head or tail:
-            problems.append((places, other))
+        shared = set(other).intersection(map(one.__getitem__, places))
+        places, other = [place for place in places if one[place] in shared], list(filter(shared.__contains__, other))
+        values, middle = [one[place] for place in places], len(places) // 2
+        if values == other:
+            common += places
+        elif middle * len(other) <= _MOST_CELLS:
+            common += map(places.__getitem__, _traced(values, other))
         else:
-            upper, lower = np.array_split(places, 2)
-            cut = np.argmax(_lengths(one[upper], other) + _lengths(one[lower][::-1], other[::-1])[::-1])
-            problems += [(upper, other[:cut]), (lower, other[cut:])]
-    return common
+            cut = np.argmax(_lengths(values[:middle], other) + _lengths(values[middle:][::-1], other[::-1])[::-1])
+            problems += [(places[:middle], other[:cut]), (places[middle:], other[cut:])]
+    return sorted(common)

@@ -1,8 +1,8 @@
-"""The main text of web pages, found by comparing each page with the one nearest to it on its site.
+"""The main text of web pages, found by comparing each page with those nearest to it on its site.
 
-Pages of one host with similar paths share a template, so the lines that two of them have in common, in the same
-order, are the template's. Markup settles what a comparison cannot: an advert that changes from page to page is
-still an advert, and a paragraph of a marked article belongs to it even if the next article quotes it.
+Pages of one host with similar paths share a template. So each page is aligned with its nearest neighbours, one at a
+time, by a longest common subsequence of their lines, and the lines that most of them share are deleted. Of the rest,
+what the page's own tags put outside its main text goes too (see ``page_layout``).
 
 Pages are parsed once. Only hashes of their lines are sorted and paired, in blocks, so a huge host is no burden.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,40 +22,31 @@ from pyspark.sql import functions as F
 
 from cityledger.llm.alignment import aligned
 from cityledger.llm.frames import column, text_bytes, unpacked
-from cityledger.llm.html_lines import Line, Region, visible_lines
+from cityledger.llm.page_layout import Role, blocks_of
 from cityledger.llm.tiles import map_tiles
 from cityledger.operators.lookup import Lookup
 from cityledger.operators.ordering import with_row_number
 from cityledger.storage import OwnedTable
 
 PAGES_PER_BLOCK = 1024
+NEIGHBOURS = 6
+# Two pages that share a line this long may just tell the same story. It takes a third to make it the template's.
+PARAGRAPH_LENGTH = 100
 
-_MOST_LINKED = 0.7
-# A neighbour that has this share of a page's content is a copy of it, and tells nothing about the template.
-_COPY_SHARE = 0.9
-
-# What is known of a line before pages are compared.
-_FURNITURE, _UNDECIDED, _CONTENT = range(3)
-_OUTLINE = np.dtype([("hash", "<u8"), ("length", "<u4"), ("status", "u1")])
-_PARSED = pa.struct([("lines", pa.list_(pa.string())), ("outline", pa.binary())])
+_OUTLINE = np.dtype([("hash", "<u8"), ("length", "<u4"), ("role", "u1")])
+_PARSED = pa.struct([("blocks", pa.list_(pa.string())), ("named", pa.list_(pa.int32())), ("outline", pa.binary())])
+_COMPARED = pa.struct([("key", pa.int64()), ("template", pa.list_(pa.int32())), ("shared", pa.int32())])
 _ADDRESS = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 
 
-def _status(line: Line, best: Region) -> int:
-    if line.region is Region.FURNITURE or line.region < best:
-        return _FURNITURE
-    if line.region is Region.ARTICLE and line.is_prose:
-        return _CONTENT
-    return _FURNITURE if line.linked > _MOST_LINKED else _UNDECIDED
-
-
 def _parsed(page: bytes) -> dict:
-    """The lines that may be content, and an outline of all lines."""
-    lines = list(visible_lines(page.decode(errors="replace")))
-    best = max((line.region for line in lines), default=Region.UNMARKED)
-    outline = [(xxhash.xxh3_64_intdigest(line.text), len(line.text), _status(line, best)) for line in lines]
+    """The blocks that may be content, which of them are plainly named as furniture, and an outline of all blocks."""
+    blocks = list(blocks_of(page.decode(errors="replace")))
+    outline = [(xxhash.xxh3_64_intdigest(block.key), len(block.key), block.role) for block in blocks]
+    candidates = [block for block in blocks if block.role is not Role.OUTSIDE]
     return {
-        "lines": [line.text for line, (*_, status) in zip(lines, outline) if status != _FURNITURE],
+        "blocks": ["\n".join(block.lines) for block in candidates],
+        "named": [place for place, block in enumerate(candidates) if block.role is Role.NAMED],
         "outline": np.array(outline, _OUTLINE).tobytes(),
     }
 
@@ -63,35 +55,47 @@ class _Page(NamedTuple):
     host: str
     path: str
     outline: np.ndarray
+    hashes: list[int]
 
 
-def _template_lines(page: _Page, neighbours: list[_Page]) -> np.ndarray:
-    """The places, among the lines that may be content, of those that the nearest different page has too."""
-    status, lengths = page.outline["status"], page.outline["length"].astype(np.int64)
-    candidate = status != _FURNITURE
-    same_host = [other for other in neighbours if other.host == page.host]
-    for other in sorted(same_host, key=lambda other: -len(os.path.commonprefix([page.path, other.path]))):
-        shared = aligned(page.outline["hash"], other.outline["hash"])
-        if lengths[shared & candidate].sum() < _COPY_SHARE * lengths[candidate].sum():
-            return np.flatnonzero((shared & (status == _UNDECIDED))[candidate])
-    return np.empty(0, np.int64)
-
-
-def _compare_neighbours(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[pa.RecordBatch]:
-    outlines = (np.frombuffer(outline, _OUTLINE) for outline in batch["outline"].to_pylist())
-    pages = list(map(_Page, batch["host"].to_pylist(), batch["path"].to_pylist(), outlines))
-    keys, is_own, found = batch["key"].to_pylist(), batch["is_own"].to_pylist(), {}
-    for tile in tiles:
-        for row in range(tile.start, tile.stop):
-            neighbours = [pages[other] for other in (row - 1, row + 1) if tile.start <= other < tile.stop]
-            if is_own[row] and len(places := _template_lines(pages[row], neighbours)):
-                found[keys[row]] = places
-    columns = [pa.array(found, pa.int64()), pa.array(found.values(), pa.list_(pa.int32()))]
-    yield pa.record_batch(columns, ["key", "template"])
-
-
-def _templates(parsed: DataFrame, pages_per_block: int) -> DataFrame:
-    """``key`` and ``template`` of the pages that lose lines. A block also holds the page before it and after it."""
+def _is_template(page: _Page, neighbours: list[_Page], depths: np.ndarray) -> np.ndarray:
+    """For each block, whether the neighbours show it to be the template's. ``depths`` are the folders that they share.
+
+    A neighbour that has the greater part of the page's text, long lines weighing most, is a version of the same story.
+    It has a say only on links and on blocks named as furniture, for which any one neighbour is enough.
+    """
+    roles, lengths = page.outline["role"], page.outline["length"]
+    shared = np.zeros((len(neighbours), len(roles)), bool)
+    for found, other in zip(shared, neighbours):
+        found[aligned(page.hashes, other.hashes)] = True
+    weights = (roles >= Role.FREE) * lengths.astype(float) ** 2
+    is_other_story = 2 * (shared @ weights) < weights.sum()
+    witnesses, depths = shared[is_other_story], depths[is_other_story]
+    closest, votes = witnesses[depths == depths.max(initial=0)], witnesses.sum(axis=0)
+    most = (2 * votes > len(witnesses)) | (2 * closest.sum(axis=0) > len(closest))
+    agreed = np.where(roles == Role.ARTICLE, votes == len(witnesses), most) & (votes > (lengths >= PARAGRAPH_LENGTH))
+    return np.where((roles == Role.NAMED) | (roles == Role.LINK), shared.any(axis=0), agreed)
+
+
+def _compare_neighbours(batch: pa.RecordBatch, tiles: list[slice], count: int) -> Iterator[pa.RecordBatch]:
+    outlines = [np.frombuffer(outline, _OUTLINE) for outline in batch["outline"].to_pylist()]
+    hashes = (outline["hash"].tolist() for outline in outlines)
+    pages = list(map(_Page, batch["host"].to_pylist(), batch["path"].to_pylist(), outlines, hashes))
+    keys, is_own, found = batch["key"].to_pylist(), batch["is_own"].to_pylist(), []
+    for tile, row in ((tile, row) for tile in tiles for row in range(tile.start, tile.stop) if is_own[row]):
+        page, around = pages[row], range(max(row - count, tile.start), min(row + count + 1, tile.stop))
+        others = (other for other in around if other != row and pages[other].host == page.host)
+        beginnings = {other: os.path.commonprefix([page.path, pages[other].path]) for other in others}
+        if nearest := sorted(beginnings, key=lambda other: (-len(beginnings[other]), abs(other - row)))[:count]:
+            depths = np.array([beginnings[other].count("/") for other in nearest])
+            is_template = _is_template(page, [pages[other] for other in nearest], depths)
+            places = np.flatnonzero(is_template[page.outline["role"] != Role.OUTSIDE])
+            found.append((keys[row], places.tolist(), is_template.sum()))
+    yield pa.RecordBatch.from_struct_array(pa.array(found, _COMPARED))
+
+
+def _templates(parsed: DataFrame, neighbours: int, pages_per_block: int) -> DataFrame:
+    """The ``template`` of every page that has neighbours. A block of pages also holds those that its own may need."""
     addressed = parsed.selectExpr(
         "key",
         "outline",
@@ -101,25 +105,32 @@ def _templates(parsed: DataFrame, pages_per_block: int) -> DataFrame:
     numbered, _ = with_row_number(
         addressed.where("host != '' AND length(outline) > 0"), "number", ["host", "path", "xxhash64(outline)", "key"]
     )
-    blocks = ", ".join(f"(number + {step}) div {pages_per_block}" for step in (-1, 0, 1))
-    dealt = numbered.selectExpr("*", f"explode(array_distinct(array({blocks}))) AS tile")
+    first, last = (f"(number {sign} {neighbours}) div {pages_per_block}" for sign in "-+")
+    dealt = numbered.selectExpr("*", f"explode(sequence({first}, {last})) AS tile")
     dealt = dealt.withColumn("is_own", F.expr(f"tile = number div {pages_per_block}"))
-    return map_tiles(dealt, _compare_neighbours, "key long, template array<int>", "number")
+    compare = partial(_compare_neighbours, count=neighbours)
+    return map_tiles(dealt, compare, "key long, template array<int>, shared int", "number")
 
 
 def extract_main_text(
-    pages: DataFrame, url_column: str = "url", html_column: str = "html", pages_per_block: int = PAGES_PER_BLOCK
+    pages: DataFrame,
+    url_column: str = "url",
+    html_column: str = "html",
+    neighbours: int = NEIGHBOURS,
+    pages_per_block: int = PAGES_PER_BLOCK,
 ) -> DataFrame:
     """Every row of ``pages`` with ``text`` in place of its HTML, and ``n_template_lines`` that the comparison removed.
 
-    The text has one line per block, in page order. Pages are ordered by path and query within their host, and
-    each is compared with whichever of its two neighbours shares the longer beginning, or with the other if that
-    one is a copy. A page without a usable URL, or alone on its host, is judged by its markup only.
+    The text has one line per block, in page order. A page's ``neighbours`` are those of its host whose path and query
+    share the longest beginning with its own. A line goes if most of them have it, or most of those in the nearest
+    folder; a paragraph of a marked article only if all do. The lines under one name, such as an advert's, count as one.
+    A page without a usable URL, or alone on its host, is judged by its tags and by plain names such as ``comments``.
 
-    Null HTML gives the empty text. Repeated rows each get their row. The results replace columns of their names.
+    Null HTML gives the empty text, broken markup never fails, and a page of any length is read whole. Repeated rows
+    each get their row, and an empty table gives none. The results replace columns of their names.
     """
 
-    @F.arrow_udf("lines array<string>, outline binary")
+    @F.arrow_udf("blocks array<string>, named array<int>, outline binary")
     def parse(htmls: pa.Array) -> pa.Array:
         return pa.array([_parsed(page.as_py()) for page in htmls], _PARSED)
 
@@ -128,10 +139,12 @@ def extract_main_text(
         F.struct(*others).alias("row"), column(url_column).alias("url"), parse(text_bytes(html_column)).alias("page")
     )
     parsed = OwnedTable(rows.selectExpr("row", "url", "page.*", "monotonically_increasing_id() AS key")).frame
-    compared = Lookup(_templates(parsed, pages_per_block)).join(parsed.select("key", "row", "lines"), ["key"], "left")
-    kept = "transform(array_except(sequence(0, size(lines) - 1), template), place -> lines[place])"
+    templates = Lookup(_templates(parsed, neighbours, pages_per_block))
+    compared = templates.attach(parsed.select("key", "row", "blocks", "named"), ["key"], "left")
+    removed = "coalesce(template, named)"
+    kept = f"transform(array_except(sequence(0, size(blocks) - 1), {removed}), place -> blocks[place])"
     return unpacked(
         compared,
-        text=F.expr(f"array_join(if(template IS NULL, lines, {kept}), '\\n')"),
-        n_template_lines=F.expr("coalesce(array_size(template), 0)"),
+        text=F.expr(f"array_join(if(size({removed}) = 0, blocks, {kept}), '\\n')"),
+        n_template_lines=F.expr("coalesce(shared, 0)"),
     )

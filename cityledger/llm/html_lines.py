@@ -6,7 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from enum import IntEnum
+from itertools import count
 from typing import NamedTuple
 
 
@@ -21,22 +21,29 @@ _BLOCKS = _words(
     td tfoot th thead tr ul"""
 )
 _HEADINGS = _words("h1 h2 h3 h4 h5 h6")
-_PROSE = _HEADINGS | _words("blockquote caption dd dt figcaption li p pre td th")
+_PARAGRAPHS = _words("blockquote caption dd dt figcaption li p pre td th")
+_CODE = _words("code kbd pre samp")
 _EMPTY = _words("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = _words("iframe noembed noframes noscript script style textarea title")
 _UNSEEN = _words("audio button canvas datalist object select svg template video")
 _CLOSED_BY_SIBLING = _HEADINGS | _words("a dd dt li td th tr")
 
-# Elements, roles and words of class names and ids that mark a page's furniture, or its article.
+# Elements and roles that are a page's furniture.
 _FURNITURE_TAGS = _words("aside dialog footer menu nav")
 _FURNITURE_ROLES = _words("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search")
+# Words of class names and ids: for furniture, for its form and place, for a story, and for something else's state.
 _FURNITURE_WORDS = _words(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"""
+    cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo recommended related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"""
 )
-_ARTICLE_WORDS = _words("article entry post story")
+_LAYOUT_WORDS = _words(
+    """area articles bar block bottom box buttons container icons item left links list main page panel posts reader
+    right section site slot stories thread top unit user wrapper"""
+)
+_STORY_WORDS = _words("article entry post story")
 _STATE_WORDS = _words("category has no tag with without")
+_MOST_HINTS = 8
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?
@@ -47,83 +54,110 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-class Region(IntEnum):
-    """Where a line stands. The higher, the more plainly the page calls it its content."""
+class Hint(NamedTuple):
+    """An element whose class or id has a word for furniture. The ``name`` is plain if it says nothing else."""
 
-    FURNITURE = 0
-    UNMARKED = 1
-    MAIN = 2
-    ARTICLE = 3
+    element: int
+    name: str
+    is_plain: bool
 
 
-class Line(NamedTuple):
-    """``is_prose`` tells a paragraph, heading, item or cell from bare text; ``linked`` is the share within links."""
+class Article(NamedTuple):
+    """An outermost article, with the hints on it and around it."""
 
-    text: str
-    region: Region
-    is_prose: bool
-    linked: float
+    element: int
+    hints: tuple[Hint, ...]
 
 
-class _Element(NamedTuple):
+class Place(NamedTuple):
+    """An element, with what it inherits from those around it. Elements are numbered in page order."""
+
     tag: str = ""
-    region: Region = Region.UNMARKED
-    is_prose: bool = False
-    in_link: bool = False
+    article: Article | None = None
+    hints: tuple[Hint, ...] = ()
+    link: int = 0
+    in_furniture: bool = False
+    in_main: bool = False
+    in_story: bool = False
+    in_paragraph: bool = False
     in_header: bool = False
     in_heading: bool = False
     in_form: bool = False
+    in_code: bool = False
     unseen: bool = False
 
+    @property
+    def is_furniture(self) -> bool:
+        """By its tags and roles. Of a header, only the heading of the main text is not."""
+        is_title = self.in_heading and bool(self.article or self.in_main or self.in_story)
+        return self.in_furniture or self.in_form or (self.in_header and not is_title)
+
+
+class Line(NamedTuple):
+    """``links`` counts those of a line that has no word outside them, and is 0 for any other."""
+
+    text: str
+    place: Place
+    links: int
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    """The words of an element's classes and id, but for names like ``has-sidebar`` that describe something else."""
+    @property
+    def is_furniture(self) -> bool:
+        return self.place.is_furniture
+
+
+def _names(attributes: dict[str, str]) -> list[list[str]]:
+    """An element's classes and id as words, but for those like ``has-sidebar`` that describe something else."""
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    split = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return set().union(*(words for words in split if not words & _STATE_WORDS))
+    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    return [words for words in split if _STATE_WORDS.isdisjoint(words)]
+
+
+def _hint(element: int, names: list[list[str]]) -> Hint | None:
+    telling = (words for words in names if not _FURNITURE_WORDS.isdisjoint(words))
+    hints = (Hint(element, " ".join(words), set(words) - _FURNITURE_WORDS <= _LAYOUT_WORDS) for words in telling)
+    return max(hints, key=lambda hint: hint.is_plain, default=None)
 
 
-def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
+def _child(parent: Place, element: int, tag: str, attribute_text: str) -> Place:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-    words = _name_words(attributes) if attributes and tag not in ("html", "body", "main") else set()
-    role, region, in_form = attributes.get("role"), parent.region, parent.in_form or tag == "form"
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
-        region = Region.FURNITURE
-    elif tag == "main" or role == "main":
-        region, in_form = max(region, Region.MAIN), False
-    elif region is not Region.FURNITURE and (tag == "article" or attributes.get("itemprop") == "articleBody"):
-        region, in_form = Region.ARTICLE, False
-    elif region is Region.UNMARKED and tag in ("div", "section") and words & _ARTICLE_WORDS:
-        region = Region.MAIN
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return _Element(
+    names = _names(attributes) if attributes and tag not in ("html", "body", "main", *_HEADINGS) else []
+    role, hint, in_text = attributes.get("role"), _hint(element, names), bool(parent.article or parent.in_story)
+    is_main, is_article = "main" in (tag, role), tag == "article" or attributes.get("itemprop") == "articleBody"
+    # Within a story, names such as related-work are those of its sections.
+    counts = hint and tag in _BLOCKS and not parent.in_code and (hint.is_plain or not in_text)
+    hints = () if is_main or (tag == "h1" and in_text) else (parent.hints + (hint,) * bool(counts))[-_MOST_HINTS:]
+    # Within a line, only a name such as share-bar is plain enough.
+    is_widget = hint and hint.is_plain and " " in hint.name and tag not in _BLOCKS and parent.in_paragraph
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    is_hidden = is_hidden or _NOT_DISPLAYED.search(attributes.get("style", "")) or (is_widget and not parent.in_code)
+    return Place(
         tag,
-        region,
-        is_prose=parent.is_prose or tag in _PROSE,
-        in_link=parent.in_link or tag == "a",
-        in_header=parent.in_header or tag == "header" or "header" in words,
+        article=parent.article or (Article(element, hints) if is_article else None),
+        hints=hints,
+        link=element if tag == "a" else parent.link,
+        in_furniture=parent.in_furniture or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
+        in_main=parent.in_main or is_main,
+        in_story=parent.in_story or (tag in _BLOCKS and not all(map(_STORY_WORDS.isdisjoint, names))),
+        in_paragraph=parent.in_paragraph or tag in _PARAGRAPHS,
+        in_header=parent.in_header or tag == "header",
         in_heading=parent.in_heading or tag in _HEADINGS,
-        in_form=in_form,
-        unseen=parent.unseen or hidden or tag in _UNSEEN or bool(_NOT_DISPLAYED.search(attributes.get("style", ""))),
+        in_form=(parent.in_form or tag == "form") and not (is_main or is_article),
+        in_code=parent.in_code or tag in _CODE,
+        unseen=parent.unseen or tag in _UNSEEN or bool(is_hidden),
     )
 
 
-def _region(element: _Element) -> Region:
-    """Of a header, only an article's own heading is content."""
-    is_title = element.in_heading and element.region > Region.UNMARKED
-    return Region.FURNITURE if element.in_form or (element.in_header and not is_title) else element.region
-
-
 class _OpenElements:
     """The elements around the current place. As in a browser, some end without an end tag."""
 
     def __init__(self):
-        self._stack, self._counts = [_Element()], Counter()
+        self._stack, self._counts, self._numbers = [Place()], Counter(), count(1)
 
     @property
-    def innermost(self) -> _Element:
+    def innermost(self) -> Place:
         return self._stack[-1]
 
     def open(self, tag: str, attribute_text: str) -> None:
@@ -133,7 +167,7 @@ class _OpenElements:
             self.close("p")
         if tag in _CLOSED_BY_SIBLING and self.innermost.tag == tag:
             self.close(tag)
-        self._stack.append(_child(self.innermost, tag, attribute_text))
+        self._stack.append(_child(self.innermost, next(self._numbers), tag, attribute_text))
         self._counts[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -145,14 +179,19 @@ class _OpenElements:
                 return
 
 
-def _blocks(page: str) -> Iterator[list[tuple[str, _Element]]]:
+def _unescaped(text: str) -> str:
+    """Eight digits are beyond Unicode already, and Python refuses to read thousands of them."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _blocks(page: str) -> Iterator[list[tuple[str, Place]]]:
     """For each block, its runs of visible text with the innermost element of each."""
     elements, runs, place = _OpenElements(), [], 0
     while place < len(page):
         markup = _MARKUP.search(page, place)
         text = page[place : markup.start() if markup else None]
         if text and not elements.innermost.unseen:
-            runs.append((html.unescape(text), elements.innermost))
+            runs.append((_unescaped(text), elements.innermost))
         if not markup:
             break
         place, tag = markup.end(), (markup[2] or "").lower()
@@ -162,7 +201,7 @@ def _blocks(page: str) -> Iterator[list[tuple[str, _Element]]]:
         if markup[1]:
             elements.close(tag)
         elif tag in _RAW_TEXT:
-            place = _RAW_TEXT_END[tag].search(page, place).start()
+            place = place if markup[3].endswith("/") else _RAW_TEXT_END[tag].search(page, place).start()
         elif tag:
             elements.open(tag, markup[3])
     yield runs
@@ -171,14 +210,13 @@ def _blocks(page: str) -> Iterator[list[tuple[str, _Element]]]:
 def visible_lines(page: str) -> Iterator[Line]:
     """One line per block, in page order, with references decoded and white space reduced to single spaces.
 
-    Broken markup never fails. Furniture within a line of content, such as a share button, is left out of it.
+    Broken markup never fails. Furniture within a line of content, such as a share bar, is left out of it.
     """
     for runs in _blocks(page):
-        written = [(text, element) for text, element in runs if text and not text.isspace()]
-        if not written:
-            continue
-        region = max(_region(element) for _, element in written)
-        own = [(text, element) for text, element in runs if _region(element) >= min(region, Region.UNMARKED)]
-        whole = "".join(text for text, _ in own)
-        linked = sum(len(text) for text, element in own if element.in_link) / len(whole)
-        yield Line(" ".join(whole.split()), region, written[0][1].is_prose, linked)
+        content = [(text, place) for text, place in runs if not place.is_furniture]
+        for own in (content, runs):
+            if written := [(text, place) for text, place in own if text and not text.isspace()]:
+                has_words = any(not place.link and any(map(str.isalnum, text)) for text, place in written)
+                links = 0 if has_words else len({place.link for _, place in written} - {0})
+                yield Line(" ".join("".join(text for text, _ in own).split()), written[0][1], links)
+                break

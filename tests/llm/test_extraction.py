@@ -1,16 +1,18 @@
 """Main text extraction on made-up sites, and the alignment against the textbook recurrence."""
 
 import html
+import os
 import random
 import re
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cityledger.llm import jobs
-from cityledger.llm.alignment import aligned
-from cityledger.llm.extraction import extract_main_text
+from cityledger.llm import alignment, jobs
+from cityledger.llm.extraction import NEIGHBOURS, PARAGRAPH_LENGTH, extract_main_text
+from cityledger.llm.page_layout import Role, blocks_of
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import frame_of, prose, sample_folder, sample_rows, with_clashing_columns
 
@@ -26,6 +28,17 @@ MARKED_UP = {
     "<p hidden>a</p><p style='display: none'>b</p><svg><text>c</text></svg><p>d</b></div></p><a href='": "d",
     "<div><a href='/'>Home</a> <a href='/b'>News</a></div><div>Read <a href='/'>this</a> text</div>": "Read this text",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
+    "<div class='content-sidebar-wrap'><article><p>Story</p></article></div><p>End": "Story",
+    "<div class=sidebar><article><p>The story</p></article></div><div>Legal</div>": "The story",
+    "<article class='post comments-open'><p>Story</p></article>": "Story",
+    "<article><p>One</p><section id='related-work'><h2 id='social'>Two</h2><p>Three": "One\nTwo\nThree",
+    "<article><pre>x <span class='hljs-comment'># y</span> <span class='comment-block'>z</span>": "x # y z",
+    "<div class='sticky-header'><h1>Title</h1><p>The story</p></div>": "Title\nThe story",
+    "<div class=post><p>The whole story</p></div><article><p>Teaser</p></article>": "The whole story",
+    "<p>A story</p><div class=comments><p>A comment that is far longer than the story": "A story",
+    "<svg><title/></svg><article><p>Story</p></article>": "Story",
+    "<h1><a href='/x'>Headline</a></h1><div><a href='/y'>Source</a></div><p>Story": "Headline\nSource\nStory",
+    f"<p>a&#{'9' * 5000};b&#{'0' * 5000}65;": "a\ufffdbA",
     "plain text": "plain text",
     "<nav>Only a menu</nav>": "",
     "": "",
@@ -69,12 +82,89 @@ def test_the_template_of_the_nearest_page_is_removed(any_spark, pages_per_block)
     assert_same_rows(extracted.select("url", "text", "n_template_lines"), [(*story, 3) for story in stories.items()])
 
 
-def test_shared_paragraphs_of_articles_stay_but_their_bare_furniture_goes(spark):
-    stories = [prose(random.Random(seed), 1) for seed in range(2)]
-    page = "<article><p>{}</p><p>A famous quotation.</p><div>Follow us</div></article>"
-    rows = [(key, f"http://one.example/{key}", page.format(story)) for key, story in enumerate(stories)]
-    wanted = [(f"{story}\nA famous quotation.",) for story in stories]
-    assert_same_rows(extract_main_text(frame_of(spark, rows, PAGES)).select("text"), wanted)
+def texts_of(spark, pages: dict[str, str]) -> list[str]:
+    rows = [(key, f"http://{address}", page) for key, (address, page) in enumerate(pages.items())]
+    return [page.text for page in sorted(extract_main_text(frame_of(spark, rows, PAGES)).collect())]
+
+
+def test_a_notice_in_all_articles_goes_and_a_quotation_in_some_stays(spark):
+    stories = [prose(random.Random(seed), 1) for seed in range(5)]
+    stories[:2] = (f"{story}\nA famous quotation." for story in stories[:2])
+    page = "<article><p>{}</p><p>Subscribe to our newsletter today.</p><div>Follow us</div></article>"
+    pages = {f"{key // 3}.example/{key}": page.format(story.replace("\n", "<p>")) for key, story in enumerate(stories)}
+    assert texts_of(spark, pages) == stories
+
+
+def test_versions_of_a_story_keep_their_text_however_much_they_share(spark):
+    rng, stories = random.Random(3), {}
+    for shared, versions in [*((shared, 2) for shared in range(1, 10)), (8, 5)]:
+        common = [prose(rng, 3).replace("\n", " ") for _ in range(shared)]
+        for version in range(versions):
+            own = [prose(rng, 3).replace("\n", " ") for _ in range(9 - shared)]
+            stories[f"{shared}-{versions}.example/{version}"] = "\n".join(common + own)
+    pages = {address: "<a href=/>Home</a><p>" + story.replace("\n", "<p>") for address, story in stories.items()}
+    assert texts_of(spark, pages) == list(stories.values())
+
+
+def test_a_name_removes_only_what_a_neighbour_confirms(spark):
+    stories = [prose(random.Random(seed), 1) for seed in range(3)]
+    page = "<div class='promo-spring'>Offer {0}</div><p>{1}</p><div id=comments><p>Reader {0}<p>Answer {0}</div>"
+    pages = {f"a.example/{key}": page.format(key, story) for key, story in enumerate(stories)}
+    pages["a.example/0"] += "<section id=cookies><p>Bake them for ten minutes.</section>"
+    assert texts_of(spark, pages) == [f"{stories[0]}\nBake them for ten minutes.", *stories[1:]]
+
+
+def common_places(one: list, other: list) -> set[int]:
+    """The textbook table, traced back."""
+    table = np.zeros((len(one) + 1, len(other) + 1), int)
+    for row, place in np.ndindex(len(one), len(other)):
+        matched = table[row, place] + (one[row] == other[place])
+        table[row + 1, place + 1] = max(table[row, place + 1], table[row + 1, place], matched)
+    found, row, place = set(), len(one), len(other)
+    while row and place:
+        if one[row - 1] == other[place - 1]:
+            found.add(row - 1)
+        goes_left = table[row, place - 1] == table[row, place]
+        row, place = (row - 1, place - 1) if row - 1 in found else (row - (not goes_left), place - goes_left)
+    return found
+
+
+def differenced(rows: list[tuple]) -> list[tuple]:
+    """Every page against all pages of its host."""
+    pages = sorted((urlsplit(url).netloc, urlsplit(url).path, key, list(blocks_of(page))) for key, url, page in rows)
+    results = []
+    for number, (host, path, key, blocks) in enumerate(pages):
+        others = [(os.path.commonprefix([path, o[1]]), at, o[3]) for at, o in enumerate(pages) if o[0] == host]
+        others = sorted((o for o in others if o[1] != number), key=lambda o: (-len(o[0]), abs(o[1] - number)))
+        keys, weights = [block.key for block in blocks], [len(b.key) ** 2 * (b.role >= Role.FREE) for b in blocks]
+        near = [(start.count("/"), common_places(keys, [b.key for b in own])) for start, _, own in others[:NEIGHBOURS]]
+        stories = [(depth, common) for depth, common in near if 2 * sum(weights[at] for at in common) < sum(weights)]
+        closest = [story for story in stories if story[0] == max(depth for depth, _ in stories)]
+        removed = set()
+        for place, block in enumerate(blocks):
+            anywhere, votes, close_votes = ([place in own for _, own in some] for some in (near, stories, closest))
+            most = any(2 * sum(some) > len(some) for some in (votes, close_votes))
+            needed = 2 if len(block.key) >= PARAGRAPH_LENGTH else 1
+            agreed = (all(votes) if block.role is Role.ARTICLE else most) and sum(votes) >= needed
+            if any(anywhere) if block.role in (Role.NAMED, Role.LINK) else agreed:
+                removed.add(place)
+        kept = [block for place, block in enumerate(blocks) if place not in removed and block.role is not Role.OUTSIDE]
+        results.append((key, "\n".join(line for block in kept for line in block.lines), len(removed)))
+    return results
+
+
+def test_the_job_equals_pairing_and_aligning_by_brute_force(large_spark, tmp_path):
+    rng, rows = random.Random(4), []
+    notices = [f"<div>Notice {number}</div>" for number in range(6)]
+    notices += [f"<p>{'Long notice. ' * 9}", "<a href=/>Home</a>"]
+    for key in range(120):
+        lines = [notice for notice in notices if rng.random() < 0.6]
+        lines.insert(rng.randint(0, len(lines)), f"<p>{prose(rng, 2)}</p><div class=ad>Offer {key}</div>")
+        url = f"http://{rng.choice('aaab')}.example/{rng.choice('xyz')}/{rng.randrange(4)}/{key}"
+        rows.append((key, url, rng.choice(["", "", "<nav>Menu</nav><article>"]) + "".join(lines)))
+    frame_of(large_spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    extracted = jobs.page_main_text(large_spark, str(tmp_path))
+    assert_same_rows(extracted.select("page_id", "text", "n_template_lines"), differenced(rows))
 
 
 def test_repeated_rows_long_pages_clashing_columns_and_an_empty_table(spark):
@@ -87,13 +177,11 @@ def test_repeated_rows_long_pages_clashing_columns_and_an_empty_table(spark):
     assert rows_of(extract_main_text(pages.limit(0))) == []
 
 
-def test_the_alignment_is_a_longest_common_subsequence():
+@pytest.mark.parametrize("most_cells", [4, 10**6])
+def test_the_alignment_is_a_longest_common_subsequence(monkeypatch, most_cells):
+    monkeypatch.setattr(alignment, "_MOST_CELLS", most_cells)
     rng = np.random.default_rng(1)
     for _ in range(400):
-        one, other = (rng.integers(0, 5, rng.integers(0, 16)) for _ in range(2))
-        table = np.zeros((len(one) + 1, len(other) + 1), int)
-        for row, place in np.ndindex(len(one), len(other)):
-            matched = table[row, place] + (one[row] == other[place])
-            table[row + 1, place + 1] = max(table[row, place + 1], table[row + 1, place], matched)
-        common, rest = one[aligned(one, other)], iter(other)
-        assert len(common) == table[-1, -1] and all(value in rest for value in common)
+        one, other = (rng.integers(0, 5, rng.integers(0, 24)).tolist() for _ in range(2))
+        common, rest = [one[place] for place in alignment.aligned(one, other)], iter(other)
+        assert len(common) == len(common_places(one, other)) and all(value in rest for value in common)
