@@ -1,9 +1,11 @@
 """Audit the replicas of a WARC archive against each other by Merkle trees.
 
 A leaf is the hash of one record as stored. The records that start in one range of a file's offsets are hashed, in
-order, into a node, and every ``FAN_OUT`` nodes into their parent, up to the file's root. Files hang under the first
-digits of their name's hash, and those under the root of the replica. The shape of a tree depends only on names and
-offsets, so the nodes of two replicas can be compared by their address.
+order, into a node, and about ``FAN_OUT`` nodes into their parent, up to the file's root. Files hang under the first
+digits of their name's hash, and those under the root of the replica.
+
+Offsets count from the last *anchor*, a record that the hash of its id picks, and a node's address names that anchor.
+So the nodes of two replicas can be compared by address, and a lost record disturbs them only up to the next anchor.
 
 Equal roots end the audit. Otherwise it descends level by level into the branches that differ and nowhere else.
 """
@@ -12,12 +14,14 @@ from __future__ import annotations
 
 import hashlib
 import struct
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, islice
+from operator import itemgetter
 
-import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,63 +30,79 @@ from cityledger.functions.sql import aggregate, literals
 from cityledger.llm.warc import Span, spans
 from cityledger.operators.lookup import Lookup
 from cityledger.sources.binary_files import open_for_reading
+from cityledger.sources.manifest import Manifest, map_rows
+from cityledger.sources.schemas import empty_frame
 
-RANGE_BYTES = 1 << 16
+RANGE_BYTES = 1 << 14
 FAN_OUT = 256
 # Two levels of ranges and the file's root; then files by four and by two digits of their name's hash, and the root.
 _LEAF, _FILE, _ROOT = 0, 3, 6
 
-_NODES = pa.schema(
-    [
-        ("level", pa.int32()),
-        ("node", pa.string()),
-        ("parent", pa.string()),
-        ("digest", pa.binary()),
-        ("offset", pa.int64()),
-        ("length", pa.int64()),
-        ("record_id", pa.string()),
-        ("target_uri", pa.string()),
-        ("damage", pa.string()),
-        ("replica", pa.string()),
-        ("file", pa.string()),
-    ]
-)
-_NODES_SQL = (
-    "level int, node string, parent string, digest binary, offset long, length long, record_id string, "
-    "target_uri string, damage string, replica string, file string"
-)
+_NODE_TYPES = {
+    "level": "int",
+    "node": "string",
+    "parent": "string",
+    "digest": "binary",
+    "offset": "long",
+    "length": "long",
+    "record_id": "string",
+    "target_uri": "string",
+    "damage": "string",
+    "replica": "string",
+    "file": "string",
+}
+_DESCRIBED = ["record_id", "target_uri"]
 _NODES_PER_BATCH = 10_000
 
 
+def _in_ranges(file_spans: Iterable[Span], range_bytes: int) -> Iterator[tuple[str, str, int, Span]]:
+    """Each span with its wide range, its narrow range and its offset from the anchor."""
+    wide, anchor, origin, seen = "", "", 0, Counter()
+    for span in file_spans:
+        draw = xxhash.xxh3_64_intdigest(span.headers.get("warc-record-id", "").encode() or span.digest)
+        if draw % range_bytes < span.length:
+            seen[draw] += 1
+            anchor, origin = f"{draw:x}.{seen[draw]}", span.offset
+            wide = anchor if draw % (range_bytes * FAN_OUT) < span.length else wide
+        yield wide, f"{anchor}+{(span.offset - origin) // range_bytes}", span.offset - origin, span
+
+
 def _file_tree(file_spans: Iterable[Span], name: str, range_bytes: int) -> Iterator[dict]:
     """The nodes of one file, children first. Only the open node of each level is held."""
     address, root = hashlib.sha256(name.encode()).hexdigest()[:32], hashlib.sha256()
-    for wide, in_wide in groupby(file_spans, lambda span: span.offset // range_bytes // FAN_OUT):
+    for wide, in_wide in groupby(_in_ranges(file_spans, range_bytes), itemgetter(0)):
         wide_node, wide_hash = f"{address}/{wide}", hashlib.sha256()
-        for narrow, in_narrow in groupby(in_wide, lambda span: span.offset // range_bytes):
-            narrow_node, narrow_hash = f"{wide_node}/{narrow}", hashlib.sha256()
-            for span in in_narrow:
-                narrow_hash.update(struct.pack("<q", span.offset) + span.digest)
+        for narrow, in_narrow in groupby(in_wide, itemgetter(1)):
+            narrow_node, narrow_hash = f"{address}/{narrow}", hashlib.sha256()
+            for *_, offset, span in in_narrow:
+                narrow_hash.update(struct.pack("<q", offset) + span.digest)
                 described = {
                     "record_id": span.headers.get("warc-record-id"),
                     "target_uri": span.headers.get("warc-target-uri"),
                 }
                 yield {"level": _LEAF, "parent": narrow_node, **span._asdict(), **described}
-            wide_hash.update(narrow_hash.digest())
+            wide_hash.update(narrow.encode() + narrow_hash.digest())
             yield {"level": 1, "node": narrow_node, "parent": wide_node, "digest": narrow_hash.digest()}
         root.update(wide_hash.digest())
         yield {"level": 2, "node": wide_node, "parent": address, "digest": wide_hash.digest()}
     yield {"level": _FILE, "node": address, "parent": address[:4], "digest": root.digest()}
 
 
-def _archive_files(spark: SparkSession, replica: str, folder: str) -> DataFrame:
-    """The WARC files under a folder, by their names within it. Nothing is read yet."""
-    folder = storage.qualified_path(spark, folder)
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    paths = reader.load(storage.literal_pattern(folder), "binaryFile").select("path")
-    if hidden := [path for path in storage.hidden_files(spark, folder) if path.endswith((".warc", ".warc.gz"))]:
-        paths = paths.union(spark.createDataFrame(pa.table({"path": hidden})))
-    return paths.select(F.lit(replica).alias("replica"), "path", F.substr("path", F.lit(len(folder) + 2)).alias("file"))
+def _file_nodes(spark: SparkSession, replica: str, folder: str, range_bytes: int) -> DataFrame:
+    """The trees of all WARC files under a folder, which may be lost as a whole. A task streams one file at a time."""
+
+    def hash_file(listed: dict) -> Iterator[dict]:
+        with open_for_reading(listed["path"]) as file:
+            nodes = _file_tree(spans(file, listed["name"].endswith(".gz")), listed["name"], range_bytes)
+            while some := list(islice(nodes, _NODES_PER_BATCH)):
+                own = {"replica": replica, "file": listed["name"]}
+                yield {name: [node.get(name, own.get(name)) for node in some] for name in _NODE_TYPES}
+
+    schema = ", ".join(map(" ".join, _NODE_TYPES.items()))
+    if not storage.exists(spark, folder):
+        return empty_frame(spark, schema)
+    files = Manifest.of_tree(spark, folder)
+    return map_rows(files.frame.where(r"name RLIKE r'\.warc(\.gz)?\z'"), hash_file, schema, files.tasks_to_read)
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
@@ -101,17 +121,9 @@ class MerkleTrees:
 
     @classmethod
     def of(cls, spark: SparkSession, folders: Mapping[str, str], range_bytes: int = RANGE_BYTES) -> MerkleTrees:
-        """Read every replica once; ``folders`` maps their names to their folders. A task streams one file at a time."""
-
-        def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in (row for batch in batches for row in batch.to_pylist()):
-                with open_for_reading(found["path"]) as file:
-                    nodes = _file_tree(spans(file, found["file"].endswith(".gz")), found["file"], range_bytes)
-                    while some := [node | found for node in islice(nodes, _NODES_PER_BATCH)]:
-                        yield pa.RecordBatch.from_pylist(some, _NODES)
-
-        files = reduce(DataFrame.union, (_archive_files(spark, *replica) for replica in folders.items()))
-        in_files = storage.OwnedTable(files.mapInArrow(hash_files, _NODES_SQL), partition_by="level").frame
+        """Read every replica once; ``folders`` maps their names to their folders."""
+        nodes = reduce(DataFrame.union, (_file_nodes(spark, *replica, range_bytes) for replica in folders.items()))
+        in_files = storage.OwnedTable(nodes, partition_by="level").frame
         levels = [in_files.where(f"level = {level}") for level in range(_FILE + 1)]
         while len(levels) <= _ROOT:
             levels.append(storage.materialize(_parents(levels[-1])))
@@ -134,30 +146,13 @@ class MerkleTrees:
             nodes = differing.join(children, ["parent"], "semi")
         return nodes
 
-    def findings(self) -> DataFrame:
-        """One row for each stretch of a replica that is wrong, and for each record that a replica lacks.
-
-        The columns are ``replica``, ``file``, ``problem``, ``offset``, ``length``, ``record_id``, ``target_uri``,
-        and ``good_replica`` and ``good_offset``, where a sound copy lies if one is known. The problems:
-
-        - ``unreadable``: bytes that are no record. The records lost there are also ``missing``.
-        - ``digest mismatch``: a record that contradicts its own digest, even if all replicas agree on it.
-        - ``missing``: a record that another replica has in this file. It has no offset.
-        - ``differs``: a sound record that is not the one that most sound copies are. In a tie all of them differ.
-
-        A record that has only moved within its file, as behind a lost one, is no finding. Records that share an id
-        within a file count as one.
-        """
-        described = ["record_id", "target_uri"]
-        records = self.suspect_leaves().where("damage IS DISTINCT FROM 'unreadable'")
-        keyed = records.withColumn("record", F.expr("coalesce(record_id, hex(digest))"))
-        first = f"min(struct(offset, length, digest, damage, {', '.join(described)}))"
-        copies = aggregate(keyed, ["file", "record", "replica"], copy=first)
+    def _judged(self, nodes: DataFrame, keys: list[str]) -> DataFrame:
+        """Compare the nodes that have the same ``keys`` in a file: one row for each replica that has a ``problem``."""
         together = aggregate(
-            copies,
-            ["file", "record"],
-            copies="sort_array(collect_list(struct(replica, copy.*)))",
-            **{name: f"min(copy.{name})" for name in described},
+            nodes,
+            ["file", *keys],
+            copies="sort_array(collect_list(struct(replica, offset, length, digest, damage)))",
+            **{name: f"min({name})" for name in _DESCRIBED},
         )
         votes = "size(filter(sound, other -> other.digest = copy.digest))"
         judged = together.selectExpr("*", "filter(copies, copy -> copy.damage IS NULL) AS sound").selectExpr(
@@ -168,22 +163,46 @@ class MerkleTrees:
         own = judged.selectExpr("*", "get(filter(copies, copy -> copy.replica = replica), 0) AS own")
         problem = """CASE WHEN own IS NULL THEN 'missing' WHEN own.damage IS NOT NULL THEN own.damage
             WHEN own.digest IS DISTINCT FROM good.digest THEN 'differs' END"""
-        compared = own.selectExpr(
+        return own.selectExpr(
             "replica",
             "file",
             f"{problem} AS problem",
             "own.offset",
             "own.length",
-            *described,
+            *_DESCRIBED,
             "good.replica AS good_replica",
             "good.offset AS good_offset",
-        )
-        damaged = self.levels[_LEAF].selectExpr("replica", "file", "damage AS problem", "offset", "length", *described)
-        place = ["replica", "file", "problem", "offset", "length", *described]
-        both = compared.unionByName(damaged, allowMissingColumns=True).where("problem IS NOT NULL")
-        return aggregate(both, place, good_replica="max(good_replica)", good_offset="max(good_offset)")
+        ).where("problem IS NOT NULL")
+
+    def findings(self) -> DataFrame:
+        """One row for each stretch of a replica that is wrong, and for each record that a replica lacks.
+
+        The columns are ``replica``, ``file``, ``problem``, ``offset``, ``length``, ``record_id``, ``target_uri``,
+        and ``good_replica`` and ``good_offset``, where a sound copy lies if one is known. The problems:
+
+        - ``unreadable``: bytes that are no record. The records lost there are also ``missing``.
+        - ``digest mismatch``: a record that contradicts its own digest, even if all replicas agree on it.
+        - ``missing``: a record that another replica has in this file. It has no offset.
+        - ``differs``: a sound record that is not the one that most sound copies are. In a tie all of them differ.
+
+        Records that share an id within a file are matched in their order, so each lost repeat is found. A record that
+        has only moved, as behind a lost one, is no finding. But a file whose roots differ always has one: if no record
+        is to blame, as when two are swapped, the file itself ``differs`` or is ``missing``.
+        """
+        record = "coalesce(record_id, hex(digest))"
+        occurrence = f"row_number() OVER (PARTITION BY file, {record}, replica ORDER BY offset) AS occurrence"
+        records = self.suspect_leaves().where("damage IS DISTINCT FROM 'unreadable'")
+        compared = self._judged(records.selectExpr("*", f"{record} AS record", occurrence), ["record", "occurrence"])
+        compared, place = storage.materialize(compared), ["replica", "file", "offset"]
+        damaged = self.levels[_LEAF].where("damage IS NOT NULL").join(compared, place, "anti")
+        damaged = damaged.selectExpr(*place, "damage AS problem", "length", *_DESCRIBED)
+        in_records = compared.unionByName(damaged, allowMissingColumns=True)
+        return in_records.unionByName(self._judged(self.levels[_FILE], []).join(in_records, "file", "anti"))
 
 
 def audit_replicas(spark: SparkSession, folders: Mapping[str, str], range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """What is wrong in the named replicas; see ``MerkleTrees.findings``. Sound or empty archives give no rows."""
+    """What is wrong in the named replicas; see ``MerkleTrees.findings``.
+
+    Sound or empty archives give no rows. Records and files of any length are streamed.
+    """
     return MerkleTrees.of(spark, folders, range_bytes).findings()

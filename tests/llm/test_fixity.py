@@ -4,11 +4,12 @@ import gzip
 import io
 import random
 import shutil
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from cityledger.llm import warc
+from cityledger.llm import jobs, warc
 from cityledger.llm.fixity import MerkleTrees, audit_replicas
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame_of, prose, with_clashing_columns
@@ -83,6 +84,36 @@ def test_only_the_differing_range_is_opened(spark, tmp_path):
     assert_same_rows(trees.findings().select("replica", "problem"), [("one", "differs"), ("two", "differs")])
 
 
+def test_a_lost_record_disturbs_only_the_leaves_around_it(spark, tmp_path):
+    sound = records(2000)
+    trees = MerkleTrees.of(spark, write_replicas(tmp_path, "x.warc", one=sound, two=[*sound[:7], *sound[8:]]), 4096)
+    assert trees.suspect_leaves().count() < 30
+    assert rows_of(trees.findings().select("replica", "target_uri")) == [("two", "http://a.example/7")]
+
+
+def test_the_job_equals_a_flat_comparison_of_repeated_records(spark, tmp_path):
+    rng, wanted = random.Random(1), []
+    for name in ("x.warc", "y.warc"):
+        sound = rng.choices(records(40), k=300)
+        replicas = {replica: [record for record in sound if rng.random() < 0.97] for replica in ("one", "two", "three")}
+        folders = write_replicas(tmp_path, name, **replicas)
+        most = Counter(replicas["one"]) | Counter(replicas["two"]) | Counter(replicas["three"])
+        for replica, own in replicas.items():
+            lost = (next(warc.spans(io.BytesIO(record), False)) for record in (most - Counter(own)).elements())
+            wanted += [(folders[replica], f"a b/{name}", "missing", span.headers["warc-record-id"]) for span in lost]
+    findings = jobs.replica_audit(spark, list(folders.values()))
+    assert len(wanted) > 20
+    assert_same_rows(findings.select("replica", "file", "problem", "record_id"), wanted)
+
+
+def test_differing_roots_always_give_a_finding(spark, tmp_path):
+    sound = records(30)
+    folders = write_replicas(tmp_path, "swapped.warc", one=sound, two=sound[::-1], three=sound)
+    write_replicas(tmp_path, "empty.warc", one=[], two=[])
+    wanted = [("two", "a b/swapped.warc", "differs", "one"), ("three", "a b/empty.warc", "missing", "one")]
+    assert_same_rows(audit_replicas(spark, folders).select("replica", "file", "problem", "good_replica"), wanted)
+
+
 def test_shared_damage_a_lost_file_and_an_empty_replica(spark, tmp_path):
     rotten = [record.replace(b"200 OK", b"200 Ok") for record in records(1)]
     folders = write_replicas(tmp_path, "x.warc", one=rotten, two=rotten)
