@@ -1,23 +1,36 @@
 """A linear-chain conditional random field with the states bad (0) and good (1) (Lafferty and others, 2001).
 
 Chains are given one after another, as rows of features with ``offsets``. All chains advance together, a place at a
-time, so the work in Python grows with the longest chain and not with their number.
+time, so the work in Python grows with the longest chain and not with their number. For marginals a long chain is cut
+into chunks that advance together too, and that their 2 by 2 transfer matrices connect exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from cityledger.kernels.arrays import ranges
+
+_SHORTEST_CHUNK = 128
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-6
 
 
-def _messages(emissions: np.ndarray, transitions: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, step: int):
+def _messages(
+    emissions: np.ndarray,
+    transitions: np.ndarray,
+    firsts: np.ndarray,
+    lengths: np.ndarray,
+    step: int,
+    entering: np.ndarray | float = 0.0,
+) -> np.ndarray:
     """For each place and state, the log weight of all paths that lead to it from ``firsts``, in direction ``step``."""
     messages = np.zeros((len(emissions), 2))
+    messages[firsts] = entering
     order = np.argsort(-lengths, kind="stable")
     firsts, longer_than = firsts[order], np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
     for place, chains in enumerate(longer_than[1:].tolist()):
@@ -27,6 +40,25 @@ def _messages(emissions: np.ndarray, transitions: np.ndarray, firsts: np.ndarray
     return messages
 
 
+def _forward_odds(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each place, the log odds of the good state that the places before it give."""
+    size = max(math.isqrt(np.diff(offsets).max(initial=0)), _SHORTEST_CHUNK)
+    chunks = -(-np.diff(offsets) // size)
+    numbers = ranges(np.zeros_like(chunks), chunks)
+    firsts, later = np.repeat(offsets[:-1], chunks) + numbers * size, np.flatnonzero(numbers)
+    # For each chunk that follows another, the weights of the paths through that other, from state to state.
+    transfers = np.tile([[0, -np.inf], [-np.inf, 0]], (len(later), 1, 1))
+    for place in range(size if len(later) else 0):
+        good = transfers[:, :, 1:] + emissions[firsts[later - 1] + place, None, None]
+        transfers = np.logaddexp(transfers[:, :, :1] + transitions[0], good + transitions[1])
+    entering = np.zeros((len(firsts), 2))
+    for chunk, transfer in zip(later, transfers):
+        leaving = np.logaddexp(*(entering[chunk - 1, :, None] + transfer))
+        entering[chunk] = leaving - leaving.max()
+    messages = _messages(emissions, transitions, firsts, np.diff(firsts, append=len(emissions)), 1, entering)
+    return messages[:, 1] - messages[:, 0]
+
+
 def forward_backward(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray):
     """Each place's probability of being good, the expected count of each transition, and the log of the partition.
 
@@ -102,6 +134,14 @@ class LinearChain:
             point = _minimise(loss, point, iterations)
         return cls(point[:-4], point[-4:].reshape(2, 2))
 
-    def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Each place's probability of being good."""
-        return forward_backward(_with_ends(features, offsets) @ self.weights, self.transitions, offsets)[0]
+    def marginals(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each place's probability of being good, from the product of its features with the ``feature_weights``."""
+        emissions = scores.copy()
+        emissions[offsets[:-1]] += self.weights[-2]
+        emissions[offsets[1:] - 1] += self.weights[-1]
+        backward = _forward_odds(emissions[::-1], self.transitions.T, offsets[-1] - offsets[::-1])[::-1]
+        return np.exp(-np.logaddexp(0, -_forward_odds(emissions, self.transitions, offsets) - emissions - backward))
+
+    @property
+    def feature_weights(self) -> np.ndarray:
+        return self.weights[:-2]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,6 +20,7 @@ _BYTE_KINDS = [
     for kind in ("[A-Z]", "[0-9]", r"""[.,;:'"()-]""", "[!?]", r"[#$%&*+/<=>@\[\\\]^_`{|}~]", r"[\x80-\xff]")
 ]
 _WORD_MEASURES = 9
+_LINES_AT_ONCE = 1 << 16
 
 FEATURES = len(_BYTE_KINDS) + _WORD_MEASURES
 
@@ -80,12 +83,29 @@ def measure_lines(texts: Texts) -> Lines:
     return Lines(features, lengths, offsets)
 
 
-def in_context(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each line's features, then those of the lines before and after it, and a constant.
-
-    At either end of a chain a line stands in for its missing neighbour.
-    """
-    before, after = np.arange(len(features)) - 1, np.arange(len(features)) + 1
+def reduced_lines(texts: Texts, reduce: Callable[[np.ndarray], np.ndarray]) -> Lines:
+    """As ``measure_lines``, with what ``reduce`` makes of the features. Those of few lines are held at a time."""
+    breaks = np.flatnonzero(np.frombuffer(texts.data, np.uint8) == ord("\n"))[_LINES_AT_ONCE::_LINES_AT_ONCE].tolist()
+    counts, values, lengths = np.zeros(len(texts), np.int64), [], []
+    for start, end in pairwise([0, *breaks, len(texts.data)]):
+        lines = measure_lines(Texts(texts.data[start:end], texts.offsets.clip(start, end) - start))
+        has_words = lines.features.any(axis=1)
+        counts += np.add.reduceat(has_words, lines.offsets[:-1], dtype=np.int64)
+        values.append(reduce(lines.features[has_words]))
+        lengths.append(lines.lengths[has_words])
+    blank, of_blank = offsets_of(counts)[:-1][counts == 0], reduce(np.zeros((1, FEATURES), np.float32))
+    filled = np.insert(np.concatenate(values), blank, of_blank, axis=0), np.insert(np.concatenate(lengths), blank, 1)
+    return Lines(*filled, offsets_of(np.maximum(counts, 1)))
+
+
+def adjacent(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lines before and after each line. At either end of a chain a line stands in for its missing neighbour."""
+    before, after = np.arange(offsets[-1]) - 1, np.arange(offsets[-1]) + 1
     before[offsets[:-1]] += 1
     after[offsets[1:] - 1] -= 1
-    return np.hstack([features, features[before], features[after], np.ones((len(features), 1))])
+    return before, after
+
+
+def in_context(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each line's features, then those of the lines before and after it, and a constant."""
+    return np.hstack([features, *(features[lines] for lines in adjacent(offsets)), np.ones((len(features), 1))])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cityledger.llm.crf import LinearChain
 from cityledger.llm.frames import packed, text_bytes, unpacked
 from cityledger.llm.labelled import LabelledSample
-from cityledger.llm.line_features import FEATURES, in_context, measure_lines
+from cityledger.llm.line_features import FEATURES, adjacent, in_context, measure_lines, reduced_lines
 from cityledger.llm.texts import Texts, offsets_of, stretches
 from cityledger.storage import OwnedTable
 
@@ -93,9 +93,13 @@ class QualityModel:
 
     def line_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the lines of some texts: the probabilities of being good, the lengths, and the offsets of each text."""
-        lines = measure_lines(Texts.of(texts))
-        features = in_context((lines.features - self.mean) / self.deviation, lines.offsets)
-        return self.field.marginals(features, lines.offsets), lines.lengths, lines.offsets
+        weights = self.field.feature_weights
+        # A line is reduced at once to what it adds to its own score, to that of the next line and to that of the last.
+        by_part = weights[:-1].reshape(-1, FEATURES).T
+        lines = reduced_lines(Texts.of(texts), lambda features: ((features - self.mean) / self.deviation) @ by_part)
+        (own, as_before, as_after), (before, after) = lines.features.T, adjacent(lines.offsets)
+        scores = own + as_before[before] + as_after[after] + weights[-1]
+        return self.field.marginals(scores, lines.offsets), lines.lengths, lines.offsets
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
         good, lengths, offsets = self.line_scores(texts)
@@ -112,7 +116,8 @@ class QualityModel:
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Every row with a ``score`` from 0 to 1, which replaces a column of that name and depends on the text alone.
 
-        A null or blank text is scored as one empty line.
+        A null or blank text is scored as one empty line. A text of any length is scored whole, with a few numbers in
+        memory for each of its lines. Repeated rows get the same score, and an empty table gives no rows.
         """
         return unpacked(packed(docs, score=self._score_column(text_column)), score=F.col("score"))
 

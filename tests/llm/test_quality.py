@@ -1,14 +1,17 @@
 """The quality classifier on held-out labels, and the field against a sum over all labellings."""
 
 import itertools
+import math
 import random
+import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cityledger.llm import jobs
+from cityledger.llm import jobs, line_features
 from cityledger.llm.crf import forward_backward
 from cityledger.llm.quality import QualityModel
 from tests.comparing import assert_same_rows, rows_of
@@ -52,6 +55,51 @@ def test_a_score_is_the_share_of_the_length_that_is_good(spark, model):
     assert score == pytest.approx(len(good.encode()) / len(f"{good}{bad}".encode()), abs=0.03)
 
 
+def plain_features(line: bytes) -> list[float]:
+    words, written = line.lower().split(), len(b"".join(line.split()))
+    kinds = [rb"[A-Z]", rb"[0-9]", rb"""[.,;:'"()-]""", rb"[!?]", rb"[#$%&*+/<=>@\[\\\]^_`{|}~]", rb"[\x80-\xff]"]
+    triples = list(zip(words, words[1:], words[2:]))
+    counts = [sum(word[end] < 128 and not chr(word[end]).isalnum() for word in words) for end in (0, -1)]
+    counts += [sum(one == other for one, other in itertools.pairwise(words))]
+    counts += [len(values) - len(set(values)) for values in (words, triples)]
+    return [
+        *(len(re.findall(kind, line)) / written for kind in kinds),
+        *(math.log1p(len(words)) / 6, math.log1p(written / len(words)) / 3, written / len(line)),
+        *(count / len(words) for count in counts),
+        line[-1] in b""".!?"')""",
+    ]
+
+
+def plain_score(model: QualityModel, text: str | None) -> float:
+    """Line by line, and with one unbroken pass over the chain."""
+    lines = [line.strip() for line in (text or "").encode().split(b"\n") if line.strip()]
+    scaled = (np.array([*map(plain_features, lines)] or [[0] * line_features.FEATURES]) - model.mean) / model.deviation
+    last, lengths = len(scaled) - 1, [*map(len, lines)] or [1]
+    context = [
+        [*own, *scaled[max(place - 1, 0)], *scaled[min(place + 1, last)], 1, place == 0, place == last]
+        for place, own in enumerate(scaled)
+    ]
+    good, *_ = forward_backward(context @ model.field.weights, model.field.transitions, np.array([0, last + 1]))
+    return good @ lengths / sum(lengths)
+
+
+@pytest.mark.parametrize("lines_at_once", [7, 100_000])
+def test_scores_equal_plain_python_however_the_lines_are_chunked(model, monkeypatch, lines_at_once):
+    monkeypatch.setattr(line_features, "_LINES_AT_ONCE", lines_at_once)
+    texts = [*ODD_TEXTS, *(text for text, in sample_rows("documents", "text")[:150])]
+    texts += ["\n".join(texts[10:]), None]
+    wanted = [plain_score(model, text) for text in texts]
+    assert model._scores(pa.array(texts)) == pytest.approx(wanted, abs=1e-5)
+
+
+def test_two_million_lines_are_scored_whole_in_bounded_memory(model):
+    tracemalloc.start()
+    probabilities, lengths, _ = model.line_scores(pa.array(["a\n" * 2_000_000]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lengths.sum() == np.isfinite(probabilities).sum() == 2_000_000 and peak < 250e6
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     rows = [(None, text) for text in [*ODD_TEXTS, junk(random.Random(3))]]
     docs = with_clashing_columns(frame_of(spark, rows * 2))
