@@ -2,13 +2,14 @@
 
 The items are normalised into words and built into a suffix automaton, through which every task streams its own
 documents. Nothing of the corpus is shuffled. Items are taken in parts of a bounded number of words, so what is
-broadcast is bounded too; each further part costs one more pass over the corpus.
+broadcast is bounded too; each further part costs one more scan of the texts, of which only the hits are stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityledger.functions.sql import aggregate, struct
 from cityledger.llm.frames import column, packed, text_bytes, unpacked
 from cityledger.llm.shared import Shared
 from cityledger.llm.suffix_automaton import SuffixAutomaton
 from cityledger.llm.texts import LETTER_OR_DIGIT, Texts, Words, byte_table, stretches
+from cityledger.operators.lookup import Lookup
 from cityledger.storage import OwnedTable
 
 WINDOW = 10
@@ -40,6 +43,7 @@ _FOUND = pa.struct(
 _FOUND_SQL = (
     "n_words long, longest_match long, spans array<struct<first_word: long, end_word: long>>, items array<string>"
 )
+_NOTHING_FOUND = f"CAST(NULL AS struct<{_FOUND_SQL}>)"
 
 
 @dataclass
@@ -101,7 +105,8 @@ class _Matcher:
             (found or {"longest_match": 0, "spans": [], "items": []}) | {"n_words": count}
             for found, count in zip(earlier.to_pylist(), np.diff(words.offsets).tolist())
         ]
-        for document, hits in self._hits(words).items():
+        hit_earlier = dict.fromkeys(pc.indices_nonzero(earlier.is_valid()).to_pylist(), _Hits())
+        for document, hits in (hit_earlier | self._hits(words)).items():
             result = results[document]
             names = set(result["items"]).union(*(self._automaton.window(key)[1] for key in hits.windows))
             result["items"] = sorted(names - {None})
@@ -120,21 +125,37 @@ def _searched(matcher: Shared, text: Column, earlier: Column) -> Column:
     return search_items.asNondeterministic()(text, earlier)
 
 
+def _hits_by_text(rows: DataFrame, matchers: Iterator[Shared]) -> Lookup:
+    """What the matchers find in each distinct text that has a hit, by its ``digest``. Each is then released."""
+    stored = []
+    for matcher in matchers:
+        searched = rows.select("text", _searched(matcher, F.col("text"), F.expr(_NOTHING_FOUND)).alias("found"))
+        hits = aggregate(searched.where("size(found.spans) > 0"), ["md5(text) AS digest"], found="first(found)")
+        stored.append(OwnedTable(hits))
+        matcher.release()
+    lists = {name: f"flatten(collect_list(found.{name}))" for name in ("spans", "items")}
+    found = struct(n_words="max(found.n_words)", longest_match="max(found.longest_match)", **lists)
+    combined = Lookup(aggregate(reduce(DataFrame.union, (table.frame for table in stored)), ["digest"], found=found))
+    for table in stored:
+        table.discard()
+    return combined
+
+
 def _with_hits(rows: DataFrame, items: DataFrame, window: int, part_words: int) -> DataFrame:
-    """Add ``found`` to packed rows with a ``text``, by one pass for each part of the items."""
+    """Add ``found`` to packed rows with a ``text``. The search for the last part also unites the hits of the others."""
     items = items.distinct()
     size = F.regexp_count(F.lower(F.col("text").cast("string")), F.lit(f"{LETTER_OR_DIGIT}+"))
     parts = max(-(-(items.agg(F.sum(size + 1)).first()[0] or 0) // part_words), 1)
-    rows, stored = rows.withColumn("found", F.lit(None).cast(f"struct<{_FOUND_SQL}>")), None
-    for part in range(parts):
-        if part:
-            spent, stored = stored, OwnedTable(rows)
-            rows = stored.frame
-            if spent:
-                spent.discard()
-        matcher = _Matcher(items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow(), window)
-        shared = Shared(rows.sparkSession, matcher)
-        rows = rows.withColumn("found", _searched(shared, F.col("text"), F.col("found")))
+
+    def matcher(part: int) -> Shared:
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
+        return Shared(rows.sparkSession, _Matcher(own.toArrow(), window))
+
+    if parts > 1:
+        earlier = _hits_by_text(rows, map(matcher, range(1, parts)))
+        rows = earlier.attach(rows.withColumn("digest", F.md5("text")), ["digest"], "left")
+    found = F.col("found") if parts > 1 else F.expr(_NOTHING_FOUND)
+    rows = rows.withColumn("found", _searched(matcher(0), F.col("text"), found))
     hit = "aggregate(found.spans, 0L, (words, span) -> words + span.end_word - span.first_word)"
     return rows.withColumn("n_hit", F.expr(hit))
 
@@ -161,6 +182,7 @@ def find_contamination(
 
     A null text has no words, in a document or an item. An item without an id hits words but is not listed.
     Repeated items count once, and repeated documents each get their row. The results replace columns of their names.
+    Texts of any length are searched whole. Without items nothing is hit, and without documents there are no rows.
     """
     items = _items(benchmark, item_column, item_text_column)
     rows = _with_hits(packed(docs, text=text_bytes(text_column)), items, window, part_words)
@@ -196,7 +218,8 @@ def decontaminate(
     """The documents with the spans of ``find_contamination`` cut from their texts.
 
     A document goes altogether if more than ``max_coverage`` of its words are hit, so at 0 every document with a hit
-    goes. Documents without a hit stay exactly as they are, null texts and repeated rows included.
+    goes. Documents without a hit stay exactly as they are, null texts and repeated rows included. Texts of any length
+    are searched whole, and an empty table gives no rows.
     """
     items = _items(benchmark, item_column, item_text_column)
     rows = _with_hits(packed(docs, text=text_bytes(text_column)), items, window, part_words)

@@ -6,8 +6,10 @@ import re
 import pyarrow as pa
 import pytest
 
+from cityledger import storage
 from cityledger.llm import expected, jobs
 from cityledger.llm.decontamination import decontaminate, find_contamination
+from cityledger.llm.shared import Shared
 from tests.comparing import assert_same_rows, assert_same_table, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame_of, sample_folder, stated, with_clashing_columns, words
 
@@ -48,6 +50,17 @@ def test_overlapping_and_short_items_in_one_part_or_several(spark, vocabulary, w
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "items"), wanted)
 
 
+def test_many_parts_store_only_their_hits_and_release_their_broadcasts(large_spark, monkeypatch):
+    store, release, stored, released = storage.store, Shared.release, [], []
+    monkeypatch.setattr(storage, "store", lambda *given, **named: stored.append(given[0]) or store(*given, **named))
+    monkeypatch.setattr(Shared, "release", lambda shared: released.append(1) or release(shared))
+    docs, items = (jobs.read_table(large_spark, sample_folder(), name) for name in ("documents", "benchmark"))
+    item_words = sum(len(normalised(item.text)) + 1 for item in items.collect())
+    in_parts = rows_of(find_contamination(docs, items, part_words=int(item_words / 3.5)).drop("text"))
+    assert len(released) == 3 and not [rows for rows in stored if "text" in rows.schema.simpleString()]
+    assert_same_rows(in_parts, rows_of(find_contamination(docs, items).drop("text")))
+
+
 def test_spans_are_cut_and_mostly_leaked_documents_go(spark):
     filler = " ".join(words(random.Random(1), 300_000))
     rows = [(1, f"{filler}. Q: {QUESTION.upper()} End."), (2, f"{QUESTION} Oslo"), (3, QUESTION[:45]), (None, None)] * 2
