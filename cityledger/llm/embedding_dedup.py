@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cityledger.functions.sql import aggregate
 from cityledger.kernels.graphs import smallest_connected
 from cityledger.llm.frames import column, one_row_per_key
-from cityledger.llm.spherical_kmeans import cells_to_join, fit_centres, unit_rows
+from cityledger.llm.spherical_kmeans import cells_in_reach, cells_to_join, fit_centres, unit_rows
 from cityledger.llm.tiles import block_partners, map_tiles
 from cityledger.operators.graph import connected_components
 from cityledger.operators.lookup import Lookup
@@ -42,6 +42,10 @@ class CellIndex:
     that of comparing, and each vector joins up to ``probes`` of them. The centres are fitted on ``sample_per_cell``
     vectors each, and on about ``sample_values`` numbers at most. Cells of over ``split_rows`` are cut again.
     ``block_rows`` bounds a task's memory and changes no result.
+
+    With ``exact``, a vector joins every cell that could hold a partner, not just ``probes`` of them, and no link is
+    lost. A cut that would then spare too little is left out. So clustered vectors stay cheap, but evenly spread ones in
+    many dimensions cost the product of all their blocks.
     """
 
     probes: int = 4
@@ -49,6 +53,7 @@ class CellIndex:
     sample_values: int = 1 << 23
     split_rows: int = 16_384
     block_rows: int = 1024
+    exact: bool = False
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -56,20 +61,28 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return unit_rows(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))
 
 
-def _fit_cells(batch: pa.RecordBatch, tiles: list[slice], threshold: float) -> Iterator[pa.RecordBatch]:
+def _reach(threshold: float) -> float:
+    """The distance of two unit vectors with this cosine."""
+    return math.sqrt(2 - 2 * threshold)
+
+
+def _fit_cells(batch: pa.RecordBatch, tiles: list[slice], threshold: float, exact: bool) -> Iterator[pa.RecordBatch]:
     for tile in tiles:
         sample, first = _matrix(batch["vector"][tile]).astype(np.float32), batch.slice(tile.start, 1)
         centres = fit_centres(sample, first["parts"][0].as_py(), most_cosine=2 * threshold - 1)
+        if exact and (np.bincount(cells_in_reach(sample, centres, _reach(threshold))[1]) ** 2).sum() > len(sample) ** 2:
+            centres = centres[:1]
         yield first.select(["cell", "size"]).append_column("centres", pa.array([centres.tobytes()]))
 
 
-def _assign(batch: pa.RecordBatch, tiles: list[slice], threshold: float, probes: int) -> Iterator[pa.RecordBatch]:
+def _assign(batch: pa.RecordBatch, tiles: list[slice], threshold: float, index: CellIndex) -> Iterator[pa.RecordBatch]:
     """A tile is the centres of a cell, and then some of its members."""
     for tile in (tile for tile in tiles if tile.stop - tile.start > 1):
         members = batch[tile.start + 1 : tile.stop]
         vectors = _matrix(members["vector"])
         centres = np.frombuffer(batch["centres"][tile.start].as_py(), np.float32).reshape(-1, vectors.shape[1])
-        rows, parts = cells_to_join(vectors, centres, probes, reach=math.sqrt(2 - 2 * threshold))
+        choose = cells_in_reach if index.exact else partial(cells_to_join, probes=index.probes)
+        rows, parts = choose(vectors, centres, reach=_reach(threshold))
         yield members.select(["id", "cell", "size"]).take(rows).append_column("part", pa.array(parts))
 
 
@@ -79,7 +92,7 @@ def _cut(members: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
     parts = f"greatest(least(bigint({index.probes} * sqrt(size / 2)), {sampled}), 1) AS parts"
     ranked = members.selectExpr("*", parts, "cell AS tile", "xxhash64(cell, id) AS rank")
     sample = ranked.where(f"pmod(rank, size) < parts * {index.sample_per_cell} OR id = least")
-    fit = partial(_fit_cells, threshold=threshold)
+    fit = partial(_fit_cells, threshold=threshold, exact=index.exact)
     centres = map_tiles(sample, fit, "cell long, size long, centres binary", "rank", "id")
 
     blocks = f"ceil(size / {_ASSIGNED_BLOCKS * index.block_rows})"
@@ -87,7 +100,7 @@ def _cut(members: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
     copied = centres.selectExpr("*", f"explode(sequence(0L, {blocks} - 1)) AS block")
     seats = dealt.unionByName(copied, allowMissingColumns=True)
     seats = seats.selectExpr("* EXCEPT (block)", "xxhash64(cell, block) AS tile")
-    assign = partial(_assign, threshold=threshold, probes=index.probes)
+    assign = partial(_assign, threshold=threshold, index=index)
     assigned = map_tiles(seats, assign, "id long, cell long, size long, part long", "id")
     return assigned.selectExpr("id", "xxhash64(cell, part) AS cell", "size AS parent_size")
 
@@ -178,11 +191,12 @@ def embedding_classes(
 
     Two vectors that share a cell are linked if their cosine, in double precision, is at least ``threshold``.
     ``n_links`` counts a vector's direct links, ``component_id`` is the smallest id that links lead to, and that
-    vector is ``kept``. At 0.95, each cut parts fewer than 1 in 100 of the pairs right at the threshold.
+    vector is ``kept``. At 0.95, each cut parts fewer than 1 in 100 of the pairs right at the threshold;
+    with ``CellIndex(exact=True)`` it parts none.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing; nor are
     vectors of different lengths. A row without an id is kept, with a null ``component_id``. Rows that share an id
-    are one vector, the least of theirs. Other columns are ignored.
+    are one vector, the least of theirs. Other columns are ignored, and an empty table gives no rows.
     """
     rows = embeddings.select(column(id_column).cast("long").alias("id"), column(vector_column).alias("vector"))
     finite = "forall(vector, value -> coalesce(abs(value) < double('inf'), false))"

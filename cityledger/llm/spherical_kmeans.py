@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _SCORES_AT_ONCE = 1 << 22
+_SLACK = 1e-7
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -37,6 +38,18 @@ def cells_to_join(vectors: np.ndarray, centres: np.ndarray, probes: int, reach:
     return rows, cells[rows, ranks]
 
 
+def cells_in_reach(vectors: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """As ``cells_to_join``, with no limit: a vector joins the nearest cell of every vector at most ``reach`` away."""
+    found, step, centres = [], max(_SCORES_AT_ONCE // len(centres), 1), centres.astype(np.float64)
+    squares = (centres**2).sum(axis=1)
+    for start in range(0, len(vectors), step):
+        cosines = vectors[start : start + step] @ centres.T
+        own = cosines.argmax(axis=1)
+        apart = np.sqrt(np.maximum(squares[own, None] + squares - 2 * centres[own] @ centres.T, 0))
+        found.append(np.argwhere(cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + _SLACK) + (start, 0))
+    return tuple(np.concatenate(found).T.copy())
+
+
 def _separated(centres: np.ndarray, most_cosine: float) -> np.ndarray:
     kept = np.ones(len(centres), bool)
     for number in range(len(centres)):

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cityledger.llm import expected, jobs
+from cityledger.llm import embedding_dedup, expected, jobs
 from cityledger.llm.embedding_dedup import CellIndex, embedding_classes
 from tests import brute_force
 from tests.comparing import assert_same_rows, assert_same_table, rows_of
@@ -65,3 +65,16 @@ def test_repeated_rows_null_ids_clashing_columns_and_nothing_usable(spark):
     assert_same_rows(embedding_classes(embeddings), [(1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True)])
     assert rows_of(embedding_classes(frame_of(spark, [(1, None)], VECTORS))) == [(1, 0, 1, True)]
     assert rows_of(embedding_classes(embeddings.limit(0))) == []
+
+
+@pytest.mark.parametrize(("dimensions", "least_cuts"), [(4, 2), (64, 1)])
+def test_the_exact_index_equals_the_full_matrix(spark, monkeypatch, dimensions, least_cuts):
+    rng, cut, cuts = np.random.default_rng(5), embedding_dedup._cut, []
+    monkeypatch.setattr(embedding_dedup, "_cut", lambda *given: cuts.append(1) or cut(*given))
+    base = unit(rng.normal(size=(1000, dimensions)))
+    vectors = np.concatenate([base, turned(rng, base, 0.9901)]).astype(np.float32)
+    linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.99
+    index = CellIndex(sample_per_cell=64, split_rows=150, exact=True)
+    classes = embedding_classes(frame_of(spark, list(enumerate(vectors.tolist())), VECTORS), 0.99, index)
+    assert_same_rows(classes.select("vec_id", "n_links"), list(enumerate((linked.sum(axis=1) - 1).tolist())))
+    assert len(cuts) >= least_cuts
