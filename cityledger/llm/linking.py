@@ -29,7 +29,7 @@ Regroup = Callable[[DataFrame], OwnedTable]
 # Small blocks connect the bulk of a group with the least work. Large ones make the fewest tiles of what is left.
 _FIRST_BLOCKS_PER_BLOCK = 8
 # A group is loose if more blocks than these stay apart from its bulk. Its tiles would grow with their square.
-_MOST_REST_BLOCKS = 8
+_MOST_REST_BLOCKS = 1
 
 
 def distinct_groups(entries: DataFrame) -> OwnedTable:
