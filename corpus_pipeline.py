@@ -1,47 +1,71 @@
 """From raw documents to token files: filter by quality, deduplicate, decontaminate, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data folder with
-the labels and the test items. All but the last return rows with the columns of ``docs``.
+the labels and the test items. All but the last return rows with the columns of ``docs``, whatever further columns it
+has and whatever they are called. In every stage a text of any length is worked on whole, and no rows give no rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityledger import cli
+from cityledger import cli, storage
 from cityledger.llm import jobs
 from cityledger.llm.decontamination import decontaminate
 from cityledger.llm.mixing import mix_sources
 from cityledger.llm.near_duplicates import Similarity, drop_near_duplicates
-from cityledger.storage import OwnedTable
+from cityledger.llm.sharding import write_shards
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier accepts. Null and blank texts are scored like any other."""
+    """The documents that the classifier accepts.
+
+    Null, blank and very long texts are scored like any other, and repeated rows stay or go together. Extra columns
+    pass through, and an empty table stays empty.
+    """
     return jobs.fit_quality_model(spark, docs, sf_dir).keep_good(docs, jobs.QUALITY_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each class that shares 80 % of its five-word shingles. Texts without words all stay."""
+    """The first document of each class that shares 80 % of its five-word shingles, over texts of any length.
+
+    Texts without words and rows without an id all stay. Of rows that share an id, the one with the least text does.
+    Extra columns pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without any ten-word passage of a test item.
 
-    A document that has one goes whole: the text around a leaked question tends to hold its answer.
+    A document that has one goes whole, however long it is: the text around a leaked question tends to hold its answer.
+    Null texts stay, and repeated rows stay or go together. Extra columns pass through, and an empty table stays empty.
     """
     return decontaminate(docs, jobs.read_table(spark, sf_dir, "benchmark"), max_coverage=0)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document once for every time that the mix takes it: not at all, once or twice. Null is a source too."""
+    """Each document, whole, once for every time that the mix takes it: not at all, once or twice.
+
+    Null is a source too, and repeated rows are each drawn on their own. Extra columns pass through, and an empty table
+    stays empty.
+    """
     return mix_sources(docs, jobs.SOURCE_MIX)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the token files, and return the place, length and checksum of every row in them, repeats included."""
-    return jobs.token_digests(docs, out_dir)
+    """Write the token files, and return the place, length and checksum of every row in them, repeats included.
+
+    The files are in order of id, where the repeats of a mix follow each other. A trainer should therefore take the
+    documents as ``tokens/reading_order`` lists them: shuffled, and dealt into shards.
+
+    A null text is just the end id, and a long one is encoded whole. Extra columns are ignored, and an empty table
+    gives no files.
+    """
+    folder = storage.output_folder(spark, out_dir)
+    written = storage.materialize(jobs.token_digests(docs, folder))
+    write_shards(written.drop("ids_crc32"), f"{folder}/tokens/reading_order", jobs.SHARDS, order=["start"])
+    return written
 
 
 STAGES = [
@@ -61,7 +85,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     docs, previous = jobs.read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         outputs = {"out_dir": out_dir} if stage is encode_tokens else {}
-        stored = OwnedTable(stage(spark, docs, sf_dir, **outputs))
+        stored = storage.OwnedTable(stage(spark, docs, sf_dir, **outputs))
         if previous:
             previous.discard()
         docs, previous = stored.frame, stored
