@@ -166,4 +166,4 @@ def resample(
     documents = one_row_per_key(rows, ["id"], "text")
     ranks = importance_ranks(documents, target, resampling, "id", "text", target_column)
     drawn = Lookup(ranks.where("rank IS NOT NULL").select("id", "rank"))
-    return unpacked(drawn.join(documents.drop("text"), ["id"]), rank=F.col("rank"))
+    return unpacked(drawn.attach(documents.drop("text"), ["id"]), rank=F.col("rank"))

@@ -101,12 +101,13 @@ def remove_repeated_lines(
 
     A null text stays null, and a document that loses all its lines stays with the empty text. Rows that share an id
     are one document, with the least of their texts. A row without an id has no place in the order and is left as it is.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     if min(min_lines, min_words) < 1:
         raise ValueError("a run has at least one line and one word")
     rows = packed(docs, id=column(id_column).cast("long"), text=text_bytes(text_column))
     documents = one_row_per_key(rows, ["id"], "text")
-    marked = _later_runs(documents, min_lines, min_words).join(documents.drop("text"), ["id"], "left")
+    marked = _later_runs(documents, min_lines, min_words).attach(documents.drop("text"), ["id"], "left")
 
     text, removed = F.col("row")[text_column], F.col("removed")
     marked = marked.withColumn("lines", F.when(removed.isNotNull(), F.split(text, "\n")))

@@ -154,6 +154,7 @@ def plan_mix(
     A size is the number of runs of anything but ASCII white space; that of a null text is 0. Null is a source like
     any other, and a source without words gets no copies. Repeated rows and rows without an id are each drawn on their
     own. Other columns are ignored. The result depends on the rows and the seed, not on their order or partitions.
+    A text of any length is counted and taken whole, and an empty table gives no rows.
     """
     plan = _plan(_documents(docs, id_column, text_column, source_column), mix)
     return plan.drop("digest", "twin").withColumnsRenamed({"id": id_column, "source": source_column})
@@ -168,4 +169,4 @@ def mix_sources(
     keys = ["id", "digest"]
     drawn = Lookup(aggregate(plan.withColumn("id", F.expr("coalesce(id, digest)")), keys, copies="sum(copies)"))
     once = one_row_per_key(documents.selectExpr("row", "coalesce(id, digest) AS id", "digest"), keys, "string(row)")
-    return unpacked(repeated(drawn.join(once, keys), "copies", "copy"))
+    return unpacked(repeated(drawn.attach(once, keys), "copies", "copy"))

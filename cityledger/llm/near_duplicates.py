@@ -160,7 +160,7 @@ def _likely(members: DataFrame, sketches: DataFrame, similarity: Similarity, reg
 def _regroup(members: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> OwnedTable:
     """Part a crowd into those whom rare shingles and then the estimates connect. A member gets one group at most."""
     crowd, listing = Lookup(members), partial(_list_shingles, width=similarity.shingle_words)
-    sets = crowd.join(texts, ["id"], "semi").mapInArrow(listing, "id long, size long, elements array<long>")
+    sets = crowd.attach(texts, ["id"], "semi").mapInArrow(listing, "id long, size long, elements array<long>")
     groups = prefix_groups(sets, similarity.ratio)
     likely = _likely(groups.frame, sketches, similarity)
     parted = OwnedTable(likely.join(crowd.frame, ["id"]))
@@ -174,7 +174,7 @@ def _components(documents: DataFrame, sketches: DataFrame, similarity: Similarit
     regroup = partial(_regroup, sketches=sketches, similarity=similarity)
     likely = _likely(buckets.frame, sketches, similarity, partial(regroup, texts=documents))
     weight = f"octet_length(text) + {_DOCUMENT_WEIGHT}L AS weight"
-    suspects = OwnedTable(likely.join(documents, ["id"]).selectExpr("group", "id", weight, "text"))
+    suspects = OwnedTable(likely.attach(documents, ["id"]).selectExpr("group", "id", weight, "text"))
     members, texts = suspects.frame.drop("text"), suspects.frame.select("id", "text")
     tests = partial(_set_tests, similarity=similarity)
     components = linked_components(
@@ -197,7 +197,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     linkable = sketched.frame.withColumn("digest", F.expr("if(size > 0 AND id IS NOT NULL, digest, NULL)"))
     equal_sets = aggregate(linkable.where("digest IS NOT NULL"), ["digest"], first="min(id)", copies="count(*)")
     copies = Lookup(equal_sets.where("copies > 1").drop("copies"))
-    rows = copies.join(linkable, ["digest"], "left").withColumn("first", F.coalesce("first", "id"))
+    rows = copies.attach(linkable, ["digest"], "left").withColumn("first", F.coalesce("first", "id"))
 
     firsts = rows.where("digest IS NOT NULL AND id = first").select("id", "size", "registers")
     components = Lookup(_components(documents, firsts, similarity).withColumnRenamed("id", "first"))
@@ -220,7 +220,8 @@ def near_duplicate_classes(
     is one shingle. ``component_id`` is the smallest id that links lead to, and that document is ``kept``.
 
     A null or blank text is linked with nothing. So is a row without an id: it is kept, with a null ``component_id``.
-    Rows that share an id are one document, with the least of their texts. Other columns are ignored.
+    Rows that share an id are one document, with the least of their texts. Other columns are ignored. Texts of any
+    length are compared whole, and an empty table gives no rows.
     """
     return _classes(_documents(docs, id_column, text_column), similarity).withColumnRenamed("id", id_column)
 
@@ -231,4 +232,4 @@ def drop_near_duplicates(
     """The rows, with all their columns, of the documents that ``near_duplicate_classes`` keeps."""
     documents = _documents(docs, id_column, text_column)
     dropped = Lookup(_classes(documents, similarity).where("NOT kept").select("id"))
-    return unpacked(dropped.join(documents.drop("text"), ["id"], "anti"))
+    return unpacked(dropped.attach(documents.drop("text"), ["id"], "anti"))

@@ -72,7 +72,7 @@ def assign_shards(rows: DataFrame, shards: int, order: Sequence[str] = ("doc_id"
 
     The outcome depends on the seed and on the rows' order by the columns ``order``, nulls first, and not on their
     partitions. Rows that tie there are ordered by a hash of their content; identical rows each get a place of their
-    own. The results replace columns of their names.
+    own. The results replace columns of their names. Long texts are carried whole, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -50,6 +50,7 @@ def write_token_store(
 
     A null text is empty, and so just ``end_id``. Null ids come first. Rows that share an id are all written, in the
     order of a hash of their texts. Other columns are ignored. Texts are shuffled once, before they are encoded.
+    A text of any length is encoded whole and lies in one file. An empty table gives a manifest without rows.
     """
     spark = docs.sparkSession
     if storage.list_names(spark, folder):

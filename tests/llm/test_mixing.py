@@ -62,6 +62,18 @@ def test_a_hot_source_is_balanced_over_many_blocks_and_reruns_agree(large_spark,
         assert copies.sum() == pytest.approx(len(copies) * target / source_size, abs=rows_off)
 
 
+def test_the_draw_gives_each_document_its_expected_copies_whatever_its_size_or_id(spark):
+    """One source, so each document is expected 1.3 times. The bounds are four deviations of independent draws."""
+    rng = random.Random(2)
+    rows = [(key, "w " * rng.choice([1, 5, 20, 90]), "only") for key in range(6000)]
+    plan = rows_of(plan_mix(frame_of(spark, rows, SOURCED), Mix((1,), total=1.3)).select("doc_id", "size", "copies"))
+    keys, sizes, copies = np.array(sorted(plan)).T
+    assert sizes.tolist() == [len(text.split()) for _, text, _ in rows] and set(copies) == {1, 2}
+    assert sizes @ copies == pytest.approx(1.3 * sizes.sum(), abs=45)
+    for group in (*(sizes == size for size in set(sizes)), *(keys // 1500 == quarter for quarter in range(4))):
+        assert copies[group].mean() == pytest.approx(1.3, abs=4 * (0.21 / group.sum()) ** 0.5)
+
+
 def test_odd_rows_and_named_weights(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, "w " * 500_000, None)]
     rows += [(3, None, "y"), (4, "d", "z")]

@@ -50,6 +50,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, tmp_pa
     assert sorted(encoded) == sorted(mixed)
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, str(tmp_path)).collect()) == sorted(mixed)
     assert (tmp_path / "tokens/manifest").exists()
+    order = pq.read_table(tmp_path / "tokens/reading_order")["doc_id"].to_pylist()
+    assert sorted(order) == sorted(mixed) and sum(one == other for one, other in zip(order, order[1:])) < 5
 
 
 def test_odd_rows_and_clashing_columns_pass_all_stages(spark, folder):

@@ -1,10 +1,13 @@
 """Shards are a true, reproducible shuffle, made without Python."""
 
+import math
+import struct
 import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from cityledger.llm import jobs
 from cityledger.llm.sharding import FeistelPermutation, assign_shards, write_shards
@@ -23,6 +26,29 @@ def test_the_job_fills_equal_shards_without_python(spark, capsys):
     assert not [step for step in ("Python", "Arrow", "SinglePartition") if step in plan]
 
 
+def position_of(number: int, size: int) -> int:
+    """The Feistel network with the seed 0, in plain Python. Spark seeds each argument's hash with the last."""
+
+    def shift(turn: int, value: int) -> int:
+        hashed = 42
+        for packed in (struct.pack("<q", 0), struct.pack("<i", turn), struct.pack("<q", value)):
+            hashed = xxhash.xxh64_intdigest(packed, hashed)
+        return hashed - 2**64 * (hashed >> 63)
+
+    width = math.ceil(math.sqrt(size))
+    y, x = divmod(number, width)
+    for turn in range(1, 9, 2):
+        x = (x + shift(turn, y)) % width
+        y = (y + shift(turn + 1, x)) % math.ceil(size / width)
+    return y * width + x if y * width + x < size else position_of(y * width + x, size)
+
+
+def test_every_shard_and_slot_can_be_worked_out_without_spark(spark):
+    keys = sorted(key for key, in sample_rows("documents", "doc_id"))
+    wanted = [(key, *divmod(position_of(number, len(keys)), jobs.SHARDS)) for number, key in enumerate(keys)]
+    assert_same_rows(jobs.document_shards(spark, sample_folder()).select("doc_id", "slot", "shard"), wanted)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 7, 10, 17, 26, 101, 1024, 9901])
 def test_the_permutation_is_a_bijection(spark, size):
     images = [FeistelPermutation(size, seed).of(spark, "id") for seed in range(3)]
