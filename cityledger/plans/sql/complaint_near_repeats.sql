@@ -1,6 +1,6 @@
 WITH used AS (
     SELECT row_number() OVER () AS number, cmplnt_num, ofns_desc, day,
-           round(longitude * 1e6)::BIGINT AS x, round(latitude * 1e6)::BIGINT AS y
+           try_cast(round(longitude * 1e6) AS BIGINT) AS x, try_cast(round(latitude * 1e6) AS BIGINT) AS y
     FROM complaints JOIN times ON text = cmplnt_fr_dt
     WHERE abs(longitude) <= 180 AND abs(latitude) <= 90 AND ofns_desc IS NOT NULL AND year(day) != 1025
 )

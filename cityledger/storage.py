@@ -22,8 +22,6 @@ from cityledger.functions.sql import named
 
 log = logging.getLogger("cityledger")
 
-_BOOKKEEPING = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.spark-staging[^/]*|\.[^/]*\.crc)(/|\Z)")
-
 _application_folders: dict[tuple[str, str | None], str] = {}
 
 
@@ -80,32 +78,6 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
 
 
-def hidden_files(spark: SparkSession, folder: str) -> list[str]:
-    """The files of a tree that Spark's readers pass over, because a name on their path starts with ``_`` or ``.``.
-
-    The markers, checksums and unfinished output of Spark and Hadoop are not among them.
-    """
-    system, _ = _locate(spark, folder)
-
-    def matching(pattern: str):
-        return system.globStatus(_locate(spark, pattern)[1]) or ()
-
-    root = qualified_path(spark, folder)
-    found, waiting, depth = set(), [], literal_pattern(root)
-    while len(matching(f"{depth}/*")):
-        waiting += matching(f"{depth}/[_.]*")
-        depth += "/*"
-    while waiting:
-        location = (status := waiting.pop()).getPath()
-        if _BOOKKEEPING.search(location.toString()[len(root) :]):
-            continue
-        if status.isDirectory():
-            waiting += system.listStatus(location)
-        else:
-            found.add(location.toString())
-    return sorted(found)
-
-
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)
