@@ -28,8 +28,10 @@ Regroup = Callable[[DataFrame], OwnedTable]
 
 # Small blocks connect the bulk of a group with the least work. Large ones make the fewest tiles of what is left.
 _FIRST_BLOCKS_PER_BLOCK = 8
-# A group is loose if more blocks than these stay apart from its bulk. Its tiles would grow with their square.
-_MOST_REST_BLOCKS = 1
+# A group is loose if it stays in more pieces than these, or those beside its bulk fill more blocks than these.
+# The work of comparing them all would grow with their square.
+_MOST_COMPONENTS = 256
+_MOST_REST_BLOCKS = 8
 
 
 def distinct_groups(entries: DataFrame) -> OwnedTable:
@@ -74,12 +76,13 @@ def _first_seats(members: DataFrame, large: Lookup) -> DataFrame:
 
 
 def _open_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
-    """The groups of several components: the label of the heaviest, and the blocks that it and the rest fill."""
+    """The groups of several components: their number, the label of the heaviest, and the blocks that it and the rest fill."""
     components = aggregate(labelled, ["group", "label"], weight="sum(weight)")
     rest, small = "(sum(weight) - max(weight))", block_weight / _FIRST_BLOCKS_PER_BLOCK
     shapes = aggregate(
         components,
         ["group"],
+        components="count(*)",
         main="max_by(label, struct(weight, label))",
         # A small rest is cheap to copy, and so meets the bulk in many small tiles.
         main_blocks=f"ceil(max(weight) / least(greatest({rest}, {small}D), {block_weight}))",
@@ -119,7 +122,7 @@ def linked_components(
         known = Lookup(components)
         labelled = known.join(large.join(members, ["group"], "semi"), ["id"], "left")
         labelled = labelled.selectExpr("group", "id", "weight", "coalesce(component, id) AS label")
-        is_loose = f"rest_blocks > {_MOST_REST_BLOCKS}" if regroup else "false"
+        is_loose = f"components > {_MOST_COMPONENTS} OR rest_blocks > {_MOST_REST_BLOCKS}" if regroup else "false"
         groups = Lookup(
             _open_groups(labelled, block_weight), loose=f"count_if({is_loose})", close=f"count_if(NOT ({is_loose}))"
         )
