@@ -76,7 +76,7 @@ def _first_seats(members: DataFrame, large: Lookup) -> DataFrame:
 
 
 def _open_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
-    """The groups of several components: their number, the label of the heaviest, and the blocks that it and the rest fill."""
+    """Groups of several components: how many, the label of the heaviest, and the blocks that it and the rest fill."""
     components = aggregate(labelled, ["group", "label"], weight="sum(weight)")
     rest, small = "(sum(weight) - max(weight))", block_weight / _FIRST_BLOCKS_PER_BLOCK
     shapes = aggregate(
