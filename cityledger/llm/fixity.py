@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cityledger import storage
 from cityledger.functions.sql import aggregate, literals
-from cityledger.llm.warc import Span, spans
+from cityledger.llm.warc import IS_ARCHIVE, Span, spans
 from cityledger.operators.lookup import Lookup
 from cityledger.sources.binary_files import open_for_reading
 from cityledger.sources.manifest import Manifest, map_rows
@@ -102,7 +102,7 @@ def _file_nodes(spark: SparkSession, replica: str, folder: str, range_bytes: int
     if not storage.exists(spark, folder):
         return empty_frame(spark, schema)
     files = Manifest.of_tree(spark, folder)
-    return map_rows(files.frame.where(r"name RLIKE r'\.warc(\.gz)?\z'"), hash_file, schema, files.tasks_to_read)
+    return map_rows(files.frame.where(IS_ARCHIVE), hash_file, schema, files.tasks_to_read)
 
 
 def _parents(nodes: DataFrame) -> DataFrame:

@@ -8,22 +8,27 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain, count
+from http.client import HTTPException, HTTPResponse
+from itertools import chain, count, islice
+from types import SimpleNamespace
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cityledger import storage
 from cityledger.llm.frames import column, text_bytes
-from cityledger.sources.binary_files import created
+from cityledger.sources.binary_files import created, open_for_reading
+from cityledger.sources.manifest import Manifest, map_rows
 
 FILE_BYTES = 1 << 30
+IS_ARCHIVE = r"name RLIKE r'\.warc(\.gz)?\z'"
 
 _VERSION = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -31,6 +36,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _READ_BYTES = 1 << 14
 _MOST_HEADER_BYTES = 1 << 20
+_PAGE_TYPES = {"record_id": "string", "url": "string", "html": "string", "file": "string", "offset": "long"}
+_PAGES_PER_BATCH = 256
 
 
 class Span(NamedTuple):
@@ -187,3 +194,41 @@ def spans(file: BinaryIO, compressed: bool) -> Iterator[Span]:
         headers, length, damage = record or ({}, _next_record(file, offset, size, compressed) - offset, "unreadable")
         yield Span(offset, length, _stored_digest(file, offset, length), headers, damage)
         offset += length
+
+
+def _page(record: bytes) -> str | None:
+    """The HTML in a response record, or None if it holds anything else."""
+    block = record.partition(_BLANK_LINE)[2].removesuffix(_BLANK_LINE)
+    response = HTTPResponse(SimpleNamespace(makefile=lambda _: io.BytesIO(block)))
+    try:
+        response.begin()
+        if response.status != 200 or "html" not in response.headers.get_content_type():
+            return None
+        body = gzip.decompress(response.read()) if response.getheader("Content-Encoding") == "gzip" else response.read()
+        return body.decode(response.headers.get_content_charset("utf-8"), errors="replace")
+    except (HTTPException, LookupError, EOFError, OSError, ValueError, zlib.error):
+        return None
+
+
+def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each sound response record under a folder: ``record_id``, ``url``, ``html``, ``file`` and ``offset``.
+
+    ``html`` is null unless the response is a readable page with the status 200. Repeated records each get their row.
+    Damaged ones get none; an audit lists those. A folder without archives gives no rows.
+    """
+
+    def responses(file: BinaryIO, name: str) -> Iterator[tuple]:
+        for span in spans(file, name.endswith(".gz")):
+            if not span.damage and span.headers.get("warc-type") == "response":
+                file.seek(span.offset)
+                record = gzip.decompress(file.read(span.length)) if name.endswith(".gz") else file.read(span.length)
+                yield *map(span.headers.get, ("warc-record-id", "warc-target-uri")), _page(record), name, span.offset
+
+    def read(listed: dict) -> Iterator[dict]:
+        with open_for_reading(listed["path"]) as file:
+            rows = responses(file, listed["name"])
+            while some := list(islice(rows, _PAGES_PER_BATCH)):
+                yield dict(zip(_PAGE_TYPES, zip(*some)))
+
+    files, schema = Manifest.of_tree(spark, folder), ", ".join(map(" ".join, _PAGE_TYPES.items()))
+    return map_rows(files.frame.where(IS_ARCHIVE), read, schema, files.tasks_to_read)

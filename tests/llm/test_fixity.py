@@ -44,6 +44,7 @@ def test_odd_pages_make_a_round_trip_and_replicas_of_them_agree(spark, tmp_path)
             found.append((span.headers["warc-target-uri"], body.decode(), span.damage))
     wanted = [(url.replace(" \r\n", "%20%0D%0A") if url else "about:blank", body or "", None) for _, url, body in rows]
     assert_same_rows(found, wanted)
+    assert_same_rows(warc.read_warc(spark, f"{tmp_path}/one").select("url", "html"), [row[:2] for row in wanted])
 
     shutil.copytree(tmp_path / "one", tmp_path / "two")
     trees = MerkleTrees.of(spark, {name: f"{tmp_path}/{name}" for name in ("one", "two")})
@@ -52,6 +53,17 @@ def test_odd_pages_make_a_round_trip_and_replicas_of_them_agree(spark, tmp_path)
         warc.write_warc(pages, f"{tmp_path}/one", DATE)
 
 
+def test_responses_are_decoded_as_their_headers_say(spark, tmp_path):
+    packed = gzip.compress("é".encode("latin-1"))
+    head = b"HTTP/1.1 %d OK\r\nContent-Type: text/html; charset=latin-1\r\nContent-Encoding: gzip\r\n"
+    chunked = b"Transfer-Encoding: chunked\r\n\r\n%x\r\n%b\r\n0\r\n\r\n" % (len(packed), packed)
+    blocks = [head % 200 + chunked, head % 404 + chunked, head % 200 + b"\r\nnot packed", b"no response"]
+    record = b"WARC/1.0\r\nWARC-Type: %b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+    members = [record % (kind, len(block), block) for block in blocks for kind in (b"request", b"response")]
+    pages = warc.read_warc(spark, write_replicas(tmp_path, "x.warc", one=[b"junk", *members])["one"])
+    assert rows_of(pages.orderBy("offset").select("html")) == [("é",), (None,), (None,), (None,)]
+
+
 @pytest.mark.parametrize("name", ["x.warc", "x.warc.gz"])
 def test_each_kind_of_damage_is_located(any_spark, tmp_path, name):
     def stored(record: bytes) -> bytes:

@@ -21,7 +21,7 @@ AWKWARD_TEXTS = [
     "a mark ▁ of the other tokenizer",
     "  two  spaces   and a last one ",
     "aaaaaaaaaaaaaaaaaaaaaaa ........... ------------------------- 00000000",
-    "日本語のテキスト, ελληνικά и кириллица ﻿�",
+    "日本語のテキスト, ελληνικά и кириллица \ufeff\ufffd",
     "it's 12,345.67!\r\n\tdone\n",
 ]
 
