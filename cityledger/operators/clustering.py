@@ -18,8 +18,9 @@ from cityledger import storage
 from cityledger.functions.sql import aggregate, quote, with_columns
 from cityledger.operators.lookup import shuffle_partitions
 
-_RANGE_BYTES = 64 * 1024 * 1024
-_FEWEST_RANGES = 8
+RANGE_BYTES_SETTING = "spark.cityledger.tableFileBytes"
+DEFAULT_RANGE_BYTES = 32 * 1024 * 1024
+
 _SAMPLED_PER_RANGE = 128
 _POSITION = "_metadata.file_path, _metadata.row_index"
 
@@ -43,9 +44,8 @@ def _bounds(staged: storage.OwnedTable, key: str, parts: int) -> DataFrame:
     return aggregate(ending, [], bounds="sort_array(collect_list(struct(key, part, parts)))")
 
 
-def _dealt(staged: storage.OwnedTable, whole_keys: bool) -> DataFrame:
-    rows, size = staged.frame, storage.size_in_bytes(staged.frame.sparkSession, staged.path)
-    parts = max(min(math.ceil(size / _RANGE_BYTES), shuffle_partitions(rows)), _FEWEST_RANGES)
+def _dealt(staged: storage.OwnedTable, parts: int, whole_keys: bool) -> DataFrame:
+    rows = staged.frame
     # As a struct, a null key compares below all others.
     key = f"struct({quote(rows.columns[0])} AS value)"
     searched = rows.select("*", _bounds(staged, key, parts).scalar().alias("_bounds"), F.lit(0).alias("_below"))
@@ -55,18 +55,22 @@ def _dealt(staged: storage.OwnedTable, whole_keys: bool) -> DataFrame:
     bound, last = "get(_bounds, _below)", "get(_bounds, _below - 1)"
     share = "0" if whole_keys else f"if({bound}.key = {key}, pmod(xxhash64({_POSITION}), {bound}.parts), 0)"
     part = f"int(coalesce({bound}.part + {share}, {last}.part + {last}.parts, 0)) AS _part"
-    dealt = searched.selectExpr("* EXCEPT (_bounds, _below)", part).repartitionById(parts, "_part")
-    return dealt.drop("_part").sortWithinPartitions(quote(rows.columns[0]))
+    return searched.selectExpr("* EXCEPT (_bounds, _below)", part).repartitionById(parts, "_part").drop("_part")
 
 
 @contextmanager
-def in_key_ranges(rows: DataFrame, whole_keys: bool = False) -> Iterator[DataFrame]:
+def in_key_ranges(rows: DataFrame, whole_keys: bool = False, fewest: int = 1) -> Iterator[DataFrame]:
     """The rows, computed once, in partitions that ascend by the first column, nulls first. Use them within the block.
 
+    Their number follows the size of the rows, up to the session's shuffle partitions, but is at least ``fewest``.
     No key lies in two partitions, except one that would fill several. With ``whole_keys`` not even that is spread.
     """
     staged = storage.OwnedTable(rows, rows="count(*)", keys=f"approx_count_distinct({quote(rows.columns[0])})")
     try:
-        yield _dealt(staged, whole_keys)
+        range_bytes = int(rows.sparkSession.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+        needed = math.ceil(storage.size_in_bytes(rows.sparkSession, staged.path) / range_bytes)
+        parts = max(min(needed, shuffle_partitions(rows)), fewest)
+        dealt = _dealt(staged, parts, whole_keys) if parts > 1 else staged.frame.coalesce(1)
+        yield dealt.sortWithinPartitions(quote(rows.columns[0]))
     finally:
         staged.discard()

@@ -22,6 +22,9 @@ from cityledger.sources.manifest import Manifest
 from cityledger.sources.merged import MergedTable
 from cityledger.sources.schemas import SCHEMAS
 
+# Even a short history is stored in so many ranges of complaint numbers.
+HISTORY_FILES = 8
+
 
 def with_update_time(crimes: DataFrame) -> DataFrame:
     return with_columns(crimes, updated_ts=dates.mixed_timestamp("updated_on"))
@@ -101,7 +104,8 @@ def complaint_history_ordered_load(spark: SparkSession, data_dir: DataDir, out_d
     ``file_no`` and ``file_row`` where each row is stored.
     """
     database = Database(spark, f"{storage.output_folder(spark, out_dir)}/database")
-    table = database.replace("complaint_history", load(spark, data_dir, "complaints"), whole_keys=True)
+    export = load(spark, data_dir, "complaints")
+    table = database.replace("complaint_history", export, whole_keys=True, fewest_files=HISTORY_FILES)
     return with_stored_places(table)
 
 

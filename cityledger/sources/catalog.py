@@ -140,14 +140,16 @@ class Database:
             ordered.write.insertInto(self.qualified(table))
         return self.read(table)
 
-    def replace(self, table: str, rows: DataFrame, schema: str | None = None, whole_keys: bool = False) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, schema: str | None = None, whole_keys: bool = False, fewest_files: int = 1
+    ) -> DataFrame:
         """Make these rows, converted to ``schema`` (DDL) if one is given, the whole table, and return it.
 
         Until they are all stored the earlier rows can be read, and if the load fails those stay. A key with more rows
         than one file should have is spread over several, unless ``whole_keys`` forbids that.
         """
         typed = _converted(rows, empty_frame(self._spark, schema)) if schema else rows
-        with in_key_ranges(typed, whole_keys) as ordered:
+        with in_key_ranges(typed, whole_keys, fewest_files) as ordered:
             self._table(table).replace(ordered)
         return self.read(table)
 

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from cityledger import storage
 from cityledger.jobs import all_jobs
+from cityledger.operators.clustering import RANGE_BYTES_SETTING
 from cityledger.operators.graph import TASK_LINKS_SETTING
 from cityledger.operators.lookup import BROADCAST_LIMIT_SETTING, KEY_SAMPLE_SETTING
 from cityledger.operators.neighbours import BLOCK_SETTING
@@ -27,6 +28,7 @@ AS_IF_LARGE = {
     FILL_SLICE_SETTING: "3",
     BLOCK_SETTING: "40",
     TASK_LINKS_SETTING: "200",
+    RANGE_BYTES_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -18,9 +18,9 @@ from tests.sessions import session_with
 ANY_DATABASE = pytest.mark.parametrize("settings", [{}, {DATABASE_SETTING: "town"}], ids=["own folder", "named"])
 
 
-def test_the_files_of_a_load_have_disjoint_key_ranges(spark, tmp_path):
-    rows = spark.range(30_000, numPartitions=5).selectExpr("md5(string(id % 9000)) AS key", "id")
-    table = Database(spark, str(tmp_path)).append("hashes", rows)
+def test_the_files_of_a_load_have_disjoint_key_ranges(large_spark, tmp_path):
+    rows = large_spark.range(30_000, numPartitions=5).selectExpr("md5(string(id % 9000)) AS key", "id")
+    table = Database(large_spark, str(tmp_path)).append("hashes", rows)
     assert_same_rows(table, rows_of(rows))
     statistics = [pq.read_metadata(path).row_group(0).column(0).statistics for path in tmp_path.glob("hashes/*/part-*")]
     ranges = sorted((own.min, own.max) for own in statistics)
@@ -30,8 +30,8 @@ def test_the_files_of_a_load_have_disjoint_key_ranges(spark, tmp_path):
 
 @pytest.mark.parametrize("whole_keys", [False, True])
 @pytest.mark.parametrize("hot", ["NULL", "700", "99999"])
-def test_a_hot_key_neither_fills_one_task_nor_crowds_out_the_others(spark, whole_keys, hot):
-    rows = spark.range(60_000, numPartitions=8).selectExpr(f"if(id % 40 = 0, id div 40, {hot}) AS key")
+def test_a_hot_key_neither_fills_one_task_nor_crowds_out_the_others(large_spark, whole_keys, hot):
+    rows = large_spark.range(60_000, numPartitions=8).selectExpr(f"if(id % 40 = 0, id div 40, {hot}) AS key")
     with in_key_ranges(rows, whole_keys) as ordered:
         dealt = rows_of(ordered.selectExpr("spark_partition_id()", "coalesce(key, -1)"))
     keys = [key for _, key in dealt]
