@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityledger.functions.sql import aggregate, quote
-from cityledger.storage import materialize
+from cityledger.storage import OwnedTable
 
 FILTER_LIMIT_SETTING = "spark.cityledger.keyFilterBytes"
 DEFAULT_FILTER_LIMIT = 64 * 1024 * 1024
@@ -25,13 +25,13 @@ _BITS_PER_KEY = 16
 _FEWEST_BITS_PER_KEY = 4
 
 
-class KeyFilter:
+class KeyFilter(OwnedTable):
     """Tells the rows whose key may be in a table from those whose key is certainly not."""
 
     def __init__(self, table: DataFrame, hashed: str, blocks: int):
         self._hashed, self._block = f"{hashed} AS _hash", f"pmod(_hash, {blocks}L)"
         words = {name: f"bit_or({mask})" for name, mask in _MASKS.items()}
-        self._blocks = materialize(aggregate(table.selectExpr(self._hashed), [f"{self._block} AS _hashes"], **words))
+        super().__init__(aggregate(table.selectExpr(self._hashed), [f"{self._block} AS _hashes"], **words))
 
     @classmethod
     def of(cls, table: DataFrame, entries: int, keys: Sequence[str], probes: DataFrame) -> KeyFilter | None:
@@ -47,8 +47,7 @@ class KeyFilter:
 
     def marked(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with a further column that is false only if their key is not in the table."""
-        probed = rows.selectExpr("*", self._hashed).join(
-            F.broadcast(self._blocks), F.expr(f"{self._block} = _hashes"), "left"
-        )
+        hashed = rows.selectExpr("*", self._hashed)
+        probed = hashed.join(F.broadcast(self.frame), F.expr(f"{self._block} = _hashes"), "left")
         all_set = " AND ".join(f"({word} & {mask}) != 0" for word, mask in _MASKS.items())
         return probed.selectExpr("*", f"coalesce({all_set}, false) AS {name}").drop("_hash", "_hashes", *_MASKS)

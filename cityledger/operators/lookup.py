@@ -64,13 +64,13 @@ def _join_on(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-class KeySample:
+class KeySample(OwnedTable):
     """The keys of a sample of rows, counted. It decides where rows are joined, never which."""
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], key_filter: KeyFilter | None = None):
         fraction = float(facts.sparkSession.conf.get(KEY_SAMPLE_SETTING, str(DEFAULT_KEY_SAMPLE)))
         counts = aggregate(facts.sample(fraction=fraction, seed=0), map(quote, keys), _rows="count(*)")
-        self._counts = OwnedTable(
+        super().__init__(
             key_filter.marked(counts, "_passes") if key_filter else counts.selectExpr("*", "true AS _passes"),
             all="coalesce(sum(_rows), 0)",
             passing="coalesce(sum(if(_passes, _rows, 0)), 0)",
@@ -78,7 +78,7 @@ class KeySample:
 
     @property
     def passing_share(self) -> float:
-        return self._counts.figures["passing"] / max(self._counts.figures["all"], 1)
+        return self.figures["passing"] / max(self.figures["all"], 1)
 
     def hot_keys(self, among_passing: bool = False) -> DataFrame:
         """The keys that would overfill a task, each with the number of ``_salts`` to spread it over.
@@ -86,8 +86,8 @@ class KeySample:
         A key is hot if it holds more than one shuffle partition's share of the rows, so there are fewer hot keys
         than partitions.
         """
-        counts = self._counts.frame.where("_passes") if among_passing else self._counts.frame
-        share = max(self._counts.figures["passing" if among_passing else "all"] // shuffle_partitions(counts), 1)
+        counts = self.frame.where("_passes") if among_passing else self.frame
+        share = max(self.figures["passing" if among_passing else "all"] // shuffle_partitions(counts), 1)
         hot = counts.where(f"_rows > {share}")
         return hot.selectExpr("* EXCEPT (_rows, _passes)", f"ceil(_rows / {share}) AS _salts")
 
@@ -131,6 +131,11 @@ class Lookup(OwnedTable):
         columns = [_bytes_in_memory(quote(field.name), field.dataType) for field in table.schema]
         row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *columns])
         super().__init__(table, size=f"coalesce(sum({row_bytes}), 0)", entries="count(*)", **figures)
+        self._helpers: list[OwnedTable] = []
+
+    def discard(self) -> None:
+        for table in (super(), *self._helpers):
+            table.discard()
 
     @property
     def is_small(self) -> bool:
@@ -157,6 +162,7 @@ class Lookup(OwnedTable):
         if not key_filter:
             return salted_join(facts, table, keys, how, null_safe, where)
         sample = KeySample(facts, keys, key_filter)
+        self._helpers += [key_filter, sample]
         if sample.passing_share > _MOST_PASSING[how]:
             return salted_join(facts, table, keys, how, null_safe, where, sample.hot_keys())
         marked = key_filter.marked(facts, "_passes")
