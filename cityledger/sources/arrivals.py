@@ -64,4 +64,7 @@ class Arrivals:
         for commit in range(commits):
             files = self._files.frame.where(f"pmod(xxhash64(digest), {commits}) = {commit}")
             new = Manifest.stored(files.where("is_new"))
-            self._table.merge(prepare(read_files(self._dataset, new, self._root.endswith(".csv"))), files=files)
+            if new.files:
+                self._table.merge(prepare(read_files(self._dataset, new, self._root.endswith(".csv"))), files=files)
+            else:
+                self._table.record(files)

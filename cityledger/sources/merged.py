@@ -80,8 +80,15 @@ class MergedTable:
         """Merge rows, unless they are a ``batch`` that has been merged before, and add ``files`` to the ledger."""
         if batch is not None and self.has_applied(batch):
             return
-        previous = self._version
         layers = self._with_layer(rows) if self._is_layered else [self._write_layer(self.read().unionByName(rows))]
+        self._commit(layers, batch, files)
+
+    def record(self, files: DataFrame) -> None:
+        """Add files that bring no new rows to the ledger."""
+        self._commit(self._version["layers"], None, files)
+
+    def _commit(self, layers: list[dict], batch: int | None, files: DataFrame | None) -> None:
+        previous = self._version
         version = {
             "number": previous["number"] + 1,
             "layers": layers,

@@ -80,7 +80,7 @@ def test_deliveries_are_tracked_by_file_and_merged_together(spark, awkward, tmp_
     (year / "late.parquet").rename(year / "late again.parquet")
     assert_same_table(counts(), awkward.result_of("district_month_counts_incremental"))
     report = json.loads((tmp_path / "out/district_month_counts.report.json").read_text())
-    assert report["merged_files"] == 0 and len(report["superseded_folders"]) == 2
+    assert report["merged_files"] == 0 and len(report["superseded_folders"]) == 1
 
     write_rows(year / "0.parquet", "complaints", rows)
     with pytest.raises(ValueError, match="changed since they were counted: 2024/0.parquet"):
