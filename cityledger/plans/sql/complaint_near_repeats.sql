@@ -1,8 +1,9 @@
 WITH used AS (
     SELECT row_number() OVER () AS number, cmplnt_num, ofns_desc, day,
-           try_cast(round(longitude * 1e6) AS BIGINT) AS x, try_cast(round(latitude * 1e6) AS BIGINT) AS y
+           round(longitude * 1e6)::BIGINT AS x, round(latitude * 1e6)::BIGINT AS y
     FROM complaints JOIN times ON text = cmplnt_fr_dt
-    WHERE abs(longitude) <= 180 AND abs(latitude) <= 90 AND ofns_desc IS NOT NULL AND year(day) != 1025
+    WHERE isfinite(longitude + latitude) AND abs(longitude) <= 180 AND abs(latitude) <= 90
+      AND ofns_desc IS NOT NULL AND year(day) != 1025
 )
 SELECT a.cmplnt_num, a.ofns_desc, a.day AS began_on,
        count(*) FILTER (b.day < a.day) AS earlier_count, count(*) FILTER (b.day > a.day) AS later_count,

@@ -1,5 +1,6 @@
 WITH timed AS (
-    SELECT file_name, line_no, ts, sender, receiver, nullif(currency, '') AS currency, if(amount > 0, amount, NULL) AS amount
+    SELECT file_name, line_no, ts, sender, receiver, nullif(currency, '') AS currency,
+           if(amount > 0, amount, NULL) AS amount
     FROM transfers WHERE ts IS NOT NULL
 )
 SELECT t.file_name, t.line_no,

@@ -9,10 +9,12 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -30,6 +32,8 @@ UNPARSED = "unparsed_text"
 _HEADER_BYTES = 1 << 16
 _TAIL_BYTES = 1 << 18
 _QUOTE = b'"'
+# Spark's parser for single records takes this for a line break, unless it is quoted.
+_NONCHARACTER = "\uffff".encode()
 _INFERRED_TYPES = ("INT", "BIGINT", "DOUBLE", "BOOLEAN", "DATE", "TIMESTAMP_NTZ")
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -82,6 +86,14 @@ def _ranges(files: Manifest) -> DataFrame:
     return materialize(turned.selectExpr("*", f"(coalesce({settled}, 0) + turns) % 2 = 1 AS quoted"))
 
 
+def _quote_noncharacters(record: bytes) -> bytes:
+    def quoted(field: re.Match) -> bytes:
+        is_safe = field[0].startswith(_QUOTE) or _NONCHARACTER not in field[0]
+        return field[0] if is_safe else _QUOTE + field[0].replace(_QUOTE, 2 * _QUOTE) + _QUOTE
+
+    return re.sub(rb'(?:"[^"]*")+[^,]*|[^,]+', quoted, record)
+
+
 def _read_records(span: dict) -> Iterator[dict]:
     quoted = span["quoted"]
 
@@ -90,7 +102,9 @@ def _read_records(span: dict) -> Iterator[dict]:
         ends, quoted = csv_line_ends(chunk.data, chunk.before, quoted)
         return ends + 1, ends
 
-    return ({"record": records} for records in ranges.records(span, _QUOTE, edges))
+    for records in ranges.records(span, _QUOTE, edges):
+        is_plain = not pc.any(pc.match_substring(records, _NONCHARACTER)).as_py()
+        yield {"record": records if is_plain else list(map(_quote_noncharacters, records.to_pylist()))}
 
 
 @dataclass(frozen=True)

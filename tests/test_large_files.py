@@ -32,12 +32,12 @@ def test_csv_rows_do_not_depend_on_where_the_file_is_cut(spark, tmp_path, task_b
     rows = [(number, *rng.choices(ODD_TEXTS + DECOYS, k=2)) for number in range(70)]
     writer = csv.writer(text, lineterminator=ending, quoting=csv.QUOTE_STRINGS)
     writer.writerows([("number", "note", "other"), *rows[:30]])
-    text.write(f'-1,5" pipe,unquoted{ending}{ending}')
+    text.write(f'-1,5" pipe,un\uffffquoted{ending}{ending}')
     writer.writerows(rows[30:])
-    (path := tmp_path / "notes.csv").write_bytes(f"﻿{text.getvalue().removesuffix(ending)}".encode())
+    (path := tmp_path / "notes.csv").write_bytes(f"\ufeff{text.getvalue().removesuffix(ending)}".encode())
     read = read_csv(session_with(spark, {TASK_BYTES_SETTING: str(task_bytes)}), str(path), NOTES)
     wanted = [(number, note or None, other or None) for number, note, other in rows]
-    assert_same_rows(read, [*wanted, (-1, '5" pipe', "unquoted")])
+    assert_same_rows(read, [*wanted, (-1, '5" pipe', "un\uffffquoted")])
 
 
 def test_a_large_csv_file_gives_the_rows_of_sparks_one_task_reader(spark, tmp_path):
