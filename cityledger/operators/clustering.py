@@ -15,26 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityledger import storage
-from cityledger.functions.sql import aggregate, quote, with_columns
+from cityledger.functions.sql import aggregate, bind, literals, quote
 from cityledger.operators.lookup import shuffle_partitions
 
 RANGE_BYTES_SETTING = "spark.cityledger.tableFileBytes"
 DEFAULT_RANGE_BYTES = 32 * 1024 * 1024
 
 _SAMPLED_PER_RANGE = 128
-_POSITION = "_metadata.file_path, _metadata.row_index"
+_DRAW = "xxhash64(_metadata.file_path, _metadata.row_index)"
 
 
 def _bounds(staged: storage.OwnedTable, key: str, parts: int) -> DataFrame:
     """One row with the array of the keys that end a range, each with its ``part`` and how many ``parts`` it fills."""
 
     def is_drawn(hashed: str, population: str) -> str:
-        return f"pmod(xxhash64({hashed}), {max(staged.figures[population], 1)}L) < {parts * _SAMPLED_PER_RANGE}"
+        return f"pmod({hashed}, {max(staged.figures[population], 1)}L) < {parts * _SAMPLED_PER_RANGE}"
 
     drawn = staged.frame.selectExpr(
         f"{key} AS key",
-        f"{is_drawn(_POSITION, 'rows')} AS by_row",
-        f"{is_drawn(key, 'keys')} AS by_key",
+        f"{is_drawn(_DRAW, 'rows')} AS by_row",
+        f"{is_drawn(f'xxhash64({key})', 'keys')} AS by_key",
     )
     counts = aggregate(drawn.where("by_row OR by_key"), ["key"], rows="count_if(by_row)", keys="int(max(by_key))")
     weighed = counts.coalesce(1).selectExpr("key", "rows * sum(keys) OVER () + keys * sum(rows) OVER () AS weight")
@@ -48,14 +48,16 @@ def _dealt(staged: storage.OwnedTable, parts: int, whole_keys: bool) -> DataFram
     rows = staged.frame
     # As a struct, a null key compares below all others.
     key = f"struct({quote(rows.columns[0])} AS value)"
-    searched = rows.select("*", _bounds(staged, key, parts).scalar().alias("_bounds"), F.lit(0).alias("_below"))
-    for step in (1 << power for power in reversed(range(parts.bit_length()))):
-        is_below = f"get(_bounds, _below + {step - 1}).key < {key}"
-        searched = with_columns(searched, _below=f"_below + if({is_below}, {step}, 0)")
-    bound, last = "get(_bounds, _below)", "get(_bounds, _below - 1)"
-    share = "0" if whole_keys else f"if({bound}.key = {key}, pmod(xxhash64({_POSITION}), {bound}.parts), 0)"
-    part = f"int(coalesce({bound}.part + {share}, {last}.part + {last}.parts, 0)) AS _part"
-    return searched.selectExpr("* EXCEPT (_bounds, _below)", part).repartitionById(parts, "_part").drop("_part")
+    steps = literals(1 << power for power in reversed(range(parts.bit_length())))
+    below = f"aggregate(array({steps}), 0, (_at, _step) -> _at + if(get(_all, _at + _step - 1).key < {key}, _step, 0))"
+    bound, last = "get(_all, _below)", "get(_all, _below - 1)"
+    share = "0" if whole_keys else f"if({bound}.key = {key}, pmod(_draw, {bound}.parts), 0)"
+    part = f"int(coalesce({bound}.part + {share}, {last}.part + {last}.parts, 0))"
+    # Named only once, the bounds become a constant of the binary search and are not copied into every row.
+    search = bind("_all", "_bounds", bind("_below", below, part))
+    bounded = rows.select("*", _bounds(staged, key, parts).scalar().alias("_bounds"), F.expr(f"{_DRAW} AS _draw"))
+    numbered = bounded.selectExpr("* EXCEPT (_bounds, _draw)", f"{search} AS _part")
+    return numbered.repartitionById(parts, "_part").drop("_part")
 
 
 @contextmanager
