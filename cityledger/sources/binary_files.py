@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
 
-from pyarrow import fs
+from pyarrow import ArrowException, fs
 
 # The endings of files that Arrow unpacks.
 COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
@@ -18,8 +18,16 @@ _BUFFER_BYTES = 1 << 22
 
 
 def is_reachable(path: str) -> bool:
-    """Whether tasks can open this path. One without a scheme lies on the cluster's own file system."""
-    return bool(re.match(r"(file|hdfs|viewfs|s3a?|gs):|[^:]*(/|$)", path))
+    """Whether tasks can open this path. One without a scheme lies on the cluster's own file system.
+
+    A remote store is tried, since Arrow may lack the native library or the credentials that Hadoop has for it.
+    """
+    if re.match(r"file:|[^:]*(/|$)", path):
+        return True
+    try:
+        return bool(re.match(r"(hdfs|s3a?|gs):", path)) and describe(path).type != fs.FileType.NotFound
+    except (OSError, ArrowException):
+        return False
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -1,7 +1,7 @@
 """Folder trees of files: numbered text lines, whole binary files and Parquet rows.
 
 Spark's readers skip names that start with ``_`` or ``.``, such as a camera's ``_DSC1.png``. Those files are taken
-from the manifest and opened by the tasks themselves, so that none is lost.
+from the manifest and opened by the tasks themselves, so that none is lost. Where tasks cannot, the read fails.
 """
 
 from __future__ import annotations
@@ -19,28 +19,21 @@ from cityledger import storage
 from cityledger.functions.sql import aggregate
 from cityledger.operators.lookup import Lookup
 from cityledger.sources.binary_files import open_for_reading
-from cityledger.sources.manifest import Manifest, map_rows
+from cityledger.sources.manifest import HIDDEN, Manifest, map_rows, refuse_skipped_files, relative_name, tasks_can_open
 from cityledger.sources.schemas import empty_frame
 
 # A subfolder whose name ends like this is one text file, cut into pieces that follow each other by name.
 PIECES_SUFFIX = ".pieces"
 
-# Spark does read a name with a leading underscore if it looks like a partition.
-_IS_HIDDEN = r"name RLIKE r'(\A|/)(\.|_[^/=]*(/|\z))'"
+_IS_HIDDEN = f"name RLIKE r'{HIDDEN}'"
 _ROWS_PER_BATCH = 10_000
 
 
-def _relative_name(spark: SparkSession, uri: str, root: str) -> str:
-    """SQL for a file's path below ``root``, or for its own name if ``root`` is the file."""
-    path = f"url_decode(replace({uri}, '+', '%2B'))"
-    if not storage.is_folder(spark, root):
-        return f"substring_index({path}, '/', -1)"
-    prefix = storage.absolute_path(spark, root).rstrip("/")
-    return f"substr(regexp_replace({path}, r'\\A[^/]*:(//[^/]*)?', ''), {len(prefix) + 2})"
-
-
 def _with_hidden_files(visible: DataFrame, root: str, rows_of: Callable[[BinaryIO], Iterator[tuple]]) -> DataFrame:
     """Add the rows of the hidden files. The first column is a file's name; ``rows_of`` gives the others."""
+    if not tasks_can_open(visible.sparkSession, root):
+        refuse_skipped_files(visible.sparkSession, root)
+        return visible
     hidden = Manifest.stored(Manifest.of_tree(visible.sparkSession, root).frame.where(_IS_HIDDEN))
     names = visible.columns
 
@@ -76,7 +69,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         )
     )
-    name = _relative_name(spark, "uri", path)
+    name = relative_name(spark, "uri", path)
     splits = aggregate(lines, ["uri", "split_start"], first="min(sequence)", size="count(*)").selectExpr(
         "*", rf"regexp_replace({name}, r'\Q{PIECES_SUFFIX}\E/[^/]*\z', '') AS file_name"
     )
@@ -90,7 +83,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` (below ``path``) and ``file_bytes`` of every file in a folder tree."""
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    name = _relative_name(spark, "_metadata.file_path", path)
+    name = relative_name(spark, "_metadata.file_path", path)
     visible = files.selectExpr(f"{name} AS file_path", "content AS file_bytes")
     return _with_hidden_files(visible, path, lambda file: iter([(file.read(),)]))
 

@@ -2,6 +2,8 @@
 
 Unlike Spark's readers, a manifest includes names that start with ``_`` or ``.``. It leaves out only the markers,
 checksums and unfinished output of writers.
+
+Tasks cannot open a store that only Hadoop reaches. Spark's reader then copies its files to the shared folder first.
 """
 
 from __future__ import annotations
@@ -26,8 +28,12 @@ from cityledger.sources import binary_files
 TASK_BYTES_SETTING = "spark.cityledger.taskBytes"
 DEFAULT_TASK_BYTES = 128 * 1024 * 1024
 
+# The names that Spark's readers skip. They do read one with a leading underscore if it looks like a partition.
+HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))"
+
 # The names of what Spark, Hadoop and desktops leave beside data.
 _BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|(_spark|_common)?_metadata|\.spark-staging.*|\..*\.crc|\.DS_Store")
+_SCHEMA = "path STRING, name STRING, size BIGINT, modified BIGINT"
 _FOLDERS_PER_VISIT = 64
 _FEWEST_TASK_BYTES = 1024 * 1024
 _FILES_PER_TASK = 64
@@ -73,6 +79,60 @@ def _visit(start: dict) -> Iterator[dict]:
     yield {"path": paths, "name": names, "size": [None] * len(paths), "modified": [None] * len(paths)}
 
 
+def relative_name(spark: SparkSession, uri: str, root: str) -> str:
+    """SQL for a file's path below ``root``, or for its own name if ``root`` is the file."""
+    path = f"url_decode(replace({uri}, '+', '%2B'))"
+    if not storage.is_folder(spark, root):
+        return f"substring_index({path}, '/', -1)"
+    prefix = storage.absolute_path(spark, root).rstrip("/")
+    return f"substr(regexp_replace({path}, r'\\A[^/]*:(//[^/]*)?', ''), {len(prefix) + 2})"
+
+
+def tasks_can_open(spark: SparkSession, root: str) -> bool:
+    return binary_files.is_reachable(storage.mounted_path(spark, root))
+
+
+def _whole_files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.load(storage.literal_pattern(root), format="binaryFile", recursiveFileLookup=True)
+
+
+def refuse_skipped_files(spark: SparkSession, root: str) -> None:
+    """Fail if a tree that only Spark's readers can open has data that they skip: hidden names, or behind links."""
+    total = 0
+    for name, size in storage.walk(spark, root):
+        if size and not any(map(_BOOKKEEPING.fullmatch, name.split("/"))):
+            if re.search(HIDDEN, name):
+                raise ValueError(f"only Spark's readers reach {root}, and they skip a name like {name}")
+            total += size
+    if (listed := _whole_files(spark, root).selectExpr("coalesce(sum(length), 0)").first()[0]) < total:
+        raise ValueError(f"only Spark's readers reach {root}, and they see only {listed} of its {total} bytes")
+
+
+def _copies(spark: SparkSession, root: str) -> DataFrame:
+    """Copy a tree's files, each held whole by one task. The path is the copy's; name and time are the original's."""
+    refuse_skipped_files(spark, root)
+    shared, _, own = storage.scratch_path(spark, "copies").rpartition("/")
+    if not tasks_can_open(spark, shared):
+        raise RuntimeError(f"tasks can open neither {root} nor the shared folder to copy it to")
+    folder = f"{storage.mounted_path(spark, shared)}/{own}"
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = [f"{folder}/{name}" for name in batch["name"].to_pylist()]
+            for path, content in zip(paths, batch["content"]):
+                with binary_files.created(path) as file:
+                    file.write(content.as_buffer())
+            yield batch.drop_columns("content").add_column(0, "path", pa.array(paths, pa.string()))
+
+    files = _whole_files(spark, root).selectExpr(
+        f"{relative_name(spark, '_metadata.file_path', root)} AS name",
+        "length AS size",
+        "unix_micros(modificationTime) * 1000 AS modified",
+        "content",
+    )
+    return files.mapInArrow(copy, _SCHEMA)
+
+
 class Manifest:
     """Some files, with their number and their total ``size``.
 
@@ -87,12 +147,13 @@ class Manifest:
         """List a file, or a folder tree. Wide trees are listed by many tasks, though each folder by one."""
         if not storage.exists(spark, root):
             raise FileNotFoundError(root)
-        folders = spark.createDataFrame(pa.table({"path": [storage.qualified_path(spark, root)], "name": [""]}))
-        waiting, visits = 1, []
+        if not tasks_can_open(spark, root):
+            return cls.stored(_copies(spark, root))
+        folders = spark.createDataFrame(pa.table({"path": [storage.mounted_path(spark, root)], "name": [""]}))
+        waiting, visits, tasks = 1, [], shuffle_partitions(folders)
         while waiting:
-            schema, tasks = "path STRING, name STRING, size BIGINT, modified BIGINT", shuffle_partitions(folders)
             figures = {"files": "count(size)", "size": "coalesce(sum(size), 0)", "folders": "count_if(size IS NULL)"}
-            visits.append(storage.OwnedTable(map_rows(folders, _visit, schema, min(waiting, tasks)), **figures))
+            visits.append(storage.OwnedTable(map_rows(folders, _visit, _SCHEMA, min(waiting, tasks)), **figures))
             folders, waiting = visits[-1].frame.where("size IS NULL"), visits[-1].figures["folders"]
         files = reduce(DataFrame.union, (visit.frame for visit in visits)).where("size IS NOT NULL")
         return cls(files, *(sum(visit.figures[total] for visit in visits) for total in ("files", "size")))

@@ -11,7 +11,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -51,6 +51,13 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str:
+    """The qualified path of something that exists; below a mount point of ``viewfs``, in the store mounted there."""
+    system, location = _locate(spark, path)
+    qualified = system.makeQualified(location)
+    return (system.resolvePath(qualified) if qualified.toUri().getScheme() == "viewfs" else qualified).toString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
@@ -73,6 +80,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def walk(spark: SparkSession, root: str) -> Iterator[tuple[str, int]]:
+    """The name below the root and the size of each file, one at a time. A root that is a file gives its own name."""
+    system, location = _locate(spark, root)
+    files, prefix = system.listFiles(location, True), absolute_path(spark, root).rstrip("/")
+    while files.hasNext():
+        status = files.next()
+        path = status.getPath()
+        yield path.toUri().getPath()[len(prefix) + 1 :] or path.getName(), status.getLen()
+
+
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches just this path."""
     return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
