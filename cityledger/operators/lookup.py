@@ -67,7 +67,7 @@ def _join_on(
 class KeySample(OwnedTable):
     """The keys of a sample of rows, counted. It decides where rows are joined, never which."""
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], key_filter: KeyFilter | None = None):
+    def __init__(self, facts: DataFrame, keys: Sequence[str], key_filter: KeyFilter | PositionFilter | None = None):
         fraction = float(facts.sparkSession.conf.get(KEY_SAMPLE_SETTING, str(DEFAULT_KEY_SAMPLE)))
         counts = aggregate(facts.sample(fraction=fraction, seed=0), map(quote, keys), _rows="count(*)")
         super().__init__(
@@ -118,11 +118,34 @@ def salted_join(
     return joined.drop("_salt")
 
 
+class PositionFilter(OwnedTable):
+    """Stands in for a ``KeyFilter`` of too many keys. It is exact, and shuffles only keys and file positions."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], null_safe: bool):
+        self._keys, self._null_safe = keys, null_safe
+        super().__init__(table.select(*map(quote, keys)).distinct())
+
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows with a further column that tells whether their key is in the table.
+
+        Rows that have no positions are shuffled whole, so they should be few and without a hot key.
+        """
+        if not positions.has_positions(rows):
+            present = self.frame.withColumn(name, F.lit(True))
+            return _join_on(rows, present, self._keys, "left", self._null_safe).fillna({name: False})
+        placed = positions.with_positions(rows)
+        narrow = placed.select(*map(quote, self._keys), *positions.COLUMNS)
+        matches = salted_join(narrow, self.frame, self._keys, "semi", self._null_safe)
+        found = matches.selectExpr(*positions.COLUMNS, "struct(0L AS _number) AS _partner")
+        return placed.withColumn(name, F.size(positions.partners_by_position(found)) > 0).drop(*positions.COLUMNS)
+
+
 class Lookup(OwnedTable):
     """A derived table, computed once and measured, that large tables are joined to.
 
     If it is small it is broadcast and the large side is never shuffled. Otherwise a Bloom filter of its keys is
-    broadcast, so that rows without a partner skip the shuffle, and the others take a salted one.
+    broadcast, so that rows without a partner skip the shuffle, and the others take a salted one. If the keys are too
+    many even for that, rows that come straight from Parquet files are told apart by a ``PositionFilter``.
 
     Keyword arguments are further SQL aggregates to measure, found afterwards in ``figures``.
     """
@@ -141,6 +164,17 @@ class Lookup(OwnedTable):
     def is_small(self) -> bool:
         return self.figures["size"] <= broadcast_limit(self.frame)
 
+    def _can_place(self, facts: DataFrame) -> bool:
+        return positions.has_positions(facts) and is_reachable(self.path)
+
+    def _filter(
+        self, table: DataFrame, facts: DataFrame, keys: Sequence[str], null_safe: bool
+    ) -> KeyFilter | PositionFilter | None:
+        if key_filter := KeyFilter.of(table, self.figures["entries"], keys, facts):
+            return key_filter
+        has_payload = set(facts.columns).difference(keys, positions.COLUMNS)
+        return PositionFilter(table, keys, null_safe) if has_payload and self._can_place(facts) else None
+
     def join(
         self,
         facts: DataFrame,
@@ -158,7 +192,7 @@ class Lookup(OwnedTable):
         table = self.frame.selectExpr(*columns) if columns else self.frame
         if self.is_small:
             return _join_on(facts, F.broadcast(table), keys, how, null_safe, where)
-        key_filter = None if facts.isStreaming else KeyFilter.of(table, self.figures["entries"], keys, facts)
+        key_filter = None if facts.isStreaming else self._filter(table, facts, keys, null_safe)
         if not key_filter:
             return salted_join(facts, table, keys, how, null_safe, where)
         sample = KeySample(facts, keys, key_filter)
@@ -177,15 +211,15 @@ class Lookup(OwnedTable):
         If they come straight from Parquet files, they are never shuffled, however large this table is and however
         many of them match: see ``positions``.
         """
-        if self.is_small or not (positions.has_positions(facts) and is_reachable(self.path)):
+        if self.is_small or not self._can_place(facts):
             return self.join(facts, keys, how)
         placed, names = positions.with_positions(facts), list(map(quote, keys))
         fields = [quote(name) for name in self.frame.columns if name not in keys]
         partner = f"struct({', '.join([*fields, 'xxhash64(_metadata.file_path) ^ _metadata.row_index AS _number'])})"
-        narrow = placed.select(*names, "_stretch", "_place")
+        narrow = placed.select(*names, *positions.COLUMNS)
         matches = self.join(narrow, keys, columns=[*names, f"{partner} AS _partner"])
         partners = positions.partners_by_position(matches.drop(*keys))
-        found = placed.withColumn("_partners", partners).drop("_stretch", "_place")
+        found = placed.withColumn("_partners", partners).drop(*positions.COLUMNS)
         if how in ("semi", "anti"):
             return found.where(f"size(_partners) {'>' if how == 'semi' else '='} 0").drop("_partners")
         unpacked = found.selectExpr("*", f"{'inline' if how == 'inner' else 'inline_outer'}(_partners)")

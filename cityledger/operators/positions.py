@@ -25,6 +25,7 @@ from cityledger.sources import binary_files
 
 STRETCH_SETTING = "spark.cityledger.positionStretchRows"
 DEFAULT_STRETCH = 131_072
+COLUMNS = ("_stretch", "_place")
 
 # Steps that give each row of their input the same outcome in every run.
 _ROW_BY_ROW = ("Project", "Filter", "SubqueryAlias", "View", "ResolvedHint")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cityledger.operators import positions
 from cityledger.operators.key_filter import FILTER_LIMIT_SETTING, KeyFilter
@@ -62,6 +63,23 @@ def test_a_filter_stays_within_its_limit_or_is_left_out(spark):
     assert Lookup(table).join(facts, ["id"], "anti").count() == 3000
 
 
+@pytest.mark.parametrize("how", KINDS)
+def test_rows_skip_the_shuffle_even_if_the_keys_are_too_many_for_a_filter(spark, wide_rows, how):
+    session = session_with(spark, {**AS_IF_LARGE, FILTER_LIMIT_SETTING: "0", positions.STRETCH_SETTING: "300"})
+    facts = session.read.parquet(wide_rows)
+    table = session.range(1, 8000, 80).selectExpr("nullif(id % 4000, 1) AS key", "-id AS name")
+    joined = Lookup(table).join(facts, ["key"], how, null_safe=True, where="text > '4' OR name < -4000")
+    plain = facts.join(table.toDF("own", "name"), F.expr("key <=> own AND (text > '4' OR name < -4000)"), how)
+    assert_same_rows(joined, rows_of(plain.drop("own")))
+    assert 20 * shuffled_bytes(joined.select("*")) < shuffled_bytes(plain)
+
+
+def test_partners_are_attached_without_any_filter(spark, wide_rows):
+    session = session_with(spark, {**AS_IF_LARGE, FILTER_LIMIT_SETTING: "0"})
+    facts, table = session.read.parquet(wide_rows), session.range(1, 4000, 40).toDF("key")
+    assert_same_rows(Lookup(table).attach(facts, ["key"], "semi"), rows_of(facts.join(table, "key", "semi")))
+
+
 @pytest.mark.parametrize("how", KINDS)
 def test_wide_rows_never_move_even_if_most_have_partners(spark, wide_rows, how):
     settings = {**AS_IF_LARGE, positions.STRETCH_SETTING: "300", "spark.sql.files.maxPartitionBytes": "500k"}
