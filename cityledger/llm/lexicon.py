@@ -1,7 +1,8 @@
 """Log-odds of words between two classes of documents, under an informative Dirichlet prior (Monroe and others, 2008).
 
-A *term* is a word, or the stem that a longer word shares with its other forms. A term counts once in a document, so
-one text that repeats a word a thousand times does not make it telling.
+A *term* is a word, or a stem that a longer word shares with its other forms. No one length of stem suits all words and
+languages, so several compete. A term counts once in a document, so one text that repeats a word a thousand times does
+not make it telling.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from cityledger.llm.texts import Words, owners
 # Scores are whole thousandths, so that their sums do not depend on the texts before them.
 SCALE = 1000
 
-_STEM_BYTES = 6
+_STEM_BYTES = range(4, 9)
+_TERMS_PER_WORD = 1 + len(_STEM_BYTES)
 _LONGEST_TERM_BYTES = 48
 
 
@@ -39,16 +41,19 @@ class Prior:
 def _terms(words: pa.Array) -> pa.Array:
     """The words themselves, and then their stems with a star. Null stands for an overlong word, and for no stem."""
     lengths, (star, nothing, none) = pc.binary_length(words), pa.array([b"*", b"", None], pa.large_binary())
-    stems = pc.binary_join_element_wise(pc.binary_slice(words, 0, _STEM_BYTES), star, nothing)
-    whole = pc.if_else(pc.less_equal(lengths, _LONGEST_TERM_BYTES), words, none)
-    return pa.concat_arrays([whole, pc.if_else(pc.greater(lengths, _STEM_BYTES), stems, none)])
+    terms = [pc.if_else(pc.less_equal(lengths, _LONGEST_TERM_BYTES), words, none)]
+    for size in _STEM_BYTES:
+        stems = pc.binary_join_element_wise(pc.binary_slice(words, 0, size), star, nothing)
+        terms.append(pc.if_else(pc.greater(lengths, size), stems, none))
+    return pa.concat_arrays(terms)
 
 
 def term_counts(words: Words, cells: np.ndarray, cell_count: int) -> pa.RecordBatch:
     """For each ``term`` and ``cell``, how many ``documents`` hold it. ``cells`` gives every text its cell."""
     distinct = words.values.dictionary_encode()
     terms = _terms(distinct.dictionary).dictionary_encode()
-    of_words = terms.indices.fill_null(-1).to_numpy().reshape(2, -1)[:, distinct.indices.to_numpy()].astype(np.int64)
+    of_distinct = terms.indices.fill_null(-1).to_numpy().reshape(_TERMS_PER_WORD, -1)
+    of_words = of_distinct[:, distinct.indices.to_numpy()].astype(np.int64)
     term, text = np.divmod(tally((of_words * len(cells) + owners(words.offsets))[of_words >= 0])[0], len(cells))
     keys, documents = tally(term * cell_count + cells[text])
     columns = [terms.dictionary.take(keys // cell_count).cast(pa.binary()), keys % cell_count, documents]
@@ -82,7 +87,8 @@ class Lexicon:
         return cls(terms.filter(admitted), np.ceil(SCALE * log_odds[admitted]).astype(np.int64), other)
 
     def scores(self, words: Words) -> np.ndarray:
-        """The log-odds of each word: those of the word or of its stem, whichever are higher."""
+        """The log-odds of each word: the highest among those of the word and of its stems."""
         distinct = words.values.dictionary_encode()
         places = pc.index_in(_terms(distinct.dictionary), self.terms).fill_null(len(self.terms)).to_numpy()
-        return np.append(self.log_odds, self.other)[places].reshape(2, -1).max(axis=0)[distinct.indices.to_numpy()]
+        of_terms = np.append(self.log_odds, self.other)[places].reshape(_TERMS_PER_WORD, -1)
+        return of_terms.max(axis=0)[distinct.indices.to_numpy()]

@@ -63,6 +63,22 @@ def test_every_passage_of_a_long_text_is_found_and_a_lone_word_is_not(spark, mod
     assert rows_of(model.keep_clean(docs.where("doc_id > 1"), 0.5).select("doc_id")) == [(2,)]
 
 
+def test_unseen_forms_of_short_and_long_stems_are_caught(spark):
+    rng = random.Random(3)
+
+    def inflected(stem: str) -> str:
+        forms = (stem + "".join(rng.choices("abcdefghijklmnop", k=3)) for _ in range(4))
+        return " ".join([text_of(rng, 80), *forms])
+
+    # Made-up stems. The long insult starts like a harmless word, and hardly any form comes twice.
+    stems = {"zork": 1, "flibbero": 1, "flibbeta": 0}
+    chosen = [list(stems)[min(key % 30, 2)] for key in range(300)]
+    docs = frame_of(spark, [(key, inflected(stem)) for key, stem in enumerate(chosen)])
+    fitted = ToxicityModel.fit(docs, frame_of(spark, [(key, stems[stem]) for key, stem in enumerate(chosen)], LABELS))
+    scores = fitted.judge(pa.array(map(inflected, chosen))).field("score").to_pylist()
+    assert [score >= 0.5 for score in scores] == [stems[stem] for stem in chosen]
+
+
 def test_odd_rows_get_the_score_of_their_text_alone(spark, model):
     texts = [*ODD_TEXTS, "zut " * 50_000, "x" * 100_000, "zut snarfle", "zut snarfle"]
     docs = with_clashing_columns(frame_of(spark, [(None, text) for text in texts]))
