@@ -8,6 +8,8 @@ Offsets count from the last *anchor*, a record that the hash of its id picks, an
 So the nodes of two replicas can be compared by address, and a lost record disturbs them only up to the next anchor.
 
 Equal roots end the audit. Otherwise it descends level by level into the branches that differ and nowhere else.
+
+A tree may also be stored, and then stands in for a replica: the archive as it was on that day.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from cityledger.sources.schemas import empty_frame
 
 RANGE_BYTES = 1 << 14
 FAN_OUT = 256
+BASELINE_FILE = "baseline.json"
 # Two levels of ranges and the file's root; then files by four and by two digits of their name's hash, and the root.
 _LEAF, _FILE, _ROOT = 0, 3, 6
 
@@ -51,6 +54,7 @@ _NODE_TYPES = {
     "replica": "string",
     "file": "string",
 }
+_NODE_SCHEMA = ", ".join(map(" ".join, _NODE_TYPES.items()))
 _DESCRIBED = ["record_id", "target_uri"]
 _NODES_PER_BATCH = 10_000
 
@@ -98,11 +102,10 @@ def _file_nodes(spark: SparkSession, replica: str, folder: str, range_bytes: int
                 own = {"replica": replica, "file": listed["name"]}
                 yield {name: [node.get(name, own.get(name)) for node in some] for name in _NODE_TYPES}
 
-    schema = ", ".join(map(" ".join, _NODE_TYPES.items()))
     if not storage.exists(spark, folder):
-        return empty_frame(spark, schema)
+        return empty_frame(spark, _NODE_SCHEMA)
     files = Manifest.of_tree(spark, folder)
-    return map_rows(files.frame.where(IS_ARCHIVE), hash_file, schema, files.tasks_to_read)
+    return map_rows(files.frame.where(IS_ARCHIVE), hash_file, _NODE_SCHEMA, files.tasks_to_read)
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
@@ -123,11 +126,15 @@ class MerkleTrees:
     def of(cls, spark: SparkSession, folders: Mapping[str, str], range_bytes: int = RANGE_BYTES) -> MerkleTrees:
         """Read every replica once; ``folders`` maps their names to their folders."""
         nodes = reduce(DataFrame.union, (_file_nodes(spark, *replica, range_bytes) for replica in folders.items()))
-        in_files = storage.OwnedTable(nodes, partition_by="level").frame
+        return cls.above(list(folders), storage.OwnedTable(nodes, partition_by="level").frame)
+
+    @classmethod
+    def above(cls, replicas: list[str], in_files: DataFrame) -> MerkleTrees:
+        """Complete the stored trees of the files up to the roots of the replicas."""
         levels = [in_files.where(f"level = {level}") for level in range(_FILE + 1)]
         while len(levels) <= _ROOT:
             levels.append(storage.materialize(_parents(levels[-1])))
-        return cls(list(folders), levels)
+        return cls(replicas, levels)
 
     def roots(self) -> dict[str, str | None]:
         """Each replica's root in hexadecimal; None for one without files."""
@@ -206,3 +213,40 @@ def audit_replicas(spark: SparkSession, folders: Mapping[str, str], range_bytes:
     Sound or empty archives give no rows. Records and files of any length are streamed.
     """
     return MerkleTrees.of(spark, folders, range_bytes).findings()
+
+
+def write_baseline(spark: SparkSession, folder: str, baseline: str, range_bytes: int = RANGE_BYTES) -> str | None:
+    """Store an archive's tree in the folder ``baseline`` and return its root, which is None if it has no files.
+
+    A baseline counts only once it is complete, so a failed run can be repeated. A complete one is never replaced.
+    """
+    if storage.exists(spark, f"{baseline}/{BASELINE_FILE}"):
+        raise FileExistsError(f"{baseline} already holds a baseline")
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    nodes = storage.OwnedTable(_file_nodes(spark, "then", folder, range_bytes), baseline, partition_by="level")
+    root = MerkleTrees.above(["then"], nodes.frame).roots()["then"]
+    described = {"root": root, "range_bytes": range_bytes, "nodes": nodes.path.rpartition("/")[2]}
+    storage.publish_json(spark, f"{baseline}/{BASELINE_FILE}", described)
+    return root
+
+
+def audit_against_baseline(spark: SparkSession, folder: str, baseline: str) -> DataFrame:
+    """What is wrong or new in an archive since ``write_baseline``. No second replica is needed.
+
+    The columns are ``file``, ``problem``, ``offset``, ``record_id`` and ``target_uri``. The problems are those of
+    ``MerkleTrees.findings``, and ``added`` for a record or an empty file that the baseline lacks. A sound archive that
+    has not changed gives no rows. A baseline whose files do not add up to its root fails the audit.
+    """
+    described = storage.read_json(spark, f"{baseline}/{BASELINE_FILE}")
+    then = spark.read.schema(_NODE_SCHEMA).parquet(f"{baseline}/{described['nodes']}")
+    now = storage.OwnedTable(_file_nodes(spark, "now", folder, described["range_bytes"]), partition_by="level").frame
+    trees = MerkleTrees.above(["then", "now"], then.unionByName(now))
+    if trees.roots()["then"] != described["root"]:
+        raise ValueError(f"the baseline in {baseline} is itself damaged")
+    return trees.findings().where("replica = 'now' OR problem = 'missing'").selectExpr(
+        "file",
+        "if(replica = 'now', problem, 'added') AS problem",
+        "if(replica = 'now', offset, good_offset) AS offset",
+        *_DESCRIBED,
+    )

@@ -16,7 +16,7 @@ from cityledger import storage
 from cityledger.llm.decontamination import find_contamination
 from cityledger.llm.embedding_dedup import embedding_classes
 from cityledger.llm.extraction import extract_main_text
-from cityledger.llm.fixity import audit_replicas
+from cityledger.llm.fixity import BASELINE_FILE, audit_against_baseline, audit_replicas, write_baseline
 from cityledger.llm.importance import Features, Resampling, importance_ranks
 from cityledger.llm.line_dedup import remove_repeated_lines
 from cityledger.llm.mixing import Mix, plan_mix
@@ -93,6 +93,14 @@ def replica_audit(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return audit_replicas(spark, {folder: folder for folder in folders})
 
 
+def archive_changes(spark: SparkSession, folders: Sequence[str], out_dir: str | None = None) -> DataFrame:
+    """What is damaged, lost or new in one WARC archive since the first run, which keeps a baseline in ``out_dir``."""
+    (folder,), baseline = folders, storage.output_folder(spark, out_dir)
+    if not storage.exists(spark, f"{baseline}/{BASELINE_FILE}"):
+        write_baseline(spark, folder, baseline)
+    return audit_against_baseline(spark, folder, baseline)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every document without the runs of three lines or fifty words that the corpus had before."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -161,6 +169,7 @@ JOBS = (
     benchmark_contamination,
     page_main_text,
     replica_audit,
+    archive_changes,
     deduplicated_lines,
     near_duplicate_embeddings,
     source_mix,

@@ -9,8 +9,9 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from cityledger import storage
 from cityledger.llm import jobs, warc
-from cityledger.llm.fixity import MerkleTrees, audit_replicas
+from cityledger.llm.fixity import BASELINE_FILE, MerkleTrees, audit_against_baseline, audit_replicas, write_baseline
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame_of, prose, with_clashing_columns
 
@@ -134,3 +135,28 @@ def test_shared_damage_a_lost_file_and_an_empty_replica(spark, tmp_path):
     assert_same_rows(audit_replicas(spark, folders).select("replica", "problem"), wanted)
     assert rows_of(warc.write_warc(frame_of(spark, [], PAGES), f"{tmp_path}/none", DATE)) == []
     assert rows_of(audit_replicas(spark, {"one": f"{tmp_path}/none", "two": f"{tmp_path}/none"})) == []
+
+
+def test_one_archive_is_held_against_its_baseline(spark, tmp_path):
+    *sound, new = records(41)
+    archive, baseline = [write_replicas(tmp_path, "x.warc", one=sound)["one"]], f"{tmp_path}/baseline"
+    assert rows_of(jobs.archive_changes(spark, archive, baseline)) == []
+    later = [*sound, new]
+    later[3], later[20] = b"", sound[20].replace(b"200 OK", b"200 Ok")
+    later[30] = sound[30].replace(DATE.encode(), b"1999-01-01T00:00:00Z")
+    write_replicas(tmp_path, "x.warc", one=later)
+    wanted = [
+        (problem, None if problem == "missing" else sum(map(len, later[:number])), f"http://a.example/{number}")
+        for number, problem in {3: "missing", 20: "digest mismatch", 30: "differs", 40: "added"}.items()
+    ]
+    assert_same_rows(jobs.archive_changes(spark, archive, baseline).select("problem", "offset", "target_uri"), wanted)
+
+
+def test_a_baseline_is_neither_replaced_nor_trusted_when_damaged(spark, tmp_path):
+    archive, baseline = write_replicas(tmp_path, "x.warc", one=records(5))["one"], f"{tmp_path}/baseline"
+    root, described = write_baseline(spark, archive, baseline, range_bytes=512), f"{baseline}/{BASELINE_FILE}"
+    with pytest.raises(FileExistsError):
+        write_baseline(spark, archive, baseline)
+    storage.write_json(spark, described, storage.read_json(spark, described) | {"root": root[::-1]})
+    with pytest.raises(ValueError, match="itself damaged"):
+        audit_against_baseline(spark, archive, baseline)
