@@ -153,6 +153,15 @@ class Database:
             self._table(table).replace(ordered)
         return self.read(table)
 
+    def reorder(self, table: str) -> DataFrame:
+        """Merge the appended loads into one order, so that a key is looked up once rather than in each of them.
+
+        This rewrites the whole table, as safely as a refresh.
+        """
+        if not self.has(table):
+            raise ValueError(f"there is no table {self.qualified(table)}")
+        return self.replace(table, self.read(table))
+
     def declare(self, table: str, schema: str) -> None:
         """Replace the table with an empty one of the given schema (DDL)."""
         self._table(table).replace(empty_frame(self._spark, schema))

@@ -5,9 +5,10 @@ from itertools import groupby, pairwise
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cityledger import storage
-from cityledger.operators.clustering import in_key_ranges
+from cityledger.operators.clustering import RANGE_BYTES_SETTING, in_key_ranges
 from cityledger.plans.deliveries import complaint_history_ordered_load
 from cityledger.sources import catalog
 from cityledger.sources.catalog import DATABASE_SETTING, Database
@@ -28,6 +29,22 @@ def test_the_files_of_a_load_have_disjoint_key_ranges(large_spark, tmp_path):
     assert max(own.num_values for own in statistics) < 30_000 / 6
 
 
+@pytest.mark.parametrize("settings", [{}, {DATABASE_SETTING: "village"}], ids=["own folder", "named"])
+def test_appended_loads_are_merged_into_one_order(spark, tmp_path, settings):
+    def files_with_key(table) -> int:
+        ranges = table.groupBy("_metadata.file_path").agg(F.expr("7000 BETWEEN min(id) AND max(id) AS holds"))
+        return ranges.where("holds").count()
+
+    spark = session_with(spark, {**settings, RANGE_BYTES_SETTING: "1"})
+    database = Database(spark, str(tmp_path))
+    for load in range(3):
+        appended = database.append("numbers", spark.range(load, 9000, 3))
+    assert files_with_key(appended) == 3
+    ordered = database.reorder("numbers")
+    assert files_with_key(ordered) == 1 < len(ordered.inputFiles())
+    assert_same_rows(ordered, [(number,) for number in range(9000)])
+
+
 @pytest.mark.parametrize("whole_keys", [False, True])
 @pytest.mark.parametrize("hot", ["NULL", "700", "99999"])
 def test_a_hot_key_neither_fills_one_task_nor_crowds_out_the_others(large_spark, whole_keys, hot):
