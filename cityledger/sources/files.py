@@ -6,10 +6,10 @@ from the manifest and opened by the tasks themselves, so that none is lost. Wher
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import islice
-from typing import BinaryIO
+import codecs
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cityledger import storage
 from cityledger.functions.sql import aggregate
 from cityledger.operators.lookup import Lookup
+from cityledger.sources import ranges
 from cityledger.sources.binary_files import open_for_reading
 from cityledger.sources.manifest import HIDDEN, Manifest, map_rows, refuse_skipped_files, relative_name, tasks_can_open
 from cityledger.sources.schemas import empty_frame
@@ -26,66 +27,95 @@ from cityledger.sources.schemas import empty_frame
 PIECES_SUFFIX = ".pieces"
 
 _IS_HIDDEN = f"name RLIKE r'{HIDDEN}'"
+# The endings of text files that only Hadoop unpacks.
+_NEEDS_HADOOP = r"name RLIKE r'\.(deflate|gzip|lz4|snappy|zstd)$'"
+_FILE_NAME = rf"regexp_replace(name, r'\Q{PIECES_SUFFIX}\E/[^/]*\z', '') AS file_name"
+_ALONG_FILE = "OVER (PARTITION BY file_name ORDER BY length(name), name, start)"
 _ROWS_PER_BATCH = 10_000
 
 
-def _with_hidden_files(visible: DataFrame, root: str, rows_of: Callable[[BinaryIO], Iterator[tuple]]) -> DataFrame:
-    """Add the rows of the hidden files. The first column is a file's name; ``rows_of`` gives the others."""
-    if not tasks_can_open(visible.sparkSession, root):
-        refuse_skipped_files(visible.sparkSession, root)
-        return visible
-    hidden = Manifest.stored(Manifest.of_tree(visible.sparkSession, root).frame.where(_IS_HIDDEN))
-    names = visible.columns
+def _own_lines(span: dict) -> Iterator[pa.Array]:
+    """The lines that start in a range, with their endings."""
 
-    def read(listed: dict) -> Iterator[dict]:
-        with open_for_reading(listed["path"]) as file:
-            rows = ((listed["name"], *row) for row in rows_of(file))
-            while some := list(islice(rows, _ROWS_PER_BATCH)):
-                yield dict(zip(names, zip(*some)))
+    def edges(chunk: ranges.Chunk) -> tuple[np.ndarray, np.ndarray]:
+        ends = np.flatnonzero(np.frombuffer(chunk.data, np.uint8) == ord("\n")) + 1
+        return ends if chunk.before else np.append(0, ends), ends
 
-    if not hidden.files:
-        return visible
-    return visible.union(map_rows(hidden.frame, read, visible.schema.toNullable().toDDL(), hidden.tasks_to_read))
+    return ranges.records(span, b"\r", edges)
 
 
-def _numbered_lines(file: BinaryIO) -> Iterator[tuple[int, str]]:
-    for number, line in enumerate(file, 1):
-        text = line.removesuffix(b"\n").removesuffix(b"\r")
-        yield number, text.decode("utf-8-sig" if number == 1 else "utf-8", errors="replace")
+def _count_lines(span: dict) -> Iterator[dict]:
+    lines = sum(map(len, _own_lines(span))) if span["is_followed"] else 0
+    yield {name: [value] for name, value in (span | {"lines": lines}).items()}
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line_text`` of a UTF-8 file or a folder tree of them.
+def _number_lines(span: dict) -> Iterator[dict]:
+    number = span["first_line"]
+    for lines in _own_lines(span):
+        if span["is_first"] and number == span["first_line"]:
+            lines = pa.concat_arrays([pa.array([lines[0].as_py().removeprefix(codecs.BOM_UTF8)]), lines[1:]])
+        numbers, number = np.arange(number, number + len(lines)), number + len(lines)
+        yield {"file_name": pa.repeat(span["file_name"], len(lines)), "line_no": numbers, "line": lines}
 
-    Large files are read in parallel splits; a line's number is its place in its split plus the sizes of the splits
-    before it. Every file stands for itself, unless it lies in a folder named ``*.pieces``.
-    """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+
+def _lines_of_ranges(files: Manifest) -> DataFrame:
+    """A first pass counts the lines of each range that another one follows. Only those counts are stored."""
+    spans = ranges.byte_ranges(files).selectExpr("*", _FILE_NAME)
+    followed = spans.selectExpr("*", f"lead(start) {_ALONG_FILE} IS NOT NULL AS is_followed")
+    schema = f"{ranges.RANGE}, name STRING, file_name STRING, lines BIGINT"
+    counted = map_rows(followed, _count_lines, schema, files.tasks_to_read)
+    placed = storage.materialize(counted.selectExpr("*", f"sum(lines) {_ALONG_FILE} - lines + 1 AS first_line"))
+    return map_rows(placed, _number_lines, "file_name STRING, line_no BIGINT, line BINARY", files.tasks_to_read)
+
+
+def _lines_of_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Spark's reader tells no line's place in its split, so the lines are numbered as they come and stored."""
+    refuse_skipped_files(spark, root)
     lines = storage.materialize(
-        text.selectExpr(
+        spark.read.text(storage.literal_pattern(root), lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
+            "_metadata.file_block_start AS start",
             "monotonically_increasing_id() AS sequence",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+            "binary(value) AS line",
         )
     )
-    name = relative_name(spark, "uri", path)
-    splits = aggregate(lines, ["uri", "split_start"], first="min(sequence)", size="count(*)").selectExpr(
-        "*", rf"regexp_replace({name}, r'\Q{PIECES_SUFFIX}\E/[^/]*\z', '') AS file_name"
-    )
-    so_far = "sum(size) OVER (PARTITION BY file_name ORDER BY length(uri), uri, split_start)"
-    shifts = splits.selectExpr("uri", "split_start", "file_name", f"{so_far} - size - first + 1 AS shift")
-    numbered = Lookup(shifts).join(lines, ["uri", "split_start"])
-    visible = numbered.selectExpr("file_name", "sequence + shift AS line_no", "line_text")
-    return _with_hidden_files(visible, path, _numbered_lines)
+    splits = aggregate(lines, ["uri", "start"], first="min(sequence)", lines="count(*)")
+    named = splits.selectExpr("*", f"{relative_name(spark, 'uri', root)} AS name").selectExpr("*", _FILE_NAME)
+    shifts = named.selectExpr("uri", "start", "file_name", f"sum(lines) {_ALONG_FILE} - lines - first + 1 AS shift")
+    return Lookup(shifts).join(lines, ["uri", "start"]).selectExpr("file_name", "sequence + shift AS line_no", "line")
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line_text`` of a UTF-8 file or a folder tree of them.
+
+    Many tasks share a large file; a line's number is its place in its range plus the lines of the ranges before it.
+    Every file stands for itself, unless it lies in a folder named ``*.pieces``. A line ends in LF or CRLF, a file's
+    byte order mark is dropped, and bytes that are not UTF-8 become U+FFFD.
+    """
+    files = Manifest.of_tree(spark, path) if tasks_can_open(spark, path) else None
+    in_tasks = files and files.frame.where(_NEEDS_HADOOP).isEmpty()
+    lines = _lines_of_ranges(files) if in_tasks else _lines_of_splits(spark, path)
+    ending = "if(endswith(line, X'0D0A'), 2, int(endswith(line, X'0A') OR endswith(line, X'0D')))"
+    text = f"make_valid_utf8(string(substr(line, 1, length(line) - {ending})))"
+    return lines.selectExpr("file_name", "line_no", f"{text} AS line_text")
+
+
+def _read_whole(listed: dict) -> Iterator[dict]:
+    with open_for_reading(listed["path"]) as file:
+        yield {"file_path": [listed["name"]], "file_bytes": [file.read()]}
 
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` (below ``path``) and ``file_bytes`` of every file in a folder tree."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    files = spark.read.load(storage.literal_pattern(path), format="binaryFile", recursiveFileLookup=True)
     name = relative_name(spark, "_metadata.file_path", path)
     visible = files.selectExpr(f"{name} AS file_path", "content AS file_bytes")
-    return _with_hidden_files(visible, path, lambda file: iter([(file.read(),)]))
+    if not tasks_can_open(spark, path):
+        refuse_skipped_files(spark, path)
+        return visible
+    hidden = Manifest.stored(Manifest.of_tree(spark, path).frame.where(_IS_HIDDEN))
+    schema = "file_path STRING, file_bytes BINARY"
+    return visible.union(map_rows(hidden.frame, _read_whole, schema, hidden.tasks_to_read)) if hidden.files else visible
 
 
 def read_parquet_files(files: Manifest, schema: str) -> DataFrame:

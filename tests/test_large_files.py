@@ -1,4 +1,4 @@
-"""Many tasks read one CSV or GeoJSON file just as one reader would. Damaged inputs are made up for the tests."""
+"""Many tasks read one CSV, GeoJSON or text file just as one reader would. Damaged inputs are made up for the tests."""
 
 import csv
 import gzip
@@ -8,9 +8,11 @@ import random
 
 import pytest
 
+from cityledger import storage
 from cityledger.kernels.quoting import csv_line_ends
 from cityledger.sources import binary_files
 from cityledger.sources.csv import read_csv
+from cityledger.sources.files import read_text_lines
 from cityledger.sources.geojson import read_features
 from cityledger.sources.manifest import TASK_BYTES_SETTING, Manifest
 from tests.awkward import ODD_TEXTS
@@ -112,3 +114,39 @@ def test_a_collection_that_is_cut_off_is_not_read_silently(spark, tmp_path, endi
     (path := tmp_path / "layer.geojson").write_text('{"features": [{"properties": {"note": "whole"}}' + ending)
     with pytest.raises(Exception, match="is cut off|MALFORMED_RECORD"):
         read_features(spark, str(path), "note STRING").collect()
+
+
+def lines_of(content: bytes) -> list[str]:
+    text = io.StringIO(content.decode("utf-8-sig", errors="replace"), newline="\n")
+    return [line.removesuffix("\n").removesuffix("\r") for line in text]
+
+
+@pytest.mark.parametrize("task_bytes", [2, 37, 10**8])
+def test_text_lines_do_not_depend_on_where_the_files_are_cut(spark, tmp_path, task_bytes):
+    rng, bits = random.Random(4), [b"\n", b"\n", b"\r\n", b"\r", b"a", b"\xff", "é".encode(), "\ufeff".encode()]
+    files = {f"_{number}.txt": b"".join(rng.choices(bits, k=number)) for number in range(12)}
+    files |= {"[old]/.long": "\ufeff".encode() + b"x" * 45 + b"\r\r\n\n", "packed.gz": b"one\ntwo"}
+    pieces = {f"log.pieces/part-{number}": b"".join(rng.choices(bits, k=number % 9)) for number in (8, 9, 10, 15)}
+    for name, content in (files | pieces).items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    texts = {name: lines_of(content) for name, content in files.items()}
+    texts["log"] = [line for content in pieces.values() for line in lines_of(content)]
+    wanted = [(name, *line) for name, lines in texts.items() for line in enumerate(lines, 1)]
+    assert_same_rows(read_text_lines(session_with(spark, {TASK_BYTES_SETTING: str(task_bytes)}), str(tmp_path)), wanted)
+
+
+@pytest.mark.parametrize("name", ["early.txt", "_late.txt"])
+def test_a_large_text_file_is_shared_by_tasks_and_never_copied(spark, tmp_path, name):
+    rng = random.Random(5)
+    (path := tmp_path / name).write_text("".join(f"{n} {rng.randbytes(20).hex()}\n" for n in range(1, 150_001)))
+    lines = read_text_lines(session_with(spark, {TASK_BYTES_SETTING: "1000000"}), str(path))
+    assert rows_of(lines.selectExpr("count(*)", "count_if(split(line_text, ' ')[0] = line_no)")) == [(150_000, 150_000)]
+    assert tasks_of(lines) > 3 and sum(storage.size_in_bytes(spark, file) for file in lines.inputFiles()) < 100_000
+
+
+def test_text_that_only_hadoop_unpacks_and_an_empty_folder(spark, tmp_path):
+    assert rows_of(read_text_lines(spark, str(tmp_path))) == []
+    numbers = spark.range(1, 301, numPartitions=3).selectExpr("concat(id, '\r')")
+    numbers.write.text(f"{tmp_path}/log.pieces", compression="deflate")
+    assert_same_rows(read_text_lines(spark, str(tmp_path)), [("log", number, str(number)) for number in range(1, 301)])

@@ -66,6 +66,13 @@ def test_features_lines_and_bytes_come_from_a_store_that_tasks_cannot_open(spark
     assert rows_of(read_binary_files(spark, root)) == [("data/layer.geojson", text.encode())]
 
 
+def test_lines_that_tasks_cannot_open_are_numbered_across_sparks_splits(spark, store):
+    lines = [f"line {number} é" * (number % 4) for number in range(150)]
+    root = store({"long.txt": "\r\n".join(lines).encode()})
+    read = read_text_lines(session_with(spark, {"spark.sql.files.maxPartitionBytes": "200"}), root)
+    assert_same_rows(read, [("data/long.txt", *line) for line in enumerate(lines, 1)])
+
+
 @pytest.mark.parametrize("read", [read_csv, read_text_lines, read_binary_files])
 def test_a_file_that_nothing_can_read_is_named_rather_than_skipped(spark, store, read):
     with pytest.raises(ValueError, match="data/_late.csv"):

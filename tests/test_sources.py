@@ -46,13 +46,13 @@ def test_every_geojson_file_is_a_feature_collection(spark, tmp_path):
     assert_same_rows(read_features(spark, f"{tmp_path}/layer", "number INT, note STRING"), rows)
 
 
-@pytest.mark.parametrize("split_bytes", ["200", "128m"])
+@pytest.mark.parametrize("split_bytes", ["200", "134217728"])
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, split_bytes):
     files = {"long.txt": [f"line {n} é" * (n % 4) for n in range(150)], "a b/c+d.txt": ["x\ry", "", "last"]}
     (tmp_path / "a b").mkdir()
     for ending, (name, lines) in zip(("\n", "\r\n"), files.items()):
         (tmp_path / name).write_bytes(ending.join(lines).encode())
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, TASK_BYTES_SETTING: split_bytes})
     wanted = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert_same_rows(read_text_lines(session, str(tmp_path)), wanted)
     assert sorted(row[0] for row in rows_of(read_binary_files(session, str(tmp_path)))) == sorted(files)
