@@ -2,7 +2,8 @@
 
 The items are normalised into words and built into a suffix automaton, through which every task streams its own
 documents. Nothing of the corpus is shuffled. Items are taken in parts of a bounded number of words, so what is
-broadcast is bounded too; each further part costs one more scan of the texts, of which only the hits are stored.
+broadcast is bounded too. Further parts share a scan of the texts, twenty at a time: a ``WindowScreen`` picks the
+excerpts that their automata need to see, and only those and the hits are stored.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from hashlib import md5
 from itertools import pairwise
 
 import numpy as np
@@ -23,13 +25,16 @@ from cityledger.llm.frames import column, packed, text_bytes, unpacked
 from cityledger.llm.shared import Shared
 from cityledger.llm.suffix_automaton import SuffixAutomaton
 from cityledger.llm.texts import LETTER_OR_DIGIT, Texts, Words, byte_table, stretches
+from cityledger.llm.window_screen import WINDOWS, WindowScreen, window_hashes
 from cityledger.operators.lookup import Lookup
-from cityledger.storage import OwnedTable
+from cityledger.storage import OwnedTable, materialize
 
 WINDOW = 10
 # An automaton takes about 500 bytes a word in memory.
 PART_WORDS = 200_000
 
+_PARTS_PER_SCAN = 20
+_PIECES_PER_PART = 4
 _WORD_BYTES = byte_table(LETTER_OR_DIGIT)
 _SPAN = pa.struct([("first_word", pa.int64()), ("end_word", pa.int64())])
 _FOUND = pa.struct(
@@ -125,16 +130,69 @@ def _searched(matcher: Shared, text: Column, earlier: Column) -> Column:
     return search_items.asNondeterministic()(text, earlier)
 
 
-def _hits_by_text(rows: DataFrame, matchers: Iterator[Shared]) -> Lookup:
-    """What the matchers find in each distinct text that has a hit, by its ``digest``. Each is then released."""
+def _pieces(items: DataFrame, window: int, piece_words: int) -> DataFrame:
+    """The items, with long ones cut into pieces that overlap so that every window lies in one of them."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (batch[rows] for batch in batches for rows in stretches(batch["text"])):
+            texts, names, pieces = Texts.of(stretch["text"]), [], []
+            words = Words.of(texts, _WORD_BYTES)
+            for name, (start, end) in zip(stretch["item"].to_pylist(), pairwise(words.offsets.tolist())):
+                for first in range(start, min(max(end - window, start) + 1, end), piece_words):
+                    last = min(first + piece_words + window - 1, end) - 1
+                    names.append(name)
+                    pieces.append(texts.data[words.starts[first] : words.ends[last]])
+            yield pa.record_batch([pa.array(names, pa.string()), pa.array(pieces, pa.binary())], ["item", "text"])
+
+    return items.mapInArrow(cut, "item string, text binary").distinct()
+
+
+def _excerpts(rows: DataFrame, items: DataFrame, window: int) -> OwnedTable:
+    """Each ``excerpt`` that may hold a window of the items, with its ``first_word`` and the ``digest`` of its text."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"][some] for batch in batches for some in stretches(batch["text"])):
+            yield from window_hashes(Words.of(Texts.of(texts), _WORD_BYTES), window)
+
+    screen = Shared(rows.sparkSession, WindowScreen(items.mapInArrow(hash_windows, WINDOWS).toArrow(), window))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (Texts.of(batch["text"][some]) for batch in batches for some in stretches(batch["text"])):
+            words = Words.of(texts, _WORD_BYTES)
+            numbers, firsts, lasts = screen.value.excerpts(words)
+            digests = {number: md5(texts[number], usedforsecurity=False).hexdigest() for number in set(numbers)}
+            excerpts = [texts.data[start:end] for start, end in zip(words.starts[firsts], words.ends[lasts])]
+            if excerpts:
+                columns = [[digests[number] for number in numbers], firsts - words.offsets[numbers], excerpts]
+                yield pa.record_batch(columns, ["digest", "first_word", "excerpt"])
+
+    sifted = rows.select("text").mapInArrow(sift, "digest string, first_word long, excerpt binary")
+    found = OwnedTable(sifted.distinct())
+    screen.release()
+    return found
+
+
+def _hits_in(excerpts: DataFrame, items: DataFrame, window: int) -> OwnedTable:
+    """What the automaton of some items finds in the excerpts, with spans that count from the start of each text."""
+    matcher = Shared(excerpts.sparkSession, _Matcher(items.toArrow(), window))
+    searched = excerpts.withColumn("found", _searched(matcher, F.col("excerpt"), F.expr(_NOTHING_FOUND)))
+    moved = struct(**{name: f"span.{name} + first_word" for name in _SPAN.names})
+    columns = ["digest", "found.longest_match", "found.items", f"transform(found.spans, span -> {moved}) AS spans"]
+    hits = OwnedTable(searched.where("size(found.spans) > 0").selectExpr(*columns))
+    matcher.release()
+    return hits
+
+
+def _hits_by_text(rows: DataFrame, pieces: DataFrame, parts: range, window: int) -> Lookup:
+    """What the pieces of these parts find in each distinct text that has a hit, by its ``digest``."""
     stored = []
-    for matcher in matchers:
-        searched = rows.select("text", _searched(matcher, F.col("text"), F.expr(_NOTHING_FOUND)).alias("found"))
-        hits = aggregate(searched.where("size(found.spans) > 0"), ["md5(text) AS digest"], found="first(found)")
-        stored.append(OwnedTable(hits))
-        matcher.release()
-    lists = {name: f"flatten(collect_list(found.{name}))" for name in ("spans", "items")}
-    found = struct(n_words="max(found.n_words)", longest_match="max(found.longest_match)", **lists)
+    for first in range(0, len(parts), _PARTS_PER_SCAN):
+        some = parts[first : first + _PARTS_PER_SCAN]
+        excerpts = _excerpts(rows, pieces.where(f"part BETWEEN {some[0]} AND {some[-1]}"), window)
+        stored += [_hits_in(excerpts.frame, pieces.where(f"part = {part}"), window) for part in some]
+        excerpts.discard()
+    lists = {name: f"flatten(collect_set({name}))" for name in ("spans", "items")}
+    found = struct(n_words="0L", longest_match="max(longest_match)", **lists)
     combined = Lookup(aggregate(reduce(DataFrame.union, (table.frame for table in stored)), ["digest"], found=found))
     for table in stored:
         table.discard()
@@ -146,16 +204,15 @@ def _with_hits(rows: DataFrame, items: DataFrame, window: int, part_words: int)
     items = items.distinct()
     size = F.regexp_count(F.lower(F.col("text").cast("string")), F.lit(f"{LETTER_OR_DIGIT}+"))
     parts = max(-(-(items.agg(F.sum(size + 1)).first()[0] or 0) // part_words), 1)
-
-    def matcher(part: int) -> Shared:
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        return Shared(rows.sparkSession, _Matcher(own.toArrow(), window))
-
     if parts > 1:
-        earlier = _hits_by_text(rows, map(matcher, range(1, parts)))
+        cut = _pieces(items, window, max(part_words // _PIECES_PER_PART, window))
+        pieces = materialize(cut.selectExpr("*", f"pmod(xxhash64(item, text), {parts}) AS part"))
+        earlier = _hits_by_text(rows, pieces, range(1, parts), window)
         rows = earlier.attach(rows.withColumn("digest", F.md5("text")), ["digest"], "left")
+        items = pieces.where("part = 0")
     found = F.col("found") if parts > 1 else F.expr(_NOTHING_FOUND)
-    rows = rows.withColumn("found", _searched(matcher(0), F.col("text"), found))
+    matcher = Shared(rows.sparkSession, _Matcher(items.toArrow(), window))
+    rows = rows.withColumn("found", _searched(matcher, F.col("text"), found))
     hit = "aggregate(found.spans, 0L, (words, span) -> words + span.end_word - span.first_word)"
     return rows.withColumn("n_hit", F.expr(hit))
 
@@ -178,7 +235,8 @@ def find_contamination(
     Words are runs of letters and digits, with A to Z in lower case; all characters outside ASCII count as letters.
     A word is hit if it lies in a run of ``window`` words of an item, or in the whole of a shorter item. ``spans``
     are the ranges of hit words, from 0; ``items`` the sorted ids, as text, of the items that were met; and
-    ``longest_match`` the most words of one item that a hit ends.
+    ``longest_match`` the most words of one item that a hit ends. If the items fill several parts, one of more than
+    a quarter of ``part_words`` is matched in pieces of that size, which bounds ``longest_match`` and nothing else.
 
     A null text has no words, in a document or an item. An item without an id hits words but is not listed.
     Repeated items count once, and repeated documents each get their row. The results replace columns of their names.

@@ -5,9 +5,10 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cityledger import storage
-from cityledger.llm import expected, jobs
+from cityledger.llm import decontamination, expected, jobs
 from cityledger.llm.decontamination import decontaminate, find_contamination
 from cityledger.llm.shared import Shared
 from tests.comparing import assert_same_rows, assert_same_table, rows_of
@@ -50,17 +51,39 @@ def test_overlapping_and_short_items_in_one_part_or_several(spark, vocabulary, w
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "items"), wanted)
 
 
-def test_many_parts_store_only_their_hits_and_release_their_broadcasts(large_spark, monkeypatch):
-    store, release, stored, released = storage.store, Shared.release, [], []
-    monkeypatch.setattr(storage, "store", lambda *given, **named: stored.append(given[0]) or store(*given, **named))
+def test_many_parts_share_a_scan_store_little_and_release_their_broadcasts(large_spark, monkeypatch):
+    store, release, scanned, stored_bytes, released = storage.store, Shared.release, [], [], []
+
+    def watched(rows, path, *given, **named):
+        scanned.extend(file for file in rows.inputFiles() if "documents" in file)
+        stored = store(rows, path, *given, **named)
+        stored_bytes.append(stored.frame.toArrow().nbytes)
+        return stored
+
+    monkeypatch.setattr(storage, "store", watched)
     monkeypatch.setattr(Shared, "release", lambda shared: released.append(1) or release(shared))
     docs, items = (jobs.read_table(large_spark, sample_folder(), name) for name in ("documents", "benchmark"))
     item_words = sum(len(normalised(item.text)) + 1 for item in items.collect())
     in_parts = rows_of(find_contamination(docs, items, part_words=int(item_words / 3.5)).drop("text"))
-    assert len(released) == 3 and not [rows for rows in stored if "text" in rows.schema.simpleString()]
+    # One screen serves three automata. The second scan is the sample of keys that the join of the hits takes.
+    assert len(released) == 4 and len(scanned) == 2
+    assert 10 * sum(stored_bytes) < docs.select("text").toArrow().nbytes
     assert_same_rows(in_parts, rows_of(find_contamination(docs, items).drop("text")))
 
 
+def test_an_item_larger_than_a_part_is_cut_without_losing_a_window(spark, monkeypatch):
+    to_arrow, collected = DataFrame.toArrow, []
+    monkeypatch.setattr(decontamination, "_PARTS_PER_SCAN", 2)
+    monkeypatch.setattr(DataFrame, "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1])
+    book = words(random.Random(2), 2000, 10**6)
+    items = [(1, " ".join(book)), (2, " ".join(book[700:703])), (3, "")]
+    texts = [f"Before {' '.join(book[start : start + size])}, after" for start in range(2000) for size in (9, 10)]
+    found = find_contamination(frame_of(spark, list(enumerate(texts))), frame_of(spark, items, ITEMS), part_words=400)
+    assert max(part["text"].nbytes for part in collected if "text" in part.column_names) < len(items[0][1]) / 2
+    wanted = [(key, *search(text, items, 10)) for key, text in enumerate(texts)]
+    assert_same_rows(found.select("doc_id", "n_words", "n_hit", "items"), wanted)
+
+
 def test_spans_are_cut_and_mostly_leaked_documents_go(spark):
     filler = " ".join(words(random.Random(1), 300_000))
     rows = [(1, f"{filler}. Q: {QUESTION.upper()} End."), (2, f"{QUESTION} Oslo"), (3, QUESTION[:45]), (None, None)] * 2
