@@ -1,8 +1,9 @@
 """Let many tasks read one file whose records cannot be found from an arbitrary offset.
 
-Whether a byte ends a CSV record or a GeoJSON feature depends on everything before it. So a first pass sums up what each
-range of bytes does to that state, for every state it might be entered in. A window over these summaries, one row per
-range, gives the state at each start. The second pass then reads the records that start in each range, to their ends.
+Whether a byte ends a CSV record or a GeoJSON feature, and in which line it lies, depends on everything before it. So a
+first pass sums up what each range of bytes does to that state, for every state it might be entered in. A window over
+these summaries, one row per range, gives the state at each start. The second pass then reads the records that start in
+each range, to their ends.
 """
 
 from __future__ import annotations
