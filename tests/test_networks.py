@@ -3,11 +3,14 @@
 import itertools
 import random
 
+import pytest
+
+from cityledger import storage
 from cityledger.operators import graph
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
-from tests.sessions import runs_of
+from tests.sessions import runs_of, session_with
 
 LINKS = "source BIGINT, target BIGINT"
 
@@ -40,6 +43,37 @@ def test_components_of_a_long_shuffled_chain(large_spark):
     assert_same_rows(graph.connected_components(frame(large_spark, links, LINKS)), component_rows(links))
 
 
+def test_components_that_one_task_closes_are_not_carried_through_further_passes(spark, monkeypatch):
+    stored, store = [], storage.store
+
+    def counting_store(*arguments, **figures):
+        table = store(*arguments, **figures)
+        stored.append(table.frame.count())
+        return table
+
+    monkeypatch.setattr(storage, "store", counting_store)
+    links = [(node, node + 1) for node in range(4000) if node % 4 != 3]
+    session = session_with(spark, {graph.TASK_LINKS_SETTING: "200"})
+    in_order = session.range(4000).where("id % 4 != 3").selectExpr("id AS source", "id + 1 AS target")
+    assert_same_rows(graph.connected_components(in_order), component_rows(links))
+    assert sum(stored) < len(links) + 2.1 * 4000
+
+
+@pytest.mark.parametrize(
+    "links",
+    [
+        [(0, node) for node in range(1, 700)],
+        [(node, 700) for node in range(700)],
+        [(1, 2), (3, 3)] * 350,
+        [(node, -node) for node in range(700)],
+    ],
+    ids=["smallest hub", "largest hub", "repeats", "nothing shared"],
+)
+def test_components_count_a_node_of_several_stretches_once(spark, links):
+    session = session_with(spark, {graph.TASK_LINKS_SETTING: "200"})
+    assert_same_rows(graph.connected_components(frame(session, links, LINKS)), component_rows(links))
+
+
 def test_pagerank_spreads_a_hub(spark):
     links = with_hub(60, 80)
     assert_same_rows(graph.pagerank(frame(spark, links, LINKS), 6), list(brute_force.pagerank(links, 6).items()))
