@@ -109,7 +109,7 @@ def complaint_near_repeats(
     dated = computed_once(_on_lattice(complaints), "began_on", dates.us_date("cmplnt_fr_dt"), keep_null=False)
     events = dated.selectExpr("cmplnt_num", "ofns_desc AS kind", "x", "y", "unix_date(began_on) AS day")
     counts = Lookup(neighbours.near_repeats(events, radius, days))
-    return counts.join(events, ["kind", "x", "y", "day"]).selectExpr(
+    return counts.join(events, ["x", "y", "day", "kind"]).selectExpr(
         "cmplnt_num",
         "kind AS ofns_desc",
         "date_from_unix_date(day) AS began_on",
