@@ -2,7 +2,10 @@
 
 import itertools
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cityledger import storage
@@ -100,3 +103,42 @@ def test_arrivals_follow_long_chains_but_never_go_back_in_time(large_spark):
             wanted.setdefault(target, time)
     arrivals = graph.earliest_arrivals(frame(large_spark, links, f"{LINKS}, time BIGINT, taken BOOLEAN"))
     assert_same_rows(arrivals, list(wanted.items()))
+
+
+def timed_links(source: np.ndarray, target: np.ndarray, time: np.ndarray) -> pa.RecordBatch:
+    """Links between nodes that are named by text. Chains start with those that leave node 0."""
+    ends = {"source": pa.array(source).cast(pa.string()), "target": pa.array(target).cast(pa.string())}
+    return pa.record_batch({**ends, "time": time, "taken": source == 0})
+
+
+def test_a_task_follows_a_million_links_in_little_memory():
+    arrow_bytes = [pa.total_allocated_bytes()]
+
+    def batches():
+        for start in range(0, 1_000_000, 10_000):
+            nodes = np.arange(start, start + 10_000)
+            arrow_bytes.append(pa.total_allocated_bytes())
+            yield timed_links(nodes, nodes + 100_000, nodes // 30)
+
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(graph._local_arrivals(batches(), graph.DEFAULT_TASK_LINKS))
+        numpy_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert_same_rows(rows_of(found), [(str(node + 100_000), node // 30) for node in range(0, 1_000_000, 100_000)])
+    assert numpy_bytes + max(arrow_bytes) - arrow_bytes[0] < 25_000_000
+
+
+def test_a_chain_within_one_minute_is_not_cut_into_windows():
+    backwards = np.arange(150)[::-1].copy()
+    links = timed_links(backwards, backwards + 1, np.full(150, 7))
+    found = pa.Table.from_batches(graph._local_arrivals(iter([links]), 200))
+    assert_same_rows(rows_of(found), [(str(node), 7) for node in range(1, 151)])
+
+
+def test_arrivals_that_a_task_cannot_keep_are_followed_in_the_next_pass(spark):
+    links = [(0, node, node // 10, True) for node in range(1, 40)] + [(node, -node, 5, False) for node in range(1, 50)]
+    session = session_with(spark, {graph.TASK_LINKS_SETTING: "4"})
+    arrivals = graph.earliest_arrivals(frame(session, links, f"{LINKS}, time BIGINT, taken BOOLEAN"))
+    assert_same_rows(arrivals, [row for node in range(1, 40) for row in ((node, node // 10), (-node, 5))])
