@@ -108,8 +108,7 @@ def complaint_near_repeats(
     complaints = without_years(load(spark, data_dir, "complaints")).where("ofns_desc IS NOT NULL")
     dated = computed_once(_on_lattice(complaints), "began_on", dates.us_date("cmplnt_fr_dt"), keep_null=False)
     events = dated.selectExpr("cmplnt_num", "ofns_desc AS kind", "x", "y", "unix_date(began_on) AS day")
-    counts = Lookup(neighbours.near_repeats(events, radius, days))
-    return counts.join(events, ["x", "y", "day", "kind"]).selectExpr(
+    return neighbours.near_repeats(events, radius, days, carried=["cmplnt_num"]).selectExpr(
         "cmplnt_num",
         "kind AS ofns_desc",
         "date_from_unix_date(day) AS began_on",

@@ -58,9 +58,15 @@ def pattern_transactions_typed_load(spark: SparkSession, data_dir: DataDir, out_
 @job
 def pattern_transactions_strict(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Replace the table ``attempt_transactions`` with only the lines inside labelled blocks, whatever they hold."""
+
+    def split(ordered: DataFrame) -> DataFrame:
+        return patterns.with_fields(ordered.drop("ts_text")).select(*patterns.FIELDS, "attempt_type")
+
     inside = patterns.attempt_lines(_lines(spark, data_dir)).where("role = 'body' AND attempt_type != ''")
-    rows = patterns.with_fields(inside).select(*patterns.FIELDS, "attempt_type")
-    return Database(spark, f"{storage.output_folder(spark, out_dir)}/database").replace("attempt_transactions", rows)
+    # A line takes less room than its fields, so it stays whole until the table is in order.
+    keyed = inside.selectExpr(f"{patterns.FIRST_FIELD} AS ts_text", "line_text", "attempt_type")
+    database = Database(spark, f"{storage.output_folder(spark, out_dir)}/database")
+    return database.replace("attempt_transactions", keyed, widen=split)
 
 
 @job

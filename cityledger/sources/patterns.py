@@ -31,6 +31,7 @@ HAS_MARKER = f"(contains(line_text, '{BEGIN}') OR contains(line_text, '{END}'))"
 STARTS_WITH_TIME = r"(line_text RLIKE r'\A\d{4}/\d\d/\d\d \d\d:\d\d')"
 IS_RECORD = f"({STARTS_WITH_TIME} AND NOT {HAS_MARKER})"
 HEADER_LABEL = f"CASE WHEN contains(line_text, '{BEGIN}') THEN get(split(line_text, ' - ', 3), 1) END"
+FIRST_FIELD = "substring_index(line_text, ',', 1)"
 
 
 def account(bank: str, number: str) -> str:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from cityledger import storage
 from cityledger.operators.clustering import RANGE_BYTES_SETTING, in_key_ranges
 from cityledger.plans.deliveries import complaint_history_ordered_load
-from cityledger.sources import catalog
+from cityledger.plans.transactions import pattern_transactions_strict
+from cityledger.sources import catalog, patterns
 from cityledger.sources.catalog import DATABASE_SETTING, Database
 from cityledger.sources.manifest import TASK_BYTES_SETTING
+from tests.building import numbered_lines, write_tables
 from tests.comparing import assert_same_rows, assert_same_table, rows_of
 from tests.sessions import session_with
 
@@ -103,3 +105,25 @@ def test_one_csv_export_becomes_an_ordered_table(request, spark, data, tmp_path)
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         complaint_history_ordered_load(spark, tmp_path, out_dir)
     assert_same_table(Database(spark, f"{out_dir}/database").read("complaint_history"), wanted)
+
+
+def test_the_strict_load_orders_whole_lines_and_then_splits_them(any_spark, tmp_path, monkeypatch):
+    def watched(rows, *options):
+        ordered_columns.extend(rows.columns)
+        return in_key_ranges(rows, *options)
+
+    ordered_columns = []
+    monkeypatch.setattr(catalog, "in_key_ranges", watched)
+    # Made-up lines: repeated, without a comma, with empty fields, and with too few or too many.
+    body = ["b,1", "b,1", "b c,2", "no comma", ",", ",x,,y", "é, 1 ,2", "z" + ",9" * 14]
+    body += [f"{number * 7 % 40},{number}" for number in range(60)]
+    texts = ["before,1", f"{patterns.BEGIN} - FAN", None, " ", *(f" {line}\t" for line in body), patterns.END, "after"]
+    folder = write_tables(tmp_path / "data", pattern_lines=numbered_lines("a.txt", texts))
+    table = pattern_transactions_strict(any_spark, folder, f"{tmp_path}/out")
+
+    assert ordered_columns == ["ts_text", "line_text", "attempt_type"]
+    assert table.columns == [*patterns.FIELDS, "attempt_type"]
+    assert_same_rows(table, [(*(line.split(",") + [None] * 10)[:11], "FAN") for line in body])
+    files = sorted(tmp_path.glob("out/database/attempt_transactions/*/part-*"))
+    keys = [key for path in files for key in pq.read_table(path)["ts_text"].to_pylist()]
+    assert keys == sorted(line.split(",")[0] for line in body)

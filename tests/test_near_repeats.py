@@ -1,11 +1,14 @@
 """Near repeats equal those of all pairs, whichever way a region is searched, and few events are copied for it."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
 from cityledger.kernels import grid
 from cityledger.operators import neighbours
-from tests.building import frame
+from cityledger.plans.proximity import complaint_near_repeats
+from tests.building import frame, write_tables
 from tests.comparing import assert_same_rows
 from tests.sessions import session_with
 from tests.test_large_joins import shuffled_bytes
@@ -42,3 +45,41 @@ def test_scattered_events_are_not_shuffled_many_times_over(spark):
     places = (f"pmod(xxhash64(id, '{axis}'), 100000) AS {axis}" for axis in "xy")
     events = spark.range(50_000).selectExpr("'a' AS kind", *places, "int(pmod(xxhash64(id), 1400)) AS day")
     assert shuffled_bytes(neighbours.near_repeats(events, 2000, 14)) < 4 * shuffled_bytes(events.repartition("x"))
+
+
+def test_rows_with_their_ids_are_shuffled_little_more_than_once(spark):
+    places = (f"pmod(xxhash64(id, '{axis}'), 500000) AS {axis}" for axis in "xy")
+    events = spark.range(50_000).selectExpr("id", "'a' AS kind", *places, "int(pmod(xxhash64(id), 5000)) AS day")
+    found = neighbours.near_repeats(events, 2000, 14, carried=["id"])
+    assert shuffled_bytes(found) < 1.8 * shuffled_bytes(events.repartition("x"))
+
+
+@pytest.mark.parametrize("block", ["100000", "150"], ids=["all quiet", "wide, narrow and crowded"])
+def test_every_row_keeps_its_carried_columns(any_spark, block):
+    rng = np.random.default_rng(5)
+    sparse, dense = rng.integers(-170, 0, (150, 3)), rng.integers(-30, 60, (900, 3))
+    events = np.concatenate([sparse, sparse[:50], dense, rng.integers(-3, 3, (300, 3)), np.zeros((200, 3), np.int64)])
+    counts = by_all_pairs(events[:, :2], events[:, 2], np.ones(len(events), np.int64), 3, 5)
+    # Ids repeat, are missing, and are too large for a double.
+    ids = [None if place % 7 == 0 else 2**62 + place % 90 for place in range(len(events))]
+    rows = [(kind, *event, number) for kind in ("", None) for event, number in zip(events.tolist(), ids)]
+    wanted = [(*row, *own[:3], own[3] if own[3] <= 3 else None) for row, own in zip(rows, counts.T.tolist() * 2)]
+    any_spark.conf.set(neighbours.BLOCK_SETTING, block)
+    table = frame(any_spark, rows, "kind TEXT, x BIGINT, y BIGINT, day INT, id BIGINT")
+    assert_same_rows(neighbours.near_repeats(table, 5, 3, carried=["id"]), wanted)
+
+
+def test_complaints_with_odd_rows_are_counted_without_joining_back(spark, tmp_path, capsys):
+    def complaint(number, day, offence="THEFT", longitude=0.0):
+        place = {"longitude": longitude, "latitude": 0.0}
+        return {"cmplnt_num": number, "cmplnt_fr_dt": day, "ofns_desc": offence, **place}
+
+    used = [complaint(1, "01/01/2024")] * 2
+    used += [complaint(None, "01/03/2024"), complaint(1, "01/16/2024", "THEFT", -0.002)]
+    unused = [complaint(2, "01/02/2024", None), complaint(3, None), complaint(4, "01/02/2024", "THEFT", None)]
+    found = complaint_near_repeats(spark, write_tables(tmp_path, complaints=used + unused))
+    wanted = [(1, "THEFT", date(2024, 1, 1), 0, 1, 0, None)] * 2
+    wanted += [(None, "THEFT", date(2024, 1, 3), 2, 1, 2, 2), (1, "THEFT", date(2024, 1, 16), 1, 0, 0, 13)]
+    assert_same_rows(found, wanted)
+    found.explain()
+    assert "Inner" not in capsys.readouterr().out
