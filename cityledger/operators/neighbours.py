complaint_near_repeats: shuffle narrower rows

Symptom: The job shuffled 40 MB for 22 MB of complaints, although each complaint is dealt out only about 1.2 times.
Evidence: One exchange wrote 39 of the 40 MB, and every row in it carried the offence text and three region numbers that follow from its place and day.
Fix: Rows carry a small number for the offence and the step to their region, mostly 0; both are restored after the shuffle. With more than 255 offences the text is kept, so the list sent to tasks stays short.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 617 -> 294 s, shuffle 1.80 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.29 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 2290 -> 1243 s, shuffle 9.92 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.72 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 580 -> 317 s, shuffle 1.80 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.29 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -13,15 +13,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityledger.functions.sql import aggregate, struct, with_columns
+from cityledger.functions.sql import aggregate, named, struct, with_columns
 from cityledger.kernels import arrays, grid
 from cityledger.kernels.kdtree import KdTree
 from cityledger.operators.graph import connected_components
 from cityledger.operators.lookup import Lookup
-from cityledger.storage import materialize
+from cityledger.storage import OwnedTable, materialize
 
 BLOCK_SETTING = "spark.cityledger.searchBlockRows"
 DEFAULT_BLOCK = 200_000
@@ -38,6 +38,8 @@ _REGION_NUMBERS = ["kind_hash", *_REGION[1:]]
 _REGION_REACHES = {"x": 8, "y": 8, "day": 16}
 # A wide region is so many narrow ones long each way, so only about one event in six is copied over a border.
 _WIDE = 4
+# The list of kinds goes to every task and is searched for every event, so it has to stay short.
+_MOST_NUMBERED_KINDS = 255
 
 Columns = dict[str, np.ndarray]
 Search = Callable[[KdTree, Columns, Columns], Columns]
@@ -143,6 +145,21 @@ def _with_repeats(events: DataFrame) -> str:
     return ", ".join([events.schema.toDDL(), *(f"{name} BIGINT" for name in _REPEATS)])
 
 
+def _with_numbered_kinds(events: DataFrame) -> tuple[DataFrame, Column]:
+    """The stored events with a small number as their ``kind``, and the expression that turns it back.
+
+    The commonest kind is 1, and null is 0. If there are too many kinds to list, they all stay as they are.
+    """
+    counts = aggregate(events.where("kind IS NOT NULL"), ["kind"], events="count(*)").limit(_MOST_NUMBERED_KINDS + 1)
+    commonest_first = "sort_array(collect_list(struct(events, kind)), false).kind"
+    listed = OwnedTable(aggregate(counts, [], kinds=commonest_first), length="max(size(kinds))")
+    kinds, kind = listed.frame.scalar(), F.col("kind")
+    if listed.figures["length"] > _MOST_NUMBERED_KINDS:
+        return events, kind
+    number = F.coalesce(F.array_position(kinds, kind), F.lit(0))
+    return events.withColumn("kind", number), F.get(kinds, kind.cast("int") - 1)
+
+
 def _in_regions(events: DataFrame, reaches: dict[str, int], lengths: dict[str, int]) -> DataFrame:
     """Each event once for every region in its reach. A member of a wide region is dealt only to that one's parts."""
     for axis, length in lengths.items():
@@ -180,8 +197,13 @@ def _repeats_in_regions(
                 found = {name: chunk[name].take(shown) for name in kept} | dict(zip(_REPEATS, counts[:, event[shown]]))
                 yield from pa.table(found).to_batches()
 
-    # Whatever follows from other columns is added after the shuffle.
-    dealt = with_columns(members.repartition(*_REGION), kind_hash="xxhash64(kind)")
+    # Whatever follows from other columns is added after the shuffle. Of a member's region, that leaves only the step
+    # from the one it lies in, which is mostly 0 and so compresses well.
+    steps = {f"step_{axis}": f"region_{axis} - floor({axis} / {length})" for axis, length in lengths.items()}
+    regions = {f"region_{axis}": f"floor({axis} / {length}) + step_{axis}" for axis, length in lengths.items()}
+    narrow = members.select(*carried, *lengths, *map(F.expr, named(steps)), "kind")
+    dealt = narrow.repartition("kind", *map(F.expr, regions.values()))
+    dealt = with_columns(dealt, **regions, kind_hash="xxhash64(kind)").drop(*steps)
     # Spark compares the first sort key fastest, so that one should tell regions apart.
     in_order = dealt.sortWithinPartitions(F.xxhash64(*_REGION_NUMBERS), *_REGION_NUMBERS)
     return with_columns(in_order, is_own=_is_own(lengths)).mapInArrow(run, _with_repeats(members.select(kept)))
@@ -234,19 +256,20 @@ def near_repeats(events: DataFrame, radius: int, days: int, carried: Sequence[st
     crowded into tiles.
     """
     reaches = {"x": radius, "y": radius, "day": days}
-    members, parts = events.select(*_EVENT, *carried), []
+    members, original_kind = _with_numbered_kinds(materialize(events.select(*_EVENT, *carried)))
+    parts = []
     for scale in (_WIDE, 1):
         lengths = {axis: scale * _REGION_REACHES[axis] * reach for axis, reach in reaches.items()}
-        members = _in_regions(materialize(members), reaches, lengths)
+        members = _in_regions(members, reaches, lengths)
         crowded = Lookup(aggregate(members, _REGION, events="count(*)").where(f"events > {_block_rows(events)}"))
         quiet = crowded.join(members, _REGION, "anti", null_safe=True)
         parts.append(_repeats_in_regions(quiet, radius, days, lengths, carried))
         if not crowded.figures["entries"]:
             break
-        members = crowded.join(members, _REGION, "semi", null_safe=True)
+        members = materialize(crowded.join(members, _REGION, "semi", null_safe=True))
     else:
-        parts.append(_repeats_in_crowds(materialize(members), radius, days, lengths, carried))
-    found = reduce(DataFrame.unionByName, parts)
+        parts.append(_repeats_in_crowds(members, radius, days, lengths, carried))
+    found = reduce(DataFrame.unionByName, parts).withColumn("kind", original_kind)
     return found.selectExpr("* EXCEPT (since)", f"int(nullif(since, {days + 1})) AS days_since")
 
 

@@ -54,6 +54,27 @@ def test_rows_with_their_ids_are_shuffled_little_more_than_once(spark):
     assert shuffled_bytes(found) < 1.8 * shuffled_bytes(events.repartition("x"))
 
 
+def test_the_text_of_a_kind_is_not_shuffled_with_every_row(spark):
+    def shuffled_with(kind: str) -> int:
+        places = (f"pmod(xxhash64(id, '{axis}'), 500000) AS {axis}" for axis in "xy")
+        events = spark.range(20_000).selectExpr(f"{kind} AS kind", *places, "int(pmod(xxhash64(id), 5000)) AS day")
+        return shuffled_bytes(neighbours.near_repeats(events, 2000, 14))
+
+    short = "string(pmod(xxhash64(id, 'kind'), 100))"
+    assert shuffled_with(f"sha2({short}, 512)") < 1.05 * shuffled_with(short)
+
+
+@pytest.mark.parametrize("count", [0, 1, 256, 257], ids=["no events", "only null", "all numbered", "too many"])
+def test_kinds_come_back_unchanged_and_are_counted_apart(spark, count):
+    kinds = [None, "", " ", "a", "A", "é", *map(str, range(count))][:count]
+    rows = [(kind, 0, 0, day, 7) for kind in kinds for day in (-1, -1, 0)]
+    wanted = [(*row, 0, 1, 0, None) if row[3] < 0 else (*row, 2, 0, 2, 1) for row in rows]
+    table = frame(spark, rows, "kind TEXT, x BIGINT, y BIGINT, day INT, id BIGINT")
+    found = neighbours.near_repeats(table, 5, 3, carried=["id"])
+    assert found.dtypes[: len(table.columns)] == table.dtypes
+    assert_same_rows(found, wanted)
+
+
 @pytest.mark.parametrize("block", ["100000", "150"], ids=["all quiet", "wide, narrow and crowded"])
 def test_every_row_keeps_its_carried_columns(any_spark, block):
     rng = np.random.default_rng(5)
